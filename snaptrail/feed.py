@@ -28,7 +28,8 @@ class Field:
     """One business value: the column it comes from and the column it becomes.
 
     A ``correctable`` value may change while the row stays the same record. All other values
-    form the candidate key, by which corrections are inferred.
+    form the candidate key, by which corrections are inferred. If cleaning can fail the job,
+    ``fails_on`` is the condition under which it does, so that such a file can be refused first.
     """
 
     source: str
@@ -37,6 +38,7 @@ class Field:
     type: str
     clean: Callable[[Column], Column]
     correctable: bool = False
+    fails_on: Callable[[Column], Column] | None = None
 
 
 @dataclass(frozen=True)

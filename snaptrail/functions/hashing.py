@@ -12,16 +12,17 @@ def fingerprint(columns: Sequence[str]) -> Column:
     Null differs from every value and from a null in another column, and values never run
     together. Among a trillion distinct rows, the chance of any collision is about 1e-15.
     """
-    halves = ", ".join(f"lpad(hex({_seeded_hash(columns, seed)}), 16, '0')" for seed in (1, 2))
+    halves = ", ".join(f"lpad(hex({seeded_hash(columns, seed)}), 16, '0')" for seed in (1, 2))
     return F.expr(f"unhex(concat({halves}))")
 
 
 def short_fingerprint(columns: Sequence[str]) -> Column:
     """The first half of :func:`fingerprint`, as a bigint: enough to feed a sketch."""
-    return F.expr(_seeded_hash(columns, 1))
+    return F.expr(seeded_hash(columns, 1))
 
 
-def _seeded_hash(columns: Sequence[str], seed: int) -> str:
+def seeded_hash(columns: Sequence[str], seed: int) -> str:
+    """SQL for one of a family of independent 64-bit hashes."""
     # xxhash64 passes over nulls, so each value is preceded by whether it is there.
     arguments = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
     return f"xxhash64({seed}, {arguments})"

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed, Field
-from snaptrail.functions.cleaning import map_synonyms, match_catalog, parse_date, to_money
+from snaptrail.functions.cleaning import map_synonyms, match_catalog, overflows, parse_date, to_money
 
 INFLOW = "ENTRADA"
 OUTFLOW = "SALIDA"
@@ -36,7 +36,7 @@ MOVEMENTS = Feed(
         Field("product", "string", "product", "string", F.trim),
         Field("type", "string", "direction", "string", partial(map_synonyms, synonyms=DIRECTION_SYNONYMS)),
         Field("fund", "string", "fund", "string", partial(match_catalog, names=FUNDS)),
-        Field("amount", "double", "amount", "decimal(18,2)", to_money, correctable=True),
+        Field("amount", "double", "amount", "decimal(18,2)", to_money, correctable=True, fails_on=overflows),
         Field("description", "string", "description", "string", F.trim, correctable=True),
         Field("commercial_name", "string", "entity", "string", F.trim),
     ),

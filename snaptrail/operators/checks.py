@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.measures import counts
@@ -31,6 +31,30 @@ def reconcile(expected: DataFrame, actual: DataFrame, by: Sequence[str], values:
     )
 
 
+def reconcile_each_snapshot(snapshots: DataFrame, current: DataFrame, values: Sequence[str]) -> DataFrame:
+    """:func:`reconcile` of one current state with every snapshot, without copying it for each."""
+    both = snapshots.select("snapshot_id", *values).unionByName(current.select(*values), allowMissingColumns=True)
+    # After counting, a content has one row per snapshot and one, without a snapshot, for the state.
+    held = F.expr("max(IF(snapshot_id IS NULL, count, 0))").over(Window.partitionBy(*values))
+    return (
+        both.groupBy("snapshot_id", *values)
+        .count()
+        .withColumn("held", held)
+        .where("snapshot_id IS NOT NULL")
+        .groupBy("snapshot_id")
+        .agg(F.expr("sum(count) AS snapshot_rows"), F.expr("sum(least(count, held)) AS shared"))
+        .withColumn("current_rows", current.agg(F.count("*")).scalar())
+        .selectExpr(
+            "snapshot_id",
+            "snapshot_rows",
+            "current_rows",
+            "snapshot_rows - shared AS missing",
+            "current_rows - shared AS surplus",
+            "shared = snapshot_rows AND shared = current_rows AS reconciled",
+        )
+    )
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that several rows have, with their ``row_count``. Null keys are left out."""
     return rows.dropna(subset=list(key)).groupBy(*key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")

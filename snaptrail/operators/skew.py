@@ -73,6 +73,19 @@ class Windows:
         whole = Window.partitionBy(*group)
         return rows.withColumns({name: total.over(whole) for name, total in aggregates.items()})
 
+    def preceding(self, rows: DataFrame, group: Sequence[str], order: Order, column: str, count: int) -> DataFrame:
+        """Add ``position``, and as ``preceding`` a non-null column's values in the rows just before."""
+        # A group is cut into blocks, and each block is lent the last rows of the one before it.
+        size = max(count, group_row_limit(rows.sparkSession))
+        before = Window.partitionBy(*group, "_block").orderBy("position").rowsBetween(-count, -1)
+        return (
+            self.position(rows, group, order, "position")
+            .selectExpr("*", f"explode(sequence(position DIV {size}, (position + {count}) DIV {size})) AS _block")
+            .withColumn("preceding", F.collect_list(column).over(before))
+            .where(f"_block = position DIV {size}")
+            .drop("_block")
+        )
+
 
 class SplitWindows(Windows):
     """The same operations on groups of any size."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
@@ -19,18 +19,19 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def with_flags(cleaned: DataFrame, feed: Feed) -> DataFrame:
     """Add one boolean, never null, per quality problem of the feed."""
-    return cleaned.selectExpr("*", *[f"({problem}) IS TRUE AS flag_{name}" for name, problem in feed.flags.items()])
+    return cleaned.withColumns({f"flag_{name}": F.expr(f"({problem}) IS TRUE") for name, problem in feed.flags.items()})
 
 
-def with_fingerprints(cleaned: DataFrame, feed: Feed, key: Sequence[str] | None = None) -> DataFrame:
-    """Add ``content_hash`` over all values, and ``key_hash`` over the feed's key or another one.
-
-    Equal contents must have equal keys, so a key may only use columns of the content.
-    """
-    key = feed.key if key is None else key
+def key_fingerprint(feed: Feed, key: Sequence[str]) -> Column:
+    """The fingerprint of a candidate key. Equal contents must share it, so only their columns serve."""
     if not key or not set(key) <= set(feed.values):
         raise ValueError(f"A candidate key must be chosen from {feed.values}, but got {list(key)}")
-    return cleaned.withColumns({"content_hash": fingerprint(feed.values), "key_hash": fingerprint(key)})
+    return fingerprint(key)
+
+
+def with_fingerprints(cleaned: DataFrame, feed: Feed) -> DataFrame:
+    """Add ``content_hash`` over all values and ``key_hash`` over the candidate key."""
+    return cleaned.withColumns({"content_hash": fingerprint(feed.values), "key_hash": key_fingerprint(feed, feed.key)})
 
 
 def stage(raw: DataFrame, feed: Feed) -> DataFrame:

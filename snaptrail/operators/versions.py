@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
-from snaptrail.operators import diff
+from snaptrail.operators import diff, timeline
 from snaptrail.operators.skew import Windows, lookup, per_group, with_overall_position, with_position
 from snaptrail.operators.staging import with_fingerprints
 from snaptrail.outcomes import CORRECTED
@@ -66,19 +66,18 @@ def extend_history(
     apply. ``scope`` names the columns that tell independent feeds apart.
     """
     key = [*scope, "key_hash"]
-    found = scratch.save(
-        _find_stays(with_fingerprints(open_versions, feed), staged, key),
-        disturbances=F.expr(f"count(IF({DISTURBS_ORDER}, 1, NULL))"),
+    stored = with_fingerprints(open_versions, feed).selectExpr(
+        *key, "content_hash", f"{STORED}L", "next_snapshot_id", "struct(record_id AS place, version)"
     )
-    stays = (
-        found.frame.where(f"{IS_STORED} OR {IS_HEIR}")
-        .withColumn("record_id", F.expr(f"IF({IS_STORED}, source_row, NULL)"))
-        .unionByName(assign_ids(found.frame.where(f"NOT ({IS_STORED} OR {IS_HEIR})")))
-    )
-    if found.measured["disturbances"]:
-        stays = _reseat(stays, key)
-    opened = _inherit_ids(stays, key).where(f"NOT {IS_STORED}")
-    return apply_changes(open_versions, staged, opened, stays.where(IS_STORED), feed, scope)
+    opened, closed = _trace(_received(staged, key).union(stored), key, assign_ids)
+    return apply_changes(open_versions, staged, opened, closed, feed, scope)
+
+
+def trace_raw(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The ids, versions and validity of the history of raw snapshots, without values or a store."""
+    rows = diff.comparable(raw, feed, timeline.snapshot_ids(raw))
+    opened, _ = _trace(_received(rows, ["key_hash"]), ["key_hash"], ids_after(0))
+    return opened
 
 
 def apply_changes(
@@ -106,18 +105,31 @@ def apply_changes(
     return carried.select(*columns).unionByName(added.select(*columns))
 
 
-def _find_stays(open_versions: DataFrame, staged: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per stay that the snapshots affect. A stored one has its id as ``source_row``."""
-    content = [*key, "content_hash"]
-    stored = open_versions.selectExpr(
-        *content, f"{STORED}L AS snapshot_id", "next_snapshot_id", "struct(record_id AS place, version) AS this_row"
+def _received(staged: DataFrame, key: Sequence[str]) -> DataFrame:
+    return staged.selectExpr(
+        *key, "content_hash", "snapshot_id", "next_snapshot_id", "struct(row_no AS place, 1 AS version) AS this_row"
     )
-    received = staged.selectExpr(
-        *content, "snapshot_id", "next_snapshot_id", "struct(row_no AS place, 1 AS version) AS this_row"
+
+
+def _trace(rows: DataFrame, key: Sequence[str], assign_ids: AssignIds) -> tuple[DataFrame, DataFrame]:
+    """The stays that the snapshots open, and the stored ones that they may close, with their ids."""
+    found = scratch.save(_find_stays(rows, key), disturbances=F.expr(f"count_if({DISTURBS_ORDER})"))
+    stays = (
+        found.frame.where(f"{IS_STORED} OR {IS_HEIR}")
+        .withColumn("record_id", F.expr(f"IF({IS_STORED}, source_row, NULL)"))
+        .unionByName(assign_ids(found.frame.where(f"NOT ({IS_STORED} OR {IS_HEIR})")))
     )
+    if found.measured["disturbances"]:
+        stays = _reseat(stays, key)
+    return _inherit_ids(stays, key).where(f"NOT {IS_STORED}"), stays.where(IS_STORED)
+
+
+def _find_stays(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per stay that the snapshots affect. A stored one has its id as ``source_row``."""
+    content = [*key, "content_hash"]
 
-    def trace(rows: DataFrame, windows: Windows) -> DataFrame:
-        leftovers = diff.match_copies(rows, key, windows).where("old_row IS NULL OR new_row IS NULL")
+    def find(part: DataFrame, windows: Windows) -> DataFrame:
+        leftovers = diff.match_copies(part, key, windows).where("old_row IS NULL OR new_row IS NULL")
         # In one seat, arrivals and departures alternate.
         seat = Window.partitionBy(*content, "occurrence").orderBy("snapshot_id")
         stays = (
@@ -138,7 +150,7 @@ def _find_stays(open_versions: DataFrame, staged: DataFrame, key: Sequence[str])
         marked = windows.totals(stays, content, {"disturbed": F.expr(f"max({DISTURBS_ORDER})")})
         return marked.where(f"NOT {IS_STORED} OR valid_to IS NOT NULL OR disturbed").drop("disturbed")
 
-    return per_group(stored.unionByName(received), key, trace)
+    return per_group(rows, key, find)
 
 
 def _inherit_ids(stays: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -55,14 +55,23 @@ class Edition:
         for finished in writes:
             finished.result()
 
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(json.loads(filesystem.read_text(self.spark, self._schema_file(table))))
+
     def read(self, table: str) -> DataFrame:
-        schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, self._schema_file(table))))
+        schema = self.schema(table)
         return self.spark.read.schema(schema).parquet(self.location(table)).select(*schema.names)
 
     def _schema_file(self, table: str) -> str:
         return f"{self.location(table)}/_schema.json"
 
 
+def read_together(editions: Sequence[Edition], table: str) -> DataFrame:
+    """A table's rows in several editions, as one scan. Partition columns are not recovered."""
+    reader = editions[-1].spark.read.schema(editions[-1].schema(table)).option("recursiveFileLookup", "true")
+    return reader.parquet(*[edition.location(table) for edition in editions])
+
+
 @dataclass(frozen=True)
 class Publication:
     spark: SparkSession

@@ -7,7 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
 
@@ -51,6 +51,10 @@ class Saved:
     def size_in_bytes(self) -> int:
         return filesystem.size_in_bytes(self.frame.sparkSession, self.path)
 
+    def narrowed(self, frame: DataFrame) -> "Saved":
+        """A filter or projection of this table, for which its sizes still hold as upper bounds."""
+        return replace(self, frame=frame)
+
 
 def save(frame: DataFrame, **measures: Column) -> Saved:
     """Write a frame and read it back, evaluating the aggregates ``measures`` on the way.
