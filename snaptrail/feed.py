@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
+from snaptrail.functions.hashing import FINGERPRINT_TYPE
+
 VERSION_TYPES = {"version": "int"}
 VALIDITY_TYPES = {
     "valid_from": "bigint",
@@ -15,7 +17,7 @@ VALIDITY_TYPES = {
     "is_current": "boolean",
 }
 ROW_TYPES = {"snapshot_id": "bigint", "row_no": "bigint"}
-FINGERPRINT_TYPES = {"content_hash": "binary", "key_hash": "binary"}
+FINGERPRINT_TYPES = {"content_hash": FINGERPRINT_TYPE, "key_hash": FINGERPRINT_TYPE}
 
 
 def ddl(types: Mapping[str, str]) -> str:
@@ -74,6 +76,10 @@ class Feed:
     def key(self) -> list[str]:
         return [field.name for field in self.fields if not field.correctable]
 
+    @property
+    def correctable(self) -> list[str]:
+        return [field.name for field in self.fields if field.correctable]
+
     @property
     def flag_columns(self) -> list[str]:
         return [f"flag_{name}" for name in self.flags]

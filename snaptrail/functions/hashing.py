@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT_TYPE = "struct<high:bigint,low:bigint>"
+
 
 def fingerprint(columns: Sequence[str]) -> Column:
-    """A 128-bit hash of the columns' values, as binary.
+    """A 128-bit hash of the columns' values, as a struct of two bigints.
 
     Null differs from every value and from a null in another column, and values never run
     together. Among a trillion distinct rows, the chance of any collision is about 1e-15.
     """
-    halves = ", ".join(f"lpad(hex({seeded_hash(columns, seed)}), 16, '0')" for seed in (1, 2))
-    return F.expr(f"unhex(concat({halves}))")
+    return F.expr(f"struct({seeded_hash(columns, 1)} AS high, {seeded_hash(columns, 2)} AS low)")
 
 
 def short_fingerprint(columns: Sequence[str]) -> Column:

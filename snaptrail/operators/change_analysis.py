@@ -18,7 +18,7 @@ def corrections(raw: DataFrame, feed: Feed) -> DataFrame:
 
     They hold the ``row_no`` and the correctable values.
     """
-    correctable = ", ".join(name for name in feed.values if name not in feed.key)
+    correctable = ", ".join(feed.correctable)
     sides = [
         F.expr(f"max(IF({side}_left > 0, struct({side}_last_row AS row_no, {correctable}), NULL)) AS {side}")
         for side in ("old", "new")

@@ -28,6 +28,10 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def can_broadcast(table: scratch.Saved) -> bool:
     """Whether a table is small enough, in rows and in bytes, to send to every executor."""
     limit = int(table.frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
@@ -43,7 +47,7 @@ def lookup(rows: DataFrame, table: DataFrame | scratch.Saved, on: Sequence[str],
     saved = table if isinstance(table, scratch.Saved) else scratch.save(table)
     if can_broadcast(saved):
         return rows.join(F.broadcast(saved.frame), list(on), how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     repeated = salted.select(*on, "_salt").distinct().join(saved.frame, list(on))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
@@ -112,8 +116,9 @@ class SplitWindows(Windows):
             )
             .where("_nth > 1")
         )
+        by_slice = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        local = super().running(by_slice, [*group, "_slice"], order, sums, maxima)
         # Only the first group of a slice can continue an earlier one: one row per partition at most.
-        local = super().running(sliced, [*group, "_slice"], order, sums, maxima)
         joined = local.join(F.broadcast(carried), ["_group", "_slice"], "left")
         continued = {name: F.expr(f"{name} + coalesce(_before.{name}, 0)") for name in sums}
         continued |= {name: F.greatest(name, f"_before.{name}") for name in maxima}

@@ -30,8 +30,9 @@ def key_fingerprint(feed: Feed, key: Sequence[str]) -> Column:
 
 
 def with_fingerprints(cleaned: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``content_hash`` over all values and ``key_hash`` over the candidate key."""
-    return cleaned.withColumns({"content_hash": fingerprint(feed.values), "key_hash": key_fingerprint(feed, feed.key)})
+    """Add ``key_hash`` over the candidate key, and ``content_hash`` over that and all other values."""
+    keyed = cleaned.withColumn("key_hash", fingerprint(feed.key))
+    return keyed.withColumn("content_hash", fingerprint(["key_hash", *feed.correctable]))
 
 
 def stage(raw: DataFrame, feed: Feed) -> DataFrame:

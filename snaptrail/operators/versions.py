@@ -1,17 +1,19 @@
 """Extend a type-2 history by any number of snapshots, for rows that have no id.
 
-The result equals that of applying the snapshots one by one, but it takes one comparison:
+The result equals that of applying the snapshots one by one, but it takes a single comparison:
 
-1. Each occurrence of a content is a *seat*. A version is an unbroken stay in a seat, and the
-   comparison gives the reasons why each stay began and ended.
-2. Stays that began as new rows take consecutive record ids.
-3. Stays that began as corrections inherit an id along the chain of corrections of their key.
+1. The k-th copy of a content sits in that content's k-th *seat*. A version is an unbroken *stay*
+   in a seat, and the comparison gives the reasons why each stay began and ended.
+2. A stay that began as a correction is followed back to its *origin*: the stay in which its record
+   was first seen. All of this happens within a candidate key, and so within one shuffle.
+3. Origins take consecutive record ids, and hand them on.
 
-Identical open versions are ordered by record id. A correction that moves an old id in among
+Identical open versions are ordered by record id. A correction that moves an old record in among
 younger copies therefore changes which of them leaves next; :func:`_reseat` settles those cases.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +25,21 @@ from snaptrail.operators.staging import with_fingerprints
 from snaptrail.outcomes import CORRECTED
 from snaptrail.sources import scratch
 
-# The stored open versions are compared as if they were a snapshot before all real ones.
+# The stored open versions are compared as a snapshot before all real ones, with their record ids
+# as row numbers. Origins then sort exactly as record ids do.
 STORED = -1
 
 ID_ORDER = ["valid_from", "source_row"]
+ENDING = ["valid_to", "close_reason"]
 IS_STORED = f"valid_from = {STORED}"
 IS_HEIR = f"open_reason = '{CORRECTED}'"
+HAS_HEIR = f"close_reason = '{CORRECTED}'"
+
+# A key has at most one correction per snapshot, so these lists are short whatever its size.
+CORRECTED_STAYS = f"collect_list(IF({HAS_HEIR}, struct(valid_to, valid_from, source_row, open_reason, span), NULL))"
 # A corrected row joined other copies, and one of them leaves later.
-DISTURBS_ORDER = f"{IS_HEIR} AND occurrence > 1 AND valid_to IS NOT NULL"
+INTRUSIONS = f"""collect_list(IF({IS_HEIR} AND occurrence > 1 AND valid_to IS NOT NULL,
+    struct(valid_from AS moment, content_hash AS content), NULL))"""
 
 AssignIds = Callable[[DataFrame], DataFrame]
 
@@ -39,8 +48,8 @@ def ids_after(highest_record_id: int) -> AssignIds:
     """Number new records consecutively, by snapshot and row, after the highest id ever used."""
 
     def assign(new: DataFrame) -> DataFrame:
-        numbered = with_overall_position(new, ID_ORDER, "record_id")
-        return numbered.withColumn("record_id", F.expr(f"record_id + {highest_record_id}"))
+        numbered = with_overall_position(new, ID_ORDER)
+        return numbered.selectExpr(*new.columns, f"position + {highest_record_id} AS record_id")
 
     return assign
 
@@ -49,10 +58,8 @@ def ids_per_feed(highest: DataFrame, scope: Sequence[str]) -> AssignIds:
     """Like :func:`ids_after` for many feeds; ``highest`` has their ``highest_record_id``, if any."""
 
     def assign(new: DataFrame) -> DataFrame:
-        numbered = lookup(with_position(new, scope, ID_ORDER, "record_id"), highest, scope)
-        return numbered.withColumn("record_id", F.expr("record_id + coalesce(highest_record_id, 0)")).drop(
-            "highest_record_id"
-        )
+        numbered = lookup(with_position(new, scope, ID_ORDER), highest, scope)
+        return numbered.selectExpr(*new.columns, "position + coalesce(highest_record_id, 0) AS record_id")
 
     return assign
 
@@ -65,18 +72,14 @@ def extend_history(
     Both inputs carry ``next_snapshot_id``; for the open versions it is the first snapshot to
     apply. ``scope`` names the columns that tell independent feeds apart.
     """
-    key = [*scope, "key_hash"]
-    stored = with_fingerprints(open_versions, feed).selectExpr(
-        *key, "content_hash", f"{STORED}L", "next_snapshot_id", "struct(record_id AS place, version)"
-    )
-    opened, closed = _trace(_received(staged, key).union(stored), key, assign_ids)
+    stored = with_fingerprints(open_versions, feed).selectExpr("*", f"{STORED}L AS snapshot_id", "record_id AS row_no")
+    opened, closed = _trace(_narrow(stored, scope, "version").union(_narrow(staged, scope)), scope, assign_ids)
     return apply_changes(open_versions, staged, opened, closed, feed, scope)
 
 
 def trace_raw(raw: DataFrame, feed: Feed) -> DataFrame:
     """The ids, versions and validity of the history of raw snapshots, without values or a store."""
-    rows = diff.comparable(raw, feed, timeline.snapshot_ids(raw))
-    opened, _ = _trace(_received(rows, ["key_hash"]), ["key_hash"], ids_after(0))
+    opened, _ = _trace(_narrow(diff.comparable(raw, feed, timeline.snapshot_ids(raw)), ()), (), ids_after(0))
     return opened
 
 
@@ -88,118 +91,106 @@ def apply_changes(
     feed: Feed,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn decisions about ids and validity into history rows. Only now are the values read."""
+    """Turn decisions about ids and validity into history rows. Only now are the values moved."""
     record = [*scope, feed.record_id]
-    ending = ["valid_to", "close_reason"]
     values = staged.selectExpr(*scope, "snapshot_id AS valid_from", "row_no AS source_row", *feed.values)
     added = (
-        opened.select(*record, "version", *ID_ORDER, "open_reason", *ending)
+        opened.select(*record, "version", *ID_ORDER, "open_reason", *ENDING)
         .join(values, [*scope, *ID_ORDER])
         .withColumn("is_current", F.expr("valid_to IS NULL"))
     )
-    endings = closed.where("valid_to IS NOT NULL").select(*record, F.struct(*ending).alias("ending"))
+    endings = closed.where("valid_to IS NOT NULL").select(*record, F.struct(*ENDING).alias("ending"))
     carried = open_versions.join(endings, record, "left").withColumns(
-        {name: F.coalesce(f"ending.{name}", name) for name in ending} | {"is_current": F.expr("ending IS NULL")}
+        {name: F.coalesce(f"ending.{name}", name) for name in ENDING} | {"is_current": F.expr("ending IS NULL")}
     )
     columns = [*scope, *feed.history_types]
-    return carried.select(*columns).unionByName(added.select(*columns))
+    return carried.select(*columns).union(added.select(*columns))
 
 
-def _received(staged: DataFrame, key: Sequence[str]) -> DataFrame:
-    return staged.selectExpr(
-        *key, "content_hash", "snapshot_id", "next_snapshot_id", "struct(row_no AS place, 1 AS version) AS this_row"
-    )
+def _narrow(rows: DataFrame, scope: Sequence[str], span: str = "1") -> DataFrame:
+    """What the comparison needs of a row. Its ``span`` is the number of versions it stands for."""
+    this_row = f"struct(row_no, {span} AS span) AS this_row"
+    return rows.selectExpr(*scope, "key_hash", "content_hash", "snapshot_id", "next_snapshot_id", this_row)
 
 
-def _trace(rows: DataFrame, key: Sequence[str], assign_ids: AssignIds) -> tuple[DataFrame, DataFrame]:
+def _trace(rows: DataFrame, scope: Sequence[str], assign_ids: AssignIds) -> tuple[DataFrame, DataFrame]:
     """The stays that the snapshots open, and the stored ones that they may close, with their ids."""
-    found = scratch.save(_find_stays(rows, key), disturbances=F.expr(f"count_if({DISTURBS_ORDER})"))
-    stays = (
-        found.frame.where(f"{IS_STORED} OR {IS_HEIR}")
-        .withColumn("record_id", F.expr(f"IF({IS_STORED}, source_row, NULL)"))
-        .unionByName(assign_ids(found.frame.where(f"NOT ({IS_STORED} OR {IS_HEIR})")))
+    key = [*scope, "key_hash"]
+    found = scratch.save(per_group(rows, key, partial(_find_stays, key)), passes=F.expr("max(array_size(intrusions))"))
+    stays = found.frame
+    if found.measured["passes"]:
+        tangled = found.narrowed(stays.where("intrusions IS NOT NULL"))
+        for number in range(found.measured["passes"]):
+            tangled = scratch.save(per_group(tangled, key, partial(_reseat, key, number)))
+        stays = stays.where("intrusions IS NULL").unionByName(tangled.frame)
+
+    columns = [*scope, "version", *ID_ORDER, "open_reason", *ENDING]
+    founders = assign_ids(stays.where(f"NOT ({IS_STORED} OR {IS_HEIR})").select(*columns))
+    legacies = founders.where(HAS_HEIR).select(*scope, F.struct(*ID_ORDER).alias("origin"), "record_id")
+    heirs = (
+        stays.where(IS_HEIR)
+        .join(legacies, [*scope, "origin"], "left")
+        .selectExpr(*columns, f"IF(origin.{IS_STORED}, origin.source_row, record_id) AS record_id")
     )
-    if found.measured["disturbances"]:
-        stays = _reseat(stays, key)
-    return _inherit_ids(stays, key).where(f"NOT {IS_STORED}"), stays.where(IS_STORED)
+    return founders.union(heirs), stays.where(IS_STORED).withColumnRenamed("source_row", "record_id")
 
 
-def _find_stays(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per stay that the snapshots affect. A stored one has its id as ``source_row``."""
-    content = [*key, "content_hash"]
-
-    def find(part: DataFrame, windows: Windows) -> DataFrame:
-        leftovers = diff.match_copies(part, key, windows).where("old_row IS NULL OR new_row IS NULL")
-        # In one seat, arrivals and departures alternate.
-        seat = Window.partitionBy(*content, "occurrence").orderBy("snapshot_id")
-        stays = (
-            diff.judge(leftovers, key, windows)
-            .withColumns({"valid_to": F.lead("snapshot_id").over(seat), "close_reason": F.lead("outcome").over(seat)})
-            .where("new_row IS NOT NULL")
-            .selectExpr(
-                *content,
-                "occurrence",
-                "new_row.version AS version",
-                "snapshot_id AS valid_from",
-                "new_row.place AS source_row",
-                "outcome AS open_reason",
-                "valid_to",
-                "close_reason",
-            )
+def _find_stays(key: Sequence[str], rows: DataFrame, windows: Windows) -> DataFrame:
+    """One row per stay that the snapshots affect, with its key's ``intrusions`` if they concern it."""
+    leftovers = diff.match_copies(rows, key, windows).where("old_row IS NULL OR new_row IS NULL")
+    # In one seat, arrivals and departures alternate.
+    seat = Window.partitionBy(*key, "content_hash", "occurrence").orderBy("snapshot_id")
+    stays = (
+        diff.judge(leftovers, key, windows)
+        .withColumns({"valid_to": F.lead("snapshot_id").over(seat), "close_reason": F.lead("outcome").over(seat)})
+        .where("new_row IS NOT NULL")
+        .selectExpr(
+            *key,
+            "content_hash",
+            "occurrence",
+            "snapshot_id AS valid_from",
+            "new_row.row_no AS source_row",
+            "new_row.span",
+            "outcome AS open_reason",
+            *ENDING,
         )
-        marked = windows.totals(stays, content, {"disturbed": F.expr(f"max({DISTURBS_ORDER})")})
-        return marked.where(f"NOT {IS_STORED} OR valid_to IS NOT NULL OR disturbed").drop("disturbed")
-
-    return per_group(rows, key, find)
-
+    )
+    listed = windows.totals(stays, key, {"corrected": F.expr(CORRECTED_STAYS), "intrusions": F.expr(INTRUSIONS)})
+    concerned = f"size(intrusions) > 0 AND ({IS_HEIR} OR {HAS_HEIR} OR array_contains(intrusions.content, content_hash))"
+    return (
+        _with_origins(listed)
+        .withColumn("intrusions", F.expr(f"IF({concerned}, sort_array(intrusions), NULL)"))
+        .where(f"NOT {IS_STORED} OR valid_to IS NOT NULL OR intrusions IS NOT NULL")
+    )
 
-def _inherit_ids(stays: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each stay that a correction opened the id and next version of the stay it closed.
 
-    A key has at most one correction per snapshot, so its list of them is short whatever its size.
-    """
-    corrections = (
-        stays.where(f"close_reason = '{CORRECTED}'")
-        .groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(valid_to, valid_from, open_reason, record_id, version))) AS closed"))
+def _with_origins(stays: DataFrame) -> DataFrame:
+    """Add ``origin`` and ``version``, by walking back through the ``corrected`` stays of the key."""
+    start = "struct(valid_from, source_row, open_reason, span)"
+    walk = f"""
+        aggregate(sort_array(corrected, false), {start}, (reached, earlier) -> IF(
+            reached.{IS_HEIR} AND earlier.valid_to = reached.valid_from,
+            named_struct('valid_from', earlier.valid_from, 'source_row', earlier.source_row,
+                         'open_reason', earlier.open_reason, 'span', reached.span + earlier.span),
+            reached))"""
+    return (
+        stays.withColumn("first", F.expr(f"IF({IS_HEIR}, {walk}, {start})"))
+        .withColumns({"origin": F.expr("struct(first.valid_from, first.source_row)"), "version": F.expr("first.span")})
+        .drop("first", "corrected")
     )
-    heir_by_snapshot = f"""
-        aggregate(
-            closed,
-            CAST(map() AS map<bigint, struct<record_id: bigint, version: int>>),
-            (heirs, stay) -> map_concat(heirs, map(stay.valid_to, named_struct(
-                'record_id', IF(stay.{IS_HEIR}, heirs[stay.valid_from].record_id, stay.record_id),
-                'version', IF(stay.{IS_HEIR}, heirs[stay.valid_from].version, stay.version) + 1))))"""
-    identities = corrections.selectExpr(*key, f"explode({heir_by_snapshot}) AS (valid_from, heir)").select(
-        *key, "valid_from", "heir.*"
-    )
-    heirs = stays.where(IS_HEIR).drop("record_id", "version").join(identities, [*key, "valid_from"])
-    return stays.where(f"NOT {IS_HEIR}").unionByName(heirs)
 
 
-def _reseat(stays: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Wherever a corrected row joined other copies, deal their seats out again by record id.
+def _reseat(key: Sequence[str], number: int, stays: DataFrame, windows: Windows) -> DataFrame:
+    """Settle one intrusion of every key, by dealing out the content's seats in order of origin.
 
     When and why a seat is vacated does not depend on who is in it, so endings go with the seats.
-    An exchange can alter the ids that later corrections inherit. Each pass therefore settles the
-    earliest remaining case of every key, and only the keys that have such a case take part.
+    That can change the origins of later stays, which is why intrusions are settled in turn.
     """
-    cases = scratch.save(
-        stays.where(DISTURBS_ORDER)
-        .groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(valid_from AS moment, content_hash AS content))) AS cases")),
-        passes=F.expr("max(size(cases))"),
-    )
-    stays = lookup(stays, cases, key)
     content = [*key, "content_hash"]
-    tangled = scratch.save(stays.where("cases IS NOT NULL")).frame
-    for number in range(cases.measured["passes"]):
-        case = f"get(cases, {number})"
-        present = f"""(
-            content_hash = {case}.content AND valid_from <= {case}.moment
-            AND (valid_to IS NULL OR valid_to > {case}.moment)) IS TRUE"""
-        seats = tangled.where(present).select(*content, "occurrence", "valid_to", "close_reason")
-        sitters = scratch.save(_inherit_ids(tangled, key).where(present).drop("occurrence", "valid_to", "close_reason"))
-        dealt = with_position(sitters, content, ["record_id"], "occurrence").join(seats, [*content, "occurrence"])
-        tangled = scratch.save(tangled.where(f"NOT {present}").unionByName(dealt)).frame
-    return stays.where("cases IS NULL").unionByName(tangled).drop("cases")
+    intrusion = f"get(intrusions, {number})"
+    present = f"""(content_hash = {intrusion}.content AND valid_from <= {intrusion}.moment
+        AND (valid_to IS NULL OR valid_to > {intrusion}.moment)) IS TRUE"""
+    seats = stays.where(present).select(*content, "occurrence", *ENDING)
+    sitters = windows.position(stays.where(present).drop("occurrence", *ENDING), content, ["origin"], "occurrence")
+    dealt = stays.where(f"NOT {present}").unionByName(sitters.join(seats, [*content, "occurrence"]))
+    return _with_origins(windows.totals(dealt, key, {"corrected": F.expr(CORRECTED_STAYS)}))

@@ -1,10 +1,11 @@
 """Apply snapshots to a store: each once, in order, and all or nothing.
 
-A backlog is written and checked in one pass, and then committed snapshot by snapshot.
+A backlog is written in one pass. Each snapshot is then checked, and gets its ledger row only if it
+and all before it are sound.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from uuid import uuid4
@@ -110,7 +111,8 @@ def adopt_history(store: Store, history: DataFrame) -> None:
     with scratch.scope():
         is_open = F.expr("is_current AND version = coalesce(highest, version)")
         store.write_history(load_id, lookup(history, left_open, [record_id]), is_open)
-    store.commit(totals.asDict() | {"processed_at": datetime.now(), "load_id": load_id, "ends_load": True, "adopted": True})
+    adoption = {"processed_at": datetime.now(), "load_id": load_id, "ends_load": True, "adopted": True}
+    store.commit([totals.asDict() | adoption])
 
 
 def require_empty(store: Store) -> None:
@@ -144,9 +146,20 @@ def _write_load(before: StoreState, load_id: str, ids: list[int], raw: DataFrame
 def _commit_load(
     before: StoreState, load_id: str, batch: Sequence[Delivery], audit: dict[int, dict], options: LoadOptions
 ) -> None:
-    store = before.store
-    if store.read().head != before.head:
-        raise LoadError(f"Another job committed to {store.path} during this load")
+    """Commit the batch's snapshots up to the first that is faulty or refused, and raise for that."""
+    store, approved = before.store, []
+    try:
+        for commit in _ledger_rows(before, batch, audit):
+            if options.before_commit:
+                options.before_commit(commit["snapshot_id"])
+            approved.append(commit | {"load_id": load_id})
+    finally:
+        if store.read().head != before.head:
+            raise LoadError(f"Another job committed to {store.path} during this load")
+        store.commit(approved)
+
+
+def _ledger_rows(before: StoreState, batch: Sequence[Delivery], audit: dict[int, dict]) -> Iterator[dict]:
     # A fault in the versions carried over from earlier loads would be in every new state.
     for earlier in audit.keys() - {delivery.snapshot_id for delivery in batch}:
         _require_sound(batch[0], audit[earlier])
@@ -155,24 +168,19 @@ def _commit_load(
     for delivery in batch:
         figures = audit.get(delivery.snapshot_id, {})
         _require_sound(delivery, figures)
-        if options.before_commit:
-            options.before_commit(delivery.snapshot_id)
         version_count += figures.get("opened", 0)
         highest_record_id = max(highest_record_id, figures.get("highest_opened_id", 0))
         summary = {name: figures.get(name, 0) for name in ("row_count", *COUNT_COLUMNS)}
-        store.commit(
-            {
-                **asdict(delivery),
-                **summary,
-                "versions_after": version_count,
-                "highest_record_id": highest_record_id,
-                "processed_at": datetime.now(),
-                "load_id": load_id,
-                "ends_load": delivery == batch[-1],
-                "adopted": False,
-            }
-        )
-        log.info("Committed snapshot %d: %s", delivery.snapshot_id, summary)
+        log.info("Snapshot %d reconciles: %s", delivery.snapshot_id, summary)
+        yield {
+            **asdict(delivery),
+            **summary,
+            "versions_after": version_count,
+            "highest_record_id": highest_record_id,
+            "processed_at": datetime.now(),
+            "ends_load": delivery == batch[-1],
+            "adopted": False,
+        }
 
 
 def _require_sound(delivery: Delivery, figures: dict) -> None:

@@ -68,7 +68,7 @@ def copy_store(source: StoreState, target: Store, derive: Mapping[str, str] | No
     bookkeeping = [name for name in feed.history_types if name not in feed.values]
     if not compare_counts(versions, written, bookkeeping).where("expected_rows != actual_rows").isEmpty():
         raise ReconciliationFailed("The copied history differs in its ids, versions or validity")
-    target.commit(*[{**commit, "load_id": load_id, "ends_load": commit is source.commits[-1]} for commit in source.commits])
+    target.commit([{**commit, "load_id": load_id, "ends_load": commit is source.commits[-1]} for commit in source.commits])
 
 
 def verify_store(state: StoreState) -> DataFrame:

@@ -18,7 +18,7 @@ from snaptrail.feed import Feed, ddl
 from snaptrail.functions.hashing import short_fingerprint
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators.admission import parquet_files
-from snaptrail.operators.skew import lookup
+from snaptrail.operators.skew import lookup, shuffle_partitions
 from snaptrail.sources import filesystem, scratch
 from snaptrail.sources.frames import literal_frame
 
@@ -54,43 +54,36 @@ class SnapshotFolder:
         For a single file of ordinary size it is the SHA-256 of the bytes.
         """
         files = self._reader().format("binaryFile").load(self._paths(names))
-        files = files.select("length", "content", self._part_path())
-        digests = files.where(f"length <= {self.max_hashed_bytes}").selectExpr("part", "sha2(content, 256) AS digest")
-        if not files.where(f"length > {self.max_hashed_bytes}").isEmpty():
-            digests = digests.unionByName(self._row_digests(names))
-        combined = (
-            digests.groupBy(self._snapshot_name())
-            .agg(F.expr("sort_array(collect_list(struct(part, digest))).digest AS parts"))
-            .selectExpr("file_name", "IF(size(parts) = 1, parts[0], sha2(array_join(parts, ' '), 256))")
-        )
+        files = files.select("length", "content", "_metadata.file_path").select("*", self._part_path())
+        small = files.where(f"length <= {self.max_hashed_bytes}").selectExpr("part", "sha2(content, 256) AS digest")
+        large = files.where(f"length > {self.max_hashed_bytes}").selectExpr("part", "NULL AS digest")
+        digests = self._combine(small.union(large))
+        if with_large_parts := [name for name, digest in digests.items() if digest is None]:
+            by_rows = large.drop("digest").join(self._row_digests(with_large_parts), "part", "left").fillna("")
+            digests = self._combine(small.union(by_rows))
         # A scan passes over files without bytes.
-        return dict.fromkeys(names, hashlib.sha256().hexdigest()) | dict(combined.collect())
+        return dict.fromkeys(names, hashlib.sha256().hexdigest()) | digests
 
     def read(self, snapshots: Mapping[str, int]) -> DataFrame:
         """The raw rows of the named snapshots, with their ids and zero-based positions."""
-        for name in snapshots:
-            self._check_schema(name)
+        self._check_schema(list(snapshots))
         rows = self._scan(list(snapshots))
         has_blank_column = " OR ".join(f"count(`{name}`) = 0" for name in self.feed.source_types)
-        earlier_parts = Window.partitionBy("file_name").orderBy("part")
+        up_to_part = Window.partitionBy("file_name").orderBy("part")
         ids = F.create_map(*[F.lit(entry) for pair in snapshots.items() for entry in pair])
         parts = scratch.save(
-            rows.groupBy("part")
-            .agg(F.expr("count(*) AS part_rows"), F.expr(f"({has_blank_column}) AS suspect"))
+            rows.groupBy("file_path")
+            .agg(self._part_path(), F.expr("count(*) AS part_rows"), F.expr(f"({has_blank_column}) AS suspect"))
             .select("*", self._snapshot_name())
-            .select(
-                "part",
-                "suspect",
-                ids[F.col("file_name")].cast("long").alias("snapshot_id"),
-                (F.sum("part_rows").over(earlier_parts) - F.col("part_rows")).alias("first_row_no"),
-            ),
-            suspects=F.count_if("suspect"),
+            .withColumn("snapshot_id", ids[F.col("file_name")].cast("long"))
+            .withColumn("first_row_no", F.sum("part_rows").over(up_to_part) - F.col("part_rows")),
+            with_rows=F.collect_set("file_name"),
+            suspects=F.expr("collect_list(IF(suspect, part, NULL))"),
         )
-        # Where only some parts lack a column, the merged schema has it and they read as all null.
-        if parts.measured["suspects"]:
-            for suspect in parts.frame.where("suspect").toLocalIterator():
-                self._check_schema(suspect.part)
-        placed = lookup(rows, parts, ["part"], "inner").withColumn("row_no", F.expr("first_row_no + row_index"))
+        # The merged schema hides a column that only some files lack; there it reads as all null.
+        for name in [*parts.measured["suspects"], *(snapshots.keys() - set(parts.measured["with_rows"]))]:
+            self._check_schema([name])
+        placed = lookup(rows, parts, ["file_path"], "inner").withColumn("row_no", F.expr("first_row_no + row_index"))
         return placed.select(*self.feed.raw_types)
 
     def write(self, snapshot_id: int, rows: DataFrame, order: Sequence[str]) -> str:
@@ -100,32 +93,39 @@ class SnapshotFolder:
         if filesystem.exists(self.spark, target):
             raise FileExistsError(target)
         ordered = rows.orderBy(*order)
-        if int(self.spark.conf.get("spark.sql.shuffle.partitions")) > MAX_PARTS:
+        if shuffle_partitions(self.spark) > MAX_PARTS:
             ordered = rows.repartitionByRange(MAX_PARTS, *order).sortWithinPartitions(*order)
         ordered.select(*self.feed.source_types).write.parquet(unfinished)
         filesystem.rename(self.spark, unfinished, target)
         return name
 
-    def _check_schema(self, name: str) -> None:
-        found = dict(self._reader().option("mergeSchema", "true").parquet(f"{self.path}/{name}").dtypes)
+    def _check_schema(self, names: Sequence[str]) -> None:
+        found = dict(self._reader().option("mergeSchema", "true").parquet(*self._paths(names)).dtypes)
         wrong = [
             f"{column} is {found.get(column, 'missing')}, expected {expected}"
             for column, expected in self.feed.source_types.items()
             if found.get(column) != expected
         ]
         if wrong:
-            raise SchemaMismatch(f"{name}: {'; '.join(wrong)}")
+            raise SchemaMismatch(f"{', '.join(names)}: {'; '.join(wrong)}")
+
+    def _combine(self, parts: DataFrame) -> dict[str, str | None]:
+        """Each snapshot's digest from those of its parts, in name order; None if one lacks it."""
+        in_order = "array_join(sort_array(collect_list(struct(part, digest))).digest, ' ')"
+        digest = f"CASE WHEN count(*) = 1 THEN min(digest) WHEN count(*) = count(digest) THEN sha2({in_order}, 256) END"
+        return dict(parts.groupBy(self._snapshot_name()).agg(F.expr(digest)).collect())
 
     def _row_digests(self, names: Sequence[str]) -> DataFrame:
         """Digests of the large parts, from their rows and positions, computed split by split."""
         row_hash = short_fingerprint(["row_index", *self.feed.source_types]).cast("decimal(38,0)")
         # A damaged part must not stop earlier snapshots here. It fails when it is loaded.
         rows = self._scan(names, f"_metadata.file_size > {self.max_hashed_bytes}", ignoreCorruptFiles="true")
-        return rows.groupBy("part").agg(F.format_string("rows:%s:%s", F.count("*"), F.sum(row_hash)).alias("digest"))
+        digest = F.format_string("rows:%s:%s", F.count("*"), F.sum(row_hash))
+        return rows.groupBy("file_path").agg(self._part_path(), digest.alias("digest")).drop("file_path")
 
     def _scan(self, names: Sequence[str], condition: str = "true", **options: str) -> DataFrame:
         rows = self._reader().options(**options).schema(ddl(self.feed.source_types)).parquet(*self._paths(names))
-        return rows.where(condition).select("*", self._part_path(), "_metadata.row_index")
+        return rows.where(condition).select("*", "_metadata.file_path", "_metadata.row_index")
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", "true")
@@ -136,7 +136,7 @@ class SnapshotFolder:
     def _part_path(self) -> Column:
         """A scanned file's path within this folder: its URI without scheme, host and folder."""
         prefix = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{filesystem.depth(self.spark, self.path)}}}/"
-        return F.expr(f"url_decode(replace(regexp_replace(_metadata.file_path, '{prefix}', ''), '+', '%2B')) AS part")
+        return F.expr(f"url_decode(replace(regexp_replace(file_path, '{prefix}', ''), '+', '%2B')) AS part")
 
     @staticmethod
     def _snapshot_name() -> Column:

@@ -71,9 +71,11 @@ class Store:
         """Write a load's versions, and return them read back."""
         return self._write("history", load_id, versions.select(*self.feed.history_types, history_part(is_open)), "part")
 
-    def commit(self, *commits: Commit) -> None:
+    def commit(self, commits: Sequence[Commit]) -> None:
         """Append ledger rows as a single file, which appears whole or not at all."""
-        literal_frame(self.spark, COMMIT_TYPES, commits).coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
+        if commits:
+            rows = literal_frame(self.spark, COMMIT_TYPES, commits)
+            rows.coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
 
     def scan(self, table: str, load_ids: Sequence[str]) -> DataFrame:
         """Everything that the given loads wrote to a table, committed or not, with ``load_id``."""
