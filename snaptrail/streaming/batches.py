@@ -47,6 +47,8 @@ class BatchTable:
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         if self.has_batch(batch_id):
+            # A stateful query saves its state only when the batch is computed.
+            rows.write.format("noop").mode("append").save()
             return
         live = self._live_editions()
         with self._publication.new_edition(batch_id) as edition:
