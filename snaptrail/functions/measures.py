@@ -19,6 +19,11 @@ def counts(**conditions: str) -> list[Column]:
     return [F.expr(f"count(CASE WHEN {condition} THEN 1 END) AS `{name}`") for name, condition in conditions.items()]
 
 
+def sums(**terms: str) -> list[Column]:
+    """One aggregate per keyword: the sum of its SQL expression."""
+    return [F.expr(f"sum({term}) AS `{name}`") for name, term in terms.items()]
+
+
 def flow_totals() -> dict[str, Column]:
     """Exact sums per direction, signs kept and never netted; null without any amount."""
     return {
@@ -39,7 +44,7 @@ def additive_flows() -> dict[str, Column]:
 
 def settled_flows() -> dict[str, Column]:
     """Turn the columns of :func:`additive_flows` back into totals."""
-    return {f"{flow}_total": F.expr(f"CAST(IF({flow}_amounts > 0, {flow}_sum, NULL) AS {TOTAL_TYPE})") for flow in FLOWS}
+    return {f"{flow}_total": F.expr(f"IF({flow}_amounts > 0, {flow}_sum, NULL)").cast(TOTAL_TYPE) for flow in FLOWS}
 
 
 def ratio_in_tenths(numerator: str, denominator: str) -> Column:

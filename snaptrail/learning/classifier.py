@@ -32,7 +32,7 @@ def words(column: str) -> Column:
 
 
 def train_by_counting(examples: DataFrame) -> Model:
-    """Naive Bayes on ``tokens`` and a boolean ``label``: one pass, and the same result every time."""
+    """Naive Bayes on ``tokens``, a boolean ``label`` and a count as ``weight``. It takes one pass."""
     with scratch.scope():
         return NaiveBayes(weightCol="weight").fit(_training_set(examples))
 
@@ -57,14 +57,16 @@ def with_probability(model: Model, rows: DataFrame, name: str) -> DataFrame:
 
 
 def _training_set(examples: DataFrame) -> DataFrame:
-    """Equal examples become one with a weight. A blank one per class keeps any input trainable."""
-    blanks = literal_frame(
-        examples.sparkSession,
-        {"tokens": "array<string>", "label": "boolean"},
-        [{"tokens": [], "label": label} for label in (False, True)],
+    """Equal examples become one. A blank one per class keeps any input trainable."""
+    types = {"tokens": "array<string>", "label": "boolean", "weight": "bigint"}
+    blanks = [{"tokens": [], "label": label, "weight": 1} for label in (False, True)]
+    merged = (
+        examples.select(*types)
+        .union(literal_frame(examples.sparkSession, types, blanks))
+        .groupBy("tokens", F.expr("double(label) AS label"))
+        .agg(F.expr("double(sum(weight)) AS weight"))
     )
-    weighted = examples.select("tokens", "label").union(blanks).groupBy("tokens", "label").count()
-    return _hashed(scratch.save(weighted).frame.selectExpr("tokens", "double(label) AS label", "double(count) AS weight"))
+    return _hashed(scratch.save(merged).frame)
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

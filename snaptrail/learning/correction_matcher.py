@@ -33,6 +33,7 @@ GROUPINGS = {
     **{f"key_but_{left_out}": [name for name in MOVEMENTS.key if name != left_out] for left_out in CHANGEABLE},
 }
 LEAST_SCORE = 0.5
+SAME_ID = "old_row.txn_id = new_row.txn_id"
 
 
 def train_and_test(tagged: DataFrame, output: Publication) -> DataFrame:
@@ -48,7 +49,7 @@ def train_and_test(tagged: DataFrame, output: Publication) -> DataFrame:
     with scratch.scope(), output.new_edition() as edition:
         changes = _changes(tagged, ids, ["txn_id"])
         proposals = scratch.save(_propose(changes)).frame
-        examples = proposals.where(~is_last).selectExpr("tokens", "old_row.txn_id = new_row.txn_id AS label").dropna()
+        examples = proposals.where(~is_last).selectExpr("tokens", f"{SAME_ID} AS label", "1 AS weight").dropna()
         model = classifier.train_regression(examples, edition.location("model"))
 
         chosen = scratch.save(_choose(model, proposals.where(is_last))).frame
@@ -74,16 +75,19 @@ def _leftovers(changes: DataFrame) -> DataFrame:
 
 
 def _propose(changes: DataFrame) -> DataFrame:
-    groups = [F.struct(F.lit(name).alias("way"), fingerprint(columns).alias("agreed")) for name, columns in GROUPINGS.items()]
+    """The proposed pairs, with both rows and the ``tokens`` that describe how they differ."""
+    groups = [F.struct(F.lit(way).alias("way"), fingerprint(names).alias("agreed")) for way, names in GROUPINGS.items()]
     # A missing amount is often what gets corrected, so such rows take part as zero.
-    grouped = _leftovers(changes).select("*", F.inline(F.array(*groups))).withColumn("amount", F.expr("coalesce(amount, 0)"))
+    grouped = _leftovers(changes).fillna({"amount": 0}).select("*", F.inline(F.array(*groups)))
     proposals = (
         pair_by_amount(grouped, ["snapshot_id", "way", "agreed"])
         .groupBy(*PAIR)
         .agg(F.sort_array(F.collect_list("way")).alias("ways"))
     )
     for side in ("old", "new"):
-        rows = changes.selectExpr("snapshot_id", f"{side}_row.row_no AS {side}_row_no", f"{side}_row", f"outcome AS {side}_outcome")
+        rows = changes.selectExpr(
+            "snapshot_id", f"{side}_row.row_no AS {side}_row_no", f"{side}_row", f"outcome AS {side}_outcome"
+        )
         proposals = proposals.join(rows, ["snapshot_id", f"{side}_row_no"])
 
     differs = {name: f"NOT old_row.{name} <=> new_row.{name}" for name in MOVEMENTS.values}
@@ -123,8 +127,8 @@ def _quality(chosen: DataFrame, changes: DataFrame) -> DataFrame:
     tallies = [
         pairs.agg(
             F.lit(method).alias("method"),
-            F.expr("count(old_row.txn_id = new_row.txn_id) AS proposed_pairs"),
-            *counts(right_pairs="old_row.txn_id = new_row.txn_id"),
+            F.expr(f"count({SAME_ID}) AS proposed_pairs"),
+            *counts(right_pairs=SAME_ID),
         )
         for method, pairs in (("learned", chosen), ("fixed_rule", changes.where(f"outcome = '{CORRECTED}'")))
     ]

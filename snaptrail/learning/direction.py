@@ -22,7 +22,8 @@ def publish_suggestions(current: DataFrame, output: Publication, hold_out_every:
         }
     )
     trains = F.expr(f"{labelled} AND NOT held_out")
-    model = classifier.train_by_counting(movements.where(trains).selectExpr("tokens", f"direction = '{INFLOW}' AS label"))
+    examples = movements.where(trains).selectExpr("tokens", f"direction = '{INFLOW}' AS label", "1 AS weight")
+    model = classifier.train_by_counting(examples)
     scored = classifier.with_probability(model, movements.where(~trains), "inflow_probability").selectExpr(
         "record_id",
         "version",
@@ -33,8 +34,6 @@ def publish_suggestions(current: DataFrame, output: Publication, hold_out_every:
     )
     with output.new_edition() as edition:
         held_out = edition.write("suggestions", scored).where("held_out")
-        edition.write(
-            "accuracy",
-            held_out.selectExpr("count(*) AS held_out_movements", "avg(int(direction = suggested_direction)) AS accuracy"),
-        )
+        accuracy = "avg(int(direction = suggested_direction)) AS accuracy"
+        edition.write("accuracy", held_out.selectExpr("count(*) AS held_out_movements", accuracy))
     return edition

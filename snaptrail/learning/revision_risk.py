@@ -1,5 +1,7 @@
 """Learn which movements the next snapshot is likely to correct or delete."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,31 +31,48 @@ def train_and_test(raw: DataFrame, output: Publication) -> DataFrame:
     ids = timeline.snapshot_ids(raw)
     if len(ids) < 3:
         return literal_frame(raw.sparkSession, RISK_TYPES)
-    row = f"struct(row_no, snapshot_id, {', '.join(MOVEMENTS.values)})"
     with scratch.scope(), output.new_edition() as edition:
-        fates = diff.pair_rows(diff.comparable(raw, MOVEMENTS, ids), row).where("old_row IS NOT NULL")
-        rows = _with_tokens(scratch.save(fates.selectExpr("old_row.*", f"outcome != '{UNCHANGED}' AS revised")).frame)
-        examples = rows.where(f"snapshot_id < {ids[-2]}").withColumnRenamed("revised", "label")
-        model = classifier.train_regression(examples, edition.location("model"))
-
-        scored = classifier.with_probability(model, rows.where(f"snapshot_id = {ids[-2]}"), "risk")
-        risks = edition.write("risks", scored.select(*RISK_TYPES))
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(risks.selectExpr("risk", "double(revised) AS label"))
-        sizes = risks.selectExpr("count(*) AS scored_rows", "count_if(revised) AS revised_rows")
-        edition.write("quality", sizes.withColumn("area_under_roc", F.lit(area)))
+        known = raw.where(f"snapshot_id < {ids[-1]}")
+        today = _today(known)
+        model = classifier.train_regression(_with_tokens(_fates(known, ids[:-1]), today), edition.location("model"))
+
+        revised = (
+            diff.diff_snapshots(raw.where(f"snapshot_id >= {ids[-2]}"), MOVEMENTS)
+            .where(f"old_row_no IS NOT NULL AND outcome != '{UNCHANGED}'")
+            .selectExpr("old_row_no AS row_no", "true AS revised")
+        )
+        scored = _score(model, raw.where(f"snapshot_id = {ids[-2]}"), today)
+        risks = edition.write("risks", scored.join(revised, "row_no", "left").fillna(False).select(*RISK_TYPES))
+        edition.write("quality", _quality(risks))
     return risks
 
 
 def score_snapshots(raw: DataFrame, trained: Publication) -> DataFrame:
     """The ``risk`` of every raw row, such as those of the newest snapshot, by the published model."""
-    model = classifier.load_regression(trained.latest().location("model"))
-    scored = classifier.with_probability(model, _with_tokens(clean(raw, MOVEMENTS)), "risk")
-    return scored.select("snapshot_id", "row_no", "risk")
+    return _score(classifier.load_regression(trained.latest().location("model")), raw, _today(raw))
+
+
+def _fates(raw: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """How many copies of each content the next snapshot revised or kept. No row needs pairing."""
+    copies = diff.count_copies(timeline.with_successor(clean(raw, MOVEMENTS), ids), MOVEMENTS.values)
+    return (
+        timeline.after_first(copies, ids)
+        .selectExpr(
+            f"{timeline.predecessor(ids)} AS snapshot_id",
+            *MOVEMENTS.values,
+            "stack(2, true, old_left, false, unchanged) AS (label, weight)",
+        )
+        .where("weight > 0")
+    )
+
 
+def _today(raw: DataFrame) -> scratch.Saved:
+    today = F.expr(f"percentile(unix_date(movement_date), {TODAY_QUANTILE}) AS today")
+    return scratch.save(clean(raw, MOVEMENTS).groupBy("snapshot_id").agg(today))
 
-def _with_tokens(cleaned: DataFrame) -> DataFrame:
+
+def _with_tokens(cleaned: DataFrame, today: scratch.Saved) -> DataFrame:
     """Describe each row using nothing but its own snapshot."""
-    today = cleaned.groupBy("snapshot_id").agg(F.expr(f"percentile(unix_date(movement_date), {TODAY_QUANTILE}) AS today"))
     values = classifier.labelled_tokens(
         age="IF(movement_date IS NULL, NULL, floor(2 * log2(1 + greatest(today - unix_date(movement_date), 0))))",
         month_end="movement_date = last_day(movement_date)",
@@ -63,4 +82,18 @@ def _with_tokens(cleaned: DataFrame) -> DataFrame:
         no_fund="fund IS NULL",
         no_entity="entity IS NULL",
     )
-    return lookup(cleaned, today, ["snapshot_id"]).withColumn("tokens", F.concat(values, classifier.words("description")))
+    tokens = F.concat(values, classifier.words("description"))
+    return lookup(cleaned, today, ["snapshot_id"]).withColumn("tokens", tokens)
+
+
+def _score(model: classifier.Model, raw: DataFrame, today: scratch.Saved) -> DataFrame:
+    scored = classifier.with_probability(model, _with_tokens(clean(raw, MOVEMENTS), today), "risk")
+    return scored.select("snapshot_id", "row_no", "risk")
+
+
+def _quality(risks: DataFrame) -> DataFrame:
+    """The chance that a revised row has a higher risk than one that was kept."""
+    labelled = risks.selectExpr("risk", "double(revised) AS label")
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    sizes = risks.selectExpr("count(*) AS scored_rows", "count_if(revised) AS revised_rows")
+    return sizes.withColumn("area_under_roc", F.lit(area))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.measures import TOTAL_TYPE, additive_flows, named, settled_flows
-from snaptrail.operators import timeline
+from snaptrail.operators import temporal, timeline
 from snaptrail.outcomes import CORRECTED
 
 
@@ -18,10 +18,8 @@ def daily_totals(history: DataFrame) -> DataFrame:
     ids = timeline.as_array(timeline.history_snapshot_ids(history))
     figures = {"movements": F.count("*")} | additive_flows()
     changes = (
-        history.where("valid_to IS NULL OR valid_to > valid_from")
-        .selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (changed_at, sign)")
-        .where("changed_at IS NOT NULL")
-        .groupBy("movement_date", "changed_at", "sign")
+        temporal.events(history.where("valid_to IS NULL OR valid_to > valid_from"))
+        .groupBy("movement_date", F.expr("snapshot_id AS changed_at"), F.expr("IF(opens, 1, -1) AS sign"))
         .agg(*named(figures))
     )
     # The default frame includes peers, so a snapshot's openings and closings count together.
@@ -45,11 +43,6 @@ def daily_totals(history: DataFrame) -> DataFrame:
 def roll_forward(history: DataFrame) -> DataFrame:
     """How each direction's total moved at each snapshot, from its opening to its closing figure."""
     ids = timeline.as_array(timeline.history_snapshot_ids(history))
-    events = history.selectExpr(
-        "direction",
-        "amount",
-        "stack(2, valid_from, true, open_reason, valid_to, false, close_reason) AS (moved_at, opens, reason)",
-    )
     kinds = {
         "added": f"opens AND NOT reason <=> '{CORRECTED}'",
         "corrected_in": f"opens AND reason = '{CORRECTED}'",
@@ -57,8 +50,8 @@ def roll_forward(history: DataFrame) -> DataFrame:
         "removed": f"NOT opens AND NOT reason <=> '{CORRECTED}'",
     }
     moves = (
-        events.where("moved_at IS NOT NULL")
-        .groupBy("direction", "moved_at")
+        temporal.events(history)
+        .groupBy("direction", F.expr("snapshot_id AS moved_at"))
         .agg(*[F.expr(f"sum(IF({kind}, amount, NULL)) AS {name}") for name, kind in kinds.items()])
     )
     # Each move also stands in for the quiet snapshots after it, and the first for those before.

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptrail.functions.measures import counts
+from snaptrail.functions.measures import counts, sums
 
 
 def compare_counts(expected: DataFrame, actual: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -14,21 +14,18 @@ def compare_counts(expected: DataFrame, actual: DataFrame, by: Sequence[str]) ->
     return both.groupBy(*by).agg(*counts(expected_rows="expected", actual_rows="NOT expected"))
 
 
+def gaps() -> list[Column]:
+    """Aggregates over :func:`compare_counts`: the rows ``missing`` from the actual, and its ``surplus``."""
+    return sums(missing="greatest(expected_rows - actual_rows, 0)", surplus="greatest(actual_rows - expected_rows, 0)")
+
+
 def reconcile(expected: DataFrame, actual: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Compare two tables by their values, repeats counted and null equal to null.
 
     Per group of ``by``: both sizes, the rows ``missing`` from ``actual``, and its ``surplus``.
     """
-    return (
-        compare_counts(expected, actual, [*by, *values])
-        .groupBy(*by)
-        .agg(
-            F.expr("sum(expected_rows) AS expected_rows"),
-            F.expr("sum(actual_rows) AS actual_rows"),
-            F.expr("sum(greatest(expected_rows - actual_rows, 0)) AS missing"),
-            F.expr("sum(greatest(actual_rows - expected_rows, 0)) AS surplus"),
-        )
-    )
+    sizes = sums(expected_rows="expected_rows", actual_rows="actual_rows")
+    return compare_counts(expected, actual, [*by, *values]).groupBy(*by).agg(*sizes, *gaps())
 
 
 def reconcile_each_snapshot(snapshots: DataFrame, current: DataFrame, values: Sequence[str]) -> DataFrame:

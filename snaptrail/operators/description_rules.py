@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptrail.functions.evaluation import evaluated_once
 from snaptrail.operators.skew import lookup
 from snaptrail.sources import scratch
 
@@ -23,7 +24,8 @@ def find_conflicts(current: DataFrame, rules: DataFrame, max_inline_rules: int =
     usable = rules.selectExpr("rule_id", "lower(trim(phrase)) AS phrase", "expected_direction").where(
         "phrase != '' AND expected_direction IS NOT NULL"
     )
-    movements = current.dropna(subset=["direction", "description"]).selectExpr(*MOVEMENT, "lower(description) AS text")
+    text = evaluated_once(F.lower("description")).alias("text")
+    movements = current.where("direction IS NOT NULL AND description IS NOT NULL").select(*MOVEMENT, text)
     judge = _try_every_rule if usable.count() <= max_inline_rules else _look_up_rules
     return judge(movements, usable).select(*MOVEMENT, "first_rule_id", "rules_broken", "also_supported")
 
@@ -32,7 +34,7 @@ def _try_every_rule(movements: DataFrame, rules: DataFrame) -> DataFrame:
     """Hand the few rules to every task as one array. The movements are not shuffled."""
     return (
         movements.withColumn("rules", rules.agg(F.collect_list(F.struct(*rules.columns))).scalar())
-        .selectExpr(*MOVEMENT, "filter(rules, rule -> contains(text, rule.phrase)) AS applying")
+        .withColumn("applying", evaluated_once(F.expr("filter(rules, rule -> contains(text, rule.phrase))")))
         .selectExpr("*", "filter(applying, rule -> rule.expected_direction != direction).rule_id AS broken")
         .where("size(broken) > 0")
         .selectExpr(

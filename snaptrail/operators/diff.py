@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
-from snaptrail.functions.measures import counts
+from snaptrail.functions.measures import counts, sums
 from snaptrail.operators import timeline
 from snaptrail.operators.skew import Windows, per_group
 from snaptrail.operators.staging import clean, with_fingerprints
@@ -119,7 +119,7 @@ def count_copies(rows: DataFrame, content: Sequence[str]) -> DataFrame:
 
 def leftover_sums() -> list[Column]:
     """Aggregates that add up the leftovers of :func:`count_copies` over the contents of a key."""
-    return [F.expr("sum(old_left) AS old_left"), F.expr("sum(new_left) AS new_left")]
+    return sums(old_left="old_left", new_left="new_left")
 
 
 def count_outcomes(copies: DataFrame, by: Sequence[str] = (), key: str = "key_hash") -> DataFrame:
@@ -129,19 +129,17 @@ def count_outcomes(copies: DataFrame, by: Sequence[str] = (), key: str = "key_ha
     """
     # Contents without leftovers need no key, so they collapse before the shuffle.
     changed_key = F.expr(f"IF(old_copies = new_copies, NULL, {key})")
-    per_key = copies.groupBy(*by, "snapshot_id", changed_key).agg(
-        F.expr("sum(unchanged) AS unchanged"), *leftover_sums()
+    per_key = copies.groupBy(*by, "snapshot_id", changed_key).agg(*sums(unchanged="unchanged"), *leftover_sums())
+    totals = sums(
+        row_count="unchanged + new_left",
+        unchanged="unchanged",
+        corrected=f"IF({IS_CORRECTION}, 1, 0)",
+        new="IF(old_left = 0, new_left, 0)",
+        deleted="IF(new_left = 0, old_left, 0)",
+        new_ambiguous=f"IF({IS_AMBIGUOUS}, new_left, 0)",
+        deleted_ambiguous=f"IF({IS_AMBIGUOUS}, old_left, 0)",
     )
-    totals = {
-        "row_count": "unchanged + new_left",
-        "unchanged": "unchanged",
-        "corrected": f"IF({IS_CORRECTION}, 1, 0)",
-        "new": "IF(old_left = 0, new_left, 0)",
-        "deleted": "IF(new_left = 0, old_left, 0)",
-        "new_ambiguous": f"IF({IS_AMBIGUOUS}, new_left, 0)",
-        "deleted_ambiguous": f"IF({IS_AMBIGUOUS}, old_left, 0)",
-    }
-    return per_key.groupBy(*by, "snapshot_id").agg(*[F.expr(f"sum({term}) AS {name}") for name, term in totals.items()])
+    return per_key.groupBy(*by, "snapshot_id").agg(*totals)
 
 
 def diff_snapshots(raw: DataFrame, feed: Feed) -> DataFrame:

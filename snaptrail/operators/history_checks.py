@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.measures import counts
-from snaptrail.operators.checks import compare_counts
+from snaptrail.operators import temporal
+from snaptrail.operators.checks import compare_counts, gaps
 from snaptrail.outcomes import ARRIVALS, CORRECTED, DELETIONS
 
 
@@ -22,11 +23,7 @@ def compare_with_replica(history: DataFrame, replica: DataFrame, record_id: str
     return (
         compare_counts(history, replica, history.columns)
         .groupBy(record_id, "version")
-        .agg(
-            F.expr("sum(greatest(expected_rows - actual_rows, 0)) AS missing"),
-            F.expr("sum(greatest(actual_rows - expected_rows, 0)) AS surplus"),
-            F.expr(f"{problem} AS problem"),
-        )
+        .agg(*gaps(), F.expr(f"{problem} AS problem"))
         .where("missing > 0 OR surplus > 0")
     )
 
@@ -70,23 +67,15 @@ def broken_chains(history: DataFrame, record_id: str = "record_id") -> DataFrame
 
 def outcome_balance(history: DataFrame) -> DataFrame:
     """Whether each snapshot's recorded outcomes add up to its size and to the previous one's."""
-    events = history.where("valid_from IS NOT NULL").selectExpr(
-        "(valid_to <= valid_from) IS NOT TRUE AS ever_valid",
-        "stack(2, valid_from, true, open_reason, valid_to, false, close_reason) AS (snapshot_id, opens, reason)",
-    )
-    per_snapshot = (
-        events.where("snapshot_id IS NOT NULL")
-        .groupBy("snapshot_id")
-        .agg(
-            *counts(
-                entered="opens AND ever_valid",
-                exited="NOT opens AND ever_valid",
-                corrected=f"opens AND reason = '{CORRECTED}'",
-                added=f"opens AND reason IN {ARRIVALS}",
-                removed=f"NOT opens AND reason IN {DELETIONS}",
-            )
-        )
+    ever_valid = "(valid_to IS NULL OR valid_to > valid_from)"
+    tallies = counts(
+        entered=f"opens AND {ever_valid}",
+        exited=f"NOT opens AND {ever_valid}",
+        corrected=f"opens AND reason = '{CORRECTED}'",
+        added=f"opens AND reason IN {ARRIVALS}",
+        removed=f"NOT opens AND reason IN {DELETIONS}",
     )
+    per_snapshot = temporal.events(history.where("valid_from IS NOT NULL")).groupBy("snapshot_id").agg(*tallies)
     # One row per snapshot is all that reaches this window.
     sized = per_snapshot.withColumn("row_count", F.expr("sum(entered - exited)").over(Window.orderBy("snapshot_id")))
     return sized.selectExpr(

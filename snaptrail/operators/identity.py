@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.hashing import fingerprint
+from snaptrail.functions.measures import sums
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators.components import component_roots
 from snaptrail.operators.skew import Windows, per_group, with_totals
@@ -77,7 +78,7 @@ def _match_one_column_apart(events: DataFrame, windows: Windows) -> DataFrame:
     sole = (
         proposals.where("proposer IS NOT NULL AND candidates > 0")
         .groupBy("block", "is_old", "proposer")
-        .agg(F.expr("sum(candidates) AS candidates"), F.expr("min(struct(snapshot_id, old, new, changed_column)) AS pair"))
+        .agg(*sums(candidates="candidates"), F.expr("min(struct(snapshot_id, old, new, changed_column)) AS pair"))
         .where("candidates = 1")
     )
     mutual = sole.groupBy("block", "pair").count().where("count = 2")

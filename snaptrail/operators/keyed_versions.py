@@ -24,7 +24,9 @@ def rows_to_set_aside(staged: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def extend_keyed_history(open_versions: DataFrame, closed_versions: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
+def extend_keyed_history(
+    open_versions: DataFrame, closed_versions: DataFrame, rows: DataFrame, feed: Feed
+) -> DataFrame:
     """The open versions, closed where they ended, and the versions that the snapshots open.
 
     ``rows`` are staged rows whose id is unique in their snapshot. They and the open versions carry
@@ -68,6 +70,8 @@ def extend_keyed_history(open_versions: DataFrame, closed_versions: DataFrame, r
             }
         )
         .where("open_reason IS NOT NULL")
-        .selectExpr(record_id, "version", "snapshot_id AS valid_from", "row_no AS source_row", "open_reason", "ending.*")
+        .selectExpr(
+            record_id, "version", "snapshot_id AS valid_from", "row_no AS source_row", "open_reason", "ending.*"
+        )
     )
     return apply_changes(open_versions, rows, stays.where(f"valid_from > {STORED}"), stays.where(IS_STORED), feed)

@@ -10,8 +10,9 @@ from snaptrail.sources.parquet_bytes import inspect_files
 
 def load_sequence(ledger: DataFrame) -> DataFrame:
     """Each load's ``position`` in its feed, and how many snapshot numbers were skipped before it."""
+    skipped = "snapshot_id - get(preceding, 0) - 1"
     return _with_preceding(ledger, "snapshot_id", 1).selectExpr(
-        "folder", "snapshot_id", "file_name", "row_count", "position", "snapshot_id - get(preceding, 0) - 1 AS ids_skipped"
+        "folder", "snapshot_id", "file_name", "row_count", "position", f"{skipped} AS ids_skipped"
     )
 
 
@@ -44,7 +45,7 @@ def audit_files(ledger: DataFrame, files: DataFrame) -> DataFrame:
     return ledger.join(found, ["folder", "file_name"], "left").selectExpr(
         "folder",
         "snapshot_id",
-        "CASE WHEN hash_now IS NULL THEN 'MISSING' WHEN hash_now = file_hash THEN 'INTACT' ELSE 'ALTERED' END AS status",
+        "CASE hash_now = file_hash WHEN true THEN 'INTACT' WHEN false THEN 'ALTERED' ELSE 'MISSING' END AS status",
         "row_count AS ledger_rows",
         "file_rows",
         "row_count = file_rows AS rows_match",

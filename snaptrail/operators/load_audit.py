@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
 from snaptrail.functions.measures import counts
-from snaptrail.operators import checks, timeline
+from snaptrail.operators import checks, temporal, timeline
 from snaptrail.outcomes import ARRIVALS, CORRECTED, DELETIONS
 
 # Columns of the audit that must all be 0 for a snapshot to be committed.
@@ -74,15 +74,10 @@ def audit_load(
 
 
 def _count_events(versions: DataFrame, feed: Feed, scope: Sequence[str]) -> DataFrame:
-    events = versions.selectExpr(
-        *scope,
-        feed.record_id,
-        "stack(2, valid_from, true, open_reason, valid_to, false, close_reason) AS (snapshot_id, opens, reason)",
-    )
     openings = {reason.lower(): f"opens AND reason = '{reason}'" for reason in (CORRECTED, *ARRIVALS)}
     deletions = {reason.lower(): f"reason = '{reason}'" for reason in DELETIONS}
     return (
-        events.where("snapshot_id IS NOT NULL")
+        temporal.events(versions)
         .groupBy(*scope, "snapshot_id")
         .agg(
             *counts(opened="opens", **openings, **deletions),

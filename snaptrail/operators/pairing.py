@@ -90,7 +90,10 @@ def _pair_equal_amounts(rows: DataFrame) -> DataFrame:
     return (
         WINDOWS.position(rows, ["lot", "cents", "is_old"], ["row_no"], "nth")
         .groupBy("lot", "cents", "nth")
-        .agg(F.expr("max(IF(is_old, row_no, NULL)) AS old_row_no"), F.expr("max(IF(is_old, NULL, row_no)) AS new_row_no"))
+        .agg(
+            F.expr("max(IF(is_old, row_no, NULL)) AS old_row_no"),
+            F.expr("max(IF(is_old, NULL, row_no)) AS new_row_no"),
+        )
         .where("old_row_no IS NOT NULL AND new_row_no IS NOT NULL")
         .selectExpr("lot", "old_row_no", "new_row_no", "0L AS gap")
     )
@@ -161,7 +164,9 @@ def _pair_within_slices(rows: DataFrame, size: int, shift: int) -> DataFrame:
     def slice_of(place: str) -> str:
         return f"({place} + {shift}) DIV {size}"
 
-    members = placed.selectExpr("lot", f"{slice_of('place')} AS part", "cents", "row_no", f"nth > {usable} AS pinned", "is_old")
+    members = placed.selectExpr(
+        "lot", f"{slice_of('place')} AS part", "cents", "row_no", f"nth > {usable} AS pinned", "is_old"
+    )
     stand_ins = (
         placed.selectExpr("*", f"explode(array({slice_of('place - 1')}, {slice_of('place + 1')})) AS part")
         .where(f"part != {slice_of('place')}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
 from snaptrail.functions.cleaning import is_finite, overflows, parse_date
-from snaptrail.functions.measures import counts, ratio_in_tenths
+from snaptrail.functions.measures import counts, ratio_in_tenths, sums
 from snaptrail.operators.skew import lookup, with_position, with_totals
 from snaptrail.sources import scratch
 from snaptrail.sources.frames import literal_frame
@@ -26,7 +26,8 @@ def describe_columns(rows: DataFrame) -> DataFrame:
         {"position": position, "column_name": name, "data_type": type_}
         for position, (name, type_) in enumerate(rows.dtypes, start=1)
     ]
-    return literal_frame(rows.sparkSession, {"position": "bigint", "column_name": "string", "data_type": "string"}, columns)
+    types = {"position": "bigint", "column_name": "string", "data_type": "string"}
+    return literal_frame(rows.sparkSession, types, columns)
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
@@ -41,7 +42,7 @@ def volume(rows: DataFrame, columns: Sequence[str], candidate: str) -> DataFrame
         rows.groupBy("snapshot_id", *columns)
         .agg(F.expr("count(*) AS _copies"))
         .groupBy("snapshot_id", candidate)
-        .agg(F.expr("sum(_copies) AS _rows"), F.expr("sum(_copies - 1) AS _repeats"))
+        .agg(*sums(_rows="_copies", _repeats="_copies - 1"))
     )
     return per_value.groupBy("snapshot_id").agg(
         F.expr("sum(_rows) AS row_count"),
@@ -154,7 +155,7 @@ def date_order_evidence(rows: DataFrame, column: str) -> DataFrame:
         "order_matters": "day_first != month_first",
         "impossible": "text IS NOT NULL AND day_first IS NULL AND month_first IS NULL",
     }
-    return read.groupBy("snapshot_id").agg(*[F.expr(f"sum(IF({test}, count, 0)) AS {name}") for name, test in kinds.items()])
+    return read.groupBy("snapshot_id").agg(*sums(**{name: f"IF({test}, count, 0)" for name, test in kinds.items()}))
 
 
 def money_fit(rows: DataFrame, column: str) -> DataFrame:

@@ -58,12 +58,14 @@ def most_revised_clients(history: DataFrame, count: int = 100) -> DataFrame:
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``. Only that many reach the window."""
-    return rows.orderBy(*order).limit(count).withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    position = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return rows.orderBy(*order).limit(count).withColumn("position", position)
 
 
 def _volume_by(current: DataFrame, column: str, *extras: Column) -> DataFrame:
     whole_units = [F.round(total).cast("long").alias(name) for name, total in flow_totals().items()]
-    return with_overall_position(current.groupBy(column).agg(_movements(), *whole_units, *extras), _busiest_first(column))
+    volumes = current.groupBy(column).agg(_movements(), *whole_units, *extras)
+    return with_overall_position(volumes, _busiest_first(column))
 
 
 def _movements() -> Column:

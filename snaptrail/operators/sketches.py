@@ -17,10 +17,11 @@ THETA_BITS = 13
 
 def distinct_counts(rows: DataFrame, subjects: Mapping[str, Column]) -> DataFrame:
     """The distinct non-null values of each subject, ``in_snapshot`` and in all snapshots ``so_far``."""
-    sketches = [F.hll_sketch_agg(value, HLL_BITS).alias(name) for name, value in subjects.items()]
+    sketches = [F.hll_sketch_agg(name, HLL_BITS).alias(name) for name in subjects]
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("subject").orderBy("snapshot_id"))
     return (
-        rows.groupBy("snapshot_id")
+        rows.withColumns(dict(subjects))
+        .groupBy("snapshot_id")
         .agg(F.expr("count(*) AS row_count"), *sketches)
         .unpivot(["snapshot_id", "row_count"], list(subjects), "subject", "sketch")
         .select(
@@ -61,8 +62,8 @@ def heavy_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame
 
 def snapshot_overlap(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For every two snapshots, the share of their distinct contents that both have."""
-    sketch = F.theta_sketch_agg(short_fingerprint(columns), THETA_BITS)
-    sketches = scratch.save(rows.groupBy("snapshot_id").agg(sketch.alias("sketch"))).frame
+    contents = rows.withColumn("content", short_fingerprint(columns)).groupBy("snapshot_id")
+    sketches = scratch.save(contents.agg(F.theta_sketch_agg("content", THETA_BITS).alias("sketch"))).frame
     later_ids = f"filter({timeline.as_array(timeline.snapshot_ids(sketches))}, id -> id > snapshot_id)"
     pairs = sketches.selectExpr(
         "snapshot_id AS earlier_snapshot_id", "sketch AS earlier", f"explode({later_ids}) AS later_snapshot_id"
@@ -70,6 +71,5 @@ def snapshot_overlap(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Both counts come from the union's sample, so equal snapshots give exactly 1.
     either = f"theta_union(earlier, later, {THETA_BITS})"
     both = f"theta_intersection(theta_intersection(earlier, later), {either})"
-    return pairs.selectExpr(
-        "earlier_snapshot_id", "later_snapshot_id", f"theta_sketch_estimate({both}) / theta_sketch_estimate({either}) AS overlap"
-    )
+    overlap = f"theta_sketch_estimate({both}) / theta_sketch_estimate({either})"
+    return pairs.selectExpr("earlier_snapshot_id", "later_snapshot_id", f"{overlap} AS overlap")

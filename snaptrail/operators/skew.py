@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snaptrail.functions.evaluation import evaluated_once
 from snaptrail.functions.measures import named
 from snaptrail.sources import scratch
 
@@ -151,8 +152,10 @@ def per_group(
         crowded = _find_crowded(rows, key)
     if crowded is None:
         return compute(rows.repartition(*key), Windows())
-    ordinary = compute(rows.where(~crowded).repartition(*key), Windows())
-    return ordinary.unionByName(compute(scratch.save(rows.where(crowded)).frame, SplitWindows()))
+    marked = rows.withColumn("_crowded", evaluated_once(crowded))
+    ordinary = marked.where("NOT _crowded").drop("_crowded").repartition(*key)
+    spread_out = scratch.save(marked.where("_crowded").drop("_crowded")).frame
+    return compute(ordinary, Windows()).unionByName(compute(spread_out, SplitWindows()))
 
 
 def _find_crowded(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -163,10 +166,10 @@ def _find_crowded(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """
     limit = group_row_limit(rows.sparkSession)
     bucket = F.shiftrightunsigned(F.xxhash64(*key), 64 - BUCKET_BITS)
-    full = dict(rows.groupBy(bucket).count().where(f"count > {limit}").collect())
+    full = dict(rows.groupBy(bucket).count().where(f"2 * count > {limit}").collect())
     middle = 1 << (BUCKET_BITS - 1)
     median = sorted(full.values(), reverse=True)[middle] if len(full) > middle else 0
-    crowded = [number for number, size in full.items() if size > 2 * median]
+    crowded = [number for number, size in full.items() if size > max(limit, 2 * median)]
     return bucket.isin(crowded) if crowded else None
 
 

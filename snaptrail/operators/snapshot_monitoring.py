@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaptrail.functions.measures import sums
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import diff, timeline
 from snaptrail.operators.staging import clean
@@ -50,7 +51,7 @@ def vanished_segments(raw: DataFrame, columns: Sequence[str], least_rows: int =
     return (
         timeline.on_both_sides(timeline.with_successor(sizes, timeline.snapshot_ids(raw)))
         .groupBy("snapshot_id", "column_name", "segment")
-        .agg(F.expr("sum(IF(is_new, 0, count)) AS previous_rows"), F.expr("sum(IF(is_new, count, 0)) AS row_count"))
+        .agg(*sums(previous_rows="IF(is_new, 0, count)", row_count="IF(is_new, count, 0)"))
         .where(f"previous_rows >= {least_rows} AND row_count < {share} * previous_rows")
     )
 
@@ -70,6 +71,6 @@ def verify_notices(raw: DataFrame, notices: DataFrame) -> DataFrame:
         changed.union(announced)
         .where(F.col("snapshot_id").isin(ids[1:]))
         .groupBy("snapshot_id", "movement_date")
-        .agg(F.expr("sum(new_left) AS rows_added"), F.expr("sum(old_left) AS rows_removed"), F.expr(f"{status} AS status"))
+        .agg(*sums(rows_added="new_left", rows_removed="old_left"), F.expr(f"{status} AS status"))
         .where("status IS NOT NULL")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
+from snaptrail.functions.evaluation import evaluated_once
 from snaptrail.functions.hashing import fingerprint
 from snaptrail.functions.measures import counts
 
@@ -35,9 +36,14 @@ def with_fingerprints(cleaned: DataFrame, feed: Feed) -> DataFrame:
     return keyed.withColumn("content_hash", fingerprint(["key_hash", *feed.correctable]))
 
 
+def annotate(cleaned: DataFrame, feed: Feed) -> DataFrame:
+    """Add the flags and the fingerprints, or compute them anew."""
+    return with_fingerprints(with_flags(cleaned, feed), feed)
+
+
 def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     """Clean, flag and fingerprint every raw row. Works on streams too."""
-    return with_fingerprints(with_flags(clean(raw, feed), feed), feed)
+    return annotate(clean(raw, feed), feed)
 
 
 def count_flags(flagged: DataFrame, feed: Feed) -> DataFrame:
@@ -50,6 +56,5 @@ def rows_with_problems(raw: DataFrame, feed: Feed) -> DataFrame:
     """The raw rows that would be flagged, untouched, with the names of their ``problems``."""
     cleaned = clean(raw.withColumn("_raw", F.struct(*raw.columns)), feed)
     names = ", ".join(f"IF({problem}, '{name}', NULL)" for name, problem in feed.flags.items())
-    # A generator keeps the filter above the cleaning; pushed down, it would clean each row twice.
-    listed = cleaned.selectExpr("_raw", f"explode(array(concat_ws(',', {names}))) AS problems")
+    listed = cleaned.withColumn("problems", evaluated_once(F.expr(f"concat_ws(',', {names})")))
     return listed.where("problems != ''").selectExpr("_raw.*", "split(problems, ',') AS problems")

@@ -51,9 +51,8 @@ def answer_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
         .agg(*[F.expr(f"sum({name}) AS {name}") for name in figures])
     )
 
-    points = ranges.selectExpr(
-        *STATE, "request_id", *[f"0 AS {name}" for name in figures], "stack(2, after_day, -1, last_day, 1) AS (day, sign)"
-    )
+    nothing = [f"0 AS {name}" for name in figures]
+    points = ranges.selectExpr(*STATE, "request_id", *nothing, "stack(2, after_day, -1, last_day, 1) AS (day, sign)")
     # A day's totals have no request id, so they sort before the points on that day.
     accumulated = per_group(
         scratch.save(days.unionByName(points, allowMissingColumns=True)),

@@ -11,6 +11,12 @@ def valid_at(snapshot: int | str) -> str:
     return f"(valid_from <= {snapshot} AND (valid_to IS NULL OR valid_to > {snapshot}))"
 
 
+def events(history: DataFrame) -> DataFrame:
+    """Each version at the ``snapshot_id`` where it ``opens`` and where it closes, with the ``reason``."""
+    both = "stack(2, valid_from, true, open_reason, valid_to, false, close_reason) AS (snapshot_id, opens, reason)"
+    return history.selectExpr("*", both).where("snapshot_id IS NOT NULL")
+
+
 def current(history: DataFrame, feed: Feed) -> DataFrame:
     """The id, version and business values of the open versions."""
     return history.where("is_current").select(feed.record_id, "version", *feed.values)

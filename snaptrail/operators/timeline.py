@@ -31,8 +31,12 @@ def as_array(ids: Sequence[int]) -> str:
 
 def with_successor(rows: DataFrame, ids: Sequence[int]) -> DataFrame:
     """Add ``next_snapshot_id``: the snapshot that follows the row's own, null for the last."""
-    timeline = as_array(ids)
-    return rows.selectExpr("*", f"get({timeline}, int(array_position({timeline}, snapshot_id))) AS next_snapshot_id")
+    return rows.selectExpr("*", f"{_neighbour(ids, 1)} AS next_snapshot_id")
+
+
+def predecessor(ids: Sequence[int]) -> str:
+    """SQL for the snapshot before a row's own, null for the first."""
+    return _neighbour(ids, -1)
 
 
 def after_first(rows: DataFrame, ids: Sequence[int]) -> DataFrame:
@@ -52,3 +56,7 @@ def on_both_sides(rows: DataFrame) -> DataFrame:
         .selectExpr("IF(is_new, snapshot_id, next_snapshot_id) AS snapshot_id", "is_new", *others)
         .where("snapshot_id IS NOT NULL")
     )
+
+
+def _neighbour(ids: Sequence[int], step: int) -> str:
+    return f"get({as_array(ids)}, int(array_position({as_array(ids)}, snapshot_id)) - 1 + {step})"

@@ -156,7 +156,8 @@ def _find_stays(key: Sequence[str], rows: DataFrame, windows: Windows) -> DataFr
         )
     )
     listed = windows.totals(stays, key, {"corrected": F.expr(CORRECTED_STAYS), "intrusions": F.expr(INTRUSIONS)})
-    concerned = f"size(intrusions) > 0 AND ({IS_HEIR} OR {HAS_HEIR} OR array_contains(intrusions.content, content_hash))"
+    intruded_on = "array_contains(intrusions.content, content_hash)"
+    concerned = f"size(intrusions) > 0 AND ({intruded_on} OR {IS_HEIR} OR {HAS_HEIR})"
     return (
         _with_origins(listed)
         .withColumn("intrusions", F.expr(f"IF({concerned}, sort_array(intrusions), NULL)"))

@@ -6,13 +6,13 @@ staged rows kept in a folder per snapshot and date, the others are never read.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import diff, timeline
 from snaptrail.operators.skew import lookup
-from snaptrail.operators.staging import stage
+from snaptrail.operators.staging import annotate, clean
 from snaptrail.outcomes import UNCHANGED
 from snaptrail.plans.publish import gather_partitions
 from snaptrail.sources import scratch
@@ -22,36 +22,32 @@ from snaptrail.sources.publication import Publication
 # Up to this many announced dates are named in the scan's filter; more are joined to it.
 MAX_LISTED_DATES = 20_000
 
-# Names a snapshot's date, or its undated rows.
-SLICE = "concat_ws('/', {snapshot}, movement_date)"
+NOTICE_TYPES = {"snapshot_id": "bigint", "movement_date": "date"}
 
 
 def stage_by_date(raw: DataFrame, output: Publication) -> DataFrame:
     """Publish ``staged`` with a folder per snapshot and business date."""
-    layout = ["snapshot_id", "movement_date"]
+    layout = list(NOTICE_TYPES)
+    # Fingerprints do not compress, so they are computed after the shuffle.
+    gathered = gather_partitions(clean(raw, MOVEMENTS), *layout)
     with output.new_edition() as edition:
-        return edition.write("staged", gather_partitions(stage(raw, MOVEMENTS), *layout), layout)
+        return edition.write("staged", annotate(gathered, MOVEMENTS), layout)
 
 
 def diff_announced(
     staged: DataFrame, notices: DataFrame, ids: Sequence[int], max_listed_dates: int = MAX_LISTED_DATES
 ) -> DataFrame:
     """The changes between the snapshots ``ids`` on announced dates and among undated rows."""
-    undated = literal_frame(staged.sparkSession, {"snapshot_id": "bigint", "movement_date": "date"}, [{"snapshot_id": id_} for id_ in ids])
-    announced = scratch.save(
-        undated.unionByName(notices.select(*undated.columns))
-        .where(F.col("snapshot_id").isin(ids[1:]))
-        .distinct()
-        .selectExpr("*", f"{SLICE.format(snapshot='snapshot_id')} AS slice")
-    )
-    sequence = timeline.as_array(ids)
-    previous = SLICE.format(snapshot=f"{sequence}[int(array_position({sequence}, snapshot_id)) - 2]")
-    needed = announced.frame.selectExpr(f"explode(array(slice, {previous})) AS slice").distinct()
+    undated = literal_frame(staged.sparkSession, NOTICE_TYPES, [{"snapshot_id": number} for number in ids])
+    listed = undated.union(notices.select(*NOTICE_TYPES)).where(F.col("snapshot_id").isin(ids[1:]))
+    announced = scratch.save(listed.distinct().withColumn("slice", _slice("snapshot_id")))
+    both_sides = F.explode(F.array("slice", _slice(timeline.predecessor(ids))))
+    needed = announced.frame.select(both_sides.alias("slice")).distinct()
 
-    rows = staged.selectExpr("*", f"{SLICE.format(snapshot='snapshot_id')} AS slice")
+    rows = staged.withColumn("slice", _slice("snapshot_id"))
     if announced.rows <= max_listed_dates:
-        listed = ", ".join(["NULL", *(f"'{row.slice}'" for row in needed.collect())])
-        rows = rows.where(f"slice IN ({listed})")
+        names = ", ".join(["NULL", *(f"'{row.slice}'" for row in needed.collect())])
+        rows = rows.where(f"slice IN ({names})")
     else:
         rows = lookup(rows, needed, ["slice"], "inner")
 
@@ -59,8 +55,13 @@ def diff_announced(
     changes = (
         diff.pair_rows(timeline.with_successor(rows, ids), key=["key_hash", "movement_date"])
         .where(f"outcome != '{UNCHANGED}'")
-        .selectExpr("*", f"{SLICE.format(snapshot='snapshot_id')} AS slice")
+        .withColumn("slice", _slice("snapshot_id"))
     )
     return lookup(changes, announced.narrowed(announced.frame.select("slice")), ["slice"], "inner").selectExpr(
         "snapshot_id", "old_row AS old_row_no", "new_row AS new_row_no", "outcome", "movement_date"
     )
+
+
+def _slice(snapshot: str) -> Column:
+    """A name, never null, for one date of a snapshot or for its undated rows."""
+    return F.expr(f"concat_ws('/', {snapshot}, movement_date)")

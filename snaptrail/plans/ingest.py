@@ -51,7 +51,8 @@ def ingest(input_folder: str, store: Store, options: LoadOptions = LoadOptions()
         if actions[name] == admission.REJECT_CHANGED:
             raise SnapshotRejected(f"Snapshot {number} is already loaded, and {name} has other content", results)
         if actions[name] == admission.REJECT_LATE:
-            raise SnapshotRejected(f"Snapshot {number} is out of order: snapshot {store.read().head} is loaded", results)
+            head = store.read().head
+            raise SnapshotRejected(f"Snapshot {number} is out of order: snapshot {head} is already loaded", results)
     return results
 
 

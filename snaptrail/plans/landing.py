@@ -94,13 +94,15 @@ def _write_run(run: Edition, store: LandingStore, decisions: scratch.Saved, unpa
     raw = run.write("raw", lookup(unpacked, admitted, ["file_id"], "inner").select(*SCOPE, *feed.raw_types))
     staged = run.write("staged", stage(raw, feed))
     rows = lookup(staged, admitted, [*SCOPE, "snapshot_id"])
-    open_versions = lookup(store.open_versions(), starts, SCOPE).withColumnRenamed("first_snapshot_id", "next_snapshot_id")
+    open_versions = lookup(store.open_versions(), starts, SCOPE)
+    open_versions = open_versions.withColumnRenamed("first_snapshot_id", "next_snapshot_id")
     highest = store.loads().groupBy(*SCOPE).agg(F.expr("max(highest_opened_id) AS highest_record_id"))
     versions = extend_history(open_versions, rows, feed, ids_per_feed(highest, SCOPE), SCOPE)
     written = run.write("history", versions.select("*", history_part(F.col("is_current"))), ["part"])
 
     touched = lookup(written, starts, SCOPE, "inner")
-    audit = load_audit.audit_load(raw, staged, touched, load_audit.reconcile_steps(rows, touched, feed, SCOPE), feed, SCOPE)
+    reconciliation = load_audit.reconcile_steps(rows, touched, feed, SCOPE)
+    audit = load_audit.audit_load(raw, staged, touched, reconciliation, feed, SCOPE)
     loads = run.write(
         "loads",
         admitted.frame.join(audit, [*SCOPE, "snapshot_id"], "left")

@@ -120,7 +120,9 @@ def require_empty(store: Store) -> None:
         raise LoadError(f"The store at {store.path} already holds a history")
 
 
-def _write_load(before: StoreState, load_id: str, ids: list[int], raw: DataFrame, options: LoadOptions) -> dict[int, dict]:
+def _write_load(
+    before: StoreState, load_id: str, ids: list[int], raw: DataFrame, options: LoadOptions
+) -> dict[int, dict]:
     """Write all tables of a load, and return the audit of what was written, by snapshot."""
     store, feed = before.store, before.store.feed
     if options.keep_raw:

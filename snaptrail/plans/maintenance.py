@@ -10,7 +10,7 @@ from snaptrail.errors import LoadError, LossyMigration, ReconciliationFailed
 from snaptrail.feed import Feed
 from snaptrail.operators import load_audit, temporal
 from snaptrail.operators.checks import compare_counts
-from snaptrail.operators.staging import with_fingerprints, with_flags
+from snaptrail.operators.staging import annotate
 from snaptrail.plans.load import Delivery, LoadOptions, adopt_history, load_snapshots, require_empty, rows_from
 from snaptrail.sources.store import Store, StoreState
 
@@ -60,7 +60,7 @@ def copy_store(source: StoreState, target: Store, derive: Mapping[str, str] | No
 
     target.write_rows("raw", load_id, _converted(raw, raw_origins, feed.source_types))
     for table, rows in (("staged", source.staged()), ("set_aside", source.set_aside())):
-        target.write_rows(table, load_id, with_fingerprints(with_flags(_converted(rows, origins, feed.value_types), feed), feed))
+        target.write_rows(table, load_id, annotate(_converted(rows, origins, feed.value_types), feed))
     versions = source.open_versions().selectExpr("*", "true AS is_open")
     versions = versions.unionByName(source.closed_versions().selectExpr("*", "false AS is_open"))
     written = target.write_history(load_id, _converted(versions, origins, feed.value_types), F.col("is_open"))
@@ -68,7 +68,8 @@ def copy_store(source: StoreState, target: Store, derive: Mapping[str, str] | No
     bookkeeping = [name for name in feed.history_types if name not in feed.values]
     if not compare_counts(versions, written, bookkeeping).where("expected_rows != actual_rows").isEmpty():
         raise ReconciliationFailed("The copied history differs in its ids, versions or validity")
-    target.commit([{**commit, "load_id": load_id, "ends_load": commit is source.commits[-1]} for commit in source.commits])
+    last = source.commits[-1]
+    target.commit([{**commit, "load_id": load_id, "ends_load": commit is last} for commit in source.commits])
 
 
 def verify_store(state: StoreState) -> DataFrame:
@@ -76,7 +77,8 @@ def verify_store(state: StoreState) -> DataFrame:
     feed, history, staged = state.store.feed, state.history(), state.staged()
     ids = [commit["snapshot_id"] for commit in state.loaded]
     counted = staged.join(state.set_aside(), ["snapshot_id", "row_no"], "left_anti")
-    audit = load_audit.audit_load(staged, staged, history, load_audit.reconcile_states(counted, history, ids, feed), feed)
+    reconciliation = load_audit.reconcile_states(counted, history, ids, feed)
+    audit = load_audit.audit_load(staged, staged, history, reconciliation, feed)
     faults = [fault for fault in load_audit.FAULTS if fault != "lost_in_staging"]
     passed = " AND ".join(["ledger_rows = staged_rows", *(f"{fault} = 0" for fault in faults)])
     return (

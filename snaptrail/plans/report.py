@@ -46,7 +46,9 @@ INSIGHT_REPORTS: dict[str, Report] = {
 }
 
 
-def publish_reports(store: Store, output: Publication, named_reports: Mapping[str, Report] = INSIGHT_REPORTS) -> Edition:
+def publish_reports(
+    store: Store, output: Publication, named_reports: Mapping[str, Report] = INSIGHT_REPORTS
+) -> Edition:
     """Replace the published reports, all at once, by ones over the same committed snapshots.
 
     The table ``generated`` records when they were made, and through which snapshot. To add a
@@ -54,9 +56,10 @@ def publish_reports(store: Store, output: Publication, named_reports: Mapping[st
     """
     state = store.read()
     stamp = {"generated_at": datetime.now(), "through_snapshot_id": state.head}
-    generated = partial(literal_frame, store.spark, {"generated_at": "timestamp_ntz", "through_snapshot_id": "bigint"}, [stamp])
+    stamp_types = {"generated_at": "timestamp_ntz", "through_snapshot_id": "bigint"}
     with output.new_edition() as edition:
-        edition.write_all({name: partial(report, state) for name, report in named_reports.items()} | {"generated": generated})
+        edition.write_all({name: partial(report, state) for name, report in named_reports.items()})
+        edition.write("generated", literal_frame(store.spark, stamp_types, [stamp]))
     return edition
 
 

@@ -39,7 +39,8 @@ WHERE key_1 IS NOT NULL AND key_2 IS NOT NULL GROUP BY ALL HAVING row_count > 1"
 
 CHECK_REQUIRED_COLUMNS = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_rows, null_rows = 0 AS passed
+    SELECT '{name}' AS column_name, count(*) AS row_count, row_count - count({name}) AS null_rows,
+           null_rows = 0 AS passed
     FROM history_replica"""
     for name in ("record_id", "version", "valid_from", "source_row", "open_reason", "is_current")
 )

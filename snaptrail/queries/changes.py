@@ -26,6 +26,11 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.summarize_changes(read_raw(spark, data_dir), MOVEMENTS)
 
 
+def changes_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts per business date, to see how far back each snapshot reaches."""
+    return snapshot_monitoring.changes_by_date(read_raw(spark, data_dir))
+
+
 def inferred_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inferred correction, with its amount and description before and after."""
     changed = """

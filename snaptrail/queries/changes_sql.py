@@ -16,6 +16,10 @@ SNAPSHOT_DIFF = f"{WITH_DIFF} SELECT snapshot_id, old_row_no, new_row_no, outcom
 CHANGE_SUMMARY = f"""{WITH_DIFF}
 SELECT snapshot_id, count(new_row_no) AS row_count, {OUTCOME_COUNTS} FROM diff GROUP BY ALL"""
 
+CHANGES_BY_DATE = f"""{WITH_DIFF}
+SELECT movement_date, snapshot_id, count(new_row_no) AS row_count, {OUTCOME_COUNTS}
+FROM diff WHERE {HAS_PREVIOUS} GROUP BY ALL"""
+
 INFERRED_CORRECTIONS = f"""{WITH_DIFF}
 SELECT diff.snapshot_id, new_row_no, old_row_no, diff.client_id, diff.movement_date,
        was.amount AS old_amount, diff.amount AS new_amount, diff.amount::DECIMAL(19, 2) - was.amount AS amount_change,
@@ -106,7 +110,7 @@ changed AS (
 SELECT snapshot_id, movement_date, coalesce(added, 0) AS rows_added, coalesce(removed, 0) AS rows_removed,
        CASE WHEN added IS NULL THEN 'NEEDLESS' WHEN announced THEN 'CONFIRMED' ELSE 'MISSED' END AS status
 FROM changed FULL JOIN (SELECT DISTINCT *, true AS announced FROM change_notices) USING (snapshot_id, movement_date)
-WHERE movement_date IS NOT NULL AND snapshot_id IN (SELECT snapshot_id FROM comparisons WHERE previous_id IS NOT NULL)"""
+WHERE movement_date IS NOT NULL AND {HAS_PREVIOUS} AND snapshot_id IN (SELECT snapshot_id FROM comparisons)"""
 
 DIFF_ANNOUNCED_DATES = f"""{WITH_DIFF}
 SELECT snapshot_id, old_row_no, new_row_no, outcome, movement_date FROM diff

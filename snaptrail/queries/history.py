@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptrail.movements import MOVEMENTS
-from snaptrail.operators import balances, identity, statements, temporal, timeline
+from snaptrail.operators import balances, identity, settling, statements, temporal, timeline
 from snaptrail.plans.maintenance import restore_history
 from snaptrail.plans.publish import export_snapshot, publish_current
 from snaptrail.queries.common import new_output, new_store, read_current, read_history
@@ -58,7 +58,9 @@ def net_changes_since(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_version_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movement on one row: its amounts and descriptions in version order, and its end."""
     history = read_history(spark, data_dir)
-    return temporal.version_trails(history, MOVEMENTS, opened_at="valid_from", amounts="amount", descriptions="description")
+    return temporal.version_trails(
+        history, MOVEMENTS, opened_at="valid_from", amounts="amount", descriptions="description"
+    )
 
 
 def statements_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +91,8 @@ def reappearing_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_movement_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids grouped by chains of returns and key corrections, to any depth."""
     return identity.identities(read_history(spark, data_dir))
+
+
+def revisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of movements first corrected or deleted at each age, to tell when figures settle."""
+    return settling.revisions_by_age(read_history(spark, data_dir))

@@ -28,7 +28,8 @@ ROLLBACK_HISTORY = f"""
 WITH kept AS (FROM movement_history WHERE valid_from <= {LOOKED_BACK})
 SELECT * FROM kept WHERE (valid_to > {LOOKED_BACK}) IS NOT TRUE
 UNION ALL
-SELECT * REPLACE (NULL AS valid_to, NULL AS close_reason, true AS is_current) FROM kept WHERE valid_to > {LOOKED_BACK}"""
+SELECT * REPLACE (NULL AS valid_to, NULL AS close_reason, true AS is_current)
+FROM kept WHERE valid_to > {LOOKED_BACK}"""
 
 NET_CHANGES_SINCE = f"""
 WITH was AS ({WITH_CONTENT} WHERE {VALID_THEN} QUALIFY version = max(version) OVER (PARTITION BY record_id)),
@@ -122,3 +123,14 @@ reach AS (
     UNION SELECT record_id, other FROM reach JOIN links ON one = reached
 )
 SELECT record_id, min(reached) AS identity_id, count(*) AS records FROM reach GROUP BY ALL"""
+
+REVISIONS_BY_AGE = f"""
+SELECT age, count(*) AS records,
+       count(*) FILTER (WHERE valid_to = snapshot_id AND close_reason = 'CORRECTED') AS corrected,
+       count(*) FILTER (WHERE valid_to = snapshot_id) - corrected AS deleted,
+       (10000 * (corrected + deleted) // records + 5) // 10 / 10 AS percent_revised
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id, version ORDER BY snapshot_id) AS age
+    FROM {ARRIVALS} JOIN {SNAPSHOTS} ON snapshot_id > valid_from AND (snapshot_id > valid_to) IS NOT TRUE
+)
+GROUP BY age"""

@@ -10,7 +10,7 @@ from snaptrail.functions.cleaning import overflows, to_money
 from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
 from snaptrail.operators import temporal, versions
 from snaptrail.plans.load import LoadOptions, adopt_history, merge_pending
-from snaptrail.plans.maintenance import copy_store
+from snaptrail.plans.maintenance import copy_store, verify_store
 from snaptrail.plans.publish import publish_staged
 from snaptrail.plans.report import load_and_report
 from snaptrail.queries.common import new_output, new_store, read_history, read_raw
@@ -48,6 +48,13 @@ def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().history()
 
 
+def verify_stored_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw snapshots, and then check each again from nothing but the stored tables."""
+    store = new_store(spark)
+    merge_pending(store, read_raw(spark, data_dir), FROM_TABLE)
+    return verify_store(store.read())
+
+
 def merge_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the existing history, after the pending snapshots were merged into it."""
     store = new_store(spark)

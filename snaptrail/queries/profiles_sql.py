@@ -15,6 +15,8 @@ SELECT snapshot_id, sum(size)::BIGINT AS row_count, count(id_cliente) AS distinc
        max(size) AS max_per_client
 FROM clients GROUP BY snapshot_id"""
 
+PREVIEW_SNAPSHOTS = "FROM raw_movements QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY row_no) <= 5"
+
 PROFILE_NULL_COUNTS = """
 SELECT snapshot_id, count(*) AS row_count, count_if(COLUMNS(* EXCLUDE (snapshot_id, row_no)) IS NULL)::BIGINT
 FROM raw_movements GROUP BY snapshot_id"""
@@ -53,7 +55,9 @@ FROM {FINITE} GROUP BY snapshot_id, type"""
 
 CLIENT_DRILL_DOWN = """
 SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY date NULLS LAST, row_no) AS position
-FROM (FROM raw_movements QUALIFY id_cliente = first_value(id_cliente) OVER (PARTITION BY snapshot_id ORDER BY row_no))"""
+FROM (
+    FROM raw_movements QUALIFY id_cliente = first_value(id_cliente) OVER (PARTITION BY snapshot_id ORDER BY row_no)
+)"""
 
 SPELLING_VARIANTS = f"""{WITH_CLEANED}
 SELECT column_name, raw_value, standard_value, count(*) AS row_count, min(snapshot_id) AS first_snapshot_id,

@@ -51,4 +51,5 @@ def most_revised_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current movements whose description implies the other direction."""
-    return description_rules.find_conflicts(read_current(spark, data_dir), read_table(spark, data_dir, "description_rules"))
+    rules = read_table(spark, data_dir, "description_rules")
+    return description_rules.find_conflicts(read_current(spark, data_dir), rules)

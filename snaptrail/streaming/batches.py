@@ -1,6 +1,6 @@
 """What the streaming jobs share: a file source, a way to start, and a table that batches update."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,4 +83,5 @@ class BatchTable:
     def _merge(self, rows: DataFrame) -> DataFrame:
         if not self.key:
             return rows.select(*self.types)
-        return rows.groupBy(*self.key).agg(F.max_by(F.struct(*self.types), self.rank).alias("winner")).select("winner.*")
+        winner = F.max_by(F.struct(*self.types), self.rank)
+        return rows.groupBy(*self.key).agg(winner.alias("winner")).select("winner.*")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaptrail.feed import Feed, ddl
 from snaptrail.movements import MOVEMENTS
-from snaptrail.operators.staging import clean, count_flags, stage, with_flags
+from snaptrail.operators.staging import count_flags, stage
 from snaptrail.sources import filesystem
 from snaptrail.sources.frames import literal_frame
 from snaptrail.streaming import batches
@@ -25,9 +25,9 @@ class StagingStream:
     feed: Feed = MOVEMENTS
 
     def start(self, raw: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        rows = stage(raw, self.feed).writeStream.format("parquet").partitionBy("snapshot_id").option("path", self._staged)
-        counts = count_flags(with_flags(clean(raw, self.feed), self.feed), self.feed)
-        upserts = counts.writeStream.outputMode("update").foreachBatch(self._counts.apply)
+        staged = stage(raw, self.feed)
+        rows = staged.writeStream.format("parquet").partitionBy("snapshot_id").option("path", self._staged)
+        upserts = count_flags(staged, self.feed).writeStream.outputMode("update").foreachBatch(self._counts.apply)
         return [
             batches.start(rows, f"{self.path}/progress/staged", every),
             batches.start(upserts, f"{self.path}/progress/counts", every),

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 
 from snaptrail.movements import DIRECTION_SYNONYMS, FUNDS, MOVEMENTS
 from snaptrail.outcomes import OUTCOMES
@@ -33,7 +34,7 @@ def clean(row):
 
 def _date(text):
     year, month, day = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-    found = re.fullmatch(f"{year}-{month}-{day}", text, re.ASCII) or re.fullmatch(f"{day}/{month}/{year}", text, re.ASCII)
+    found = re.fullmatch(f"{day}/{month}/{year}" if "/" in text else f"{year}-{month}-{day}", text, re.ASCII)
     try:
         return found and date(**{part: int(digits) for part, digits in found.groupdict().items()})
     except ValueError:
@@ -85,7 +86,7 @@ def replay(snapshots, start=()):
     history = [dict(version) for version in start]
     for snapshot_id, rows in snapshots.items():
         latest = {version["record_id"]: version for version in sorted(history, key=lambda version: version["version"])}
-        held = {key: tuple(last[name] for name in MOVEMENTS.values) for key, last in latest.items() if last["is_current"]}
+        held = {key: itemgetter(*MOVEMENTS.values)(last) for key, last in latest.items() if last["is_current"]}
         highest = max(latest, default=0)
         for record_id, row_no, outcome in sorted(compare(held, rows), key=lambda result: result[1] or 0):
             if outcome == "UNCHANGED":

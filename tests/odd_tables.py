@@ -43,6 +43,13 @@ FILE_NAMES = [
     "Movimientos_dia_T1.parquet",
     ".parquet",
 ]
+REQUEST_TYPES = {
+    "request_id": "bigint",
+    "client_id": "string",
+    "snapshot_id": "bigint",
+    "date_from": "date",
+    "date_to": "date",
+}
 PHRASES = ["abono", " ABONO ", "cobro", "100%", "c.ja", "débito", "abono por cobro", "abono por caja", " ", None]
 
 
@@ -57,10 +64,7 @@ def write_odd_tables(folder, seed=0):
         "history_replica": (MOVEMENTS.history_types, _damaged(rng, history)),
         "landing_files": (FILE_TYPES, _files(rng)),
         "load_ledger": ({"folder": "string"} | LEDGER_TYPES, _ledger(rng)),
-        "statement_requests": (
-            {"request_id": "bigint", "client_id": "string", "snapshot_id": "bigint", "date_from": "date", "date_to": "date"},
-            _requests(rng),
-        ),
+        "statement_requests": (REQUEST_TYPES, _requests(rng)),
         "change_notices": (
             {"snapshot_id": "bigint", "movement_date": "date"},
             [_pick(rng, {"snapshot_id": [3, 12, 13, 64], "movement_date": DAYS}) for _ in range(25)],
@@ -97,7 +101,8 @@ def _snapshots(rng, ids):
         kept = rng.sample(held, len(held) * rng.choice([3, 9, 9]) // 10)
         held = [_one_changed(rng, row, RAW_VALUES) if rng.random() < 0.4 else row for row in kept]
         fresh = 25 if rows else 150
-        held += [_mostly_usual(rng, RAW_VALUES) | _pick(rng, {"txn_id": [None] * 9 + [*range(150)]}) for _ in range(fresh)]
+        txn_ids = [None] * 9 + [*range(150)]
+        held += [_mostly_usual(rng, RAW_VALUES) | {"txn_id": rng.choice(txn_ids)} for _ in range(fresh)]
         places = rng.sample(range(1 << 40), len(held))
         rows += [row | {"snapshot_id": snapshot_id, "row_no": place} for row, place in zip(held, places)]
     return rows
@@ -128,7 +133,8 @@ def _history(rng):
 
 def _damaged(rng, history):
     damage = dict.fromkeys(MOVEMENTS.history_types, [None]) | {"version": [None, 0, 2, 2**31 - 1, -(2**31)]}
-    return [_one_changed(rng, row, damage) if rng.random() < 0.3 else row for row in rng.choices(history, k=len(history))]
+    drawn = rng.choices(history, k=len(history))
+    return [_one_changed(rng, row, damage) if rng.random() < 0.3 else row for row in drawn]
 
 
 def _files(rng):

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from snaptrail.movements import MOVEMENTS
 from snaptrail.sources.frames import literal_frame
@@ -84,6 +85,12 @@ def deliver(folder, snapshots):
         (folder / MOVEMENTS.file_name(number)).write_bytes(parquet_bytes(rows))
 
 
+def lose_amount(monkeypatch, job, amount):
+    """Make a load job write null in place of one amount: a made-up fault for its checks to find."""
+    sound, damaged = job.extend_history, F.expr(f"nullif(amount, {amount})")
+    monkeypatch.setattr(job, "extend_history", lambda *arguments: sound(*arguments).withColumn("amount", damaged))
+
+
 def bag(rows):
     """A frame or a list of rows as a multiset, in which NaN equals NaN."""
     return Counter(map(_hashable, rows.collect() if hasattr(rows, "collect") else rows))

@@ -25,7 +25,11 @@ CASES = {
         **dict.fromkeys(["29/02/2023", "09/16/2024", "0000-01-01", "1/1/0000", "5/3/24", "2024/03/05", "2024-03"]),
         **dict.fromkeys(["2024-03-05\n", "\t2024-03-05", "2024-03-05 10:00:00", "２０２４-03-05", "", None]),
     },
-    "type": {" IN ": "ENTRADA", "Entrada": "ENTRADA", "OUT": "SALIDA", "salida": "SALIDA", "salida\t": None, None: None},
+    "type": {
+        **dict.fromkeys([" IN ", "Entrada"], "ENTRADA"),
+        **dict.fromkeys(["OUT", "salida"], "SALIDA"),
+        **dict.fromkeys(["salida\t", None]),
+    },
     "fund": {"  renta \t\nFIJA ": "Renta Fija", "CONSERVADOR": "Conservador", "renta fija": None, "Otro": None},
     "amount": {
         1.005: Decimal("1.01"),
@@ -70,7 +74,8 @@ def test_an_amount_that_overflows_fails_the_job(spark, configure, ansi):
 
 def test_fingerprints_follow_cleaned_content_and_key(spark):
     respelled = movement(type=" IN", date="5/3/2024", fund="BALANCEADO", amount=100.001)
-    base, same, corrected, moved = staged(spark, [movement(), respelled, movement(description="x"), movement(product="x")])
+    rows = [movement(), respelled, movement(description="x"), movement(product="x")]
+    base, same, corrected, moved = staged(spark, rows)
     assert (same.key_hash, same.content_hash) == (base.key_hash, base.content_hash)
     assert corrected.key_hash == base.key_hash and corrected.content_hash != base.content_hash
     assert moved.key_hash != base.key_hash and moved.content_hash != base.content_hash

@@ -48,10 +48,14 @@ def test_scenario(scenario_outcomes, name):
 def test_rows_and_counts_match_brute_force(spark, either_path):
     snapshots = churning_snapshots(seed=3)
     cleaned = model.snapshots_of(numbered(snapshots))
-    results = {later: model.compare(cleaned.get(earlier, {}), cleaned[later]) for earlier, later in pairwise([None, *cleaned])}
+    results = {
+        later: model.compare(cleaned.get(earlier, {}), cleaned[later]) for earlier, later in pairwise([None, *cleaned])
+    }
     raw = raw_frame(spark, snapshots)
 
-    assert bag(diff.diff_snapshots(raw, MOVEMENTS)) == bag((number, *one) for number in results for one in results[number])
+    assert bag(diff.diff_snapshots(raw, MOVEMENTS)) == bag(
+        (number, *result) for number in results for result in results[number]
+    )
     assert bag(diff.summarize_changes(raw, MOVEMENTS)) == bag(
         (number, len(cleaned[number]), *model.outcome_counts(results[number])) for number in results
     )

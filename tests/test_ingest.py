@@ -56,7 +56,8 @@ def statuses(results):
 def test_all_layers_are_stored(spark, loaded):
     state = loaded.read()
     assert bag(state.raw()) == bag(raw_frame(spark, TWO_DAYS))
-    assert bag(state.staged().where("flag_negative_amount OR flag_null_amount").select("amount")) == bag([[-50], [None]])
+    flagged = state.staged().where("flag_negative_amount OR flag_null_amount")
+    assert bag(flagged.select("amount")) == bag([[-50], [None]])
     assert bag(state.history().drop(*MOVEMENTS.values)) == bag(
         [
             (1, 1, 2, 0, "NEW", None, None, True),

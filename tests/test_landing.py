@@ -7,7 +7,6 @@ from dataclasses import replace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
 from snaptrail.plans import landing
@@ -17,7 +16,16 @@ from snaptrail.sources.landing_store import LandingStore
 from snaptrail.sources.parquet_bytes import BATCH_ROWS, inspect_files
 from snaptrail.streaming.file_admission import FILE_TYPES
 from tests import model
-from tests.support import FILE_SCHEMA, amounts, bag, churning_snapshots, expected_history, movement, parquet_bytes
+from tests.support import (
+    FILE_SCHEMA,
+    amounts,
+    bag,
+    churning_snapshots,
+    expected_history,
+    lose_amount,
+    movement,
+    parquet_bytes,
+)
 
 
 def listing(spark, folders):
@@ -43,6 +51,7 @@ def landing_store(spark, tmp_path):
 def test_every_file_gets_a_verdict(spark):
     sound = parquet_bytes(amounts(1, 2))
     layouts = retyped(fund=pa.dictionary(pa.int32(), pa.string()), date=pa.large_string())
+    wrong_types = retyped(type=pa.binary(), amount=pa.float32())
     unreadable = ("UNREADABLE", None, None, None, None)
     # The damaged files are made up for the test.
     cases = {
@@ -51,7 +60,7 @@ def test_every_file_gets_a_verdict(spark):
         parquet_bytes(amounts(1), layouts): ("OK", [], [], [], 1),
         parquet_bytes(amounts(1), retyped(b=pa.list_(pa.int8()), Z=pa.int8())): ("OK", [], [], ["Z", "b"], 1),
         parquet_bytes(amounts(1), retyped(fund=None, Fund=pa.string())): ("BAD_SCHEMA", ["fund"], [], ["Fund"], 1),
-        parquet_bytes([], retyped(type=pa.binary(), amount=pa.float32())): ("BAD_SCHEMA", [], ["amount", "type"], [], 0),
+        parquet_bytes([], wrong_types): ("BAD_SCHEMA", [], ["amount", "type"], [], 0),
         b"": unreadable,
         sound[:-9]: unreadable,
         sound[:4] + b"\xff" * 60 + sound[64:]: unreadable,
@@ -75,7 +84,11 @@ def test_the_raw_layer_keeps_rows_untouched_and_lists_refused_files(spark, outpu
 
 
 def test_each_folder_gets_its_own_history_across_runs(spark, landing_store):
-    feeds = {"north": churning_snapshots(1), "south": churning_snapshots(2, ids=(3, 7, 8)) | {5: []}, "idle": {0: amounts(1)}}
+    feeds = {
+        "north": churning_snapshots(seed=1),
+        "south": churning_snapshots(seed=2, ids=(3, 7, 8)) | {5: []},
+        "idle": {0: amounts(1)},
+    }
     for newest in (3, 9):
         folders = {
             folder: {number: parquet_bytes(rows) for number, rows in snapshots.items() if number <= newest}
@@ -96,13 +109,13 @@ def test_each_folder_gets_its_own_history_across_runs(spark, landing_store):
 
 
 def test_a_file_that_does_not_reconcile_fails_alone(spark, landing_store, monkeypatch):
-    extend_history = landing.extend_history
-    damaged_amount = F.expr("nullif(amount, 13)")
-    monkeypatch.setattr(landing, "extend_history", lambda *args: extend_history(*args).withColumn("amount", damaged_amount))
-    folders = {"a": {number: parquet_bytes(amounts(number)) for number in (12, 13, 14)}, "b": {1: parquet_bytes(amounts(1))}}
+    lose_amount(monkeypatch, landing, 13)
+    files = {number: parquet_bytes(amounts(number)) for number in (12, 13, 14)}
+    folders = {"a": files, "b": {1: parquet_bytes(amounts(1))}}
     report = landing.ingest_landing(listing(spark, folders), landing_store)
     assert [row.status for row in report.orderBy("file_id").collect()] == ["LOADED", "FAILED", "NOT_REACHED", "LOADED"]
-    assert bag(landing_store.history().select("folder", "amount", "is_current")) == bag([("a", 12, True), ("b", 1, True)])
+    versions = landing_store.history().select("folder", "amount", "is_current")
+    assert bag(versions) == bag([("a", 12, True), ("b", 1, True)])
 
 
 def test_feeds_with_their_own_ids_are_refused(spark, landing_store):

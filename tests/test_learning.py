@@ -40,19 +40,23 @@ def test_revised_rows_get_higher_risks_from_a_model_that_never_saw_their_fate(sp
     raw = read_raw(spark, f"{data_root}/sf0.01")
     earlier, _, results = last_comparison(raw.collect())
     risks = revision_risk.train_and_test(raw, output)
-    assert bag(risks.drop("risk")) == bag((earlier, old, fate != "UNCHANGED") for old, _, fate in results if old is not None)
+    fates = [(earlier, old, outcome != "UNCHANGED") for old, _, outcome in results if old is not None]
+    assert bag(risks.drop("risk")) == bag(fates)
 
-    revised, kept = ([row.risk for row in risks.where(test).orderBy("risk").collect()] for test in ("revised", "NOT revised"))
+    revised = [row.risk for row in risks.where("revised").collect()]
+    kept = sorted(row.risk for row in risks.where("NOT revised").collect())
     area = sum(bisect_left(kept, risk) + bisect_right(kept, risk) for risk in revised) / (2 * len(kept) * len(revised))
     assert area >= 0.6 and output.read("quality").first().area_under_roc == pytest.approx(area, abs=0.01)
-    assert bag(revision_risk.score_snapshots(raw.where(f"snapshot_id = {earlier}"), output)) == bag(risks.drop("revised"))
+    scored_alone = revision_risk.score_snapshots(raw.where(f"snapshot_id = {earlier}"), output)
+    assert bag(scored_alone) == bag(risks.drop("revised"))
 
 
 def test_the_learned_matcher_beats_the_fixed_rule_and_needs_no_ids(spark, data_root, output):
     tagged = read_table(spark, f"{data_root}/sf0.01", "tagged_movements")
     rows = tagged.collect()
     earlier, later, results = last_comparison(rows)
-    old_ids, new_ids = ({row.row_no: row.txn_id for row in rows if row.snapshot_id == side} for side in (earlier, later))
+    old_ids = {row.row_no: row.txn_id for row in rows if row.snapshot_id == earlier}
+    new_ids = {row.row_no: row.txn_id for row in rows if row.snapshot_id == later}
     changes = [(old, new) for old, new, outcome in results if outcome != "UNCHANGED"]
     shared = {old_ids.get(old) for old, _ in changes} & {new_ids.get(new) for _, new in changes} - {None}
 

@@ -1,7 +1,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from snaptrail.errors import LoadError, ReconciliationFailed
 from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
@@ -11,13 +10,11 @@ from snaptrail.plans import load
 from snaptrail.plans.report import load_and_report
 from snaptrail.sources.frames import literal_frame
 from snaptrail.sources.store import Store
-from tests.support import amounts, bag, expected_history, files_under, movement, raw_frame
+from tests.support import amounts, bag, expected_history, files_under, lose_amount, movement, raw_frame
 
 
 def test_a_snapshot_that_does_not_reconcile_is_not_committed_or_reported(spark, store, output, monkeypatch):
-    extend_history = load.extend_history
-    damaged_amount = F.expr("nullif(amount, 13)")
-    monkeypatch.setattr(load, "extend_history", lambda *args: extend_history(*args).withColumn("amount", damaged_amount))
+    lose_amount(monkeypatch, load, 13)
     raw = raw_frame(spark, {number: amounts(number) for number in (12, 13, 14)})
     with pytest.raises(ReconciliationFailed, match="Snapshot 13 .*'missing': 1, 'surplus': 1"):
         load_and_report(store, lambda target: load.merge_pending(target, raw), output)

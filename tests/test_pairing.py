@@ -47,7 +47,8 @@ def test_groups_of_any_size_and_shape_get_the_greedy_pairs(spark, either_path):
         for is_old, side in zip((True, False), sides)
         for row_no, cents in enumerate(side)
     ]
-    frame = literal_frame(spark, {"name": "string", "is_old": "boolean", "row_no": "bigint", "amount": "decimal(18,2)"}, rows)
+    types = {"name": "string", "is_old": "boolean", "row_no": "bigint", "amount": "decimal(18,2)"}
+    frame = literal_frame(spark, types, rows)
     assert bag(pair_by_amount(frame, ["name"])) == bag(
         (name, one, other, Decimal(gap) / 100)
         for name, (old, new) in groups.items()

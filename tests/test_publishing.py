@@ -34,10 +34,9 @@ def test_a_new_current_state_replaces_the_old_one_with_its_emptied_dates(spark,
 def test_dates_that_were_not_announced_are_not_read(spark, output, tmp_path):
     days = ["2024-01-01", "2024-01-02", None]
     raw = raw_frame(spark, {number: [movement(date=day, amount=float(number)) for day in days] for number in (1, 2, 3)})
-    notices = literal_frame(
-        spark, {"snapshot_id": "bigint", "movement_date": "date"}, [{"snapshot_id": 2, "movement_date": date(2024, 1, 1)}]
-    )
-    expected = bag([(2, 0, 0, "CORRECTED", date(2024, 1, 1)), (2, 2, 2, "CORRECTED", None), (3, 2, 2, "CORRECTED", None)])
+    announced = date(2024, 1, 1)
+    notices = literal_frame(spark, announced_dates.NOTICE_TYPES, [{"snapshot_id": 2, "movement_date": announced}])
+    expected = bag([(2, 0, 0, "CORRECTED", announced), (2, 2, 2, "CORRECTED", None), (3, 2, 2, "CORRECTED", None)])
     staged = announced_dates.stage_by_date(raw, output)
     assert bag(announced_dates.diff_announced(staged, notices, [1, 2, 3], max_listed_dates=0)) == expected
 

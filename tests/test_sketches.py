@@ -17,7 +17,8 @@ def folder(request, data_root, odd_tables):
 
 @pytest.fixture(scope="module")
 def snapshots(spark, folder):
-    return {number: list(rows.values()) for number, rows in model.snapshots_of(read_raw(spark, folder).collect()).items()}
+    cleaned = model.snapshots_of(read_raw(spark, folder).collect())
+    return {number: list(rows.values()) for number, rows in cleaned.items()}
 
 
 def test_distinct_counts_are_within_five_percent(spark, folder, snapshots):
@@ -60,7 +61,9 @@ def test_heavy_clients_are_all_listed_and_light_ones_never(spark, folder, snapsh
 
 def test_overlap_is_close_for_every_two_snapshots(spark, folder, snapshots):
     contents = {number: set(rows) for number, rows in snapshots.items()}
-    expected = {(a, b): len(contents[a] & contents[b]) / len(contents[a] | contents[b]) for a, b in combinations(contents, 2)}
+    expected = {
+        (a, b): len(contents[a] & contents[b]) / len(contents[a] | contents[b]) for a, b in combinations(contents, 2)
+    }
     found = {(a, b): overlap for a, b, overlap in estimates.approx_snapshot_overlap(spark, folder).collect()}
     assert found == pytest.approx(expected, abs=0.05)
 

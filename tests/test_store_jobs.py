@@ -97,7 +97,8 @@ def test_after_a_rollback_a_late_snapshot_can_be_loaded(spark, loaded, store, in
 
 
 def test_loading_goes_on_after_a_migration(spark, loaded, store):
-    feed = replace(WIDE_MOVEMENTS, fields=(*WIDE_MOVEMENTS.fields, Field("moneda", "string", "currency", "string", F.upper)))
+    currency = Field("moneda", "string", "currency", "string", F.upper)
+    feed = replace(WIDE_MOVEMENTS, fields=(*WIDE_MOVEMENTS.fields, currency))
     store = replace(store, feed=feed)
     maintenance.copy_store(loaded.read(), store, {"institution": "entity", "currency": "'EUR'"})
     assert dict(store.read().history().dtypes) == feed.history_types
@@ -110,7 +111,7 @@ def test_loading_goes_on_after_a_migration(spark, loaded, store):
 
 
 def test_a_migration_that_would_lose_or_invent_values_is_refused(loaded, store):
-    whole_units = tuple(replace(field, type="bigint") if field.name == "amount" else field for field in MOVEMENTS.fields)
+    whole_units = tuple(replace(one, type="bigint") if one.name == "amount" else one for one in MOVEMENTS.fields)
     with pytest.raises(LossyMigration, match="amount"):
         maintenance.copy_store(loaded.read(), replace(store, feed=replace(MOVEMENTS, fields=whole_units)))
     with pytest.raises(ValueError, match="institution"):
