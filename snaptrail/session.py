@@ -1,16 +1,18 @@
-"""A Spark session with the settings that suit the jobs of this library."""
+"""A Spark session with the settings that suit this library, and a way to share it between jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_JOBS = 6
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task writes a batch's snapshots side by side, which spares it sorting its rows by them.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles more classes than the default cache holds, and the next load reuses them.
@@ -22,3 +24,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("snaptrail").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Run ``job(item)`` for several items at once, so that their small stages share the cluster."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [finished.result() for finished in started]

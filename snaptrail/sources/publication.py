@@ -2,7 +2,7 @@
 
 Overwriting a folder leaves readers with nothing, or with half, if the job fails. A publication
 instead writes each edition to a folder of its own and marks it when it is complete. Readers take
-the latest marked edition. Earlier ones are never touched; expiring them is up to the operator.
+the latest marked edition. Earlier ones are never touched; expiring them is left to a retention job.
 
     <path>/<number>-<attempt>/<table>/part-*.parquet
     <path>/_complete/<number>-<attempt>
@@ -10,19 +10,16 @@ the latest marked edition. Earlier ones are never touched; expiring them is up t
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from snaptrail.session import side_by_side
 from snaptrail.sources import filesystem, scratch
 
-CONCURRENT_WRITES = 4
-
 
 @dataclass(frozen=True)
 class Edition:
@@ -44,16 +41,13 @@ class Edition:
         return self.read(table)
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
-        """Build and write independent tables side by side, so that small stages share the cluster."""
+        """Build and write independent tables side by side."""
 
         def write(table: str) -> None:
             with scratch.scope():
                 self.write(table, tables[table]())
 
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write), table) for table in tables]
-        for finished in writes:
-            finished.result()
+        side_by_side(self.spark, write, tables)
 
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(json.loads(filesystem.read_text(self.spark, self._schema_file(table))))

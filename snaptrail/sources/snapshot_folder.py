@@ -19,6 +19,7 @@ from snaptrail.functions.hashing import short_fingerprint
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators.admission import parquet_files
 from snaptrail.operators.skew import lookup, shuffle_partitions
+from snaptrail.session import side_by_side
 from snaptrail.sources import filesystem, scratch
 from snaptrail.sources.frames import literal_frame
 
@@ -81,8 +82,8 @@ class SnapshotFolder:
             suspects=F.expr("collect_list(IF(suspect, part, NULL))"),
         )
         # The merged schema hides a column that only some files lack; there it reads as all null.
-        for name in [*parts.measured["suspects"], *(snapshots.keys() - set(parts.measured["with_rows"]))]:
-            self._check_schema([name])
+        doubtful = [*parts.measured["suspects"], *(snapshots.keys() - set(parts.measured["with_rows"]))]
+        side_by_side(self.spark, lambda name: self._check_schema([name]), doubtful)
         placed = lookup(rows, parts, ["file_path"], "inner").withColumn("row_no", F.expr("first_row_no + row_index"))
         return placed.select(*self.feed.raw_types)
 

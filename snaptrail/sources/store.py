@@ -77,12 +77,12 @@ class Store:
             rows = literal_frame(self.spark, COMMIT_TYPES, commits)
             rows.coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
 
-    def scan(self, table: str, load_ids: Sequence[str]) -> DataFrame:
-        """Everything that the given loads wrote to a table, committed or not, with ``load_id``."""
+    def scan(self, table: str, load_ids: Sequence[str], partition: str = "") -> DataFrame:
+        """What the given loads wrote to a table or one partition, committed or not, with ``load_id``."""
         types = self._types(table) | {"load_id": "string"}
         base = f"{self.path}/{table}"
-        present = set(filesystem.list_names(self.spark, base))
-        paths = [f"{base}/load_id={load_id}" for load_id in load_ids if f"load_id={load_id}" in present]
+        expected = [f"{base}/load_id={load_id}/{partition}" for load_id in load_ids]
+        paths = [path for path in expected if filesystem.exists(self.spark, path)]
         if not paths:
             return literal_frame(self.spark, types)
         return self.spark.read.schema(ddl(types)).option("basePath", base).parquet(*paths).select(*types)
@@ -150,7 +150,7 @@ class StoreState:
         return self._committed("set_aside", "snapshot_id")
 
     def closed_versions(self) -> DataFrame:
-        return self._committed("history", "valid_to").where("part = 'closed'").drop("part")
+        return self._committed("history", "valid_to", "part=closed").drop("part")
 
     def open_versions(self) -> DataFrame:
         latest = self.commits[-1:]
@@ -174,9 +174,17 @@ class StoreState:
         for table in (self.raw, self.staged, self.set_aside, self.history, self.current, self.ledger, self.summaries):
             table().createOrReplaceTempView(f"{prefix}_{table.__name__}")
 
-    def _committed(self, table: str, snapshot_column: str) -> DataFrame:
+    def superseded_paths(self) -> list[str]:
+        """The open parts that later loads replaced, for a retention job to expire.
+
+        Nothing but :meth:`through` reads them. The history keeps every version without them.
+        """
+        replaced = list(dict.fromkeys(commit["load_id"] for commit in self.commits))[:-1]
+        return [f"{self.store.path}/history/load_id={load_id}/part=open" for load_id in replaced]
+
+    def _committed(self, table: str, snapshot_column: str, partition: str = "") -> DataFrame:
         last_of_load = {commit["load_id"]: commit for commit in self.commits}
-        rows = self.store.scan(table, list(last_of_load))
+        rows = self.store.scan(table, list(last_of_load), partition)
         for load_id, commit in last_of_load.items():
             if not commit["ends_load"]:
                 rows = rows.where(f"load_id != '{load_id}' OR {snapshot_column} <= {commit['snapshot_id']}")

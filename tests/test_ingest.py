@@ -134,6 +134,8 @@ def test_a_stopped_load_is_invisible_and_uses_up_no_ids(store, inbox):
     assert statuses(ingest(str(inbox), store)) == [(2, "SKIPPED"), (10, "LOADED")]
     assert bag(store.read().history()) == expected_history(TWO_DAYS)
     assert store.read().raw().count() == 6
+    (superseded,) = store.read().superseded_paths()
+    assert Path(superseded).is_dir() and not any(superseded in file for file in store.read().history().inputFiles())
 
 
 def test_a_failing_snapshot_leaves_just_the_earlier_ones(store, inbox):
