@@ -19,8 +19,8 @@ def fold_text(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """Read year-month-day or day/month/year. Other shapes and impossible dates give null."""
     text = F.trim(text)
-    turned = F.array_join(F.reverse(F.split(text, "/")), "-")
-    return F.when(text.rlike(YEAR_FIRST), text).when(text.rlike(DAY_FIRST), turned).try_cast("date")
+    turned = F.when(text.rlike(DAY_FIRST), F.array_join(F.reverse(F.split(text, "/")), "-"))
+    return F.when(text.contains("/"), turned).when(text.rlike(YEAR_FIRST), text).try_cast("date")
 
 
 def map_synonyms(text: Column, synonyms: Mapping[str, str]) -> Column:

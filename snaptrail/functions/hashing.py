@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HALVES = ("high", "low")
 FINGERPRINT_TYPE = "struct<high:bigint,low:bigint>"
 
 

@@ -66,7 +66,7 @@ def pair_changes(raw: DataFrame, trained: Publication) -> DataFrame:
 def _changes(raw: DataFrame, ids: Sequence[int], labels: Sequence[str]) -> DataFrame:
     row = f"struct({', '.join(['row_no', *labels, *MOVEMENTS.values])})"
     compared = diff.pair_rows(diff.comparable(raw, MOVEMENTS, ids), row)
-    return scratch.save(timeline.after_first(compared, ids).where(f"outcome != '{UNCHANGED}'").drop("key_hash")).frame
+    return scratch.save(timeline.after_first(compared, ids).where(f"outcome != '{UNCHANGED}'").drop(*diff.KEY)).frame
 
 
 def _leftovers(changes: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def score_snapshots(raw: DataFrame, trained: Publication) -> DataFrame:
 
 def _fates(raw: DataFrame, ids: Sequence[int]) -> DataFrame:
     """How many copies of each content the next snapshot revised or kept. No row needs pairing."""
-    copies = diff.count_copies(timeline.with_successor(clean(raw, MOVEMENTS), ids), MOVEMENTS.values)
+    copies = diff.count_copies(clean(raw, MOVEMENTS), MOVEMENTS.values, ids)
     return (
         timeline.after_first(copies, ids)
         .selectExpr(

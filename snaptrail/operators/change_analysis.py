@@ -10,7 +10,7 @@ from snaptrail.functions.measures import TOTAL_TYPE
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import diff, timeline
 from snaptrail.operators.skew import Windows, per_group
-from snaptrail.operators.staging import clean, key_fingerprint, with_fingerprints
+from snaptrail.operators.staging import clean, key_fingerprint, stage
 
 
 def corrections(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -23,7 +23,8 @@ def corrections(raw: DataFrame, feed: Feed) -> DataFrame:
         F.expr(f"max(IF({side}_left > 0, struct({side}_last_row AS row_no, {correctable}), NULL)) AS {side}")
         for side in ("old", "new")
     ]
-    per_key = _changed_contents(raw, feed).groupBy("snapshot_id", *feed.key).agg(*diff.leftover_sums(), *sides)
+    changed = _compared_contents(raw, feed, last_rows=True).where(diff.HAS_LEFTOVERS)
+    per_key = changed.groupBy("snapshot_id", *feed.key).agg(*diff.leftover_sums(), *sides)
     return per_key.where(diff.IS_CORRECTION).drop("old_left", "new_left")
 
 
@@ -33,7 +34,8 @@ def ambiguous_keys(raw: DataFrame) -> DataFrame:
         F.expr(f"CAST(sum(amount * nullif({side}_left, 0)) AS {TOTAL_TYPE}) AS {side}_total") for side in ("old", "new")
     ]
     return (
-        _changed_contents(raw, MOVEMENTS)
+        _compared_contents(raw, MOVEMENTS)
+        .where(diff.HAS_LEFTOVERS)
         .groupBy("snapshot_id", *MOVEMENTS.key)
         .agg(*diff.leftover_sums(), *totals)
         .where(diff.IS_AMBIGUOUS)
@@ -44,7 +46,7 @@ def ambiguous_keys(raw: DataFrame) -> DataFrame:
 
 def compare_keys(raw: DataFrame, feed: Feed, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """The outcome counts under each of several named keys. Contents are matched only once."""
-    has_changed = F.expr("old_copies != new_copies")
+    has_changed = F.expr(diff.HAS_LEFTOVERS)
     keyed = [
         F.struct(F.lit(name).alias("key_name"), F.when(has_changed, key_fingerprint(feed, columns)).alias("key_hash"))
         for name, columns in keys.items()
@@ -55,7 +57,7 @@ def compare_keys(raw: DataFrame, feed: Feed, keys: Mapping[str, Sequence[str]])
 
 def number_copies(raw: DataFrame, feed: Feed) -> DataFrame:
     """The rows that share their key within a snapshot, each numbered among its identical copies."""
-    key = ["snapshot_id", "key_hash"]
+    key = [*diff.KEY, "snapshot_id"]
     content = [*key, "content_hash"]
 
     def number(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -65,7 +67,7 @@ def number_copies(raw: DataFrame, feed: Feed) -> DataFrame:
             "snapshot_id", "row_no", "key_rows", "copies", "occurrence", "first_row_no"
         )
 
-    return per_group(with_fingerprints(clean(raw, feed), feed).select(*content, "row_no"), key, number)
+    return per_group(stage(raw, feed).select("key_hash.*", "snapshot_id", "content_hash", "row_no"), key, number)
 
 
 def inference_accuracy(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -105,11 +107,7 @@ def inference_accuracy(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _compared_contents(raw: DataFrame, feed: Feed) -> DataFrame:
+def _compared_contents(raw: DataFrame, feed: Feed, last_rows: bool = False) -> DataFrame:
     """Copies per content, by the values themselves, for every snapshot that has a previous one."""
     ids = timeline.snapshot_ids(raw)
-    return timeline.after_first(diff.count_copies(timeline.with_successor(clean(raw, feed), ids), feed.values), ids)
-
-
-def _changed_contents(raw: DataFrame, feed: Feed) -> DataFrame:
-    return _compared_contents(raw, feed).where("old_copies != new_copies")
+    return timeline.after_first(diff.count_copies(clean(raw, feed), feed.values, ids, last_rows), ids)

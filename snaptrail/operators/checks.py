@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.measures import counts, sums
+from snaptrail.operators import timeline
 
 
 def compare_counts(expected: DataFrame, actual: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -28,26 +29,43 @@ def reconcile(expected: DataFrame, actual: DataFrame, by: Sequence[str], values:
     return compare_counts(expected, actual, [*by, *values]).groupBy(*by).agg(*sizes, *gaps())
 
 
-def reconcile_each_snapshot(snapshots: DataFrame, current: DataFrame, values: Sequence[str]) -> DataFrame:
-    """:func:`reconcile` of one current state with every snapshot, without copying it for each."""
-    both = snapshots.select("snapshot_id", *values).unionByName(current.select(*values), allowMissingColumns=True)
-    # After counting, a content has one row per snapshot and one, without a snapshot, for the state.
-    held = F.expr("max(IF(snapshot_id IS NULL, count, 0))").over(Window.partitionBy(*values))
+def reconcile_snapshots(
+    snapshots: DataFrame, versions: DataFrame, ids: Sequence[int], values: Sequence[str]
+) -> DataFrame:
+    """Per snapshot of ``ids``: its rows ``missing`` from the versions valid then, and their ``surplus``.
+
+    The values themselves are compared, so this also guards against a collision of fingerprints.
+    """
+
+    def steps_before(bound: str) -> str:
+        return f"size(filter({timeline.as_array(ids)}, id -> id < {bound}))"
+
+    step = timeline.step(ids)
+    received = snapshots.selectExpr(*values, f"{step} AS first_step", f"{step} AS last_step", "1 AS weight")
+    last_step = f"IF(is_current, {len(ids)}, {steps_before('valid_to')}) - 1 AS last_step"
+    stored = versions.selectExpr(*values, f"{steps_before('valid_from')} AS first_step", last_step, "-1 AS weight")
+    both = timeline.in_blocks(received.union(stored.where("first_step <= last_step")), ids, "first_step", "last_step")
+    nets = {f"net_{n}": f"IF(block + {n} BETWEEN first_step AND last_step, weight, 0)" for n in timeline.slots(ids)}
     return (
-        both.groupBy("snapshot_id", *values)
-        .count()
-        .withColumn("held", held)
-        .where("snapshot_id IS NOT NULL")
+        timeline.out_of_blocks(both.groupBy(*values, "block").agg(*sums(**nets)), ids, [], net=list(nets))
         .groupBy("snapshot_id")
-        .agg(F.expr("sum(count) AS snapshot_rows"), F.expr("sum(least(count, held)) AS shared"))
+        .agg(*sums(missing="greatest(net, 0)", surplus="greatest(-net, 0)"))
+    )
+
+
+def reconcile_with_current(snapshots: DataFrame, current: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Compare one and the same current state with every snapshot, by count and by value."""
+    always_valid = current.selectExpr(*values, "-1L AS valid_from", "bigint(NULL) AS valid_to", "true AS is_current")
+    return (
+        reconcile_snapshots(snapshots, always_valid, timeline.snapshot_ids(snapshots), values)
         .withColumn("current_rows", current.agg(F.count("*")).scalar())
         .selectExpr(
             "snapshot_id",
-            "snapshot_rows",
+            "current_rows + missing - surplus AS snapshot_rows",
             "current_rows",
-            "snapshot_rows - shared AS missing",
-            "current_rows - shared AS surplus",
-            "shared = snapshot_rows AND shared = current_rows AS reconciled",
+            "missing",
+            "surplus",
+            "missing = 0 AND surplus = 0 AS reconciled",
         )
     )
 

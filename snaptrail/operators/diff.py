@@ -4,9 +4,9 @@ The k-th copy of a content in one snapshot is the k-th copy in the next: UNCHANG
 over is counted per candidate key. Exactly one leftover on each side is a CORRECTED pair; leftovers
 on one side only are NEW or DELETED; anything else is ambiguous, and no pairing is forced.
 
-Input rows carry ``snapshot_id`` and ``next_snapshot_id``, so all comparisons run at once.
-:func:`pair_rows` says which row is which. Where counts are enough, :func:`count_copies` and
-:func:`count_outcomes` need no sort, and partial aggregation absorbs any skew.
+All comparisons run at once, and each bears the id of its later snapshot. :func:`pair_rows` says
+which row is which. Where counts are enough, :func:`count_copies` and :func:`count_outcomes` need
+no sort, and partial aggregation absorbs any skew.
 """
 
 from collections.abc import Sequence
@@ -15,28 +15,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
-from snaptrail.functions.measures import counts, sums
+from snaptrail.functions.hashing import FINGERPRINT_TYPE, HALVES
+from snaptrail.functions.measures import sums
 from snaptrail.operators import timeline
 from snaptrail.operators.skew import Windows, per_group
-from snaptrail.operators.staging import clean, with_fingerprints
+from snaptrail.operators.staging import stage
 from snaptrail.outcomes import CORRECTED, DELETED, DELETED_AMBIGUOUS, NEW, NEW_AMBIGUOUS, UNCHANGED
 
+# The key fingerprint, as two plain columns: Spark sorts and hashes those faster than a struct.
+KEY = HALVES
+
 # Conditions on the numbers of old and new leftovers that a key has in one comparison.
+HAS_LEFTOVERS = "(old_left > 0 OR new_left > 0)"
 IS_CORRECTION = "(old_left = 1 AND new_left = 1)"
 IS_AMBIGUOUS = "(old_left > 0 AND new_left > 0 AND old_left + new_left > 2)"
 
 
 def comparable(raw: DataFrame, feed: Feed, ids: Sequence[int]) -> DataFrame:
-    """Prepare raw rows of the snapshots ``ids`` for comparison."""
-    return timeline.with_successor(with_fingerprints(clean(raw, feed), feed), ids)
+    """Clean and fingerprint raw rows of the snapshots ``ids``, and add their ``next_snapshot_id``."""
+    return timeline.with_successor(stage(raw, feed), ids)
 
 
-def pair_rows(rows: DataFrame, row: str = "row_no", key: Sequence[str] = ("key_hash",)) -> DataFrame:
-    """One result per pair or unpaired row: key, snapshot_id, old_row, new_row and outcome.
+def pair_rows(rows: DataFrame, row: str = "row_no", by: Sequence[str] = ()) -> DataFrame:
+    """One result per pair or unpaired row: ``KEY``, by, snapshot_id, old_row, new_row and outcome.
 
     ``row`` is a SQL expression that identifies and orders the rows of a snapshot. A struct that
-    starts with the row's number carries further values to both sides of the result.
+    starts with the row's number carries further values to both sides of the result. Rows that
+    differ in a column of ``by`` are never compared.
     """
+    key = [*KEY, *by]
 
     def compare(part: DataFrame, windows: Windows) -> DataFrame:
         judged = judge(match_copies(part, key, windows), key, windows)
@@ -44,8 +51,12 @@ def pair_rows(rows: DataFrame, row: str = "row_no", key: Sequence[str] = ("key_h
             *key, "snapshot_id", f"IF(outcome = '{CORRECTED}', last_old_left, old_row) AS old_row", "new_row", "outcome"
         )
 
-    narrow = rows.selectExpr(*key, "content_hash", "snapshot_id", "next_snapshot_id", f"{row} AS this_row")
-    return per_group(narrow, key, compare)
+    return per_group(narrow(rows, row, by), key, compare)
+
+
+def narrow(rows: DataFrame, row: str, by: Sequence[str]) -> DataFrame:
+    """Keep only what :func:`match_copies` needs, so that the shuffle moves no values."""
+    return rows.selectExpr("key_hash.*", *by, "content_hash", "snapshot_id", "next_snapshot_id", f"{row} AS this_row")
 
 
 def match_copies(rows: DataFrame, key: Sequence[str], windows: Windows) -> DataFrame:
@@ -95,19 +106,27 @@ def judge(matched: DataFrame, key: Sequence[str], windows: Windows) -> DataFrame
     return counted.withColumn("outcome", F.expr(outcome))
 
 
-def count_copies(rows: DataFrame, content: Sequence[str]) -> DataFrame:
-    """One row per comparison and content, with its copies and leftovers on each side.
+def count_copies(rows: DataFrame, content: Sequence[str], ids: Sequence[int], last_rows: bool = False) -> DataFrame:
+    """One row per comparison and content: its ``unchanged`` copies, ``old_left`` and ``new_left``.
 
-    Copies pair in order, so a single leftover is the last copy: ``old_last_row`` or ``new_last_row``.
+    Copies pair in order, so a single leftover is the last copy. ``last_rows`` adds the row number
+    of each side's last copy, as ``old_last_row`` and ``new_last_row``.
     """
+    measures = {"copies": "count", "last_row": "max"} if last_rows else {"copies": "count"}
+    slots = [-1, *timeline.slots(ids)]
+    aggregates, sides = [], {}
+    for measure, function in measures.items():
+        names = [f"{measure}_{slot + 1}" for slot in slots]
+        aggregates += [
+            F.expr(f"{function}(IF(step = block + {slot}, row_no, NULL)) AS {name}") for slot, name in zip(slots, names)
+        ]
+        sides |= {f"old_{measure}": names[:-1], f"new_{measure}": names[1:]}
+
+    stepped = rows.selectExpr(*content, "row_no", f"{timeline.step(ids)} AS step")
+    placed = timeline.in_blocks(stepped, ids, "step", f"least(step + 1, {len(ids) - 1})")
     return (
-        timeline.on_both_sides(rows.select("snapshot_id", "next_snapshot_id", "row_no", *content))
-        .groupBy("snapshot_id", *content)
-        .agg(
-            *counts(old_copies="NOT is_new", new_copies="is_new"),
-            F.expr("max(IF(is_new, NULL, row_no)) AS old_last_row"),
-            F.expr("max(IF(is_new, row_no, NULL)) AS new_last_row"),
-        )
+        timeline.out_of_blocks(_aggregate(placed, ["block", *content], aggregates), ids, content, **sides)
+        .where("old_copies > 0 OR new_copies > 0")
         .selectExpr(
             "*",
             "least(old_copies, new_copies) AS unchanged",
@@ -128,7 +147,7 @@ def count_outcomes(copies: DataFrame, by: Sequence[str] = (), key: str = "key_ha
     ``by`` splits the counts further; it must not separate the contents of one key.
     """
     # Contents without leftovers need no key, so they collapse before the shuffle.
-    changed_key = F.expr(f"IF(old_copies = new_copies, NULL, {key})")
+    changed_key = F.expr(f"IF({HAS_LEFTOVERS}, {key}, NULL)")
     per_key = copies.groupBy(*by, "snapshot_id", changed_key).agg(*sums(unchanged="unchanged"), *leftover_sums())
     totals = sums(
         row_count="unchanged + new_left",
@@ -150,5 +169,12 @@ def diff_snapshots(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def summarize_changes(raw: DataFrame, feed: Feed) -> DataFrame:
     """Each raw snapshot's row count and outcome counts against the previous snapshot."""
-    rows = comparable(raw, feed, timeline.snapshot_ids(raw))
-    return count_outcomes(count_copies(rows, ["key_hash", "content_hash"]))
+    return count_outcomes(count_copies(stage(raw, feed), ["key_hash", "content_hash"], timeline.snapshot_ids(raw)))
+
+
+def _aggregate(rows: DataFrame, by: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Group by the halves of any fingerprints, as Spark's hash table is much faster without structs."""
+    hashes = [name for name, type_ in rows.dtypes if name in by and type_ == FINGERPRINT_TYPE]
+    halves = [f"{name}.{half}" for name in hashes for half in HALVES]
+    restored = [F.expr(f"struct({name}.high, {name}.low) AS {name}") for name in hashes]
+    return rows.groupBy(*halves, *[name for name in by if name not in hashes]).agg(*restored, *aggregates)

@@ -19,7 +19,7 @@ def rows_to_set_aside(staged: DataFrame, feed: Feed) -> DataFrame:
         .groupBy("snapshot_id", feed.source_id)
         .agg(F.expr("max(row_no) AS row_no"))
     )
-    return staged.join(last_rows, ["snapshot_id", "row_no"], "left_anti").selectExpr(
+    return staged.join(last_rows, ["row_no", "snapshot_id"], "left_anti").selectExpr(
         "*", f"IF({feed.source_id} IS NULL, '{NULL_ID}', '{REPEATED_ID}') AS reason"
     )
 

@@ -8,26 +8,15 @@ from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
 from snaptrail.functions.measures import counts
-from snaptrail.operators import checks, temporal, timeline
+from snaptrail.operators import checks, temporal
 from snaptrail.outcomes import ARRIVALS, CORRECTED, DELETIONS
 
 # Columns of the audit that must all be 0 for a snapshot to be committed.
 FAULTS = ("lost_in_staging", "repeated_rows", "repeated_versions", "incomplete_versions", "missing", "surplus")
 
 
-def reconcile_states(rows: DataFrame, versions: DataFrame, ids: Sequence[int], feed: Feed) -> DataFrame:
-    """Compare each snapshot's rows with the versions that are current right after it.
-
-    Values are compared, and not fingerprints, so this also guards against a hash collision.
-    """
-    states = versions.selectExpr("*", f"explode({timeline.as_array(ids)}) AS snapshot_id").where(
-        "valid_from <= snapshot_id AND (is_current OR valid_to > snapshot_id)"
-    )
-    return checks.reconcile(rows, states, ["snapshot_id"], feed.values)
-
-
 def reconcile_steps(rows: DataFrame, versions: DataFrame, feed: Feed, scope: Sequence[str]) -> DataFrame:
-    """:func:`reconcile_states` for feeds with different snapshots, by induction.
+    """Compare the snapshots of many feeds with their versions, by induction.
 
     A snapshot and the versions it closed must equal the previous snapshot and the versions it
     opened. Versions older than their feed's ``first_snapshot_id`` count as opened by that one.

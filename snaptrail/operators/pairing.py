@@ -29,10 +29,10 @@ def pair_ambiguous_rows(raw: DataFrame) -> DataFrame:
     compared = diff.pair_rows(diff.comparable(raw, MOVEMENTS, timeline.snapshot_ids(raw)), "struct(row_no, amount)")
     ambiguous = (
         compared.where(f"outcome IN {AMBIGUOUS}")
-        .selectExpr("snapshot_id", "key_hash", "new_row IS NULL AS is_old", "coalesce(old_row, new_row) AS this_row")
+        .selectExpr("snapshot_id", *diff.KEY, "new_row IS NULL AS is_old", "coalesce(old_row, new_row) AS this_row")
         .select("*", "this_row.*")
     )
-    return pair_by_amount(ambiguous, ["snapshot_id", "key_hash"]).drop("key_hash")
+    return pair_by_amount(ambiguous, [*diff.KEY, "snapshot_id"]).drop(*diff.KEY)
 
 
 def pair_by_amount(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -55,7 +55,7 @@ def pair_by_amount(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         pairs = scratch.save(step(large)).frame
         found.append(pairs)
         used = pairs.selectExpr("lot", "stack(2, true, old_row_no, false, new_row_no) AS (is_old, row_no)")
-        remaining = large.join(used, ["lot", "is_old", "row_no"], "left_anti")
+        remaining = large.join(used, ["row_no", "is_old", "lot"], "left_anti")
     return reduce(DataFrame.unionByName, found).selectExpr(
         "lot.*", "old_row_no", "new_row_no", "CAST(gap * 0.01 AS decimal(19,2)) AS amount_gap"
     )

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from snaptrail.functions.measures import sums
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import diff, timeline
-from snaptrail.operators.staging import clean
+from snaptrail.operators.staging import clean, stage
 
 
 def changes_by_date(raw: DataFrame) -> DataFrame:
     """The outcome counts of each comparison, split by business date. Null is a date."""
     ids = timeline.snapshot_ids(raw)
-    copies = diff.count_copies(diff.comparable(raw, MOVEMENTS, ids), ["movement_date", "key_hash", "content_hash"])
+    copies = diff.count_copies(stage(raw, MOVEMENTS), ["movement_date", "key_hash", "content_hash"], ids)
     return diff.count_outcomes(timeline.after_first(copies, ids), ["movement_date"])
 
 
@@ -59,7 +59,7 @@ def vanished_segments(raw: DataFrame, columns: Sequence[str], least_rows: int =
 def verify_notices(raw: DataFrame, notices: DataFrame) -> DataFrame:
     """Set the dates that really changed against those that the source announced."""
     ids = timeline.snapshot_ids(raw)
-    copies = diff.count_copies(diff.comparable(raw, MOVEMENTS, ids), ["movement_date", "content_hash"])
+    copies = diff.count_copies(stage(raw, MOVEMENTS), ["movement_date", "content_hash"], ids)
     changed = copies.selectExpr("snapshot_id", "movement_date", "new_left", "old_left", "false AS announced")
     announced = notices.selectExpr("snapshot_id", "movement_date", "0L", "0L", "true")
     status = """

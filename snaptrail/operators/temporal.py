@@ -49,11 +49,10 @@ def roll_back(history: DataFrame, snapshot_id: int) -> DataFrame:
 
 def lineage(history: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:
     """Each version with the raw row that opened it, as the source spelled it."""
-    origin = ["valid_from", "source_row"]
     sources = [field.source for field in feed.fields]
-    versions = history.select(feed.record_id, "version", "open_reason", *origin)
+    versions = history.select(feed.record_id, "version", "open_reason", "valid_from", "source_row")
     rows = raw.selectExpr("snapshot_id AS valid_from", "row_no AS source_row", *sources)
-    return versions.join(rows, origin).select(*versions.columns, *sources)
+    return versions.join(rows, ["source_row", "valid_from"]).select(*versions.columns, *sources)
 
 
 def net_changes(history: DataFrame, since: int, feed: Feed) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 # More than two centuries of daily snapshots, or ten years of hourly ones.
 MAX_SNAPSHOTS = 100_000
 
+# How many snapshots one aggregation counts side by side, in a column each.
+BLOCK_SIZE = 8
+
 
 def snapshot_ids(rows: DataFrame, column: str = "snapshot_id") -> list[int]:
     """The distinct non-null values of a column or SQL expression of snapshot ids, ascending."""
@@ -58,5 +61,36 @@ def on_both_sides(rows: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour(ids: Sequence[int], step: int) -> str:
-    return f"get({as_array(ids)}, int(array_position({as_array(ids)}, snapshot_id)) - 1 + {step})"
+def step(ids: Sequence[int]) -> str:
+    """SQL for the place of a row's snapshot in the sequence, from 0."""
+    return f"(int(array_position({as_array(ids)}, snapshot_id)) - 1)"
+
+
+def in_blocks(rows: DataFrame, ids: Sequence[int], first_step: str, last_step: str) -> DataFrame:
+    """Give each row to every ``block`` of snapshots that a range of steps touches.
+
+    A block is named by its first step. With a column for each of its :func:`slots`, an aggregation
+    shuffles a row about once, however many snapshots it bears on.
+    """
+    if len(ids) <= BLOCK_SIZE:
+        return rows.selectExpr("*", "0 AS block")
+    first_block = f"{first_step} - {first_step} % {BLOCK_SIZE}"
+    return rows.selectExpr("*", f"explode(sequence({first_block}, {last_step}, {BLOCK_SIZE})) AS block")
+
+
+def slots(ids: Sequence[int]) -> range:
+    return range(min(len(ids), BLOCK_SIZE) or 1)
+
+
+def out_of_blocks(blocks: DataFrame, ids: Sequence[int], keep: Sequence[str], **columns: Sequence[str]) -> DataFrame:
+    """Turn a row per block into a row per ``snapshot_id``. ``columns`` each list a column per slot."""
+    values = ", ".join(f"{slot}, {', '.join(names)}" for slot, names in zip(slots(ids), zip(*columns.values())))
+    return (
+        blocks.selectExpr("block", *keep, f"stack({len(slots(ids))}, {values}) AS (slot, {', '.join(columns)})")
+        .where(f"block + slot < {len(ids)}")
+        .selectExpr(f"get({as_array(ids)}, block + slot) AS snapshot_id", *keep, *columns)
+    )
+
+
+def _neighbour(ids: Sequence[int], distance: int) -> str:
+    return f"get({as_array(ids)}, {step(ids)} + {distance})"

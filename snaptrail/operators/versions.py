@@ -96,7 +96,7 @@ def apply_changes(
     values = staged.selectExpr(*scope, "snapshot_id AS valid_from", "row_no AS source_row", *feed.values)
     added = (
         opened.select(*record, "version", *ID_ORDER, "open_reason", *ENDING)
-        .join(values, [*scope, *ID_ORDER])
+        .join(values, ["source_row", "valid_from", *scope])
         .withColumn("is_current", F.expr("valid_to IS NULL"))
     )
     endings = closed.where("valid_to IS NOT NULL").select(*record, F.struct(*ENDING).alias("ending"))
@@ -108,14 +108,13 @@ def apply_changes(
 
 
 def _narrow(rows: DataFrame, scope: Sequence[str], span: str = "1") -> DataFrame:
-    """What the comparison needs of a row. Its ``span`` is the number of versions it stands for."""
-    this_row = f"struct(row_no, {span} AS span) AS this_row"
-    return rows.selectExpr(*scope, "key_hash", "content_hash", "snapshot_id", "next_snapshot_id", this_row)
+    """A row's ``span`` is the number of versions that it stands for."""
+    return diff.narrow(rows, f"struct(row_no, {span} AS span)", scope)
 
 
 def _trace(rows: DataFrame, scope: Sequence[str], assign_ids: AssignIds) -> tuple[DataFrame, DataFrame]:
     """The stays that the snapshots open, and the stored ones that they may close, with their ids."""
-    key = [*scope, "key_hash"]
+    key = [*diff.KEY, *scope]
     found = scratch.save(per_group(rows, key, partial(_find_stays, key)), passes=F.expr("max(array_size(intrusions))"))
     stays = found.frame
     if found.measured["passes"]:

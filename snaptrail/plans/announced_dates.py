@@ -53,7 +53,7 @@ def diff_announced(
 
     # A slice read for one comparison also shows up, without its other side, in the neighbouring one.
     changes = (
-        diff.pair_rows(timeline.with_successor(rows, ids), key=["key_hash", "movement_date"])
+        diff.pair_rows(timeline.with_successor(rows, ids), by=["movement_date"])
         .where(f"outcome != '{UNCHANGED}'")
         .withColumn("slice", _slice("snapshot_id"))
     )

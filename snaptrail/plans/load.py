@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.errors import LoadError, ReconciliationFailed
-from snaptrail.operators import load_audit, timeline
+from snaptrail.operators import checks, load_audit, timeline
 from snaptrail.operators.keyed_versions import extend_keyed_history, rows_to_set_aside
 from snaptrail.operators.skew import lookup
 from snaptrail.operators.staging import stage
@@ -133,14 +133,14 @@ def _write_load(
     open_versions = before.open_versions().selectExpr("*", f"bigint({ids[0]}) AS next_snapshot_id")
     if feed.source_id:
         set_aside = store.write_rows("set_aside", load_id, rows_to_set_aside(staged, feed))
-        rows = rows.join(set_aside, ["snapshot_id", "row_no"], "left_anti")
+        rows = rows.join(set_aside, ["row_no", "snapshot_id"], "left_anti")
         versions = extend_keyed_history(open_versions, before.closed_versions(), rows, feed)
     else:
         set_aside = None
         versions = extend_history(open_versions, rows, feed, ids_after(before.highest_record_id))
     written = store.write_history(load_id, versions, F.col("is_current"))
 
-    reconciliation = load_audit.reconcile_states(rows, written, ids, feed)
+    reconciliation = checks.reconcile_snapshots(rows, written, ids, feed.values)
     audit = load_audit.audit_load(raw, staged, written, reconciliation, feed, set_aside=set_aside)
     return {row.snapshot_id: row.asDict() for row in audit.collect()}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from snaptrail.errors import LoadError, LossyMigration, ReconciliationFailed
 from snaptrail.feed import Feed
 from snaptrail.operators import load_audit, temporal
-from snaptrail.operators.checks import compare_counts
+from snaptrail.operators.checks import compare_counts, reconcile_snapshots
 from snaptrail.operators.staging import annotate
 from snaptrail.plans.load import Delivery, LoadOptions, adopt_history, load_snapshots, require_empty, rows_from
 from snaptrail.sources.store import Store, StoreState
@@ -76,8 +76,8 @@ def verify_store(state: StoreState) -> DataFrame:
     """Repeat the checks of every load on what is stored now: one row per snapshot, with ``passed``."""
     feed, history, staged = state.store.feed, state.history(), state.staged()
     ids = [commit["snapshot_id"] for commit in state.loaded]
-    counted = staged.join(state.set_aside(), ["snapshot_id", "row_no"], "left_anti")
-    reconciliation = load_audit.reconcile_states(counted, history, ids, feed)
+    counted = staged.join(state.set_aside(), ["row_no", "snapshot_id"], "left_anti")
+    reconciliation = reconcile_snapshots(counted, history, ids, feed.values)
     audit = load_audit.audit_load(staged, staged, history, reconciliation, feed)
     faults = [fault for fault in load_audit.FAULTS if fault != "lost_in_staging"]
     passed = " AND ".join(["ledger_rows = staged_rows", *(f"{fault} = 0" for fault in faults)])

@@ -18,7 +18,7 @@ def _replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored current state is from each raw snapshot, by count and by value."""
     snapshots = clean(read_raw(spark, data_dir), MOVEMENTS)
-    return checks.reconcile_each_snapshot(snapshots, read_current(spark, data_dir), MOVEMENTS.values)
+    return checks.reconcile_with_current(snapshots, read_current(spark, data_dir), MOVEMENTS.values)
 
 
 def reconcile_history_replica(spark: SparkSession, data_dir: str) -> DataFrame:

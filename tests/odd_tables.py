@@ -58,7 +58,7 @@ def write_odd_tables(folder, seed=0):
     rng = random.Random(seed)
     history = _history(rng)
     tables = {
-        "raw_movements": (MOVEMENTS.raw_types, _snapshots(rng, [3, 12, 63, 64, 2**40])),
+        "raw_movements": (MOVEMENTS.raw_types, _snapshots(rng, [3, 4, 5, 7, 8, 12, 62, 63, 64, 2**40])),
         "tagged_movements": (TAGGED_MOVEMENTS.raw_types, _snapshots(rng, [0, 1, 5, 6])),
         "movement_history": (MOVEMENTS.history_types, history),
         "history_replica": (MOVEMENTS.history_types, _damaged(rng, history)),

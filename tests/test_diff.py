@@ -37,7 +37,7 @@ def scenario_outcomes(spark):
         for side in (0, 1)
     }
     rows = diff.comparable(raw_frame(spark, snapshots), MOVEMENTS, [0, 1])
-    return diff.pair_rows(rows, key=["client_id", "key_hash"]).where("snapshot_id = 1").collect()
+    return diff.pair_rows(rows, by=["client_id"]).where("snapshot_id = 1").collect()
 
 
 @pytest.mark.parametrize("name", SCENARIOS)
@@ -46,7 +46,7 @@ def test_scenario(scenario_outcomes, name):
 
 
 def test_rows_and_counts_match_brute_force(spark, either_path):
-    snapshots = churning_snapshots(seed=3)
+    snapshots = churning_snapshots(seed=3, ids=range(0, 38, 2))
     cleaned = model.snapshots_of(numbered(snapshots))
     results = {
         later: model.compare(cleaned.get(earlier, {}), cleaned[later]) for earlier, later in pairwise([None, *cleaned])

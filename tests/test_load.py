@@ -4,7 +4,7 @@ import pytest
 
 from snaptrail.errors import LoadError, ReconciliationFailed
 from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
-from snaptrail.operators import load_audit
+from snaptrail.operators import checks, load_audit
 from snaptrail.operators.staging import stage
 from snaptrail.plans import load
 from snaptrail.plans.report import load_and_report
@@ -28,7 +28,7 @@ def test_the_audit_finds_every_kind_of_fault(spark):
     staged = staged.where("row_no = 0").union(staged.where("row_no = 0"))
     first, second, _ = (dict(zip(MOVEMENTS.history_types, row)) for row in expected_history({7: amounts(1, 2, 3)}))
     versions = literal_frame(spark, MOVEMENTS.history_types, [first | {"open_reason": None}, second, second])
-    reconciliation = load_audit.reconcile_states(staged, versions, [7], MOVEMENTS)
+    reconciliation = checks.reconcile_snapshots(staged, versions, [7], MOVEMENTS.values)
     audit = load_audit.audit_load(raw, staged, versions, reconciliation, MOVEMENTS)
     assert audit.select(*load_audit.FAULTS).first().asDict() == {
         "lost_in_staging": 1,
@@ -40,6 +40,15 @@ def test_the_audit_finds_every_kind_of_fault(spark):
     }
 
 
+def test_reconciliation_finds_a_fault_in_just_the_snapshots_that_it_spans(spark):
+    snapshots = {number: amounts(1, 1, *([2] if 6 <= number < 17 else [])) for number in range(20)}
+    versions = [dict(zip(MOVEMENTS.history_types, row)) for row in expected_history(snapshots)]
+    damaged = literal_frame(spark, MOVEMENTS.history_types, versions).replace(2, 3, "amount")
+    staged = stage(raw_frame(spark, snapshots), MOVEMENTS)
+    gaps = checks.reconcile_snapshots(staged, damaged, list(snapshots), MOVEMENTS.values)
+    assert bag(gaps) == bag((number, len(rows) - 2, len(rows) - 2) for number, rows in snapshots.items())
+
+
 def test_a_load_gives_way_to_another_writer(spark, store):
     rival = {"snapshot_id": 5, "load_id": "rival", "ends_load": True}
     options = load.LoadOptions(before_commit=lambda _: store.commit([rival]))
