@@ -11,8 +11,11 @@ from snaptrail.errors import LoadError
 from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
 from snaptrail.plans import maintenance, publish, report
 from snaptrail.plans.ingest import ingest
+from snaptrail.plans.landing import ingest_landing
 from snaptrail.plans.profile import publish_profiles
 from snaptrail.session import build_session
+from snaptrail.sources.drop_folders import read_drop_folders
+from snaptrail.sources.landing_store import LandingStore
 from snaptrail.sources.publication import Publication
 from snaptrail.sources.snapshot_folder import SnapshotFolder
 from snaptrail.sources.store import Store
@@ -22,10 +25,12 @@ log = logging.getLogger("snaptrail")
 FEEDS = {"movements": MOVEMENTS, "tagged": TAGGED_MOVEMENTS}
 ARGUMENTS = {
     "input": {"help": "folder of snapshot files"},
+    "root": {"help": "folder with a drop folder per feed"},
     "store": {"help": "folder of the store"},
     "target": {"help": "folder of the new store"},
     "output": {"help": "folder to publish to"},
     "snapshot": {"help": "snapshot number", "type": int},
+    "--recheck": {"help": "fingerprint only so many of the latest loaded files again (default: all)", "type": int},
 }
 
 
@@ -35,10 +40,19 @@ def _store(spark: SparkSession, args: argparse.Namespace, which: str = "store")
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the unseen snapshots of a folder."""
-    for result in ingest(args.input, _store(spark, args)):
+    for result in ingest(args.input, _store(spark, args), recheck=args.recheck):
         log.info("%s: %s", result.file_name, result.status)
 
 
+def _ingest_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the drop folders of many small feeds, each into a history of its own."""
+    files = ingest_landing(read_drop_folders(spark, args.root), LandingStore(spark, args.store, FEEDS[args.feed]))
+    statuses = dict(files.groupBy("status").count().collect())
+    if statuses.keys() - {"LOADED", "SKIPPED"}:
+        raise LoadError(f"Some feeds stopped at a bad file: {statuses}")
+    log.info("Files: %s", statuses)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the reports on loads, changes, quality and the current state."""
     edition = report.publish_reports(_store(spark, args), Publication(spark, args.output))
@@ -48,7 +62,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the unseen snapshots and, if all of them commit, publish the reports."""
     output = Publication(spark, args.output)
-    report.load_and_report(_store(spark, args), partial(ingest, args.input), output, report.INSIGHT_REPORTS)
+    load = partial(ingest, args.input, recheck=args.recheck)
+    report.load_and_report(_store(spark, args), load, output, report.INSIGHT_REPORTS)
     log.info("Reports are in %s", output.latest().path)
 
 
@@ -98,9 +113,10 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], list[str]]] = {
-    "ingest": (_ingest, ["input", "store"]),
+    "ingest": (_ingest, ["input", "store", "--recheck"]),
+    "ingest-feeds": (_ingest_feeds, ["root", "store"]),
     "report": (_report, ["store", "output"]),
-    "daily": (_daily, ["input", "store", "output"]),
+    "daily": (_daily, ["input", "store", "output", "--recheck"]),
     "profile": (_profile, ["input", "output"]),
     "publish-current": (_publish_current, ["store", "output"]),
     "export": (_export, ["store", "output"]),

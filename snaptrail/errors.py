@@ -17,7 +17,7 @@ class SnapshotRejected(LoadError):
 
 
 class SchemaMismatch(LoadError):
-    """A delivered file lacks a source column or holds one with another type."""
+    """A delivered file or a store does not have the columns and types that its feed describes."""
 
 
 class ReconciliationFailed(LoadError):

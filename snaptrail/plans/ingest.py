@@ -8,7 +8,7 @@ from snaptrail.operators import admission
 from snaptrail.plans.load import Delivery, LoadOptions, load_snapshots
 from snaptrail.sources.frames import literal_frame
 from snaptrail.sources.snapshot_folder import SnapshotFolder
-from snaptrail.sources.store import Store
+from snaptrail.sources.store import Store, StoreState
 
 log = logging.getLogger(__name__)
 
@@ -24,20 +24,29 @@ class FileResult:
     status: str
 
 
-def ingest(input_folder: str, store: Store, options: LoadOptions = LoadOptions()) -> list[FileResult]:
+def ingest(
+    input_folder: str, store: Store, options: LoadOptions = LoadOptions(), recheck: int | None = None
+) -> list[FileResult]:
     """Load the unseen snapshots of a folder by ascending number, and report on every file.
 
     A file that differs from the one loaded under its number, or that is unseen although a higher
     one is loaded, raises :class:`SnapshotRejected`. The files before it are loaded first.
+
+    Every file is read for its fingerprint. Where the folder keeps a long past, ``recheck`` limits
+    that to so many of the latest loads, and older files are taken as unchanged.
     """
     folder = SnapshotFolder(store.spark, input_folder, store.feed)
     snapshots = folder.discover()
     if not snapshots:
         log.warning("No snapshot files in %s", input_folder)
         return []
-    hashes = folder.fingerprints(list(snapshots))
+    state = store.read()
+    trusted = [] if recheck is None else state.loaded[::-1][recheck:]
+    hashes = {commit["file_name"]: commit["file_hash"] for commit in trusted}
+    if unread := [name for name in snapshots if name not in hashes]:
+        hashes |= folder.fingerprints(unread)
     deliveries = [Delivery(snapshot_id, name, hashes[name]) for name, snapshot_id in snapshots.items()]
-    actions = _decide(store, deliveries)
+    actions = _decide(state, deliveries)
 
     load_snapshots(
         store,
@@ -56,7 +65,8 @@ def ingest(input_folder: str, store: Store, options: LoadOptions = LoadOptions()
     return results
 
 
-def _decide(store: Store, deliveries: list[Delivery]) -> dict[str, str]:
-    files = literal_frame(store.spark, DELIVERY_TYPES, map(asdict, deliveries)).selectExpr("'' AS folder", "*")
-    ledger = literal_frame(store.spark, DELIVERY_TYPES, store.read().commits).selectExpr("'' AS folder", "*")
+def _decide(state: StoreState, deliveries: list[Delivery]) -> dict[str, str]:
+    spark = state.store.spark
+    files = literal_frame(spark, DELIVERY_TYPES, map(asdict, deliveries)).selectExpr("'' AS folder", "*")
+    ledger = literal_frame(spark, DELIVERY_TYPES, state.commits).selectExpr("'' AS folder", "*")
     return dict(admission.admit(files, ledger).select("file_name", "action").collect())

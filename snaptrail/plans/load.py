@@ -66,12 +66,14 @@ def load_snapshots(store: Store, deliveries: Sequence[Delivery], read_rows: Read
         try:
             with scratch.scope():
                 audit = _write_load(before, load_id, [one.snapshot_id for one in batch], read_rows(batch), options)
-        except (LoadError, PySparkException, Py4JJavaError):
-            if len(batch) == 1:
-                log.error("Snapshot %d failed; nothing of it is visible", batch[0].snapshot_id)
+        except (LoadError, PySparkException, Py4JJavaError) as error:
+            if len(batch) > 1:
+                log.warning("A pass over %d snapshots failed; loading them in halves to find the cause", len(batch))
+                load_snapshots(store, batch, read_rows, replace(options, batch_size=(len(batch) + 1) // 2))
+            elif isinstance(error, LoadError):
                 raise
-            log.warning("A pass over %d snapshots failed; loading them in halves to find the cause", len(batch))
-            load_snapshots(store, batch, read_rows, replace(options, batch_size=(len(batch) + 1) // 2))
+            else:
+                raise LoadError(f"Snapshot {batch[0].snapshot_id} failed: {error}") from error
         else:
             _commit_load(before, load_id, batch, audit, options)
 

@@ -17,11 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if the folder does not exist."""
+    """The names directly inside a folder, sorted and without hidden ones; none if it does not exist."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def depth(spark: SparkSession, path: str) -> int:

@@ -21,6 +21,7 @@ from snaptrail.operators.admission import parquet_files
 from snaptrail.operators.skew import lookup, shuffle_partitions
 from snaptrail.session import side_by_side
 from snaptrail.sources import filesystem, scratch
+from snaptrail.sources.drop_folders import path_within
 from snaptrail.sources.frames import literal_frame
 
 log = logging.getLogger(__name__)
@@ -135,9 +136,7 @@ class SnapshotFolder:
         return [f"{self.path}/{name}" for name in names]
 
     def _part_path(self) -> Column:
-        """A scanned file's path within this folder: its URI without scheme, host and folder."""
-        prefix = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{filesystem.depth(self.spark, self.path)}}}/"
-        return F.expr(f"url_decode(replace(regexp_replace(file_path, '{prefix}', ''), '+', '%2B')) AS part")
+        return path_within(self.spark, self.path).alias("part")
 
     @staticmethod
     def _snapshot_name() -> Column:

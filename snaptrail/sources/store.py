@@ -20,6 +20,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaptrail.errors import SchemaMismatch
 from snaptrail.feed import Feed, ddl
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators.temporal import roll_back
@@ -39,7 +40,14 @@ SUMMARY_TYPES = dict.fromkeys(
 )
 # ``ends_load`` marks the last snapshot that a load wrote. ``adopted`` marks a history that was
 # taken over from elsewhere; its row stands for all snapshots up to its id.
-COMMIT_TYPES = LEDGER_TYPES | SUMMARY_TYPES | {"load_id": "string", "ends_load": "boolean", "adopted": "boolean"}
+COMMIT_TYPES = {
+    **LEDGER_TYPES,
+    **SUMMARY_TYPES,
+    "load_id": "string",
+    "ends_load": "boolean",
+    "adopted": "boolean",
+    "history_schema": "string",
+}
 
 Commit = Mapping[str, Any]
 
@@ -61,6 +69,9 @@ class Store:
         if not filesystem.exists(self.spark, ledger):
             return StoreState(self, ())
         rows = self.spark.read.schema(ddl(COMMIT_TYPES)).parquet(ledger).collect()
+        # Parquet would read the columns of another feed as nulls, and a load would delete every record.
+        if rows and rows[0].history_schema != ddl(self.feed.history_types):
+            raise SchemaMismatch(f"The store at {self.path} belongs to another feed: {rows[0].history_schema}")
         return StoreState(self, tuple(row.asDict() for row in sorted(rows, key=lambda row: row.snapshot_id)))
 
     def write_rows(self, table: str, load_id: str, rows: DataFrame) -> DataFrame:
@@ -74,7 +85,8 @@ class Store:
     def commit(self, commits: Sequence[Commit]) -> None:
         """Append ledger rows as a single file, which appears whole or not at all."""
         if commits:
-            rows = literal_frame(self.spark, COMMIT_TYPES, commits)
+            schema = {"history_schema": ddl(self.feed.history_types)}
+            rows = literal_frame(self.spark, COMMIT_TYPES, [{**commit, **schema} for commit in commits])
             rows.coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
 
     def scan(self, table: str, load_ids: Sequence[str], partition: str = "") -> DataFrame:

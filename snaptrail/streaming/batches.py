@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ from snaptrail.sources.publication import Edition, Publication, read_together
 # Bounds the number of folders that a reader of a batch table opens.
 MAX_PENDING_BATCHES = 64
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS = 8
+
+_starting = Lock()
+
 
 def watch_folder(spark: SparkSession, folder: str, types: Mapping[str, str], **options: str) -> DataFrame:
     """Stream the Parquet files that appear anywhere under a folder, with a declared schema."""
@@ -27,6 +33,22 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def start_totals(totals: DataFrame, table: "BatchTable", checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start a streaming aggregation with few groups, and upsert those that change into a table.
+
+    Spark opens a state store per shuffle partition and commits each in every batch. A query keeps
+    the number that it was started with, so the session's is set aside for that moment.
+    """
+    settings = totals.sparkSession.conf
+    with _starting:
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, min(int(usual), STATE_PARTITIONS))
+        try:
+            return start(totals.writeStream.outputMode("update").foreachBatch(table.apply), checkpoint, every)
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table that takes each micro-batch exactly once, however often it is replayed.

@@ -35,8 +35,7 @@ class DailyFlowsStream:
     def start(self, raw: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         figures = [*counts(movements="true", without_amount="amount IS NULL"), *named(flow_totals())]
         totals = clean(raw, MOVEMENTS).groupBy(*KEY).agg(*figures)
-        upserts = totals.writeStream.outputMode("update").foreachBatch(self._table.apply)
-        return [batches.start(upserts, f"{self.path}/progress", every)]
+        return [batches.start_totals(totals, self._table, f"{self.path}/progress", every)]
 
     def totals(self) -> DataFrame:
         return self._table.read()

@@ -27,10 +27,9 @@ class StagingStream:
     def start(self, raw: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         staged = stage(raw, self.feed)
         rows = staged.writeStream.format("parquet").partitionBy("snapshot_id").option("path", self._staged)
-        upserts = count_flags(staged, self.feed).writeStream.outputMode("update").foreachBatch(self._counts.apply)
         return [
             batches.start(rows, f"{self.path}/progress/staged", every),
-            batches.start(upserts, f"{self.path}/progress/counts", every),
+            batches.start_totals(count_flags(staged, self.feed), self._counts, f"{self.path}/progress/counts", every),
         ]
 
     def staged(self) -> DataFrame:

@@ -1,15 +1,14 @@
 import hashlib
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
-from snaptrail.errors import SchemaMismatch, SnapshotRejected
-from snaptrail.movements import MOVEMENTS
+from snaptrail.errors import LoadError, SchemaMismatch, SnapshotRejected
+from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
 from snaptrail.plans.ingest import ingest
 from snaptrail.plans.load import LoadOptions
 from snaptrail.sources.snapshot_folder import SnapshotFolder
@@ -95,6 +94,19 @@ def test_a_changed_file_stops_the_run(loaded, inbox):
     assert statuses(rejection.value.results) == [(2, "SKIPPED"), (10, "REJECTED_CHANGED"), (11, "NOT_REACHED")]
 
 
+def test_older_files_can_be_taken_on_trust(loaded, inbox):
+    deliver(inbox, TWO_DAYS | {2: []})
+    assert statuses(ingest(str(inbox), loaded, recheck=1)) == [(2, "SKIPPED"), (10, "SKIPPED")]
+    assert statuses(ingest(str(inbox), loaded, recheck=0)) == [(2, "SKIPPED"), (10, "SKIPPED")]
+    with pytest.raises(SnapshotRejected, match="Snapshot 2"):
+        ingest(str(inbox), loaded, recheck=2)
+
+
+def test_a_store_cannot_be_opened_with_another_feed(loaded):
+    with pytest.raises(SchemaMismatch, match="record_id"):
+        replace(loaded, feed=TAGGED_MOVEMENTS).read()
+
+
 def test_a_late_snapshot_stops_the_run(loaded, inbox):
     deliver(inbox, TWO_DAYS | {5: amounts(1)})
     with pytest.raises(SnapshotRejected, match="Snapshot 5 .* snapshot 10") as rejection:
@@ -140,7 +152,7 @@ def test_a_stopped_load_is_invisible_and_uses_up_no_ids(store, inbox):
 
 def test_a_failing_snapshot_leaves_just_the_earlier_ones(store, inbox):
     deliver(inbox, {1: amounts(1), 2: amounts(2), 3: amounts(1e16), 4: amounts(4)})
-    with pytest.raises((PySparkException, Py4JJavaError), match="does not fit"):
+    with pytest.raises(LoadError, match="(?s)Snapshot 3 failed.*does not fit"):
         ingest(str(inbox), store)
     assert bag(store.read().history()) == expected_history({1: amounts(1), 2: amounts(2)})
     assert store.read().raw().count() == 2

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from snaptrail.cli import main
 from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
 from snaptrail.plans import landing
 from snaptrail.queries import files as queries
@@ -21,6 +22,7 @@ from tests.support import (
     amounts,
     bag,
     churning_snapshots,
+    deliver,
     expected_history,
     lose_amount,
     movement,
@@ -118,6 +120,15 @@ def test_a_file_that_does_not_reconcile_fails_alone(spark, landing_store, monkey
     assert bag(versions) == bag([("a", 12, True), ("b", 1, True)])
 
 
+def test_a_tree_of_drop_folders_is_loaded_from_the_command_line(spark, landing_store, inbox):
+    for folder, snapshots in {"a": {1: amounts(1), 2: amounts(2)}, "a/old": {3: []}, "b c": {1: amounts(3)}}.items():
+        (inbox / folder).mkdir()
+        deliver(inbox / folder, snapshots)
+    assert main(["ingest-feeds", str(inbox), landing_store.path], spark) == 0
+    current = landing_store.open_versions().select("folder", "record_id", "version", "amount")
+    assert bag(current) == bag([("a", 1, 2, 2), ("b c", 1, 1, 3)])
+
+
 def test_feeds_with_their_own_ids_are_refused(spark, landing_store):
     with pytest.raises(ValueError, match="own ids"):
         landing.ingest_landing(listing(spark, {}), replace(landing_store, feed=TAGGED_MOVEMENTS))
