@@ -6,9 +6,8 @@ each other's nearest. Those are found by following nearest rows until the chain
 
 import sys
 from bisect import bisect_left
-from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,7 +32,8 @@ def closest_pairs(entries: Column) -> Column:
     """From an array of structs like :class:`Entry`: arrays of old row, new row and gap in cents."""
 
     def pair_lists(lists: pa.Array) -> pa.Array:
-        paired = [list(pair_entries(Entry(**entry) for entry in group.as_py())) for group in lists]
+        all_entries = map(Entry, *(field.to_pylist() for field in lists.flatten().flatten()))
+        paired = [list(pair_entries(islice(all_entries, size))) for size in lists.value_lengths().to_pylist()]
         return pa.array(paired, pa.list_(pa.list_(pa.int64())))
 
     return F.arrow_udf(pair_lists, "array<array<bigint>>")(entries)
@@ -46,17 +46,17 @@ def pair_entries(entries: Iterable[Entry]) -> Iterator[tuple[int, int, int]]:
     undecided = {entry for entry in ordered if entry.pinned}
     for start in sides[True].piles:
         chain = []
-        while chain or (start and start[0] not in undecided):
+        while chain or (start and start[-1] not in undecided):
             chain = chain or [start]
-            seeker = chain[-1][0]
+            seeker = chain[-1][-1]
             nearest = sides[not seeker.is_old].nearest(seeker.cents)
             if nearest is None:
                 return
-            if nearest[0] in undecided:
-                undecided.update(pile[0] for pile in chain)
+            if nearest[-1] in undecided:
+                undecided.update(pile[-1] for pile in chain)
                 chain = []
             elif len(chain) > 1 and nearest is chain[-2]:
-                one, other = chain.pop().popleft(), chain.pop().popleft()
+                one, other = chain.pop().pop(), chain.pop().pop()
                 old, new = (one, other) if one.is_old else (other, one)
                 yield old.row_no, new.row_no, abs(old.cents - new.cents)
             else:
@@ -64,24 +64,24 @@ def pair_entries(entries: Iterable[Entry]) -> Iterator[tuple[int, int, int]]:
 
 
 class _Side:
-    """The unpaired rows of one side, in piles of equal amount with the lowest row number first."""
+    """The unpaired rows of one side, in piles of equal amount with the lowest row number on top."""
 
     def __init__(self, ordered: list[Entry]):
-        self.piles = [deque(pile) for _, pile in groupby(ordered, key=lambda entry: entry.cents)]
-        self._amounts = [pile[0].cents for pile in self.piles]
-        self._jumps = {step: [index + step for index in range(len(self.piles))] for step in (-1, 1)}
+        self.piles = [list(pile)[::-1] for _, pile in groupby(ordered, key=lambda entry: entry.cents)]
+        self._amounts = [pile[-1].cents for pile in self.piles]
+        self._shortcuts: dict[int, dict[int, int]] = {-1: {}, 1: {}}
 
-    def nearest(self, cents: int) -> deque | None:
+    def nearest(self, cents: int) -> list[Entry] | None:
         above = bisect_left(self._amounts, cents)
         piles = filter(None, (self._first_filled(above - 1, -1), self._first_filled(above, 1)))
-        return min(piles, key=lambda pile: (abs(pile[0].cents - cents), pile[0].row_no), default=None)
+        return min(piles, key=lambda pile: (abs(pile[-1].cents - cents), pile[-1].row_no), default=None)
 
-    def _first_filled(self, index: int, step: int) -> deque | None:
+    def _first_filled(self, index: int, step: int) -> list[Entry] | None:
         """Walk over emptied piles, and leave a shortcut for the next walk."""
-        jumps, passed = self._jumps[step], []
+        shortcuts, passed = self._shortcuts[step], []
         while 0 <= index < len(self.piles) and not self.piles[index]:
             passed.append(index)
-            index = jumps[index]
+            index = shortcuts.get(index, index + step)
         for emptied in passed:
-            jumps[emptied] = index
+            shortcuts[emptied] = index
         return self.piles[index] if 0 <= index < len(self.piles) else None

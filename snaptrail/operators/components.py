@@ -1,7 +1,7 @@
 """Connected components, by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
-No step adds edges, and the number of steps grows only with the logarithm of a component's size.
+No step adds edges, and even a long chain needs only a polylogarithmic number of steps.
 """
 
 from pyspark.sql import DataFrame
@@ -16,17 +16,31 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     The roots themselves are left out.
     """
-    links = edges.toDF("node", "other").where("node != other")
+    links = scratch.save(_both_ways(edges.toDF("node", "other").where("node != other")))
     while True:
-        both_ways = scratch.save(links.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct())
-        lowest = with_totals(both_ways, ["node"], lowest=F.min("other"))
         # The graph is all stars once no node has both a lower neighbour and another neighbour.
-        large = scratch.save(
-            lowest.where("other > node OR other != lowest"),
-            unsettled=F.expr("count_if(lowest < node)"),
-        )
-        downward = large.frame.where("other > node").selectExpr("other AS node", "least(node, lowest) AS other")
-        if not large.measured["unsettled"]:
+        ranked = scratch.save_result(_with_lowest_neighbour, links, unsettled=F.expr("count_if(lowest < node)"))
+        downward = _large_star(ranked.frame)
+        if not ranked.measured["unsettled"]:
             return downward.toDF("node", "root")
-        small = with_totals(large.narrowed(downward), ["node"], lowest=F.min("other"))
-        links = small.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
+        links = scratch.save_result(_small_star, ranked.narrowed(downward))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
+
+
+def _with_lowest_neighbour(links: scratch.Saved) -> DataFrame:
+    """Add each node's ``lowest`` neighbour. A link down to that one has nothing more to tell."""
+    return with_totals(links, ["node"], lowest=F.min("other")).where("other > node OR other != lowest")
+
+
+def _large_star(ranked: DataFrame) -> DataFrame:
+    """Link each node's higher neighbours down to the lowest node that it knows."""
+    return ranked.where("other > node").selectExpr("other AS node", "least(node, lowest) AS other")
+
+
+def _small_star(downward: scratch.Saved) -> DataFrame:
+    """Link each node and its lower neighbours to the lowest of them."""
+    ranked = with_totals(downward, ["node"], lowest=F.min("other"))
+    return _both_ways(ranked.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
 from snaptrail.functions.hashing import FINGERPRINT_TYPE, HALVES
-from snaptrail.functions.measures import sums
+from snaptrail.functions.measures import named, sums
 from snaptrail.operators import timeline
 from snaptrail.operators.skew import Windows, per_group
 from snaptrail.operators.staging import stage
@@ -113,19 +113,19 @@ def count_copies(rows: DataFrame, content: Sequence[str], ids: Sequence[int], la
     of each side's last copy, as ``old_last_row`` and ``new_last_row``.
     """
     measures = {"copies": "count", "last_row": "max"} if last_rows else {"copies": "count"}
+    # A block's first comparison also needs the snapshot before the block, in slot -1.
     slots = [-1, *timeline.slots(ids)]
-    aggregates, sides = [], {}
+    aggregates, sides = {}, {}
     for measure, function in measures.items():
         names = [f"{measure}_{slot + 1}" for slot in slots]
-        aggregates += [
-            F.expr(f"{function}(IF(step = block + {slot}, row_no, NULL)) AS {name}") for slot, name in zip(slots, names)
-        ]
-        sides |= {f"old_{measure}": names[:-1], f"new_{measure}": names[1:]}
+        for slot, name in zip(slots, names):
+            aggregates[name] = F.expr(f"{function}(IF(step = block + {slot}, row_no, NULL))")
+        sides[f"old_{measure}"], sides[f"new_{measure}"] = names[:-1], names[1:]
 
     stepped = rows.selectExpr(*content, "row_no", f"{timeline.step(ids)} AS step")
     placed = timeline.in_blocks(stepped, ids, "step", f"least(step + 1, {len(ids) - 1})")
     return (
-        timeline.out_of_blocks(_aggregate(placed, ["block", *content], aggregates), ids, content, **sides)
+        timeline.out_of_blocks(_aggregate(placed, ["block", *content], named(aggregates)), ids, content, **sides)
         .where("old_copies > 0 OR new_copies > 0")
         .selectExpr(
             "*",

@@ -6,9 +6,10 @@ other's nearest belong to that result whatever happens elsewhere. A group too la
 therefore worn down by steps that find such pairs in parallel, until what is left fits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import chain, cycle
+from itertools import count
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from snaptrail.operators.skew import SplitWindows, group_row_limit, lookup
 from snaptrail.outcomes import AMBIGUOUS
 from snaptrail.sources import scratch
 
+MAX_SLICE_GROWTH = 4
 WINDOWS = SplitWindows()
 TWO_SIDED = "min(is_old) < max(is_old) AS two_sided"
 
@@ -44,15 +46,13 @@ def pair_by_amount(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     remaining = rows.where("amount IS NOT NULL").selectExpr(
         f"struct({', '.join(group)}) AS lot", "is_old", "row_no", "bigint(amount * 100) AS cents"
     )
-    # Slices shift between passes, so that no pair stays on a boundary.
-    slices = [partial(_pair_within_slices, size=limit, shift=shift) for shift in (0, limit // 2)]
     found = []
-    for step in chain([_pair_equal_amounts], cycle([_pair_facing_runs, slices[0], _pair_facing_runs, slices[1]])):
+    for step in _steps(limit):
         small, large = _split_by_size(scratch.save(remaining), limit)
         found.append(_pair_in_tasks(small.selectExpr("*", "false AS pinned"), ["lot"]))
         if large is None:
             break
-        pairs = scratch.save(step(large)).frame
+        pairs = scratch.save_result(step, large).frame
         found.append(pairs)
         used = pairs.selectExpr("lot", "stack(2, true, old_row_no, false, new_row_no) AS (is_old, row_no)")
         remaining = large.join(used, ["row_no", "is_old", "lot"], "left_anti")
@@ -61,6 +61,15 @@ def pair_by_amount(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def _steps(limit: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Slices shift, so that no pair stays on a boundary, and grow a little if a group outlasts them."""
+    yield _pair_equal_amounts
+    for turn in count():
+        size = limit * min(2**turn, MAX_SLICE_GROWTH)
+        yield _pair_facing_runs
+        yield partial(_pair_within_slices, size=size, shift=turn % 2 * size // 2)
+
+
 def _split_by_size(rows: scratch.Saved, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit a task, and those of larger ones that still have two sides."""
     if rows.rows <= limit:
@@ -73,7 +82,7 @@ def _split_by_size(rows: scratch.Saved, limit: int) -> tuple[DataFrame, DataFram
 
 
 def _pair_in_tasks(rows: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """Pair within each ``unit``, which the caller has kept within the group row limit."""
+    """Pair within each ``unit``, whose size the caller has bounded."""
     # With a plain explode, Spark would add a filter that calls the Python function a second time.
     return (
         rows.groupBy(*unit)
@@ -153,19 +162,25 @@ def _pair_facing_runs(rows: DataFrame) -> DataFrame:
 def _pair_within_slices(rows: DataFrame, size: int, shift: int) -> DataFrame:
     """Cut each group by amount into slices, and make the pairs that nothing outside can affect.
 
-    This settles long chains in which each pair waits for the one beside it. Of a tall pile only the
-    first rows take part, with one more pinned for the rest. Pinned rows of both sides stand in for
-    the neighbouring slices.
+    This settles chains of ties, in which each pair waits for the one beside it. Of a tall pile of
+    equal amounts only the first rows take part, with one more pinned for the rest: as many as let
+    all piles share one slice, but never so few that a pass achieves little. Pinned rows of both
+    sides stand in for the neighbouring slices.
     """
-    usable = max(size // 8, 1)
-    ranked = WINDOWS.position(rows, ["lot", "cents"], ["row_no"], "nth").where(f"nth <= {usable + 1}")
-    placed = WINDOWS.position(ranked, ["lot"], ["cents", "row_no"], "place")
+    plans = (
+        rows.groupBy("lot")
+        .agg(F.expr("count(DISTINCT cents) AS piles"))
+        .selectExpr("*", f"greatest({size} DIV piles - 1, {isqrt(size) // 2}, 1) AS usable")
+        .selectExpr("lot", "usable", f"IF(piles * (usable + 1) <= {size}, 0, {shift}) AS shift")
+    )
+    ranked = lookup(WINDOWS.position(rows, ["lot", "cents"], ["row_no"], "nth"), plans, ["lot"])
+    placed = WINDOWS.position(ranked.where("nth <= usable + 1"), ["lot"], ["cents", "row_no"], "place")
 
     def slice_of(place: str) -> str:
-        return f"({place} + {shift}) DIV {size}"
+        return f"({place} - 1 + shift) DIV {size}"
 
     members = placed.selectExpr(
-        "lot", f"{slice_of('place')} AS part", "cents", "row_no", f"nth > {usable} AS pinned", "is_old"
+        "lot", f"{slice_of('place')} AS part", "cents", "row_no", "nth > usable AS pinned", "is_old"
     )
     stand_ins = (
         placed.selectExpr("*", f"explode(array({slice_of('place - 1')}, {slice_of('place + 1')})) AS part")

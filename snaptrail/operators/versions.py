@@ -115,12 +115,13 @@ def _narrow(rows: DataFrame, scope: Sequence[str], span: str = "1") -> DataFrame
 def _trace(rows: DataFrame, scope: Sequence[str], assign_ids: AssignIds) -> tuple[DataFrame, DataFrame]:
     """The stays that the snapshots open, and the stored ones that they may close, with their ids."""
     key = [*diff.KEY, *scope]
-    found = scratch.save(per_group(rows, key, partial(_find_stays, key)), passes=F.expr("max(array_size(intrusions))"))
+    passes = F.expr("max(array_size(intrusions))")
+    found = scratch.save_result(per_group, rows, key, partial(_find_stays, key), passes=passes)
     stays = found.frame
     if found.measured["passes"]:
         tangled = found.narrowed(stays.where("intrusions IS NOT NULL"))
         for number in range(found.measured["passes"]):
-            tangled = scratch.save(per_group(tangled, key, partial(_reseat, key, number)))
+            tangled = scratch.save_result(per_group, tangled, key, partial(_reseat, key, number))
         stays = stays.where("intrusions IS NULL").unionByName(tangled.frame)
 
     columns = [*scope, "version", *ID_ORDER, "open_reason", *ENDING]

@@ -5,7 +5,8 @@ and all before it are sound.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from uuid import uuid4
@@ -21,7 +22,7 @@ from snaptrail.operators.keyed_versions import extend_keyed_history, rows_to_set
 from snaptrail.operators.skew import lookup
 from snaptrail.operators.staging import stage
 from snaptrail.operators.versions import extend_history, ids_after
-from snaptrail.outcomes import COUNT_COLUMNS
+from snaptrail.outcomes import ARRIVALS, CORRECTED, COUNT_COLUMNS, DELETIONS, UNCHANGED
 from snaptrail.sources import scratch
 from snaptrail.sources.frames import on_all_cores
 from snaptrail.sources.store import Store, StoreState
@@ -168,26 +169,37 @@ def _ledger_rows(before: StoreState, batch: Sequence[Delivery], audit: dict[int,
     for earlier in audit.keys() - {delivery.snapshot_id for delivery in batch}:
         _require_sound(batch[0], audit[earlier])
 
-    version_count, highest_record_id = before.version_count, before.highest_record_id
+    previous = before.commits[-1] if before.commits else {}
     for delivery in batch:
-        figures = audit.get(delivery.snapshot_id, {})
+        figures = Counter(audit.get(delivery.snapshot_id))
         _require_sound(delivery, figures)
-        version_count += figures.get("opened", 0)
-        highest_record_id = max(highest_record_id, figures.get("highest_opened_id", 0))
-        summary = {name: figures.get(name, 0) for name in ("row_count", *COUNT_COLUMNS)}
+        if not previous.get("adopted"):
+            _require_balance(delivery, figures, previous)
+        summary = {name: figures[name] for name in ("row_count", *COUNT_COLUMNS)}
         log.info("Snapshot %d reconciles: %s", delivery.snapshot_id, summary)
-        yield {
+        previous = {
             **asdict(delivery),
             **summary,
-            "versions_after": version_count,
-            "highest_record_id": highest_record_id,
+            "versions_after": previous.get("versions_after", 0) + figures["opened"],
+            "highest_record_id": max(previous.get("highest_record_id", 0), figures["highest_opened_id"]),
             "processed_at": datetime.now(),
             "ends_load": delivery == batch[-1],
             "adopted": False,
         }
+        yield previous
 
 
-def _require_sound(delivery: Delivery, figures: dict) -> None:
-    faults = {name: figures[name] for name in load_audit.FAULTS if figures.get(name)}
+def _require_sound(delivery: Delivery, figures: Mapping) -> None:
+    faults = {name: figures[name] for name in load_audit.FAULTS if figures[name]}
     if faults:
         raise ReconciliationFailed(f"Snapshot {delivery.snapshot_id} does not reconcile: {faults}")
+
+
+def _require_balance(delivery: Delivery, figures: Mapping, previous: Mapping) -> None:
+    """Every version that the ledger says was open must have an outcome, or stored files were lost."""
+    were_open = sum(previous.get(outcome.lower(), 0) for outcome in (UNCHANGED, CORRECTED, *ARRIVALS))
+    compared = sum(figures[outcome.lower()] for outcome in (UNCHANGED, CORRECTED, *DELETIONS))
+    if compared != were_open:
+        raise ReconciliationFailed(
+            f"Snapshot {delivery.snapshot_id} was compared with {compared} versions, but {were_open} should be open"
+        )

@@ -65,6 +65,8 @@ def copy_store(source: StoreState, target: Store, derive: Mapping[str, str] | No
     versions = versions.unionByName(source.closed_versions().selectExpr("*", "false AS is_open"))
     written = target.write_history(load_id, _converted(versions, origins, feed.value_types), F.col("is_open"))
 
+    if written.count() != source.version_count:
+        raise ReconciliationFailed(f"The ledger counts {source.version_count} versions, but {written.count()} remain")
     bookkeeping = [name for name in feed.history_types if name not in feed.values]
     if not compare_counts(versions, written, bookkeeping).where("expected_rows != actual_rows").isEmpty():
         raise ReconciliationFailed("The copied history differs in its ids, versions or validity")

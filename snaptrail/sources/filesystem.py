@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted and without hidden ones; none if it does not exist."""
     system, location = _resolve(spark, folder)

@@ -84,6 +84,7 @@ def _open(content: pa.Buffer, expected: Mapping[str, pa.DataType]) -> tuple[dict
         names = set(schema.names)
         row_count, last = 0, []
         for piece in file.iter_batches(BATCH_ROWS, use_threads=False):
+            piece.validate(full=True)
             row_count, last = row_count + len(piece), [piece]
     except (pa.ArrowException, OSError, UnicodeError):
         return {"status": UNREADABLE}, iter(())

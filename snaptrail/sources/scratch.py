@@ -4,9 +4,9 @@ A written table cuts a plan's lineage, survives the loss of any executor, and ha
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -76,6 +76,13 @@ def save(frame: DataFrame, **measures: Column) -> Saved:
     return Saved(spark.read.schema(frame.schema).parquet(folder.path), folder.path, measured.pop("_rows"), measured)
 
 
+def save_result(build: Callable[..., DataFrame], *arguments: Any, **measures: Column) -> Saved:
+    """Save the frame ``build(*arguments)``, and remove the tables that were saved to compute it."""
+    outside = copy_context()
+    with scope():
+        return outside.run(save, build(*arguments), **measures)
+
+
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove the tables saved inside the block when it ends. For jobs that write their results."""

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaptrail.errors import SchemaMismatch
+from snaptrail.errors import LoadError, SchemaMismatch
 from snaptrail.feed import Feed, ddl
 from snaptrail.functions.hashing import short_fingerprint
 from snaptrail.movements import MOVEMENTS
@@ -59,15 +59,22 @@ class SnapshotFolder:
         files = files.select("length", "content", "_metadata.file_path").select("*", self._part_path())
         small = files.where(f"length <= {self.max_hashed_bytes}").selectExpr("part", "sha2(content, 256) AS digest")
         large = files.where(f"length > {self.max_hashed_bytes}").selectExpr("part", "NULL AS digest")
-        digests = self._combine(small.union(large))
-        if with_large_parts := [name for name, digest in digests.items() if digest is None]:
-            by_rows = large.drop("digest").join(self._row_digests(with_large_parts), "part", "left").fillna("")
-            digests = self._combine(small.union(by_rows))
+        with scratch.scope():
+            saved = scratch.save(small.union(large), large=F.expr("count_if(digest IS NULL)"))
+            parts = saved.frame
+            if saved.measured["large"]:
+                parts = parts.join(self._row_digests(names), "part", "left")
+                parts = parts.withColumn("digest", F.expr("coalesce(digest, row_digest, 'rows:0')"))
+            digests = self._combine(parts)
         # A scan passes over files without bytes.
         return dict.fromkeys(names, hashlib.sha256().hexdigest()) | digests
 
     def read(self, snapshots: Mapping[str, int]) -> DataFrame:
         """The raw rows of the named snapshots, with their ids and zero-based positions."""
+        for name in snapshots:
+            path = f"{self.path}/{name}"
+            if filesystem.is_folder(self.spark, path) and filesystem.exists(self.spark, f"{path}/_temporary"):
+                raise LoadError(f"{name} is still being written, and its missing rows would count as deleted")
         self._check_schema(list(snapshots))
         rows = self._scan(list(snapshots))
         has_blank_column = " OR ".join(f"count(`{name}`) = 0" for name in self.feed.source_types)
@@ -111,10 +118,10 @@ class SnapshotFolder:
         if wrong:
             raise SchemaMismatch(f"{', '.join(names)}: {'; '.join(wrong)}")
 
-    def _combine(self, parts: DataFrame) -> dict[str, str | None]:
-        """Each snapshot's digest from those of its parts, in name order; None if one lacks it."""
+    def _combine(self, parts: DataFrame) -> dict[str, str]:
+        """Each snapshot's digest from those of its parts, in name order."""
         in_order = "array_join(sort_array(collect_list(struct(part, digest))).digest, ' ')"
-        digest = f"CASE WHEN count(*) = 1 THEN min(digest) WHEN count(*) = count(digest) THEN sha2({in_order}, 256) END"
+        digest = f"IF(count(*) = 1, min(digest), sha2({in_order}, 256))"
         return dict(parts.groupBy(self._snapshot_name()).agg(F.expr(digest)).collect())
 
     def _row_digests(self, names: Sequence[str]) -> DataFrame:
@@ -123,7 +130,7 @@ class SnapshotFolder:
         # A damaged part must not stop earlier snapshots here. It fails when it is loaded.
         rows = self._scan(names, f"_metadata.file_size > {self.max_hashed_bytes}", ignoreCorruptFiles="true")
         digest = F.format_string("rows:%s:%s", F.count("*"), F.sum(row_hash))
-        return rows.groupBy("file_path").agg(self._part_path(), digest.alias("digest")).drop("file_path")
+        return rows.groupBy("file_path").agg(self._part_path(), digest.alias("row_digest")).drop("file_path")
 
     def _scan(self, names: Sequence[str], condition: str = "true", **options: str) -> DataFrame:
         rows = self._reader().options(**options).schema(ddl(self.feed.source_types)).parquet(*self._paths(names))

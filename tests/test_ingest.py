@@ -195,6 +195,13 @@ def test_a_missing_column_is_never_read_as_nulls(spark, inbox, parts):
         SnapshotFolder(spark, str(inbox)).read(names)
 
 
+def test_a_snapshot_that_is_still_being_written_is_refused(spark, inbox):
+    names = write_parts(inbox, {"a.parquet": parquet_bytes(amounts(1))})
+    (inbox / MOVEMENTS.file_name(1) / "_temporary").mkdir()
+    with pytest.raises(LoadError, match="still being written"):
+        SnapshotFolder(spark, str(inbox)).read(names)
+
+
 def test_large_files_are_fingerprinted_by_rows_and_their_order(spark, inbox):
     deliver(inbox, {1: amounts(1, 2), 2: amounts(1, 2), 3: amounts(2, 1), 4: amounts(1)})
     # Made-up bytes that are not Parquet.

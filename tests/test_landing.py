@@ -65,6 +65,7 @@ def test_every_file_gets_a_verdict(spark):
         parquet_bytes([], wrong_types): ("BAD_SCHEMA", [], ["amount", "type"], [], 0),
         b"": unreadable,
         sound[:-9]: unreadable,
+        sound.replace(b"Abono", b"Ab\xffno"): unreadable,
         sound[:4] + b"\xff" * 60 + sound[64:]: unreadable,
     }
     verdicts = inspect_files(listing(spark, {"feed": dict(enumerate(cases))}), ["file_id"], MOVEMENTS.source_types)

@@ -37,6 +37,7 @@ def test_groups_of_any_size_and_shape_get_the_greedy_pairs(spark, either_path):
         "far apart": [range(40), range(1000, 1030)],
         "chain of ties": [range(0, 30, 2), range(1, 30, 2)],
         "tied tall piles": [[5] * 8, [4, 6] * 6],
+        "chain of tall piles": [[0, 4, 8] * 5, [2, 6, 10] * 5],
         "few against many": [[3, 70], range(0, 120, 2)],
         "one side only": [range(30), []],
         "extremes": [[1 - 10**18], [10**18 - 1]],

@@ -2,13 +2,12 @@
 
 import shutil
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from snaptrail.cli import main
-from snaptrail.errors import LoadError, LossyMigration
+from snaptrail.errors import LoadError, LossyMigration, ReconciliationFailed
 from snaptrail.feed import Field
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import history_checks, temporal
@@ -127,7 +126,11 @@ def test_an_adopted_history_cannot_be_replaced_or_rebuilt(loaded, store):
         maintenance.rebuild_store(store.read(), replace(store, path=f"{store.path}-rebuilt"))
 
 
-def test_verification_notices_lost_files(spark, loaded, store):
+def test_lost_files_are_noticed_and_not_built_upon(spark, loaded, store):
     assert main(["verify", loaded.path], spark) == 0
-    shutil.copytree(loaded.path, Path(store.path), ignore=shutil.ignore_patterns("part=closed"))
+    shutil.copytree(loaded.path, store.path, ignore=shutil.ignore_patterns("part=open"))
     assert main(["verify", store.path], spark) == 1
+    with pytest.raises(ReconciliationFailed, match="should be open"):
+        merge_pending(store, raw_frame(spark, {5: SNAPSHOTS[4]}))
+    with pytest.raises(ReconciliationFailed, match="remain"):
+        maintenance.copy_store(store.read(), replace(store, path=f"{store.path}-copy"))
