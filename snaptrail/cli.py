@@ -28,8 +28,9 @@ ARGUMENTS = {
     "root": {"help": "folder with a drop folder per feed"},
     "store": {"help": "folder of the store"},
     "target": {"help": "folder of the new store"},
-    "output": {"help": "folder to publish to"},
+    "output": {"help": "folder of the published tables"},
     "snapshot": {"help": "snapshot number", "type": int},
+    "--rows": {"help": "rows to print of each report", "type": int, "default": 20},
     "--recheck": {"help": "fingerprint only so many of the latest loaded files again (default: all)", "type": int},
 }
 
@@ -59,6 +60,15 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("Reports are in %s", edition.path)
 
 
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the first rows of each published report."""
+    edition = Publication(spark, args.output).latest()
+    edition.read("generated").show(truncate=False)
+    for name in filter(edition.has, report.INSIGHT_REPORTS):
+        print(name)
+        edition.read(name).orderBy("position").show(args.rows, truncate=False)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the unseen snapshots and, if all of them commit, publish the reports."""
     output = Publication(spark, args.output)
@@ -116,6 +126,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], li
     "ingest": (_ingest, ["input", "store", "--recheck"]),
     "ingest-feeds": (_ingest_feeds, ["root", "store"]),
     "report": (_report, ["store", "output"]),
+    "show": (_show, ["output", "--rows"]),
     "daily": (_daily, ["input", "store", "output", "--recheck"]),
     "profile": (_profile, ["input", "output"]),
     "publish-current": (_publish_current, ["store", "output"]),

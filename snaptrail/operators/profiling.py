@@ -76,8 +76,12 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def text_shapes(rows: DataFrame, column: str, shapes: Mapping[str, str], name: str) -> DataFrame:
     """Count a column's texts by the first pattern that they match, with the smallest as example."""
     matches = [F.when(F.rlike(column, F.lit(pattern)), label) for label, pattern in shapes.items()]
-    return rows.groupBy("snapshot_id", F.coalesce(*matches, F.lit(OTHER_SHAPE)).alias(name)).agg(
-        F.expr("count(*) AS row_count"), F.expr(f"min(`{column}`) AS example")
+    # Counting each text first leaves the patterns, and the sort that a text minimum needs, little to do.
+    return (
+        rows.groupBy("snapshot_id", column)
+        .agg(F.expr("count(*) AS _rows"))
+        .groupBy("snapshot_id", F.coalesce(*matches, F.lit(OTHER_SHAPE)).alias(name))
+        .agg(*sums(row_count="_rows"), F.min(column).alias("example"))
     )
 
 

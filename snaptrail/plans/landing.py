@@ -81,23 +81,14 @@ def _usable_files(unpacked: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _write_run(run: Edition, store: LandingStore, decisions: scratch.Saved, unpacked: DataFrame) -> DataFrame:
-    feed = store.feed
-    admitted = scratch.save(
-        per_group(
-            decisions.narrowed(decisions.frame.where(f"action = '{admission.LOAD}'")),
-            SCOPE,
-            lambda files, windows: windows.preceding(files, SCOPE, [F.desc("snapshot_id")], "snapshot_id", 1),
-        ).selectExpr(*FILE, "file_name", "file_hash", "get(preceding, 0) AS next_snapshot_id")
-    )
+    """Write and check the tables of the admitted files, and return their ledger rows."""
+    feed, admitted = store.feed, _admitted_files(decisions)
     starts = scratch.save(admitted.frame.groupBy(*SCOPE).agg(F.expr("min(snapshot_id) AS first_snapshot_id")))
 
     raw = run.write("raw", lookup(unpacked, admitted, ["file_id"], "inner").select(*SCOPE, *feed.raw_types))
     staged = run.write("staged", stage(raw, feed))
     rows = lookup(staged, admitted, [*SCOPE, "snapshot_id"])
-    open_versions = lookup(store.open_versions(), starts, SCOPE)
-    open_versions = open_versions.withColumnRenamed("first_snapshot_id", "next_snapshot_id")
-    highest = store.loads().groupBy(*SCOPE).agg(F.expr("max(highest_opened_id) AS highest_record_id"))
-    versions = extend_history(open_versions, rows, feed, ids_per_feed(highest, SCOPE), SCOPE)
+    versions = _extend_histories(store, rows, starts)
     written = run.write("history", versions.select("*", history_part(F.col("is_current"))), ["part"])
 
     touched = lookup(written, starts, SCOPE, "inner")
@@ -116,6 +107,25 @@ def _write_run(run: Edition, store: LandingStore, decisions: scratch.Saved, unpa
     return loads
 
 
+def _admitted_files(decisions: scratch.Saved) -> scratch.Saved:
+    """The files to load, each with the ``next_snapshot_id`` that its folder loads after it."""
+    ordered = per_group(
+        decisions.narrowed(decisions.frame.where(f"action = '{admission.LOAD}'")),
+        SCOPE,
+        lambda files, windows: windows.preceding(files, SCOPE, [F.desc("snapshot_id")], "snapshot_id", 1),
+    )
+    return scratch.save(ordered.selectExpr(*FILE, "file_name", "file_hash", "get(preceding, 0) AS next_snapshot_id"))
+
+
+def _extend_histories(store: LandingStore, rows: DataFrame, starts: scratch.Saved) -> DataFrame:
+    """Folders without a new file keep their open versions, and take no part in the comparison."""
+    stored = lookup(store.open_versions(), starts, SCOPE).withColumnRenamed("first_snapshot_id", "next_snapshot_id")
+    highest = store.loads().groupBy(*SCOPE).agg(F.expr("max(highest_opened_id) AS highest_record_id"))
+    is_idle = F.isnull("next_snapshot_id")
+    extended = extend_history(stored.where(~is_idle), rows, store.feed, ids_per_feed(highest, SCOPE), SCOPE)
+    return extended.unionByName(stored.where(is_idle).drop("next_snapshot_id"))
+
+
 def _report(decisions: DataFrame, loads: DataFrame) -> DataFrame:
     figures = ["row_count", *COUNT_COLUMNS]
     statuses = " ".join(f"WHEN '{action}' THEN '{status}'" for action, status in admission.STATUS_AFTER.items())

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snaptrail.feed import Feed
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import admission
+from snaptrail.operators.skew import lookup
 from snaptrail.sources import scratch
 from snaptrail.streaming import batches
 
@@ -37,6 +38,7 @@ class FileAdmissionStream:
             hashed = admission.with_file_hash(admission.snapshot_files(files, self.feed)).drop("content")
             arrived = scratch.save(hashed).frame
             accepted = self.decisions().where(f"action = '{admission.LOAD}'")
+            accepted = lookup(accepted, arrived.select("folder").distinct(), ["folder"], "inner")
             self._log.apply(admission.admit_on_arrival(arrived, accepted), batch_id)
 
     def decisions(self) -> DataFrame:

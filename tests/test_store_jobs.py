@@ -51,6 +51,13 @@ def test_the_daily_job_publishes_all_reports(spark, home):
     assert edition.read("generated").first().through_snapshot_id == 4
 
 
+def test_reports_and_the_current_state_can_be_published_and_shown_on_their_own(spark, loaded, output, capsys):
+    assert main(["report", loaded.path, output.path], spark) == main(["show", output.path], spark) == 0
+    assert set(report.INSIGHT_REPORTS) <= set(capsys.readouterr().out.split())
+    assert main(["publish-current", loaded.path, output.path], spark) == 0
+    assert bag(output.read("current")) == bag(loaded.read().current())
+
+
 def test_further_reports_can_be_published(loaded, output):
     report.publish_reports(loaded, output, {"clients": lambda state: state.current().select("client_id").distinct()})
     assert output.read("clients").count() == len({row["id_cliente"] for row in SNAPSHOTS[4]})
