@@ -12,7 +12,7 @@ from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
 from snaptrail.plans import maintenance, publish, report
 from snaptrail.plans.ingest import ingest
 from snaptrail.plans.landing import ingest_landing
-from snaptrail.plans.profile import publish_profiles
+from snaptrail.plans.profile import profile_folder
 from snaptrail.session import build_session
 from snaptrail.sources.drop_folders import read_drop_folders
 from snaptrail.sources.landing_store import LandingStore
@@ -79,13 +79,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile the snapshots of a folder without loading them."""
-    folder = SnapshotFolder(spark, args.input, FEEDS[args.feed])
-    snapshots = folder.discover()
-    if not snapshots:
-        raise LoadError(f"No snapshot files in {args.input}")
-    first_names = {number: name for name, number in reversed(snapshots.items())}
-    raw = folder.read({name: number for number, name in first_names.items()})
-    log.info("Profiles are in %s", publish_profiles(raw, Publication(spark, args.output)).path)
+    edition = profile_folder(SnapshotFolder(spark, args.input, FEEDS[args.feed]), Publication(spark, args.output))
+    log.info("Profiles are in %s", edition.path)
 
 
 def _publish_current(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.hashing import fingerprint
-from snaptrail.functions.measures import sums
+from snaptrail.functions.measures import counts, sums
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators.components import component_roots
 from snaptrail.operators.skew import Windows, per_group, with_totals
@@ -38,58 +38,65 @@ def key_corrections(history: DataFrame) -> DataFrame:
 
 
 def _match_one_column_apart(events: DataFrame, windows: Windows) -> DataFrame:
-    two_sided = windows.totals(events, ["block"], {"has_old": F.max("is_old"), "all_old": F.min("is_old")})
+    choices = _sole_candidates(_with_lookalikes(_contents(events, windows), windows))
+    mutual = choices.groupBy("block", "pair").count().where("count = 2")
+    return mutual.selectExpr(
+        "pair.snapshot_id",
+        "pair.old.record_id AS old_record_id",
+        "pair.old.version AS old_version",
+        "pair.new.record_id AS new_record_id",
+        "pair.new.version AS new_version",
+        "pair.changed_column",
+    )
+
+
+def _contents(events: DataFrame, windows: Windows) -> DataFrame:
+    """In blocks that have both sides, each content once: its rows per side, and one record of each."""
+    sides = windows.totals(events, ["block"], {"has_old": F.max("is_old"), "all_old": F.min("is_old")})
     record = "struct(record_id, version)"
-    contents = (
-        two_sided.where("has_old AND NOT all_old")
-        .groupBy("block", "snapshot_id", F.expr(f"struct({', '.join(CHANGEABLE)}) AS content"))
+    return (
+        sides.where("has_old AND NOT all_old")
+        .groupBy("block", "snapshot_id", F.struct(*CHANGEABLE).alias("content"))
         .agg(
-            F.expr("count_if(is_old) AS old_rows"),
-            F.expr("count_if(NOT is_old) AS new_rows"),
+            *counts(old_rows="is_old", new_rows="NOT is_old"),
             F.expr(f"min(IF(is_old, {record}, NULL)) AS old"),
             F.expr(f"min(IF(is_old, NULL, {record})) AS new"),
         )
     )
+
+
+def _with_lookalikes(contents: DataFrame, windows: Windows) -> DataFrame:
+    """A row per content and ``changed_column``, with what each side has that agrees on the rest."""
     rest = ", ".join(f"IF(changed_column = '{name}', NULL, content.{name})" for name in CHANGEABLE)
-    blanked = contents.selectExpr("*", f"explode(array{CHANGEABLE}) AS changed_column").selectExpr(
-        "*", f"struct({rest}) AS rest"
-    )
-    # A sole candidate is the lowest or the highest of its side, as only the row's twin can join it.
+    each_column = contents.selectExpr("*", f"explode(array{CHANGEABLE}) AS changed_column")
+    blanked = each_column.selectExpr("*", f"struct({rest}) AS rest")
     alike = {}
     for side in ("old", "new"):
         member = f"IF({side} IS NULL, NULL, struct(content, {side} AS record))"
         alike[f"{side}_alike"] = F.sum(f"{side}_rows")
         alike[f"{side}_lowest"] = F.expr(f"min({member})")
         alike[f"{side}_highest"] = F.expr(f"max({member})")
-    compared = windows.totals(blanked, ["block", "changed_column", "rest"], alike)
+    return windows.totals(blanked, ["block", "changed_column", "rest"], alike)
+
+
+def _sole_candidates(compared: DataFrame) -> DataFrame:
+    """The ``pair`` that each deletion or arrival would form, if it has exactly one candidate."""
 
     def candidate(side: str) -> str:
+        # Beside a sole candidate, a side can only hold the row's own content. So it is the other extreme.
         return f"IF({side}_lowest.content = content, {side}_highest, {side}_lowest).record"
 
-    proposals = compared.selectExpr(
-        "block",
-        "snapshot_id",
-        "changed_column",
-        f"""stack(2,
-            true, old, new_alike - new_rows, old, {candidate("new")},
-            false, new, old_alike - old_rows, {candidate("old")}, new
-        ) AS (is_old, proposer, candidates, old, new)""",
-    )
-    sole = (
-        proposals.where("proposer IS NOT NULL AND candidates > 0")
-        .groupBy("block", "is_old", "proposer")
+    both_sides = f"""stack(2,
+        true, old, new_alike - new_rows, old, {candidate("new")},
+        false, new, old_alike - old_rows, {candidate("old")}, new
+    ) AS (is_old, chooser, candidates, old, new)"""
+    return (
+        compared.selectExpr("block", "snapshot_id", "changed_column", both_sides)
+        .where("chooser IS NOT NULL AND candidates > 0")
+        .groupBy("block", "is_old", "chooser")
         .agg(*sums(candidates="candidates"), F.expr("min(struct(snapshot_id, old, new, changed_column)) AS pair"))
         .where("candidates = 1")
     )
-    mutual = sole.groupBy("block", "pair").count().where("count = 2")
-    return mutual.selectExpr(
-        "pair.snapshot_id",
-        "pair.old.record_id AS old_record_id",
-        "pair.old.version AS old_version",
-        "pair.new.record_id AS new_record_id",
-        "pair.new.version AS new_version",
-        "pair.changed_column",
-    )
 
 
 def reappearances(history: DataFrame) -> DataFrame:

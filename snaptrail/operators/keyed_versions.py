@@ -44,34 +44,37 @@ def extend_keyed_history(
         .selectExpr("*", f"{STORED - 1}L AS snapshot_id")
     )
     sightings = received.unionByName(stored, allowMissingColumns=True).unionByName(deleted, allowMissingColumns=True)
+    stays = _stays(sightings, record_id)
+    return apply_changes(open_versions, rows, stays.where(f"valid_from > {STORED}"), stays.where(IS_STORED), feed)
+
+
+def _stays(sightings: DataFrame, record_id: str) -> DataFrame:
+    """One row per unbroken stretch of snapshots in which an id has the same content.
 
-    # An id has at most one row per snapshot here, so no window grows with the data.
+    An id has at most one sighting per snapshot, so no window grows with the data.
+    """
     over_time = Window.partitionBy(record_id).orderBy("snapshot_id")
     was_there = F.lag("next_snapshot_id").over(over_time).eqNullSafe(F.col("snapshot_id"))
     stays_on = F.lead("snapshot_id").over(over_time).eqNullSafe(F.col("next_snapshot_id"))
     has_changed = F.lag("content_hash").over(over_time) != F.col("content_hash")
     will_change = F.lead("content_hash").over(over_time) != F.col("content_hash")
-    marked = sightings.withColumns(
+    ends = sightings.withColumns(
         {
             "open_reason": F.when(~was_there, NEW).when(has_changed, CORRECTED),
             "close_reason": F.when(~stays_on, DELETED).when(will_change, CORRECTED),
         }
-    )
-    opened_here = F.expr(f"IF(snapshot_id > {STORED}, open_reason, NULL)")
-    ending = F.expr("IF(close_reason IS NULL, NULL, struct(next_snapshot_id AS valid_to, close_reason))")
+    ).where("open_reason IS NOT NULL OR close_reason IS NOT NULL")
+
     last_stored_version = F.coalesce(F.max("version").over(over_time), F.lit(0))
-    # Only the first and the last row of each version are kept, so its ending is here or one row on.
-    stays = (
-        marked.where("open_reason IS NOT NULL OR close_reason IS NOT NULL")
-        .withColumns(
-            {
-                "version": (last_stored_version + F.count(opened_here).over(over_time)).cast("int"),
-                "ending": F.coalesce(ending, F.lead(ending).over(over_time)),
-            }
-        )
-        .where("open_reason IS NOT NULL")
-        .selectExpr(
-            record_id, "version", "snapshot_id AS valid_from", "row_no AS source_row", "open_reason", "ending.*"
-        )
+    opened_since = F.expr(f"count(IF(snapshot_id > {STORED}, open_reason, NULL))").over(over_time)
+    # Only a stretch's first and last sightings are left, so its ending is here or one row on.
+    ending = F.expr("IF(close_reason IS NULL, NULL, struct(next_snapshot_id AS valid_to, close_reason))")
+    numbered = ends.withColumns(
+        {
+            "version": (last_stored_version + opened_since).cast("int"),
+            "ending": F.coalesce(ending, F.lead(ending).over(over_time)),
+        }
+    )
+    return numbered.where("open_reason IS NOT NULL").selectExpr(
+        record_id, "version", "snapshot_id AS valid_from", "row_no AS source_row", "open_reason", "ending.*"
     )
-    return apply_changes(open_versions, rows, stays.where(f"valid_from > {STORED}"), stays.where(IS_STORED), feed)

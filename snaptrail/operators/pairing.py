@@ -4,6 +4,9 @@ The result is that of repeatedly taking the unpaired old and new row whose amoun
 with ties going to the lowest old and then the lowest new row number. Two rows that are each
 other's nearest belong to that result whatever happens elsewhere. A group too large for one task is
 therefore worn down by steps that find such pairs in parallel, until what is left fits.
+
+Below, a ``lot`` is a group, a *pile* is its rows of one amount, and a *run* is a stretch of piles
+of one side with none of the other between them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -114,25 +117,7 @@ def _pair_facing_runs(rows: DataFrame) -> DataFrame:
     The k-th row to the left faces the k-th to the right. They pair as long as both prefer each
     other to the nearest opposite row behind them. This settles whole runs, however long, at once.
     """
-    for way, sign in (("up", 1), ("down", -1)):
-        # Going each way: a row's rank on its own side, and the last opposite pile with its first row.
-        pile = f"struct({sign} * cents AS reach, -row_no AS first)"
-        marked = rows.selectExpr(
-            "*",
-            "bigint(is_old) AS olds",
-            "bigint(NOT is_old) AS news",
-            f"IF(is_old, {pile}, NULL) AS old_pile",
-            f"IF(is_old, NULL, {pile}) AS new_pile",
-        )
-        passed = "IF(is_old, new_pile, old_pile)"
-        rows = WINDOWS.running(
-            marked, ["lot"], [F.expr(f"{sign} * cents"), "row_no"], ["olds", "news"], ["old_pile", "new_pile"]
-        ).selectExpr(
-            *rows.columns,
-            f"IF(is_old, olds, news) AS rank_{way}",
-            f"IF(is_old, news, olds) AS opposites_{way}",
-            f"struct({sign} * cents - {passed}.reach AS gap, -{passed}.first AS row_no) AS passed_{way}",
-        )
+    rows = _walk(_walk(rows, "up", 1), "down", -1)
     run = {"first_up": F.min("rank_up"), "first_down": F.min("rank_down"), "length": F.count("*")}
     start = "first_up + opposites_up"
     offers = WINDOWS.totals(rows, ["lot", "is_old", "opposites_up"], run).selectExpr(
@@ -159,6 +144,30 @@ def _pair_facing_runs(rows: DataFrame) -> DataFrame:
     )
 
 
+def _walk(rows: DataFrame, way: str, sign: int) -> DataFrame:
+    """Go through each group by amount in one direction, noting three things at every row.
+
+    They are its ``rank`` on its own side, the number of ``opposites`` so far, and the nearest of
+    those (``passed``) as its gap and lowest row number.
+    """
+    pile = f"struct({sign} * cents AS reach, -row_no AS first)"
+    marked = rows.selectExpr(
+        "*",
+        "bigint(is_old) AS olds",
+        "bigint(NOT is_old) AS news",
+        f"IF(is_old, {pile}, NULL) AS old_pile",
+        f"IF(is_old, NULL, {pile}) AS new_pile",
+    )
+    order = [F.expr(f"{sign} * cents"), "row_no"]
+    passed = "IF(is_old, new_pile, old_pile)"
+    return WINDOWS.running(marked, ["lot"], order, sums=["olds", "news"], maxima=["old_pile", "new_pile"]).selectExpr(
+        *rows.columns,
+        f"IF(is_old, olds, news) AS rank_{way}",
+        f"IF(is_old, news, olds) AS opposites_{way}",
+        f"struct({sign} * cents - {passed}.reach AS gap, -{passed}.first AS row_no) AS passed_{way}",
+    )
+
+
 def _pair_within_slices(rows: DataFrame, size: int, shift: int) -> DataFrame:
     """Cut each group by amount into slices, and make the pairs that nothing outside can affect.
 

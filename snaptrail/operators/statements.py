@@ -5,12 +5,14 @@ of its movements. Instead, each client's state at each snapshot asked for is red
 totals. A request is then the difference between two points on their running sum.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptrail.functions.measures import additive_flows, named, settled_flows
+from snaptrail.functions.measures import additive_flows, named, settled_flows, sums
 from snaptrail.operators import timeline
-from snaptrail.operators.skew import lookup, per_group
+from snaptrail.operators.skew import can_broadcast, lookup, per_group
 from snaptrail.sources import scratch
 
 # Moments count the history's snapshots so far: 0 is before the first, and this one is the present.
@@ -28,28 +30,10 @@ def answer_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
 
     A null snapshot means now, and a null date leaves that end of the range open.
     """
-    ids = timeline.as_array(timeline.history_snapshot_ids(history))
-    after_day = f"coalesce(unix_date(date_from) - 1L, IF(date_to IS NULL, {UNDATED - 1}, {UNDATED}))"
-    ranges = requests.selectExpr(
-        "request_id",
-        "client_id",
-        f"IF(snapshot_id IS NULL, {NOW}, size(filter({ids}, id -> id <= snapshot_id))) AS moment",
-        f"{after_day} AS after_day",
-        f"greatest(coalesce(unix_date(date_to), {END_OF_TIME}), {after_day}) AS last_day",
-    )
-
+    ids = timeline.history_snapshot_ids(history)
+    ranges = _ranges(requests, ids)
     figures = {"movements": F.count("*"), "since_revised": F.expr("count_if(NOT is_current)")} | additive_flows()
-    spans = history.groupBy("client_id", "movement_date", "valid_from", "valid_to", "is_current").agg(*named(figures))
-    asked = ranges.groupBy("client_id").agg(F.collect_set("moment").alias("moments"))
-    is_valid = f"""IF(moment = {NOW}, is_current, moment >= array_position({ids}, valid_from)
-        AND (moment >= array_position({ids}, valid_to)) IS NOT TRUE)"""
-    days = (
-        lookup(scratch.save(spans).frame, asked, ["client_id"], "inner")
-        .selectExpr("*", "explode(moments) AS moment")
-        .where(is_valid)
-        .groupBy(*STATE, F.expr(f"coalesce(unix_date(movement_date), {UNDATED}) AS day"))
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in figures])
-    )
+    days = _daily_totals(history, ranges, ids, figures)
 
     nothing = [f"0 AS {name}" for name in figures]
     points = ranges.selectExpr(*STATE, "request_id", *nothing, "stack(2, after_day, -1, last_day, 1) AS (day, sign)")
@@ -62,6 +46,37 @@ def answer_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
     return (
         accumulated.where("request_id IS NOT NULL")
         .groupBy("request_id")
-        .agg(*[F.expr(f"sum(sign * {name}) AS {name}") for name in figures])
+        .agg(*sums(**{name: f"sign * {name}" for name in figures}))
         .select("request_id", "movements", "since_revised", *named(settled_flows()))
     )
+
+
+def _ranges(requests: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """Each request as a moment and the days after one day up to another. A reversed range is empty."""
+    after_day = f"coalesce(unix_date(date_from) - 1L, IF(date_to IS NULL, {UNDATED - 1}, {UNDATED}))"
+    return requests.selectExpr(
+        "request_id",
+        "client_id",
+        f"IF(snapshot_id IS NULL, {NOW}, size(filter({timeline.as_array(ids)}, id -> id <= snapshot_id))) AS moment",
+        f"{after_day} AS after_day",
+        f"greatest(coalesce(unix_date(date_to), {END_OF_TIME}), {after_day}) AS last_day",
+    )
+
+
+def _daily_totals(history: DataFrame, ranges: DataFrame, ids: Sequence[int], figures: dict[str, Column]) -> DataFrame:
+    """The figures per day, for each client and moment that some request asks for."""
+    asked = scratch.save(ranges.groupBy("client_id").agg(F.collect_set("moment").alias("moments")))
+    if can_broadcast(asked):
+        # Usually few clients are asked for, and the versions of all others need not be shuffled.
+        history = history.join(F.broadcast(asked.frame), "client_id", "left_semi")
+    spans = history.groupBy("client_id", "movement_date", "valid_from", "valid_to", "is_current").agg(*named(figures))
+    sequence = timeline.as_array(ids)
+    return (
+        lookup(spans, asked, ["client_id"], "inner")
+        .withColumn("opened", F.expr(f"array_position({sequence}, valid_from)"))
+        .withColumn("closed", F.expr(f"array_position({sequence}, valid_to)"))
+        .selectExpr("*", "explode(moments) AS moment")
+        .where(f"IF(moment = {NOW}, is_current, moment >= opened AND (closed IS NULL OR moment < closed))")
+        .groupBy(*STATE, F.expr(f"coalesce(unix_date(movement_date), {UNDATED}) AS day"))
+        .agg(*sums(**{name: name for name in figures}))
+    )

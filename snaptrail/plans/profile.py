@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import profiling
 from snaptrail.sources.publication import Edition, Publication
+from snaptrail.sources.snapshot_folder import SnapshotFolder
 
 SOURCE_COLUMNS = list(MOVEMENTS.source_types)
 
@@ -34,12 +35,21 @@ PROFILES = {
     "amounts": amounts,
     "null_counts": null_counts,
     "preview": profiling.preview,
-    "columns": profiling.describe_columns,
 }
 
 
-def publish_profiles(raw: DataFrame, output: Publication) -> Edition:
-    """Write every one of ``PROFILES`` as a table."""
+def publish_profiles(raw: DataFrame, output: Publication, as_delivered: DataFrame | None = None) -> Edition:
+    """Write each of ``PROFILES`` as a table, and as ``columns`` the schema of the input."""
     with output.new_edition() as edition:
         edition.write_all({name: partial(profile, raw) for name, profile in PROFILES.items()})
+        edition.write("columns", profiling.describe_columns(raw if as_delivered is None else as_delivered))
     return edition
+
+
+def profile_folder(folder: SnapshotFolder, output: Publication) -> Edition:
+    """Profile snapshot files. Of two with one number, the first counts, as in a load."""
+    first_names = {number: name for name, number in reversed(folder.discover().items())}
+    if not first_names:
+        raise FileNotFoundError(f"No snapshot files in {folder.path}")
+    snapshots = {name: number for number, name in first_names.items()}
+    return publish_profiles(folder.read(snapshots), output, folder.as_delivered(list(snapshots)))

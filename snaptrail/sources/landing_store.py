@@ -20,6 +20,8 @@ LOAD_TYPES = LEDGER_TYPES | dict.fromkeys([*COUNT_COLUMNS, "highest_opened_id"],
 
 @dataclass(frozen=True)
 class LandingStore:
+    """Reads the committed tables of all folders. Before any run they exist and are empty."""
+
     spark: SparkSession
     path: str
     feed: Feed = MOVEMENTS

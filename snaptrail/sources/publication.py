@@ -23,6 +23,8 @@ from snaptrail.sources import filesystem, scratch
 
 @dataclass(frozen=True)
 class Edition:
+    """One folder of tables that belong together."""
+
     spark: SparkSession
     number: int
     path: str
@@ -68,6 +70,8 @@ def read_together(editions: Sequence[Edition], table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Publication:
+    """A series of editions under one path. It has one writer."""
+
     spark: SparkSession
     path: str
 
@@ -83,6 +87,7 @@ class Publication:
         return editions[-1]
 
     def read(self, table: str) -> DataFrame:
+        """A table of the latest edition."""
         return self.latest().read(table)
 
     def next_number(self) -> int:

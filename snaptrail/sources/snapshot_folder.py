@@ -35,6 +35,8 @@ MAX_PARTS = 100_000
 
 @dataclass(frozen=True)
 class SnapshotFolder:
+    """Finds, fingerprints, reads and writes the snapshots of one feed."""
+
     spark: SparkSession
     path: str
     feed: Feed = MOVEMENTS
@@ -69,6 +71,10 @@ class SnapshotFolder:
         # A scan passes over files without bytes.
         return dict.fromkeys(names, hashlib.sha256().hexdigest()) | digests
 
+    def as_delivered(self, names: Sequence[str]) -> DataFrame:
+        """The named snapshots or parts with their own columns and types, whatever those are."""
+        return self._reader().option("mergeSchema", "true").parquet(*self._paths(names))
+
     def read(self, snapshots: Mapping[str, int]) -> DataFrame:
         """The raw rows of the named snapshots, with their ids and zero-based positions."""
         for name in snapshots:
@@ -109,7 +115,7 @@ class SnapshotFolder:
         return name
 
     def _check_schema(self, names: Sequence[str]) -> None:
-        found = dict(self._reader().option("mergeSchema", "true").parquet(*self._paths(names)).dtypes)
+        found = dict(self.as_delivered(names).dtypes)
         wrong = [
             f"{column} is {found.get(column, 'missing')}, expected {expected}"
             for column, expected in self.feed.source_types.items()

@@ -59,6 +59,8 @@ def history_part(is_open: Column) -> Column:
 
 @dataclass(frozen=True)
 class Store:
+    """Where a feed's tables live. Readers call :meth:`read`; the other methods serve the load jobs."""
+
     spark: SparkSession
     path: str
     feed: Feed = MOVEMENTS
@@ -147,9 +149,11 @@ class StoreState:
         return StoreState(self.store, tuple(commit for commit in self.commits if commit["snapshot_id"] <= snapshot_id))
 
     def ledger(self) -> DataFrame:
+        """Each loaded snapshot's file, fingerprint, rows and time."""
         return literal_frame(self.store.spark, LEDGER_TYPES, self.loaded)
 
     def summaries(self) -> DataFrame:
+        """Each loaded snapshot's outcome counts, and the size and highest id of the history after it."""
         return literal_frame(self.store.spark, SUMMARY_TYPES, self.loaded)
 
     def raw(self) -> DataFrame:
@@ -170,10 +174,12 @@ class StoreState:
         if all(commit["ends_load"] for commit in latest):
             versions = written.where("part = 'open'")
         else:
+            # The load wrote further snapshots, which are not committed. Their effects are undone.
             versions = roll_back(written.where(f"part = 'open' OR valid_to > {self.head}"), self.head)
         return versions.drop("part", "load_id")
 
     def history(self) -> DataFrame:
+        """Every version of every record."""
         return self.closed_versions().unionByName(self.open_versions())
 
     def current(self) -> DataFrame:
