@@ -18,6 +18,8 @@ VALIDITY_TYPES = {
 }
 ROW_TYPES = {"snapshot_id": "bigint", "row_no": "bigint"}
 FINGERPRINT_TYPES = {"content_hash": FINGERPRINT_TYPE, "key_hash": FINGERPRINT_TYPE}
+# The store's own columns, which a feed cannot use for its values.
+RESERVED_NAMES = {*ROW_TYPES, *FINGERPRINT_TYPES, *VERSION_TYPES, *VALIDITY_TYPES, "record_id", "load_id", "part"}
 
 
 def ddl(types: Mapping[str, str]) -> str:
@@ -59,6 +61,8 @@ class Feed:
     def __post_init__(self):
         if len(set(self.values)) < len(self.fields):
             raise ValueError(f"Field names repeat: {self.values}")
+        if taken := RESERVED_NAMES.intersection(self.values):
+            raise ValueError(f"These field names are reserved: {sorted(taken)}")
         if not self.key:
             raise ValueError("A feed needs a field that is not correctable, to form its candidate key")
 

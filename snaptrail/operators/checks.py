@@ -41,13 +41,13 @@ def reconcile_snapshots(
         return f"size(filter({timeline.as_array(ids)}, id -> id < {bound}))"
 
     step = timeline.step(ids)
-    received = snapshots.selectExpr(*values, f"{step} AS first_step", f"{step} AS last_step", "1 AS weight")
-    last_step = f"IF(is_current, {len(ids)}, {steps_before('valid_to')}) - 1 AS last_step"
-    stored = versions.selectExpr(*values, f"{steps_before('valid_from')} AS first_step", last_step, "-1 AS weight")
-    both = timeline.in_blocks(received.union(stored.where("first_step <= last_step")), ids, "first_step", "last_step")
-    nets = {f"net_{n}": f"IF(block + {n} BETWEEN first_step AND last_step, weight, 0)" for n in timeline.slots(ids)}
+    received = snapshots.selectExpr(*values, f"{step} AS _first", f"{step} AS _last", "1 AS _sign")
+    last_step = f"IF(is_current, {len(ids)}, {steps_before('valid_to')}) - 1 AS _last"
+    stored = versions.selectExpr(*values, f"{steps_before('valid_from')} AS _first", last_step, "-1 AS _sign")
+    both = timeline.in_blocks(received.union(stored.where("_first <= _last")), ids, "_first", "_last")
+    nets = {f"_net_{n}": f"IF(_block + {n} BETWEEN _first AND _last, _sign, 0)" for n in timeline.slots(ids)}
     return (
-        timeline.out_of_blocks(both.groupBy(*values, "block").agg(*sums(**nets)), ids, [], net=list(nets))
+        timeline.out_of_blocks(both.groupBy(*values, "_block").agg(*sums(**nets)), ids, [], net=list(nets))
         .groupBy("snapshot_id")
         .agg(*sums(missing="greatest(net, 0)", surplus="greatest(-net, 0)"))
     )

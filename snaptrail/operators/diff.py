@@ -119,13 +119,13 @@ def count_copies(rows: DataFrame, content: Sequence[str], ids: Sequence[int], la
     for measure, function in measures.items():
         names = [f"{measure}_{slot + 1}" for slot in slots]
         for slot, name in zip(slots, names):
-            aggregates[name] = F.expr(f"{function}(IF(step = block + {slot}, row_no, NULL))")
+            aggregates[name] = F.expr(f"{function}(IF(_step = _block + {slot}, row_no, NULL))")
         sides[f"old_{measure}"], sides[f"new_{measure}"] = names[:-1], names[1:]
 
-    stepped = rows.selectExpr(*content, "row_no", f"{timeline.step(ids)} AS step")
-    placed = timeline.in_blocks(stepped, ids, "step", f"least(step + 1, {len(ids) - 1})")
+    stepped = rows.selectExpr(*content, "row_no", f"{timeline.step(ids)} AS _step")
+    placed = timeline.in_blocks(stepped, ids, "_step", f"least(_step + 1, {len(ids) - 1})")
     return (
-        timeline.out_of_blocks(_aggregate(placed, ["block", *content], named(aggregates)), ids, content, **sides)
+        timeline.out_of_blocks(_aggregate(placed, ["_block", *content], named(aggregates)), ids, content, **sides)
         .where("old_copies > 0 OR new_copies > 0")
         .selectExpr(
             "*",

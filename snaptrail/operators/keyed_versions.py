@@ -13,14 +13,14 @@ REPEATED_ID = "REPEATED_ID"
 
 
 def rows_to_set_aside(staged: DataFrame, feed: Feed) -> DataFrame:
-    """Rows without an id, and all but a snapshot's last row of each id, with the ``reason``."""
+    """Rows without an id, and all but a snapshot's last row of each id, with the ``set_aside_reason``."""
     last_rows = (
         staged.where(f"{feed.source_id} IS NOT NULL")
         .groupBy("snapshot_id", feed.source_id)
         .agg(F.expr("max(row_no) AS row_no"))
     )
     return staged.join(last_rows, ["row_no", "snapshot_id"], "left_anti").selectExpr(
-        "*", f"IF({feed.source_id} IS NULL, '{NULL_ID}', '{REPEATED_ID}') AS reason"
+        "*", f"IF({feed.source_id} IS NULL, '{NULL_ID}', '{REPEATED_ID}') AS set_aside_reason"
     )
 
 

@@ -66,7 +66,7 @@ def _count_events(versions: DataFrame, feed: Feed, scope: Sequence[str]) -> Data
     openings = {reason.lower(): f"opens AND reason = '{reason}'" for reason in (CORRECTED, *ARRIVALS)}
     deletions = {reason.lower(): f"reason = '{reason}'" for reason in DELETIONS}
     return (
-        temporal.events(versions)
+        temporal.events(versions.drop(*feed.values))
         .groupBy(*scope, "snapshot_id")
         .agg(
             *counts(opened="opens", **openings, **deletions),

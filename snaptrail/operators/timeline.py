@@ -67,15 +67,15 @@ def step(ids: Sequence[int]) -> str:
 
 
 def in_blocks(rows: DataFrame, ids: Sequence[int], first_step: str, last_step: str) -> DataFrame:
-    """Give each row to every ``block`` of snapshots that a range of steps touches.
+    """Give each row to every ``_block`` of snapshots that a range of steps touches.
 
     A block is named by its first step. With a column for each of its :func:`slots`, an aggregation
     shuffles a row about once, however many snapshots it bears on.
     """
     if len(ids) <= BLOCK_SIZE:
-        return rows.selectExpr("*", "0 AS block")
+        return rows.selectExpr("*", "0 AS _block")
     first_block = f"{first_step} - {first_step} % {BLOCK_SIZE}"
-    return rows.selectExpr("*", f"explode(sequence({first_block}, {last_step}, {BLOCK_SIZE})) AS block")
+    return rows.selectExpr("*", f"explode(sequence({first_block}, {last_step}, {BLOCK_SIZE})) AS _block")
 
 
 def slots(ids: Sequence[int]) -> range:
@@ -86,9 +86,9 @@ def out_of_blocks(blocks: DataFrame, ids: Sequence[int], keep: Sequence[str], **
     """Turn a row per block into a row per ``snapshot_id``. ``columns`` each list a column per slot."""
     values = ", ".join(f"{slot}, {', '.join(names)}" for slot, names in zip(slots(ids), zip(*columns.values())))
     return (
-        blocks.selectExpr("block", *keep, f"stack({len(slots(ids))}, {values}) AS (slot, {', '.join(columns)})")
-        .where(f"block + slot < {len(ids)}")
-        .selectExpr(f"get({as_array(ids)}, block + slot) AS snapshot_id", *keep, *columns)
+        blocks.selectExpr("_block", *keep, f"stack({len(slots(ids))}, {values}) AS (_slot, {', '.join(columns)})")
+        .where(f"_block + _slot < {len(ids)}")
+        .selectExpr(f"get({as_array(ids)}, _block + _slot) AS snapshot_id", *keep, *columns)
     )
 
 

@@ -75,7 +75,7 @@ def copy_store(source: StoreState, target: Store, derive: Mapping[str, str] | No
 
 
 def verify_store(state: StoreState) -> DataFrame:
-    """Repeat the checks of every load on what is stored now: one row per snapshot, with ``passed``."""
+    """Check the ledger, staged rows and history as stored now: one row per snapshot, with ``passed``."""
     feed, history, staged = state.store.feed, state.history(), state.staged()
     ids = [commit["snapshot_id"] for commit in state.loaded]
     counted = staged.join(state.set_aside(), ["row_no", "snapshot_id"], "left_anti")

@@ -109,7 +109,7 @@ class Store:
         return {
             "raw": self.feed.raw_types,
             "staged": self.feed.staged_types,
-            "set_aside": self.feed.staged_types | {"reason": "string"},
+            "set_aside": self.feed.staged_types | {"set_aside_reason": "string"},
             "history": self.feed.history_types | {"part": "string"},
         }[table]
 

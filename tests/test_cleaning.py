@@ -103,3 +103,5 @@ def test_a_feed_needs_a_key_and_distinct_names():
         replace(MOVEMENTS, fields=tuple(replace(field, correctable=True) for field in MOVEMENTS.fields))
     with pytest.raises(ValueError, match="repeat"):
         replace(MOVEMENTS, fields=MOVEMENTS.fields * 2)
+    with pytest.raises(ValueError, match="reserved"):
+        replace(MOVEMENTS, fields=(replace(MOVEMENTS.fields[0], name="version"),))

@@ -6,8 +6,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from snaptrail.errors import LoadError, SchemaMismatch, SnapshotRejected
+from snaptrail.feed import Feed, Field
+from snaptrail.functions.cleaning import to_money
 from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
 from snaptrail.plans.ingest import ingest
 from snaptrail.plans.load import LoadOptions
@@ -158,6 +161,25 @@ def test_a_failing_snapshot_leaves_just_the_earlier_ones(store, inbox):
     assert store.read().raw().count() == 2
 
 
+def test_another_feed_needs_only_its_description(store, inbox):
+    parcels = Feed(
+        file_prefix="parcels-",
+        fields=(
+            Field("block", "string", "block", "string", F.trim),
+            Field("reason", "string", "reason", "string", F.lower),
+            Field("weight", "double", "weight", "decimal(18,2)", to_money, correctable=True),
+        ),
+        flags={},
+    )
+    schema = pa.schema([("block", pa.string()), ("reason", pa.string()), ("weight", pa.float64())])
+    for number, reason in ((1, "Gift"), (2, "GIFT")):
+        rows = [{"block": " a", "reason": reason, "weight": float(number)}]
+        (inbox / parcels.file_name(number)).write_bytes(parquet_bytes(rows, schema))
+    store = replace(store, feed=parcels)
+    ingest(str(inbox), store)
+    assert bag(store.read().current()) == bag([(1, 2, "a", "gift", 2)])
+
+
 def write_parts(inbox, parts):
     folder = inbox / MOVEMENTS.file_name(1)
     folder.mkdir()

@@ -80,6 +80,7 @@ def test_a_feed_with_ids_is_merged_by_them_across_runs(spark, tmp_path):
             (9, 1, "a", 1, 4, "NEW", None, None),
         ]
     )
-    assert bag(store.read().set_aside().select("row_no", "reason")) == bag([(1, "REPEATED_ID"), (3, "NULL_ID")])
+    set_aside = store.read().set_aside().select("row_no", "set_aside_reason")
+    assert bag(set_aside) == bag([(1, "REPEATED_ID"), (3, "NULL_ID")])
     written = files_under(Path(store.path))
     assert load.merge_pending(store, raw) == [] and files_under(Path(store.path)) == written

@@ -75,7 +75,7 @@ def test_profiles_need_no_store(spark, home, output):
     assert main(["profile", str(home), output.path], spark) == 0
     assert all(output.latest().has(name) for name in PROFILES)
     assert output.read("preview").count() == 5 * len(SNAPSHOTS)
-    assert dict(output.read("columns").select("column_name", "data_type").collect()) == MOVEMENTS.raw_types
+    assert dict(output.read("columns").select("column_name", "data_type").collect()) == MOVEMENTS.source_types
 
 
 def test_an_export_cleans_back_to_the_current_state_and_is_never_overwritten(spark, loaded, inbox):
