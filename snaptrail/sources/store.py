@@ -16,6 +16,7 @@ needs no join, and loading costs the same however long it has grown. A store has
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +86,21 @@ class Store:
         return self._write("history", load_id, versions.select(*self.feed.history_types, history_part(is_open)), "part")
 
     def commit(self, commits: Sequence[Commit]) -> None:
-        """Append ledger rows as a single file, which appears whole or not at all."""
-        if commits:
-            schema = {"history_schema": ddl(self.feed.history_types)}
-            rows = literal_frame(self.spark, COMMIT_TYPES, [{**commit, **schema} for commit in commits])
-            rows.coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
+        """Add ledger rows as a single file, which appears whole or not at all.
+
+        The file is written apart and moved in. Appending in place could also publish what a
+        crashed commit left in the folder's temporary area.
+        """
+        if not commits:
+            return
+        schema = {"history_schema": ddl(self.feed.history_types)}
+        rows = literal_frame(self.spark, COMMIT_TYPES, [{**commit, **schema} for commit in commits])
+        ledger = f"{self.path}/ledger"
+        pending = filesystem.TemporaryFolder(self.spark, f"{ledger}/_pending-{uuid4().hex}")
+        rows.coalesce(1).write.mode("append").parquet(pending.path)
+        (part,) = [name for name in filesystem.list_names(self.spark, pending.path) if name.endswith(".parquet")]
+        filesystem.rename(self.spark, f"{pending.path}/{part}", f"{ledger}/from-{commits[0]['snapshot_id']}.parquet")
+        pending.remove()
 
     def scan(self, table: str, load_ids: Sequence[str], partition: str = "") -> DataFrame:
         """What the given loads wrote to a table or one partition, committed or not, with ``load_id``."""

@@ -57,6 +57,21 @@ def test_a_load_gives_way_to_another_writer(spark, store):
     assert [commit["snapshot_id"] for commit in store.read().commits] == [5]
 
 
+def test_what_a_crashed_commit_left_behind_never_counts(store):
+    store.commit([{"snapshot_id": 1, "load_id": "crashed"}])
+    # Made up: the file as it would lie had the job died just before publishing it.
+    (file,) = Path(store.path, "ledger").glob("*.parquet")
+    leftover = file.parent / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    leftover.mkdir(parents=True)
+    file.rename(leftover / "part-00000.parquet")
+    assert store.read().head is None
+
+    store.commit([{"snapshot_id": 1, "load_id": "retry"}])
+    assert [commit["load_id"] for commit in store.read().commits] == ["retry"]
+    with pytest.raises(FileExistsError):
+        store.commit([{"snapshot_id": 1, "load_id": "again"}])
+
+
 def test_a_feed_with_ids_is_merged_by_them_across_runs(spark, tmp_path):
     def rows(*pairs):
         return [movement(txn_id=txn_id, product=product) for txn_id, product in pairs]

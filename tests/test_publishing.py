@@ -1,4 +1,5 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -54,3 +55,10 @@ def test_a_scope_removes_only_its_own_tables_from_the_shared_folder(spark, confi
     with scratch.scope():
         assert scratch.save(spark.range(5)).rows == 5
     assert [str(path) for path in tmp_path.glob("*/*")] == [kept.path] and kept.frame.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.shared_folder(cluster)
