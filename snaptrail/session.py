@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 6
 
@@ -26,6 +27,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, so that ``settings`` reach no other job."""
+    spark = frame.sparkSession
+    private = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - private.conf.getAll.items()), *settings.items()]:
+        private.conf.set(name, value)
+    return in_session(frame, private)
+
+
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """Hand a frame to another session of the same application."""
+    name = f"snaptrail_{uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Run ``job(item)`` for several items at once, so that their small stages share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
