@@ -40,6 +40,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def make_new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, which may exist only if it is empty, and return its path with its scheme."""
+    system, location = _resolve(spark, path)
+    if list_names(spark, path):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    return location.toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which must not exist yet."""
     system, location = _resolve(spark, path)
