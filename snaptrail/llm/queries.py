@@ -6,14 +6,24 @@ The results are for comparing and auditing runs, so texts and token ids appear a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.llm import bpe, decontamination, licenses, quality, substring_dedup, suffix_dedup
+from snaptrail.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    pii,
+    quality,
+    settings,
+    substring_dedup,
+    suffix_dedup,
+    warc,
+)
 from snaptrail.llm.columns import spaced_words
 from snaptrail.llm.license_templates import FAMILY_NAMES
-from snaptrail.llm.vocabularies import tokenizer_path
+from snaptrail.sources import scratch
 from snaptrail.sources.frames import on_all_cores, read_table
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
-
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, "documents"), "doc_id")
@@ -33,6 +43,37 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages in a new folder under the shared one, and describe each record as it is read back."""
+    pages = on_all_cores(read_table(spark, folder, "pages"), "page_id")
+    archives = scratch.new_path(spark, "archives")
+    warc.write_warc(pages, archives)
+    records = warc.with_page_id(warc.read_warc(spark, archives), dict(pages.dtypes)["page_id"])
+    described = records.select(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        _sha256("payload").alias("payload_digest"),
+    )
+    return warc.with_originals(scratch.save(described).frame, ["page_id", "payload_bytes", "payload_digest"]).selectExpr(
+        "page_id",
+        "coalesce(original.payload_bytes, payload_bytes) AS payload_bytes",
+        "coalesce(original.payload_digest, payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language. A quarter of the documents is held out from learning, to measure it."""
+    docs = _documents(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = language.fit_languages(docs.where(~held_out), settings.language_pieces(spark))
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     marked = decontamination.mark_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
@@ -47,6 +88,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with stand-ins for its personal data and secrets, and where they stand."""
+    replaced = pii.replace_personal_data(_documents(spark, folder), settings.surrogate_key(spark))
+    return replaced.select("doc_id", "text", F.size("surrogates").cast("long").alias("n_replaced"), "surrogates")
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when all repeated strings of 400 bytes are cut."""
     return suffix_dedup.remove_repeated_bytes(_documents(spark, folder)).select(
@@ -58,6 +105,11 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component, where those that share 80% of their five-word shingles are linked."""
+    return jaccard.near_duplicate_components(_documents(spark, folder)).select("doc_id", "n_shingles", "component_id")
+
+
 def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when all repeated windows of 35 words are cut."""
     kept = F.array_join(spaced_words(F.col("kept_text")), " ")
@@ -67,8 +119,7 @@ def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens under a 50,000-piece byte-level vocabulary, and the text that they decode to."""
-    tokenizer = bpe.load_tokenizer(spark, tokenizer_path(TOKENIZER_FILE))
-    return bpe.encode(_documents(spark, folder), tokenizer, round_trip=True).select(
+    return bpe.encode(_documents(spark, folder), settings.tokenizer(spark), round_trip=True).select(
         "doc_id",
         "n_tokens",
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),

@@ -1,9 +1,11 @@
 """Each query against brute force, on sample, awkward, empty and all-null tables."""
 
+import zlib
+
 import pytest
 from tokenizers import Tokenizer
 
-from snaptrail.llm import queries
+from snaptrail.llm import queries, settings
 from snaptrail.llm.vocabularies import tokenizer_path
 from tests.llm import brute_force
 from tests.llm.corpora import read_rows
@@ -23,6 +25,7 @@ def documents(folder):
             "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed",
         ),
         (queries.repeated_bytes, brute_force.repeated_bytes, "doc_id n_bytes n_removed n_spans kept_sha256"),
+        (queries.near_duplicates, brute_force.near_duplicates, "doc_id n_shingles component_id"),
         (queries.repeated_windows, brute_force.repeated_windows, "doc_id n_words n_removed kept_sha256"),
         (queries.license_mentions, brute_force.license_places, "doc_id n_words n_base first_word last_word base_labels"),
     ],
@@ -32,13 +35,35 @@ def test_query_over_documents(spark, corpus, query, expected, columns):
     assert bag(query(spark, corpus).select(columns.split())) == bag(expected(documents(corpus)))
 
 
+def test_archived_pages(spark, corpus):
+    expected = brute_force.archived_pages(read_rows(corpus, "pages", "page_id", "html"))
+    assert bag(queries.archived_pages(spark, corpus)) == bag(expected)
+
+
+def test_document_languages_are_undetermined_just_without_letters(spark, corpus):
+    found = queries.document_languages(spark, corpus).collect()
+    expected = [
+        (doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 4 == 2, not any(map(str.isalpha, text or "")))
+        for doc_id, text in documents(corpus)
+    ]
+    assert bag((row.doc_id, row.held_out, row.lang_pred == "und") for row in found) == bag(expected)
+    assert {row.lang_pred for row in found} <= {"und", *(lang for (lang,) in read_rows(corpus, "documents", "lang"))}
+    assert all(0 <= row.score <= 1 for row in found)
+
+
+def test_pseudonymized_documents_change_just_where_something_is_replaced(spark, corpus):
+    found, given = queries.pseudonymized_documents(spark, corpus).collect(), bag(documents(corpus))
+    assert bag([row.doc_id] for row in found) == bag([doc_id] for doc_id, _ in given.elements())
+    assert all(((row.doc_id, row.text) in given) == (row.n_replaced == 0) for row in found)
+
+
 def test_benchmark_contamination(spark, corpus):
     expected = brute_force.contamination(documents(corpus), read_rows(corpus, "benchmark", "item_id", "text"))
     assert bag(queries.benchmark_contamination(spark, corpus)) == bag(expected)
 
 
 def test_token_round_trip_equals_the_tokenizers_library(spark, corpus):
-    library, expected = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER_FILE)), []
+    library, expected = Tokenizer.from_file(tokenizer_path(settings.TOKENIZER_FILE)), []
     for doc_id, text in documents(corpus):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
