@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from snaptrail.errors import LoadError
-from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
+from snaptrail.movements import IDENTIFIED_MOVEMENTS, MOVEMENTS, TAGGED_MOVEMENTS
 from snaptrail.plans import maintenance, publish, report
-from snaptrail.plans.ingest import ingest
+from snaptrail.plans.cut_over import attach_ids
+from snaptrail.plans.ingest import ingest, replay_late
 from snaptrail.plans.landing import ingest_landing
 from snaptrail.plans.profile import profile_folder
 from snaptrail.session import build_session
@@ -22,9 +23,11 @@ from snaptrail.sources.store import Store
 
 log = logging.getLogger("snaptrail")
 
-FEEDS = {"movements": MOVEMENTS, "tagged": TAGGED_MOVEMENTS}
+FEEDS = {"movements": MOVEMENTS, "tagged": TAGGED_MOVEMENTS, "identified": IDENTIFIED_MOVEMENTS}
+FEED_HELP = "'tagged' if the files always had a txn_id, 'identified' after adopt-ids"
 ARGUMENTS = {
     "input": {"help": "folder of snapshot files"},
+    "file": {"help": "path of one snapshot"},
     "root": {"help": "folder with a drop folder per feed"},
     "store": {"help": "folder of the store"},
     "target": {"help": "folder of the new store"},
@@ -109,6 +112,28 @@ def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.copy_store(_store(spark, args).read().through(args.snapshot), _store(spark, args, "target"))
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in a late snapshot, and load the higher ones again from the store's raw rows."""
+    store = _store(spark, args)
+    renumbered = replay_late(args.file, store).where(f"former_record_id != {store.feed.record_id}")
+    log.info("%d versions have another record id now", renumbered.count())
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the store into a new one that holds the changes of all its loads together."""
+    maintenance.copy_store(_store(spark, args).read(), _store(spark, args, "target"))
+
+
+def _adopt_ids(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the store into a new one that matches by txn_id, given a folder with its last snapshot and those ids."""
+    state, folder = _store(spark, args).read(), SnapshotFolder(spark, args.input, IDENTIFIED_MOVEMENTS)
+    names = [name for name, number in folder.discover().items() if number == state.head]
+    if not names:
+        raise LoadError(f"{args.input} does not hold snapshot {state.head}")
+    doubtful = attach_ids(state, folder.read({names[0]: state.head}), Store(spark, args.target, IDENTIFIED_MOVEMENTS))
+    log.info("%d records have no id, or share theirs", doubtful.count())
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repeat the checks of every load on what is stored now."""
     failed = maintenance.verify_store(_store(spark, args).read()).where("NOT passed").orderBy("snapshot_id").first()
@@ -128,6 +153,9 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], li
     "export": (_export, ["store", "output"]),
     "rebuild": (_rebuild, ["store", "target"]),
     "rollback": (_rollback, ["store", "snapshot", "target"]),
+    "replay": (_replay, ["file", "store"]),
+    "compact": (_compact, ["store", "target"]),
+    "adopt-ids": (_adopt_ids, ["input", "store", "target"]),
     "verify": (_verify, ["store"]),
 }
 
@@ -140,7 +168,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
-        command.add_argument("--feed", choices=FEEDS, default="movements", help="'tagged' if the files have a txn_id")
+        command.add_argument("--feed", choices=FEEDS, default="movements", help=FEED_HELP)
         command.set_defaults(run=run)
     args = parser.parse_args(argv)
 

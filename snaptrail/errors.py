@@ -24,5 +24,9 @@ class ReconciliationFailed(LoadError):
     """The rows written for a snapshot do not agree with the rows received."""
 
 
+class DamagedStore(LoadError):
+    """Files that a store has committed are gone."""
+
+
 class LossyMigration(ValueError):
     """A change of column type would alter stored values."""

@@ -34,6 +34,7 @@ class Field:
     A ``correctable`` value may change while the row stays the same record. All other values
     form the candidate key, by which corrections are inferred. If cleaning can fail the job,
     ``fails_on`` is the condition under which it does, so that such a file can be refused first.
+    An ``identifying`` value is the whole key wherever it is not null.
     """
 
     source: str
@@ -43,6 +44,7 @@ class Field:
     clean: Callable[[Column], Column]
     correctable: bool = False
     fails_on: Callable[[Column], Column] | None = None
+    identifying: bool = False
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,10 @@ class Feed:
     def correctable(self) -> list[str]:
         return [field.name for field in self.fields if field.correctable]
 
+    @property
+    def identifying(self) -> list[str]:
+        return [field.name for field in self.fields if field.identifying]
+
     @property
     def flag_columns(self) -> list[str]:
         return [f"flag_{name}" for name in self.flags]

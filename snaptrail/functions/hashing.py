@@ -18,6 +18,11 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.expr(f"struct({seeded_hash(columns, 1)} AS high, {seeded_hash(columns, 2)} AS low)")
 
 
+def as_text(name: str) -> Column:
+    """A fingerprint column as 32 hexadecimal digits."""
+    return F.concat(*(F.lpad(F.lower(F.hex(f"{name}.{half}")), 16, "0") for half in HALVES))
+
+
 def short_fingerprint(columns: Sequence[str]) -> Column:
     """The first half of :func:`fingerprint`, as a bigint: enough to feed a sketch."""
     return F.expr(seeded_hash(columns, 1))

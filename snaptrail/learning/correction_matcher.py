@@ -17,6 +17,7 @@ from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import diff, timeline
 from snaptrail.operators.identity import CHANGEABLE
 from snaptrail.operators.pairing import pair_by_amount
+from snaptrail.operators.staging import stage
 from snaptrail.outcomes import CORRECTED, UNCHANGED
 from snaptrail.sources import scratch
 from snaptrail.sources.frames import literal_frame
@@ -65,7 +66,7 @@ def pair_changes(raw: DataFrame, trained: Publication) -> DataFrame:
 
 def _changes(raw: DataFrame, ids: Sequence[int], labels: Sequence[str]) -> DataFrame:
     row = f"struct({', '.join(['row_no', *labels, *MOVEMENTS.values])})"
-    compared = diff.pair_rows(diff.comparable(raw, MOVEMENTS, ids), row)
+    compared = diff.pair_rows(diff.save_comparable(stage(raw, MOVEMENTS), row))
     return scratch.save(timeline.after_first(compared, ids).where(f"outcome != '{UNCHANGED}'").drop(*diff.KEY)).frame
 
 

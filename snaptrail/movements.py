@@ -53,3 +53,7 @@ MOVEMENTS = Feed(
 )
 
 TAGGED_MOVEMENTS = replace(MOVEMENTS, source_id="txn_id")
+
+# For a store that was running before the source began to send ids. Its records keep their own.
+TRANSACTION_ID = Field("txn_id", "bigint", "txn_id", "bigint", lambda value: value, identifying=True)
+IDENTIFIED_MOVEMENTS = replace(MOVEMENTS, fields=(TRANSACTION_ID, *MOVEMENTS.fields))

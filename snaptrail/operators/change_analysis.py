@@ -11,6 +11,7 @@ from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import diff, timeline
 from snaptrail.operators.skew import Windows, per_group
 from snaptrail.operators.staging import clean, key_fingerprint, stage
+from snaptrail.sources import scratch
 
 
 def corrections(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -67,7 +68,8 @@ def number_copies(raw: DataFrame, feed: Feed) -> DataFrame:
             "snapshot_id", "row_no", "key_rows", "copies", "occurrence", "first_row_no"
         )
 
-    return per_group(stage(raw, feed).select("key_hash.*", "snapshot_id", "content_hash", "row_no"), key, number)
+    fingerprints = scratch.save(stage(raw, feed).select("key_hash.*", "snapshot_id", "content_hash", "row_no"))
+    return per_group(fingerprints, key, number)
 
 
 def inference_accuracy(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -75,12 +77,11 @@ def inference_accuracy(raw: DataFrame, feed: Feed) -> DataFrame:
 
     A pair is right if its ids are equal; an unpaired row if the other snapshot lacks its id.
     """
-    ids = timeline.snapshot_ids(raw)
-    pairs = diff.pair_rows(diff.comparable(raw, feed, ids), f"struct(row_no, {feed.source_id} AS id)")
+    rows = diff.save_comparable(stage(raw, feed), f"struct(row_no, {feed.source_id} AS id)")
     is_pair = "old_row IS NOT NULL AND new_row IS NOT NULL"
     # Counting first leaves one row per id for the join, however often an id repeats.
     results = (
-        timeline.after_first(pairs, ids)
+        timeline.after_first(diff.pair_rows(rows), rows.measured["ids"])
         .selectExpr(
             "snapshot_id",
             "outcome",
@@ -91,8 +92,8 @@ def inference_accuracy(raw: DataFrame, feed: Feed) -> DataFrame:
         .count()
     )
     on_one_side = (
-        timeline.on_both_sides(timeline.with_successor(raw, ids))
-        .groupBy("snapshot_id", F.col(feed.source_id).alias("lone_id"))
+        timeline.on_both_sides(rows.frame)
+        .groupBy("snapshot_id", F.col("this_row.id").alias("lone_id"))
         .agg(F.expr("min(is_new) = max(is_new) AS on_one_side"))
     )
     verdicts = {"right": "IS TRUE", "wrong": "IS FALSE", "unknown": "IS NULL"}

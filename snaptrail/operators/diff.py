@@ -21,6 +21,7 @@ from snaptrail.operators import timeline
 from snaptrail.operators.skew import Windows, per_group
 from snaptrail.operators.staging import stage
 from snaptrail.outcomes import CORRECTED, DELETED, DELETED_AMBIGUOUS, NEW, NEW_AMBIGUOUS, UNCHANGED
+from snaptrail.sources import scratch
 
 # The key fingerprint, as two plain columns: Spark sorts and hashes those faster than a struct.
 KEY = HALVES
@@ -31,17 +32,29 @@ IS_CORRECTION = "(old_left = 1 AND new_left = 1)"
 IS_AMBIGUOUS = "(old_left > 0 AND new_left > 0 AND old_left + new_left > 2)"
 
 
-def comparable(raw: DataFrame, feed: Feed, ids: Sequence[int]) -> DataFrame:
-    """Clean and fingerprint raw rows of the snapshots ``ids``, and add their ``next_snapshot_id``."""
-    return timeline.with_successor(stage(raw, feed), ids)
+def narrow(staged: DataFrame, row: str, keep: Sequence[str]) -> DataFrame:
+    """Keep only what :func:`match_copies` needs, so that the shuffle moves no values."""
+    return staged.selectExpr("key_hash.*", *keep, "content_hash", "snapshot_id", f"{row} AS this_row")
 
 
-def pair_rows(rows: DataFrame, row: str = "row_no", by: Sequence[str] = ()) -> DataFrame:
-    """One result per pair or unpaired row: ``KEY``, by, snapshot_id, old_row, new_row and outcome.
+def save_comparable(
+    staged: DataFrame, row: str = "row_no", keep: Sequence[str] = (), ids: Sequence[int] | None = None
+) -> scratch.Saved:
+    """Save the narrow form of staged rows, so that they are read and cleaned once however many passes follow.
 
     ``row`` is a SQL expression that identifies and orders the rows of a snapshot. A struct that
-    starts with the row's number carries further values to both sides of the result. Rows that
-    differ in a column of ``by`` are never compared.
+    starts with the row's number carries further values along. The sequence of snapshots is
+    ``ids``, by default those found on the way; they are also measured as ``ids``.
+    """
+    saved = scratch.save(narrow(staged, row, keep), ids=timeline.gather_ids())
+    found = timeline.checked_ids(saved.measured["ids"])
+    return saved.narrowed(timeline.with_successor(saved.frame, found if ids is None else ids))
+
+
+def pair_rows(rows: scratch.Saved, by: Sequence[str] = ()) -> DataFrame:
+    """One result per pair or unpaired row: ``KEY``, by, snapshot_id, old_row, new_row and outcome.
+
+    ``rows`` come from :func:`save_comparable`. Those that differ in a column of ``by`` are never compared.
     """
     key = [*KEY, *by]
 
@@ -51,12 +64,7 @@ def pair_rows(rows: DataFrame, row: str = "row_no", by: Sequence[str] = ()) -> D
             *key, "snapshot_id", f"IF(outcome = '{CORRECTED}', last_old_left, old_row) AS old_row", "new_row", "outcome"
         )
 
-    return per_group(narrow(rows, row, by), key, compare)
-
-
-def narrow(rows: DataFrame, row: str, by: Sequence[str]) -> DataFrame:
-    """Keep only what :func:`match_copies` needs, so that the shuffle moves no values."""
-    return rows.selectExpr("key_hash.*", *by, "content_hash", "snapshot_id", "next_snapshot_id", f"{row} AS this_row")
+    return per_group(rows, key, compare)
 
 
 def match_copies(rows: DataFrame, key: Sequence[str], windows: Windows) -> DataFrame:
@@ -163,7 +171,7 @@ def count_outcomes(copies: DataFrame, by: Sequence[str] = (), key: str = "key_ha
 
 def diff_snapshots(raw: DataFrame, feed: Feed) -> DataFrame:
     """Classify every raw row against the previous snapshot: old_row_no, new_row_no and outcome."""
-    pairs = pair_rows(comparable(raw, feed, timeline.snapshot_ids(raw)))
+    pairs = pair_rows(save_comparable(stage(raw, feed)))
     return pairs.selectExpr("snapshot_id", "old_row AS old_row_no", "new_row AS new_row_no", "outcome")
 
 

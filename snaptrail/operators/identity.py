@@ -34,7 +34,7 @@ def key_corrections(history: DataFrame) -> DataFrame:
         .withColumn("block", fingerprint(["snapshot_id", *KEPT]))
         .select("block", "snapshot_id", "is_old", "record_id", "version", *CHANGEABLE)
     )
-    return per_group(events, ["block"], _match_one_column_apart)
+    return per_group(scratch.save(events), ["block"], _match_one_column_apart)
 
 
 def _match_one_column_apart(events: DataFrame, windows: Windows) -> DataFrame:
@@ -112,7 +112,7 @@ def reappearances(history: DataFrame) -> DataFrame:
     # Within a snapshot arrivals sort first, so they see only the deletions of earlier ones.
     order = ["snapshot_id", "is_old", "record_id"]
     seen = per_group(
-        events,
+        scratch.save(events),
         ["content_hash"],
         lambda rows, windows: windows.running(rows, ["content_hash"], order, maxima=["deletion"]),
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
-from snaptrail.operators.staging import with_fingerprints
 from snaptrail.operators.versions import IS_STORED, STORED, apply_changes
 from snaptrail.outcomes import CORRECTED, DELETED, NEW
 
@@ -27,14 +26,14 @@ def rows_to_set_aside(staged: DataFrame, feed: Feed) -> DataFrame:
 def extend_keyed_history(
     open_versions: DataFrame, closed_versions: DataFrame, rows: DataFrame, feed: Feed
 ) -> DataFrame:
-    """The open versions, closed where they ended, and the versions that the snapshots open.
+    """The open versions that the snapshots end and the versions that they open, each with its ``part``.
 
     ``rows`` are staged rows whose id is unique in their snapshot. They and the open versions carry
     ``next_snapshot_id``. The closed versions tell where the numbering of a returning id goes on.
     """
     record_id = feed.record_id
     received = rows.select(record_id, "snapshot_id", "next_snapshot_id", "content_hash", "row_no")
-    stored = with_fingerprints(open_versions, feed).selectExpr(
+    stored = open_versions.selectExpr(
         record_id, f"{STORED}L AS snapshot_id", "next_snapshot_id", "content_hash", "version"
     )
     deleted = (

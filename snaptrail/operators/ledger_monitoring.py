@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.operators.admission import with_file_hash
-from snaptrail.operators.skew import per_group
+from snaptrail.operators.skew import can_broadcast, per_group
+from snaptrail.sources import scratch
 from snaptrail.sources.parquet_bytes import inspect_files
 
 
@@ -38,7 +39,11 @@ def volume_alerts(ledger: DataFrame, window: int = 7, least: int = 3, tolerance:
 
 def audit_files(ledger: DataFrame, files: DataFrame) -> DataFrame:
     """Whether each load's file is INTACT, ALTERED or MISSING now, and still has as many rows."""
-    # Files are reduced to a hash and a count where they lie, so that the join moves no bytes.
+    # Files are reduced to a hash and a count where they lie, so that the join moves no bytes. For the
+    # same reason, those without a load are left out beforehand only if that takes no shuffle.
+    names = scratch.save(ledger.select("folder", "file_name"))
+    if can_broadcast(names):
+        files = files.join(F.broadcast(names.frame), ["folder", "file_name"], "left_semi")
     found = inspect_files(with_file_hash(files), ["folder", "file_name", "file_hash"], {}).selectExpr(
         "folder", "file_name", "file_hash AS hash_now", "row_count AS file_rows"
     )

@@ -3,18 +3,32 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
 from snaptrail.functions.measures import counts
 from snaptrail.operators import checks, temporal
+from snaptrail.operators.history_parts import ENDED, still_open
+from snaptrail.operators.versions import STORED
 from snaptrail.outcomes import ARRIVALS, CORRECTED, DELETIONS
 
 # Columns of the audit that must all be 0 for a snapshot to be committed.
 FAULTS = ("lost_in_staging", "repeated_rows", "repeated_versions", "incomplete_versions", "missing", "surplus")
 
 
+def with_carried(written: DataFrame, were_open: DataFrame, feed: Feed, scope: Sequence[str] = ()) -> DataFrame:
+    """The versions that a load wrote, and those that it left open, as readers will put them together.
+
+    The versions of earlier loads count as opened at ``STORED``, before all of this load's snapshots.
+    """
+    ended = F.col("part") == ENDED
+    carried = still_open(were_open.select(*scope, *feed.history_types), written.where(ended), feed, scope)
+    carried = carried.withColumns({"valid_from": F.lit(STORED), "valid_to": F.lit(None)})
+    touched = written.withColumn("valid_from", F.when(ended, STORED).otherwise(F.col("valid_from")))
+    return touched.select(*carried.columns).union(carried)
+
+
 def reconcile_steps(rows: DataFrame, versions: DataFrame, feed: Feed, scope: Sequence[str]) -> DataFrame:
     """Compare the snapshots of many feeds with their versions, by induction.
 
@@ -29,28 +43,31 @@ def reconcile_steps(rows: DataFrame, versions: DataFrame, feed: Feed, scope: Seq
     return checks.reconcile(received.union(closed), previous.union(opened), [*scope, "snapshot_id"], feed.values)
 
 
+def count_received(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return raw.groupBy(*scope, "snapshot_id").agg(F.expr("count(*) AS row_count"))
+
+
 def audit_load(
-    raw: DataFrame,
+    received: DataFrame,
     staged: DataFrame,
-    versions: DataFrame,
+    written: DataFrame,
     reconciliation: DataFrame,
     feed: Feed,
     scope: Sequence[str] = (),
     set_aside: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per snapshot: its rows, outcomes, highest opened id and ``FAULTS``.
+    """One row per snapshot: its rows, ``staged_rows``, outcomes, highest opened id and ``FAULTS``.
 
-    Snapshots of earlier loads appear too, through the versions that they left open.
+    ``received`` has each snapshot's raw ``row_count``, and ``written`` the versions with their
+    ``part``. Either table is read once.
     """
     by = [*scope, "snapshot_id"]
+    positions = staged.groupBy(*by, "row_no").count()
     parts = [
-        checks.compare_counts(raw, staged, by).selectExpr(
-            *by, "expected_rows AS row_count", "expected_rows - actual_rows AS lost_in_staging"
-        ),
-        checks.repeated_keys(staged, [*by, "row_no"]).selectExpr(*by, "row_count AS repeated_rows"),
+        received,
+        positions.selectExpr(*by, "count AS staged_rows", "IF(count > 1, count, 0) AS repeated_rows"),
         reconciliation.select(*by, "missing", "surplus"),
-        _count_events(versions, feed, scope),
-        _find_faulty_versions(versions, feed, scope),
+        _audit_versions(written, feed, scope),
         (staged.where("false") if set_aside is None else set_aside).selectExpr(*by, "1L AS set_aside"),
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -58,32 +75,25 @@ def audit_load(
     return (
         stacked.groupBy(*by)
         .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures])
-        .selectExpr("*", "row_count - set_aside - opened AS unchanged")
+        .selectExpr("*", "row_count - staged_rows AS lost_in_staging", "staged_rows - set_aside - opened AS unchanged")
     )
 
 
-def _count_events(versions: DataFrame, feed: Feed, scope: Sequence[str]) -> DataFrame:
+def _audit_versions(written: DataFrame, feed: Feed, scope: Sequence[str]) -> DataFrame:
+    """Per snapshot: the versions that it opened and deleted by reason, and the faulty ones among those it touched first."""
+    lacks_value = " OR ".join(f"{name} IS NULL" for name in feed.required_columns)
+    copies = Window.partitionBy(feed.record_id, "version", *scope).orderBy("valid_from")
+    marked = written.drop(*feed.values).withColumn("is_repeat", F.row_number().over(copies) > 1)
     openings = {reason.lower(): f"opens AND reason = '{reason}'" for reason in (CORRECTED, *ARRIVALS)}
     deletions = {reason.lower(): f"reason = '{reason}'" for reason in DELETIONS}
+    is_first = f"(opens OR part = '{ENDED}')"
+    faults = {"repeated_versions": f"{is_first} AND is_repeat", "incomplete_versions": f"{is_first} AND ({lacks_value})"}
     return (
-        temporal.events(versions.drop(*feed.values))
+        temporal.events(marked)
+        .where(f"NOT (opens AND part = '{ENDED}')")
         .groupBy(*scope, "snapshot_id")
         .agg(
-            *counts(opened="opens", **openings, **deletions),
+            *counts(opened="opens", **openings, **deletions, **faults),
             F.expr(f"max(IF(opens, {feed.record_id}, NULL)) AS highest_opened_id"),
         )
     )
-
-
-def _find_faulty_versions(versions: DataFrame, feed: Feed, scope: Sequence[str]) -> DataFrame:
-    lacks_value = " OR ".join(f"{name} IS NULL" for name in feed.required_columns)
-    return (
-        versions.groupBy(*scope, feed.record_id, "version")
-        .agg(
-            F.expr("max(valid_from) AS snapshot_id"),
-            F.expr("count(*) - 1 AS repeated_versions"),
-            *counts(incomplete_versions=lacks_value),
-        )
-        .where("repeated_versions > 0 OR incomplete_versions > 0")
-        .drop(feed.record_id, "version")
-    )

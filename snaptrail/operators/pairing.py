@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.closest_pairs import closest_pairs
 from snaptrail.movements import MOVEMENTS
-from snaptrail.operators import diff, timeline
+from snaptrail.operators import diff
 from snaptrail.operators.skew import SplitWindows, group_row_limit, lookup
+from snaptrail.operators.staging import stage
 from snaptrail.outcomes import AMBIGUOUS
 from snaptrail.sources import scratch
 
@@ -31,7 +32,7 @@ TWO_SIDED = "min(is_old) < max(is_old) AS two_sided"
 
 def pair_ambiguous_rows(raw: DataFrame) -> DataFrame:
     """Propose a partner for the movements that the comparison left ambiguous, within their key."""
-    compared = diff.pair_rows(diff.comparable(raw, MOVEMENTS, timeline.snapshot_ids(raw)), "struct(row_no, amount)")
+    compared = diff.pair_rows(diff.save_comparable(stage(raw, MOVEMENTS), "struct(row_no, amount)"))
     ambiguous = (
         compared.where(f"outcome IN {AMBIGUOUS}")
         .selectExpr("snapshot_id", *diff.KEY, "new_row IS NULL AS is_old", "coalesce(old_row, new_row) AS this_row")
@@ -71,6 +72,7 @@ def _steps(limit: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
         size = limit * min(2**turn, MAX_SLICE_GROWTH)
         yield _pair_facing_runs
         yield partial(_pair_within_slices, size=size, shift=turn % 2 * size // 2)
+        yield partial(_pair_along_chains, sign=(-1) ** turn)
 
 
 def _split_by_size(rows: scratch.Saved, limit: int) -> tuple[DataFrame, DataFrame | None]:
@@ -85,15 +87,29 @@ def _split_by_size(rows: scratch.Saved, limit: int) -> tuple[DataFrame, DataFram
 
 
 def _pair_in_tasks(rows: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """Pair within each ``unit``, whose size the caller has bounded."""
+    """Pair within each ``unit``, whose size the caller has bounded. Python sees only those with several rows a side."""
+    units = rows.groupBy(*unit).agg(
+        F.expr("collect_list(struct(cents, row_no, is_old, pinned)) AS entries"),
+        F.expr("least(count_if(is_old), count_if(NOT is_old)) AS fewer"),
+    )
+    # A lone row takes the nearest one opposite.
+    closest = """array_min(flatten(transform(olds, old -> transform(news, new -> struct(
+        abs(old.cents - new.cents) AS gap, old.row_no AS old_row_no, new.row_no AS new_row_no,
+        old.pinned OR new.pinned AS pinned)))))"""
+    simple = (
+        units.where("fewer = 1")
+        .selectExpr("lot", "inline(array(struct(filter(entries, e -> e.is_old), filter(entries, e -> NOT e.is_old))))")
+        .toDF("lot", "olds", "news")
+        .selectExpr("lot", f"inline(array({closest}))")
+        .where("NOT pinned")
+    )
     # With a plain explode, Spark would add a filter that calls the Python function a second time.
     return (
-        rows.groupBy(*unit)
-        .agg(F.expr("collect_list(struct(cents, row_no, is_old, pinned)) AS entries"), F.expr(TWO_SIDED))
-        .where("two_sided")
+        units.where("fewer > 1")
         .select("lot", F.explode_outer(closest_pairs(F.col("entries"))).alias("pair"))
         .where("pair IS NOT NULL")
         .selectExpr("lot", "pair[0] AS old_row_no", "pair[1] AS new_row_no", "pair[2] AS gap")
+        .unionByName(simple.drop("pinned"))
     )
 
 
@@ -168,10 +184,43 @@ def _walk(rows: DataFrame, way: str, sign: int) -> DataFrame:
     )
 
 
+def _pair_along_chains(rows: DataFrame, sign: int) -> DataFrame:
+    """Settle whole chains in which each pair waits for the one before it, going by amount in one direction.
+
+    A chain starts where two neighbours are each other's nearest, and goes on over single rows of
+    alternating sides as long as each link is worse than the last but better than a jump back over
+    two. Its first link is a pair, which rules out the second and so frees the third: every other one pairs.
+    """
+    piles = rows.groupBy("lot", "cents").agg(
+        F.expr("struct(cents, any(is_old) AS is_old, min(row_no) AS row_no, count(*) = 1 AS single) AS pile")
+    )
+    # The link in question is from c to d. Piles a and b lie behind it, and the row's own lies ahead.
+    around = WINDOWS.preceding(piles, ["lot"], [F.expr(f"{sign} * cents")], "pile", 4).selectExpr(
+        "lot", "position", "pile", *(f"get(preceding, size(preceding) - {4 - n}) AS {name}" for n, name in enumerate("abcd"))
+    )
+
+    def link(x: str, y: str) -> str:
+        """How two neighbouring piles rank as a pair. Those of one side are none, and rank after any as far apart."""
+        old, new = (f"IF({x}.is_old, {one}.row_no, {other}.row_no)" for one, other in ((x, y), (y, x)))
+        return f"struct(abs({x}.cents - {y}.cents) AS gap, {x}.is_old = {y}.is_old AS void, {old} AS old, {new} AS new)"
+
+    holds = f"NOT link.void AND link < {link('d', 'pile')}"
+    starts = f"{holds} AND (b IS NULL OR link < behind)"
+    goes_on = f"{holds} AND behind < link AND b.single AND c.single AND (a IS NULL OR link.gap <= abs(c.cents - a.cents))"
+    marked = around.selectExpr("*", f"{link('c', 'd')} AS link", f"{link('b', 'c')} AS behind").selectExpr(
+        "lot", "position", "link", f"IF({goes_on}, NULL, struct(position, ({starts}) IS TRUE AS starts)) AS chain"
+    )
+    return (
+        WINDOWS.running(marked, ["lot"], ["position"], maxima=["chain"])
+        .where("chain.starts AND (position - chain.position) % 2 = 0")
+        .selectExpr("lot", "link.old AS old_row_no", "link.new AS new_row_no", "link.gap")
+    )
+
+
 def _pair_within_slices(rows: DataFrame, size: int, shift: int) -> DataFrame:
     """Cut each group by amount into slices, and make the pairs that nothing outside can affect.
 
-    This settles chains of ties, in which each pair waits for the one beside it. Of a tall pile of
+    This settles short chains of ties, also among tall piles. Of a tall pile of
     equal amounts only the first rows take part, with one more pinned for the rest: as many as let
     all piles share one slice, but never so few that a pass achieves little. Pinned rows of both
     sides stand in for the neighbouring slices.

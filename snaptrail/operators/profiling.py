@@ -5,7 +5,7 @@ These work on any table with ``snapshot_id`` and ``row_no``, and give their figu
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaptrail.feed import Feed
@@ -20,14 +20,15 @@ DATE_SHAPES = {"yyyy-mm-dd": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "dd/mm/yyyy": r"
 OTHER_SHAPE = "otro"
 
 
-def describe_columns(rows: DataFrame) -> DataFrame:
-    """The table's own column names and types."""
+def describe_columns(spark: SparkSession, schemas: Mapping[int | None, Sequence[tuple]]) -> DataFrame:
+    """Each snapshot's own column names and types, as a table."""
     columns = [
-        {"position": position, "column_name": name, "data_type": type_}
-        for position, (name, type_) in enumerate(rows.dtypes, start=1)
+        {"snapshot_id": snapshot_id, "position": position, "column_name": name, "data_type": type_}
+        for snapshot_id, schema in schemas.items()
+        for position, (name, type_) in enumerate(schema, start=1)
     ]
-    types = {"position": "bigint", "column_name": "string", "data_type": "string"}
-    return literal_frame(rows.sparkSession, types, columns)
+    types = {"snapshot_id": "bigint", "position": "bigint", "column_name": "string", "data_type": "string"}
+    return literal_frame(spark, types, columns)
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
@@ -55,65 +56,87 @@ def volume(rows: DataFrame, columns: Sequence[str], candidate: str) -> DataFrame
     )
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows, and the nulls in each column."""
-    nulls = counts(**{name: f"`{name}` IS NULL" for name in columns})
-    return rows.groupBy("snapshot_id").agg(F.expr("count(*) AS row_count"), *nulls)
+def census(
+    rows: DataFrame, texts: Sequence[str] = (), number: str | None = None, nullable: Sequence[str] = ()
+) -> DataFrame:
+    """One aggregation from which the next five profiles all follow: the rows per ``value`` of each text column.
+
+    The rows of the first text column are ``leading``. They also sum up the double column ``number``,
+    and are split by their ``nulls``, a bit for each of the ``nullable`` columns.
+    """
+    if len(nullable) > 63:
+        raise ValueError("Nulls are counted in at most 63 columns at a time")
+    nulls = " + ".join(["0L", *(f"IF(`{name}` IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(nullable))])
+    first, *others = [f"'{name}', `{name}`" for name in texts] or ["string(NULL), string(NULL)"]
+    entries = [f"{first}, true, {nulls}, double({f'`{number}`' if number else 'NULL'})"]
+    entries += [f"{entry}, false, 0L, double(NULL)" for entry in others]
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, value, leading, nulls, given)"
+    # A decimal sum does not depend on the order of the rows. Doubles take over only for numbers
+    # too large for it, scaled down so that their sum cannot overflow.
+    totals = sums(exact_sum="try_cast(number AS decimal(26,10))", scaled_sum="number / pow(2, 64)")
+    signs = counts(positives="number > 0", negatives="number < 0", zeros="number = 0", non_finite="non_finite")
+    return (
+        _finite(rows.selectExpr("snapshot_id", stacked), "given")
+        .groupBy("snapshot_id", "column_name", "value", "leading", "nulls")
+        .agg(*counts(row_count="true"), F.min("number").alias("low"), F.max("number").alias("high"), *totals, *signs)
+    )
+
 
+def null_counts(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows, and the nulls in each of the census's nullable columns."""
+    nulls = sums(**{name: f"getbit(nulls, {bit}) * row_count" for bit, name in enumerate(columns)})
+    return counted.where("leading").groupBy("snapshot_id").agg(*sums(row_count="row_count"), *nulls)
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+
+def value_counts(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every value of some text columns by frequency, in quotes so that padding shows."""
-    counted = (
-        rows.unpivot("snapshot_id", list(columns), "column_name", "value")
-        .groupBy("snapshot_id", "column_name", "value")
-        .count()
-        .selectExpr("snapshot_id", "column_name", """concat('"', value, '"') AS quoted_value""", "count AS row_count")
+    values = (
+        counted.where(F.col("column_name").isin(list(columns)))
+        .groupBy("snapshot_id", "column_name", F.expr("""concat('"', value, '"') AS quoted_value"""))
+        .agg(*sums(row_count="row_count"))
     )
     order = [F.desc("row_count"), F.asc_nulls_last("quoted_value")]
-    return with_position(scratch.save(counted), ["snapshot_id", "column_name"], order)
+    return with_position(scratch.save(values), ["snapshot_id", "column_name"], order)
 
 
-def text_shapes(rows: DataFrame, column: str, shapes: Mapping[str, str], name: str) -> DataFrame:
+def text_shapes(counted: DataFrame, column: str, shapes: Mapping[str, str], name: str) -> DataFrame:
     """Count a column's texts by the first pattern that they match, with the smallest as example."""
-    matches = [F.when(F.rlike(column, F.lit(pattern)), label) for label, pattern in shapes.items()]
-    # Counting each text first leaves the patterns, and the sort that a text minimum needs, little to do.
+    matches = [F.when(F.rlike("value", F.lit(pattern)), label) for label, pattern in shapes.items()]
     return (
-        rows.groupBy("snapshot_id", column)
-        .agg(F.expr("count(*) AS _rows"))
+        counted.where(F.col("column_name") == column)
         .groupBy("snapshot_id", F.coalesce(*matches, F.lit(OTHER_SHAPE)).alias(name))
-        .agg(*sums(row_count="_rows"), F.min(column).alias("example"))
+        .agg(*sums(row_count="row_count"), F.min("value").alias("example"))
     )
 
 
-def number_profile(rows: DataFrame, column: str) -> DataFrame:
-    """Range, mean and signs of a double column. NaN and infinities are only counted."""
-    # A decimal sum does not depend on the order of the rows. Doubles take over only for numbers
-    # too large for it, scaled down so that their sum cannot overflow.
-    exact_mean = "round(sum(try_cast(number AS decimal(26,10))) / count(number), 2)"
-    huge_mean = "round(avg(number / pow(2, 64)) * pow(2, 64), 2)"
+def number_profile(counted: DataFrame, name: str) -> DataFrame:
+    """Range, mean and signs of the census's number. NaN and infinities are only counted."""
+    finite = "sum(positives + negatives + zeros)"
+    exact_mean = f"round(CAST(sum(exact_sum) AS decimal(36,10)) / {finite}, 2)"
+    huge_mean = f"round(sum(scaled_sum) / {finite} * pow(2, 64), 2)"
     return (
-        _finite(rows, column)
+        counted.where("leading")
         .groupBy("snapshot_id")
         .agg(
-            F.expr(f"min(number) AS min_{column}"),
-            F.expr(f"max(number) AS max_{column}"),
-            F.expr(f"IF(max(abs(number)) < 1e16, double({exact_mean}), {huge_mean}) AS mean_{column}"),
-            *counts(negatives="number < 0", zeros="number = 0", non_finite="non_finite"),
+            F.expr(f"min(low) AS min_{name}"),
+            F.expr(f"max(high) AS max_{name}"),
+            F.expr(f"IF(max(greatest(-low, high)) < 1e16, double({exact_mean}), {huge_mean}) AS mean_{name}"),
+            *sums(negatives="negatives", zeros="zeros", non_finite="non_finite"),
         )
     )
 
 
-def signs_by(rows: DataFrame, column: str, by: str) -> DataFrame:
-    """The signs of a double column for each value of another, to reveal a sign convention."""
-    signs = counts(
-        positives="number > 0",
-        negatives="number < 0",
-        zeros="number = 0",
-        nulls=f"`{column}` IS NULL",
+def signs_by(counted: DataFrame, by: str) -> DataFrame:
+    """The signs of the census's number for each value of its leading column ``by``, to reveal a sign convention."""
+    signs = sums(
+        positives="positives",
+        negatives="negatives",
+        zeros="zeros",
+        nulls="row_count - positives - negatives - zeros - non_finite",
         non_finite="non_finite",
     )
-    counted = _finite(rows, column).groupBy("snapshot_id", by).agg(*signs)
-    return with_position(scratch.save(counted), ["snapshot_id"], [F.asc_nulls_last(by)])
+    values = counted.where("leading").groupBy("snapshot_id", F.col("value").alias(by)).agg(*signs)
+    return with_position(scratch.save(values), ["snapshot_id"], [F.asc_nulls_last(by)])
 
 
 def drill_down(rows: DataFrame, column: str, order_by: str) -> DataFrame:

@@ -5,6 +5,7 @@ Spark evaluates a window partition in one task, and adaptive execution does not
 after a single shuffle; crowded ones get the same results from steps that use the whole cluster.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,14 +30,17 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def broadcast_row_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def can_broadcast(table: scratch.Saved) -> bool:
     """Whether a table is small enough, in rows and in bytes, to send to every executor."""
-    limit = int(table.frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return table.rows <= limit and table.size_in_bytes <= BROADCAST_BYTES
+    return table.rows <= broadcast_row_limit(table.frame.sparkSession) and table.size_in_bytes <= BROADCAST_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame | scratch.Saved, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -138,18 +142,17 @@ def per_group(
     rows: DataFrame | scratch.Saved,
     key: Sequence[str],
     compute: Callable[[DataFrame, Windows], DataFrame],
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Apply ``compute(rows, windows)``, whose windows must all lie within groups of ``key``.
 
     The key columns are read once more to find crowded groups, so pass a saved table where
-    ``rows`` is costly to compute. A saved table that is small is not searched at all.
+    ``rows`` is costly to compute. There is no search if the table is small, or if the caller knows
+    that it has ``at_most`` so few rows.
     """
     if isinstance(rows, scratch.Saved):
-        small = rows.rows <= group_row_limit(rows.frame.sparkSession)
-        rows = rows.frame
-        crowded = None if small else _find_crowded(rows, key)
-    else:
-        crowded = _find_crowded(rows, key)
+        rows, at_most = rows.frame, rows.rows
+    crowded = None if at_most <= group_row_limit(rows.sparkSession) else _find_crowded(rows, key)
     if crowded is None:
         return compute(rows.repartition(*key), Windows())
     marked = rows.withColumn("_crowded", evaluated_once(crowded))

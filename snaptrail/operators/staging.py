@@ -32,8 +32,10 @@ def key_fingerprint(feed: Feed, key: Sequence[str]) -> Column:
 
 def with_fingerprints(cleaned: DataFrame, feed: Feed) -> DataFrame:
     """Add ``key_hash`` over the candidate key, and ``content_hash`` over that and all other values."""
-    keyed = cleaned.withColumn("key_hash", fingerprint(feed.key))
-    return keyed.withColumn("content_hash", fingerprint(["key_hash", *feed.correctable]))
+    key, others = fingerprint(feed.key), feed.correctable
+    for name in feed.identifying:
+        key, others = F.when(F.col(name).isNotNull(), fingerprint([name])).otherwise(key), feed.values
+    return cleaned.withColumn("key_hash", key).withColumn("content_hash", fingerprint(["key_hash", *others]))
 
 
 def annotate(cleaned: DataFrame, feed: Feed) -> DataFrame:

@@ -5,7 +5,8 @@ It grows with the calendar and not with the data, so plans hold it as a literal
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # More than two centuries of daily snapshots, or ten years of hourly ones.
 MAX_SNAPSHOTS = 100_000
@@ -17,9 +18,18 @@ BLOCK_SIZE = 8
 def snapshot_ids(rows: DataFrame, column: str = "snapshot_id") -> list[int]:
     """The distinct non-null values of a column or SQL expression of snapshot ids, ascending."""
     found = rows.selectExpr(f"{column} AS id").where("id IS NOT NULL").distinct().take(MAX_SNAPSHOTS + 1)
-    if len(found) > MAX_SNAPSHOTS:
-        raise ValueError(f"{column} has over {MAX_SNAPSHOTS} values, too many to be the snapshots of one feed")
-    return sorted(row.id for row in found)
+    return checked_ids(sorted(row.id for row in found))
+
+
+def gather_ids() -> Column:
+    """An aggregate that finds the ascending snapshot ids while rows pass for another purpose."""
+    return F.slice(F.sort_array(F.collect_set("snapshot_id")), 1, MAX_SNAPSHOTS + 1)
+
+
+def checked_ids(ids: Sequence[int]) -> list[int]:
+    if len(ids) > MAX_SNAPSHOTS:
+        raise ValueError(f"Over {MAX_SNAPSHOTS} ids are too many to be the snapshots of one feed")
+    return list(ids)
 
 
 def history_snapshot_ids(history: DataFrame) -> list[int]:

@@ -12,16 +12,18 @@ Identical open versions are ordered by record id. A correction that moves an old
 younger copies therefore changes which of them leaves next; :func:`_reseat` settles those cases.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptrail.feed import Feed
-from snaptrail.operators import diff, timeline
+from snaptrail.feed import FINGERPRINT_TYPES, Feed
+from snaptrail.operators import diff
+from snaptrail.operators.history_parts import CLOSED, ENDED, OPEN, stored_types
 from snaptrail.operators.skew import Windows, lookup, per_group, with_overall_position, with_position
-from snaptrail.operators.staging import with_fingerprints
+from snaptrail.operators.staging import stage
 from snaptrail.outcomes import CORRECTED
 from snaptrail.sources import scratch
 
@@ -65,21 +67,29 @@ def ids_per_feed(highest: DataFrame, scope: Sequence[str]) -> AssignIds:
 
 
 def extend_history(
-    open_versions: DataFrame, staged: DataFrame, feed: Feed, assign_ids: AssignIds, scope: Sequence[str] = ()
+    open_versions: DataFrame,
+    staged: DataFrame,
+    feed: Feed,
+    assign_ids: AssignIds,
+    scope: Sequence[str] = (),
+    at_most: float = math.inf,
 ) -> DataFrame:
-    """The open versions, closed where they ended, and the versions that the snapshots open.
+    """The open versions that the snapshots end and the versions that they open, each with its ``part``.
 
-    Both inputs carry ``next_snapshot_id``; for the open versions it is the first snapshot to
-    apply. ``scope`` names the columns that tell independent feeds apart.
+    Both inputs carry fingerprints and ``next_snapshot_id``; for the open versions it is the first
+    snapshot to apply. ``scope`` names the columns that tell independent feeds apart, and
+    ``at_most`` bounds the rows of both inputs together, if that is known.
     """
-    stored = with_fingerprints(open_versions, feed).selectExpr("*", f"{STORED}L AS snapshot_id", "record_id AS row_no")
-    opened, closed = _trace(_narrow(stored, scope, "version").union(_narrow(staged, scope)), scope, assign_ids)
+    stored = open_versions.selectExpr("*", f"{STORED}L AS snapshot_id", "record_id AS row_no")
+    rows = _narrow(stored, scope, "version").union(_narrow(staged, scope))
+    opened, closed = _trace(rows, scope, assign_ids, at_most)
     return apply_changes(open_versions, staged, opened, closed, feed, scope)
 
 
 def trace_raw(raw: DataFrame, feed: Feed) -> DataFrame:
     """The ids, versions and validity of the history of raw snapshots, without values or a store."""
-    opened, _ = _trace(_narrow(diff.comparable(raw, feed, timeline.snapshot_ids(raw)), ()), (), ids_after(0))
+    rows = diff.save_comparable(stage(raw, feed), "struct(row_no, 1 AS span)")
+    opened, _ = _trace(rows.frame, (), ids_after(0), rows.rows)
     return opened
 
 
@@ -92,32 +102,34 @@ def apply_changes(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Turn decisions about ids and validity into history rows. Only now are the values moved."""
-    record = [*scope, feed.record_id]
-    values = staged.selectExpr(*scope, "snapshot_id AS valid_from", "row_no AS source_row", *feed.values)
+    record, content = [*scope, feed.record_id], [*feed.values, *FINGERPRINT_TYPES]
+    values = staged.selectExpr(*scope, "snapshot_id AS valid_from", "row_no AS source_row", *content)
     added = (
         opened.select(*record, "version", *ID_ORDER, "open_reason", *ENDING)
         .join(values, ["source_row", "valid_from", *scope])
-        .withColumn("is_current", F.expr("valid_to IS NULL"))
-    )
-    endings = closed.where("valid_to IS NOT NULL").select(*record, F.struct(*ENDING).alias("ending"))
-    carried = open_versions.join(endings, record, "left").withColumns(
-        {name: F.coalesce(f"ending.{name}", name) for name in ENDING} | {"is_current": F.expr("ending IS NULL")}
+        .selectExpr("*", "valid_to IS NULL AS is_current", f"IF(valid_to IS NULL, '{OPEN}', '{CLOSED}') AS part")
     )
-    columns = [*scope, *feed.history_types]
-    return carried.select(*columns).union(added.select(*columns))
+    endings = closed.where("valid_to IS NOT NULL").selectExpr(*record, *ENDING, "false AS is_current", f"'{ENDED}' AS part")
+    ended = open_versions.drop(*ENDING, "is_current").join(endings, record)
+    columns = [*scope, *stored_types(feed), "part"]
+    return ended.select(*columns).union(added.select(*columns))
 
 
 def _narrow(rows: DataFrame, scope: Sequence[str], span: str = "1") -> DataFrame:
     """A row's ``span`` is the number of versions that it stands for."""
-    return diff.narrow(rows, f"struct(row_no, {span} AS span)", scope)
+    return diff.narrow(rows, f"struct(row_no, {span} AS span)", [*scope, "next_snapshot_id"])
 
 
-def _trace(rows: DataFrame, scope: Sequence[str], assign_ids: AssignIds) -> tuple[DataFrame, DataFrame]:
+def _trace(rows: DataFrame, scope: Sequence[str], assign_ids: AssignIds, at_most: float) -> tuple[DataFrame, DataFrame]:
     """The stays that the snapshots open, and the stored ones that they may close, with their ids."""
     key = [*diff.KEY, *scope]
     passes = F.expr("max(array_size(intrusions))")
-    found = scratch.save_result(per_group, rows, key, partial(_find_stays, key), passes=passes)
+    found = scratch.save_result(per_group, rows, key, partial(_find_stays, key), at_most, passes=passes)
     stays = found.frame
+    if not found.rows:
+        # Told that nothing changed, the optimizer also drops the scans that would fetch values.
+        nothing = stays.withColumn("record_id", F.col("source_row")).limit(0)
+        return nothing, nothing
     if found.measured["passes"]:
         tangled = found.narrowed(stays.where("intrusions IS NOT NULL"))
         for number in range(found.measured["passes"]):

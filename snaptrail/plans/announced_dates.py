@@ -19,9 +19,6 @@ from snaptrail.sources import scratch
 from snaptrail.sources.frames import literal_frame
 from snaptrail.sources.publication import Publication
 
-# Up to this many announced dates are named in the scan's filter; more are joined to it.
-MAX_LISTED_DATES = 20_000
-
 NOTICE_TYPES = {"snapshot_id": "bigint", "movement_date": "date"}
 
 
@@ -34,26 +31,20 @@ def stage_by_date(raw: DataFrame, output: Publication) -> DataFrame:
         return edition.write("staged", annotate(gathered, MOVEMENTS), layout)
 
 
-def diff_announced(
-    staged: DataFrame, notices: DataFrame, ids: Sequence[int], max_listed_dates: int = MAX_LISTED_DATES
-) -> DataFrame:
+def diff_announced(staged: DataFrame, notices: DataFrame, ids: Sequence[int]) -> DataFrame:
     """The changes between the snapshots ``ids`` on announced dates and among undated rows."""
     undated = literal_frame(staged.sparkSession, NOTICE_TYPES, [{"snapshot_id": number} for number in ids])
     listed = undated.union(notices.select(*NOTICE_TYPES)).where(F.col("snapshot_id").isin(ids[1:]))
     announced = scratch.save(listed.distinct().withColumn("slice", _slice("snapshot_id")))
     both_sides = F.explode(F.array("slice", _slice(timeline.predecessor(ids))))
-    needed = announced.frame.select(both_sides.alias("slice")).distinct()
-
-    rows = staged.withColumn("slice", _slice("snapshot_id"))
-    if announced.rows <= max_listed_dates:
-        names = ", ".join(["NULL", *(f"'{row.slice}'" for row in needed.collect())])
-        rows = rows.where(f"slice IN ({names})")
-    else:
-        rows = lookup(rows, needed, ["slice"], "inner")
+    # These are names of folders. Like the folders, they grow with the calendar and not with the rows.
+    needed = announced.frame.select(both_sides.alias("slice")).distinct().toArrow()["slice"].to_pylist()
+    names = ", ".join(["NULL", *(f"'{name}'" for name in needed)])
+    rows = staged.withColumn("slice", _slice("snapshot_id")).where(f"slice IN ({names})")
 
     # A slice read for one comparison also shows up, without its other side, in the neighbouring one.
     changes = (
-        diff.pair_rows(timeline.with_successor(rows, ids), by=["movement_date"])
+        diff.pair_rows(diff.save_comparable(rows, keep=["movement_date"], ids=ids), by=["movement_date"])
         .where(f"outcome != '{UNCHANGED}'")
         .withColumn("slice", _slice("snapshot_id"))
     )

@@ -1,11 +1,15 @@
 """Load a folder of snapshot files into a store. Safe to rerun at any time."""
 
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
-from snaptrail.errors import SnapshotRejected
+from pyspark.sql import DataFrame
+
+from snaptrail.errors import LoadError, SnapshotRejected
 from snaptrail.operators import admission
-from snaptrail.plans.load import Delivery, LoadOptions, load_snapshots
+from snaptrail.plans.load import Delivery, LoadOptions, load_snapshots, replace_snapshots, rows_from
+from snaptrail.plans.maintenance import deliveries_of
 from snaptrail.sources.frames import literal_frame
 from snaptrail.sources.snapshot_folder import SnapshotFolder
 from snaptrail.sources.store import Store, StoreState
@@ -65,6 +69,36 @@ def ingest(
     return results
 
 
+def replay_late(path: str, store: Store, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """Take in the snapshot file at a path although higher ones are loaded, and return the history.
+
+    The store goes back to before the late snapshot, loads it, and loads the higher ones again from
+    the raw rows that it kept, all in one commit. Lower snapshots are not touched, and a file that is
+    loaded already changes nothing. Later versions may get other ids, so each comes with the
+    ``former_record_id`` and ``former_version`` that its source row had opened, if any.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    folder, before = SnapshotFolder(store.spark, parent or ".", store.feed), store.read()
+    if (snapshot_id := folder.discover().get(name)) is None:
+        raise LoadError(f"There is no snapshot at {path}")
+    late = Delivery(snapshot_id, name, folder.fingerprints([name])[name])
+    action = _decide(before, [late])[name]
+    if action == admission.REJECT_CHANGED:
+        result = FileResult(snapshot_id, name, admission.STATUS_AFTER[action])
+        raise SnapshotRejected(f"Snapshot {snapshot_id} is already loaded, and {name} has other content", [result])
+
+    def read_rows(batch: Sequence[Delivery]) -> DataFrame:
+        kept = rows_from(before.raw())(batch)
+        return kept.unionByName(folder.read({name: snapshot_id})) if late in batch else kept
+
+    if action != admission.SKIP:
+        later = deliveries_of([commit for commit in before.commits if commit["snapshot_id"] > snapshot_id])
+        replace_snapshots(store, [late, *later], read_rows, replace(options, keep_raw=True))
+    origin, history = ["valid_from", "source_row"], store.read().history()
+    former = before.history().selectExpr(*origin, f"{store.feed.record_id} AS former_record_id", "version AS former_version")
+    return history.join(former, origin, "left").select(*history.columns, "former_record_id", "former_version")
+
+
 def _decide(state: StoreState, deliveries: list[Delivery]) -> dict[str, str]:
     spark = state.store.spark
     files = literal_frame(spark, DELIVERY_TYPES, map(asdict, deliveries)).selectExpr("'' AS folder", "*")

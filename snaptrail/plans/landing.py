@@ -11,18 +11,18 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptrail.errors import LoadError
 from snaptrail.feed import Feed
-from snaptrail.operators import admission, load_audit
+from snaptrail.operators import admission, history_parts, load_audit
 from snaptrail.operators.skew import lookup, per_group
 from snaptrail.operators.staging import stage
 from snaptrail.operators.versions import extend_history, ids_per_feed
 from snaptrail.outcomes import COUNT_COLUMNS
 from snaptrail.sources import scratch
-from snaptrail.sources.frames import on_all_cores
+from snaptrail.sources.frames import literal_frame, on_all_cores
 from snaptrail.sources.landing_store import LOAD_TYPES, LandingStore
 from snaptrail.sources.parquet_bytes import IS_VERDICT, OK, VERDICT_TYPES, unpack_files
 from snaptrail.sources.publication import Edition, Publication
-from snaptrail.sources.store import history_part
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,18 @@ def publish_raw_layer(files: DataFrame, feed: Feed, output: Publication) -> Edit
     return edition
 
 
+def adopt_loads(store: LandingStore, ledger: DataFrame, history: DataFrame) -> None:
+    """Start an empty store from copies of the ledger and the histories that many folders have elsewhere."""
+    if store.runs.editions():
+        raise LoadError(f"The store at {store.path} already holds loads")
+    with scratch.scope(), store.runs.new_edition() as run:
+        _write_history(run, history_parts.as_parts(history, store.feed, SCOPE))
+        tables = {table: literal_frame(store.spark, store.types(table)) for table in ("raw", "staged", "loads")}
+        tables["loads"] = tables["loads"].unionByName(ledger, allowMissingColumns=True)
+        for table, rows in tables.items():
+            run.write(table, rows.select(*store.types(table)))
+
+
 def ingest_landing(files: DataFrame, store: LandingStore) -> DataFrame:
     """Load each folder's unseen snapshots up to its first bad file, which stops no other folder.
 
@@ -88,12 +100,14 @@ def _write_run(run: Edition, store: LandingStore, decisions: scratch.Saved, unpa
     raw = run.write("raw", lookup(unpacked, admitted, ["file_id"], "inner").select(*SCOPE, *feed.raw_types))
     staged = run.write("staged", stage(raw, feed))
     rows = lookup(staged, admitted, [*SCOPE, "snapshot_id"])
-    versions = _extend_histories(store, rows, starts)
-    written = run.write("history", versions.select("*", history_part(F.col("is_current"))), ["part"])
-
-    touched = lookup(written, starts, SCOPE, "inner")
-    reconciliation = load_audit.reconcile_steps(rows, touched, feed, SCOPE)
-    audit = load_audit.audit_load(raw, staged, touched, reconciliation, feed, SCOPE)
+    # Folders without a new file take no part in the comparison, and nothing is written for them.
+    were_open = lookup(store.open_versions(), starts, SCOPE, "inner").withColumnRenamed("first_snapshot_id", "next_snapshot_id")
+    changes = extend_history(were_open, rows, feed, ids_per_feed(store.highest_ids(), SCOPE), SCOPE)
+    written = _write_history(run, changes)
+
+    versions = lookup(load_audit.with_carried(written, were_open, feed, SCOPE), starts, SCOPE, "inner")
+    gaps = load_audit.reconcile_steps(rows, versions, feed, SCOPE)
+    audit = load_audit.audit_load(load_audit.count_received(raw, SCOPE), staged, written, gaps, feed, SCOPE)
     loads = run.write(
         "loads",
         admitted.frame.join(audit, [*SCOPE, "snapshot_id"], "left")
@@ -117,13 +131,10 @@ def _admitted_files(decisions: scratch.Saved) -> scratch.Saved:
     return scratch.save(ordered.selectExpr(*FILE, "file_name", "file_hash", "get(preceding, 0) AS next_snapshot_id"))
 
 
-def _extend_histories(store: LandingStore, rows: DataFrame, starts: scratch.Saved) -> DataFrame:
-    """Folders without a new file keep their open versions, and take no part in the comparison."""
-    stored = lookup(store.open_versions(), starts, SCOPE).withColumnRenamed("first_snapshot_id", "next_snapshot_id")
-    highest = store.loads().groupBy(*SCOPE).agg(F.expr("max(highest_opened_id) AS highest_record_id"))
-    is_idle = F.isnull("next_snapshot_id")
-    extended = extend_history(stored.where(~is_idle), rows, store.feed, ids_per_feed(highest, SCOPE), SCOPE)
-    return extended.unionByName(stored.where(is_idle).drop("next_snapshot_id"))
+def _write_history(run: Edition, versions: DataFrame) -> DataFrame:
+    written = run.write("history", versions, ["part"])
+    run.write("ids", written.groupBy(*SCOPE).agg(F.max("record_id").alias("highest_record_id")))
+    return written
 
 
 def _report(decisions: DataFrame, loads: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ and all before it are sound.
 """
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
@@ -13,18 +12,18 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snaptrail.errors import LoadError, ReconciliationFailed
-from snaptrail.operators import checks, load_audit, timeline
+from snaptrail.functions.measures import counts
+from snaptrail.operators import checks, history_parts, load_audit, timeline
 from snaptrail.operators.keyed_versions import extend_keyed_history, rows_to_set_aside
-from snaptrail.operators.skew import lookup
 from snaptrail.operators.staging import stage
 from snaptrail.operators.versions import extend_history, ids_after
-from snaptrail.outcomes import ARRIVALS, CORRECTED, COUNT_COLUMNS, DELETIONS, UNCHANGED
+from snaptrail.outcomes import CORRECTED, COUNT_COLUMNS, DELETIONS, UNCHANGED
 from snaptrail.sources import scratch
-from snaptrail.sources.frames import on_all_cores
+from snaptrail.sources.frames import literal_frame, on_all_cores
 from snaptrail.sources.store import Store, StoreState
 
 log = logging.getLogger(__name__)
@@ -59,14 +58,12 @@ ReadRows = Callable[[Sequence[Delivery]], DataFrame]
 
 def load_snapshots(store: Store, deliveries: Sequence[Delivery], read_rows: ReadRows, options: LoadOptions) -> None:
     """Load ascending snapshots. A failure stops the run and leaves the earlier ones committed."""
-    for start in range(0, len(deliveries), options.batch_size):
-        batch = deliveries[start : start + options.batch_size]
+    for batch in _batches(deliveries, options):
         before, load_id = store.read(), uuid4().hex
         if not before.is_pending(batch[0].snapshot_id):
             raise LoadError(f"Snapshot {batch[0].snapshot_id} does not follow snapshot {before.head}")
         try:
-            with scratch.scope():
-                audit = _write_load(before, load_id, [one.snapshot_id for one in batch], read_rows(batch), options)
+            audit = _write_load(before, load_id, batch, read_rows, options)
         except (LoadError, PySparkException, Py4JJavaError) as error:
             if len(batch) > 1:
                 log.warning("A pass over %d snapshots failed; loading them in halves to find the cause", len(batch))
@@ -76,7 +73,23 @@ def load_snapshots(store: Store, deliveries: Sequence[Delivery], read_rows: Read
             else:
                 raise LoadError(f"Snapshot {batch[0].snapshot_id} failed: {error}") from error
         else:
-            _commit_load(before, load_id, batch, audit, options)
+            # The snapshots before one that is faulty or refused are committed all the same.
+            approved: list[dict] = []
+            try:
+                approved.extend(_ledger_rows(before, batch, audit, options))
+            finally:
+                _commit(before, store.with_folders(approved, load_id), before.replays)
+
+
+def replace_snapshots(store: Store, deliveries: Sequence[Delivery], read_rows: ReadRows, options: LoadOptions) -> None:
+    """Load ascending snapshots in place of all that the store has from the first of them on, in a single commit."""
+    original = store.read()
+    state = kept = original.through(deliveries[0].snapshot_id - 1)
+    for batch in _batches(deliveries, options):
+        load_id = uuid4().hex
+        approved = list(_ledger_rows(state, batch, _write_load(state, load_id, batch, read_rows, options), options))
+        state = replace(state, commits=(*state.commits, *store.with_folders(approved, load_id)))
+    _commit(original, state.commits[len(kept.commits) :], original.replays + 1)
 
 
 def merge_pending(store: Store, raw: DataFrame, options: LoadOptions = LoadOptions()) -> list[int]:
@@ -97,25 +110,18 @@ def adopt_history(store: Store, history: DataFrame) -> None:
     Later loads treat a version as open only if it is current and the highest of its record.
     """
     require_empty(store)
-    record_id = store.feed.record_id
-    totals = history.agg(
+    load_id, totals = uuid4().hex, Observation()
+    figures = [
         F.expr("max(greatest(valid_from, valid_to)) AS snapshot_id"),
         F.expr("count(*) AS versions_after"),
-        F.expr(f"max({record_id}) AS highest_record_id"),
-    ).first()
-    if not totals.versions_after:
-        return
-    left_open = (
-        history.groupBy(record_id)
-        .agg(F.expr("max(version) AS highest"), F.expr("min(IF(is_current, version, NULL)) AS lowest_current"))
-        .where("lowest_current < highest")
-    )
-    load_id = uuid4().hex
+        F.expr(f"count_if(part = '{history_parts.OPEN}') AS open_after"),
+        F.expr(f"max({store.feed.record_id}) AS highest_record_id"),
+    ]
     with scratch.scope():
-        is_open = F.expr("is_current AND version = coalesce(highest, version)")
-        store.write_history(load_id, lookup(history, left_open, [record_id]), is_open)
-    adoption = {"processed_at": datetime.now(), "load_id": load_id, "ends_load": True, "adopted": True}
-    store.commit([totals.asDict() | adoption])
+        store.write_history(load_id, history_parts.as_parts(history, store.feed).observe(totals, *figures))
+    if totals.get["versions_after"]:
+        adoption = totals.get | {"processed_at": datetime.now(), "ends_load": True, "adopted": True}
+        store.commit(store.with_folders([adoption], load_id))
 
 
 def require_empty(store: Store) -> None:
@@ -123,81 +129,77 @@ def require_empty(store: Store) -> None:
         raise LoadError(f"The store at {store.path} already holds a history")
 
 
+def _batches(deliveries: Sequence[Delivery], options: LoadOptions) -> list[Sequence[Delivery]]:
+    return [deliveries[start : start + options.batch_size] for start in range(0, len(deliveries), options.batch_size)]
+
+
+@scratch.scope()
 def _write_load(
-    before: StoreState, load_id: str, ids: list[int], raw: DataFrame, options: LoadOptions
+    before: StoreState, load_id: str, batch: Sequence[Delivery], read_rows: ReadRows, options: LoadOptions
 ) -> dict[int, dict]:
     """Write all tables of a load, and return the audit of what was written, by snapshot."""
-    store, feed = before.store, before.store.feed
-    if options.keep_raw:
-        raw = store.write_rows("raw", load_id, raw)
-    staged = store.write_rows("staged", load_id, stage(on_all_cores(raw, "row_no"), feed))
+    store, feed, ids = before.store, before.store.feed, [delivery.snapshot_id for delivery in batch]
+    were_open = before.open_versions().selectExpr("*", f"bigint({ids[0]}) AS next_snapshot_id")
+    raw = store.write_rows("raw", load_id, read_rows(batch)) if options.keep_raw else read_rows(batch)
+    sizes = Observation()
+    counted = on_all_cores(raw, "row_no").observe(sizes, *counts(**{f"of_{n}": f"snapshot_id = {n}" for n in ids}))
+    staged = store.write_rows("staged", load_id, stage(counted, feed))
+    received = [{"snapshot_id": number, "row_count": size} for number, size in zip(ids, sizes.get.values())]
 
     rows = timeline.with_successor(staged, ids)
-    open_versions = before.open_versions().selectExpr("*", f"bigint({ids[0]}) AS next_snapshot_id")
     if feed.source_id:
         set_aside = store.write_rows("set_aside", load_id, rows_to_set_aside(staged, feed))
         rows = rows.join(set_aside, ["row_no", "snapshot_id"], "left_anti")
-        versions = extend_keyed_history(open_versions, before.closed_versions(), rows, feed)
+        changes = extend_keyed_history(were_open, before.closed_versions(), rows, feed)
     else:
-        set_aside = None
-        versions = extend_history(open_versions, rows, feed, ids_after(before.highest_record_id))
-    written = store.write_history(load_id, versions, F.col("is_current"))
+        set_aside, compared = None, before.open_count + sum(size["row_count"] for size in received)
+        changes = extend_history(were_open, rows, feed, ids_after(before.highest_record_id), (), compared)
+    written = store.write_history(load_id, changes)
 
-    reconciliation = checks.reconcile_snapshots(rows, written, ids, feed.values)
-    audit = load_audit.audit_load(raw, staged, written, reconciliation, feed, set_aside=set_aside)
+    gaps = checks.reconcile_snapshots(rows, load_audit.with_carried(written, were_open, feed), ids, feed.values)
+    received = literal_frame(store.spark, {"snapshot_id": "bigint", "row_count": "bigint"}, received)
+    audit = load_audit.audit_load(received, staged, written, gaps, feed, set_aside=set_aside)
     return {row.snapshot_id: row.asDict() for row in audit.collect()}
 
 
-def _commit_load(
-    before: StoreState, load_id: str, batch: Sequence[Delivery], audit: dict[int, dict], options: LoadOptions
-) -> None:
-    """Commit the batch's snapshots up to the first that is faulty or refused, and raise for that."""
-    store, approved = before.store, []
-    try:
-        for commit in _ledger_rows(before, batch, audit):
-            if options.before_commit:
-                options.before_commit(commit["snapshot_id"])
-            approved.append(commit | {"load_id": load_id})
-    finally:
-        if store.read().head != before.head:
-            raise LoadError(f"Another job committed to {store.path} during this load")
-        store.commit(approved)
-
-
-def _ledger_rows(before: StoreState, batch: Sequence[Delivery], audit: dict[int, dict]) -> Iterator[dict]:
-    # A fault in the versions carried over from earlier loads would be in every new state.
-    for earlier in audit.keys() - {delivery.snapshot_id for delivery in batch}:
-        _require_sound(batch[0], audit[earlier])
-
-    previous = before.commits[-1] if before.commits else {}
+def _commit(before: StoreState, commits: Sequence[Mapping], replay: int) -> None:
+    now = before.store.read()
+    if (now.head, now.replays) != (before.head, before.replays):
+        raise LoadError(f"Another job committed to {before.store.path} during this load")
+    before.store.commit(commits, replay)
+
+
+def _ledger_rows(
+    before: StoreState, batch: Sequence[Delivery], audit: dict[int, dict], options: LoadOptions
+) -> Iterator[dict]:
+    """The ledger row of each snapshot up to the first that is faulty or refused, for which this raises."""
+    versions, were_open, highest_id = before.version_count, before.open_count, before.highest_record_id
     for delivery in batch:
-        figures = Counter(audit.get(delivery.snapshot_id))
-        _require_sound(delivery, figures)
-        if not previous.get("adopted"):
-            _require_balance(delivery, figures, previous)
+        figures = audit[delivery.snapshot_id]
+        _require_sound(delivery, figures, were_open)
         summary = {name: figures[name] for name in ("row_count", *COUNT_COLUMNS)}
         log.info("Snapshot %d reconciles: %s", delivery.snapshot_id, summary)
-        previous = {
+        if options.before_commit:
+            options.before_commit(delivery.snapshot_id)
+        versions, were_open = versions + figures["opened"], figures["row_count"] - figures["set_aside"]
+        highest_id = max(highest_id, figures["highest_opened_id"])
+        yield {
             **asdict(delivery),
             **summary,
-            "versions_after": previous.get("versions_after", 0) + figures["opened"],
-            "highest_record_id": max(previous.get("highest_record_id", 0), figures["highest_opened_id"]),
+            "versions_after": versions,
+            "open_after": were_open,
+            "highest_record_id": highest_id,
             "processed_at": datetime.now(),
+            "raw_kept": options.keep_raw,
             "ends_load": delivery == batch[-1],
             "adopted": False,
         }
-        yield previous
 
 
-def _require_sound(delivery: Delivery, figures: Mapping) -> None:
-    faults = {name: figures[name] for name in load_audit.FAULTS if figures[name]}
-    if faults:
+def _require_sound(delivery: Delivery, figures: Mapping, were_open: int) -> None:
+    """No check may fail, and every version that the ledger says was open must have an outcome."""
+    if faults := {name: figures[name] for name in load_audit.FAULTS if figures[name]}:
         raise ReconciliationFailed(f"Snapshot {delivery.snapshot_id} does not reconcile: {faults}")
-
-
-def _require_balance(delivery: Delivery, figures: Mapping, previous: Mapping) -> None:
-    """Every version that the ledger says was open must have an outcome, or stored files were lost."""
-    were_open = sum(previous.get(outcome.lower(), 0) for outcome in (UNCHANGED, CORRECTED, *ARRIVALS))
     compared = sum(figures[outcome.lower()] for outcome in (UNCHANGED, CORRECTED, *DELETIONS))
     if compared != were_open:
         raise ReconciliationFailed(

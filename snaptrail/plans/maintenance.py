@@ -1,6 +1,6 @@
 """Rebuild, roll back, migrate and verify a store. The original is never changed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,12 @@ from snaptrail.errors import LoadError, LossyMigration, ReconciliationFailed
 from snaptrail.feed import Feed
 from snaptrail.operators import load_audit, temporal
 from snaptrail.operators.checks import compare_counts, reconcile_snapshots
-from snaptrail.operators.staging import annotate
+from snaptrail.operators.history_parts import CLOSED, OPEN
+from snaptrail.operators.staging import annotate, with_fingerprints
+from snaptrail.outcomes import COUNT_COLUMNS
 from snaptrail.plans.load import Delivery, LoadOptions, adopt_history, load_snapshots, require_empty, rows_from
-from snaptrail.sources.store import Store, StoreState
+from snaptrail.sources.frames import literal_frame
+from snaptrail.sources.store import SUMMARY_TYPES, Commit, Store, StoreState
 
 
 def rebuild_store(source: StoreState, target: Store, options: LoadOptions = LoadOptions()) -> None:
@@ -21,16 +24,16 @@ def rebuild_store(source: StoreState, target: Store, options: LoadOptions = Load
     File names and fingerprints are carried over, so the same files are not loaded again. A rebuild
     that was stopped goes on where it left off.
     """
-    raw = source.raw()
-    if len(source.loaded) < len(source.commits) or raw.count() != sum(commit["row_count"] for commit in source.loaded):
-        raise LoadError(f"The store at {source.store.path} does not hold the raw rows of all its snapshots")
     done = target.read()
-    deliveries = [
-        Delivery(commit["snapshot_id"], commit["file_name"], commit["file_hash"])
-        for commit in source.commits
-        if done.is_pending(commit["snapshot_id"])
-    ]
-    load_snapshots(target, deliveries, rows_from(raw), options)
+    pending = [commit for commit in source.commits if done.is_pending(commit["snapshot_id"])]
+    load_snapshots(target, deliveries_of(pending), rows_from(source.raw()), options)
+
+
+def deliveries_of(commits: Sequence[Commit]) -> list[Delivery]:
+    """Committed snapshots as deliveries, to load again from their raw rows."""
+    if lacking := [commit["snapshot_id"] for commit in commits if not commit["raw_kept"]]:
+        raise LoadError(f"The store does not hold the raw rows of snapshots {lacking}")
+    return [Delivery(commit["snapshot_id"], commit["file_name"], commit["file_hash"]) for commit in commits]
 
 
 def restore_history(history: DataFrame, snapshot_id: int, target: Store) -> None:
@@ -46,48 +49,77 @@ def copy_store(source: StoreState, target: Store, derive: Mapping[str, str] | No
     SQL expression over the old values. A new type must hold every value exactly. Flags and
     fingerprints are computed anew, and the copy becomes visible in one step.
 
-    Copying ``state.through(n)`` to a store of the same feed rolls the whole store back.
+    Copying ``state.through(n)`` to a store of the same feed rolls the whole store back. Any copy
+    also holds its open versions in one place, which makes them cheaper to read after many loads.
     """
-    require_empty(target)
-    feed, load_id = target.feed, uuid4().hex
+    feed = target.feed
     origins = _value_origins(source.store.feed, feed, derive or {})
-    if not source.commits:
-        return
-    _require_lossless(source.history(), origins, feed.value_types)
     raw = source.raw()
     raw_origins = {name: f"`{name}`" if name in raw.columns else "NULL" for name in feed.source_types}
+    _require_lossless(source.history(), origins, feed.value_types)
     _require_lossless(raw, raw_origins, feed.source_types)
+    tables = {"staged": source.staged(), "set_aside": source.set_aside(), "history": versions_by_part(source)}
+    converted = {table: _converted(rows, origins, feed.value_types) for table, rows in tables.items()}
+    target.commit(write_copy(source, target, raw=_converted(raw, raw_origins, feed.source_types), **converted).commits)
 
-    target.write_rows("raw", load_id, _converted(raw, raw_origins, feed.source_types))
-    for table, rows in (("staged", source.staged()), ("set_aside", source.set_aside())):
-        target.write_rows(table, load_id, annotate(_converted(rows, origins, feed.value_types), feed))
-    versions = source.open_versions().selectExpr("*", "true AS is_open")
-    versions = versions.unionByName(source.closed_versions().selectExpr("*", "false AS is_open"))
-    written = target.write_history(load_id, _converted(versions, origins, feed.value_types), F.col("is_open"))
+
+def versions_by_part(state: StoreState) -> DataFrame:
+    """The whole history as a single load would have written it."""
+    opened = state.open_versions().withColumn("part", F.lit(OPEN))
+    return opened.union(state.closed_versions().withColumn("part", F.lit(CLOSED)))
+
+
+def write_copy(
+    source: StoreState, target: Store, raw: DataFrame, staged: DataFrame, set_aside: DataFrame, history: DataFrame
+) -> StoreState:
+    """Write a store's tables, with changed values, into an empty one. Returns its state, which is not yet committed."""
+    require_empty(target)
+    feed, load_id = target.feed, uuid4().hex
+    target.write_rows("raw", load_id, raw)
+    target.write_rows("staged", load_id, annotate(staged, feed))
+    target.write_rows("set_aside", load_id, annotate(set_aside, feed))
+    written = target.write_history(load_id, with_fingerprints(history, feed))
 
     if written.count() != source.version_count:
         raise ReconciliationFailed(f"The ledger counts {source.version_count} versions, but {written.count()} remain")
     bookkeeping = [name for name in feed.history_types if name not in feed.values]
-    if not compare_counts(versions, written, bookkeeping).where("expected_rows != actual_rows").isEmpty():
+    if not compare_counts(source.history(), written, bookkeeping).where("expected_rows != actual_rows").isEmpty():
         raise ReconciliationFailed("The copied history differs in its ids, versions or validity")
-    last = source.commits[-1]
-    target.commit([{**commit, "load_id": load_id, "ends_load": commit is last} for commit in source.commits])
+    commits = [{**commit, "ends_load": commit is source.commits[-1]} for commit in source.commits]
+    return StoreState(target, tuple(target.with_folders(commits, load_id)))
 
 
 def verify_store(state: StoreState) -> DataFrame:
-    """Check the ledger, staged rows and history as stored now: one row per snapshot, with ``passed``."""
-    feed, history, staged = state.store.feed, state.history(), state.staged()
-    ids = [commit["snapshot_id"] for commit in state.loaded]
-    counted = staged.join(state.set_aside(), ["row_no", "snapshot_id"], "left_anti")
-    reconciliation = reconcile_snapshots(counted, history, ids, feed.values)
-    audit = load_audit.audit_load(staged, staged, history, reconciliation, feed)
+    """Check the ledger, raw and staged rows and history as stored now: one row per snapshot, with ``passed``.
+
+    ``raw_rows`` is null where the load did not keep them. ``wrong_counts`` is the number of the
+    ledger's six outcome counts that the history does not bear out. Lost files fail their snapshots.
+    """
+    state, feed = state.as_found(), state.store.feed
+    history, staged, set_aside = versions_by_part(state), state.staged(), state.set_aside()
+    counted = staged.join(set_aside, ["row_no", "snapshot_id"], "left_anti")
+    # An identifying value may have been attached to a version after the snapshots that it began in.
+    values = [name for name in feed.values if name not in feed.identifying]
+    gaps = reconcile_snapshots(counted, history, [commit["snapshot_id"] for commit in state.loaded], values)
+    audit = load_audit.audit_load(load_audit.count_received(state.raw()), staged, history, gaps, feed, (), set_aside)
+
+    ledger = literal_frame(state.store.spark, SUMMARY_TYPES | {"raw_kept": "boolean"}, state.loaded)
+    wrong_counts = " + ".join(f"bigint(ledger.{name} != {name})" for name in COUNT_COLUMNS)
     faults = [fault for fault in load_audit.FAULTS if fault != "lost_in_staging"]
-    passed = " AND ".join(["ledger_rows = staged_rows", *(f"{fault} = 0" for fault in faults)])
+    agreements = ["ledger_rows = coalesce(raw_rows, ledger_rows)", "ledger_rows = staged_rows"]
+    passed = " AND ".join([*agreements, *(f"{fault} = 0" for fault in (*faults, "wrong_counts"))])
     return (
-        state.ledger()
-        .selectExpr("snapshot_id", "row_count AS ledger_rows")
-        .join(audit.selectExpr("snapshot_id", "row_count AS staged_rows", *faults), "snapshot_id", "left")
+        ledger.selectExpr("snapshot_id", "struct(*) AS ledger")
+        .join(audit, "snapshot_id", "left")
         .fillna(0)
+        .selectExpr(
+            "snapshot_id",
+            "ledger.row_count AS ledger_rows",
+            "IF(ledger.raw_kept, row_count, NULL) AS raw_rows",
+            "staged_rows",
+            *faults,
+            f"{wrong_counts} AS wrong_counts",
+        )
         .selectExpr("*", f"{passed} AS passed")
     )
 

@@ -1,15 +1,29 @@
-"""The exploration job: what raw snapshots of movements look like, before any store exists."""
+"""The exploration jobs: what raw snapshots of movements look like, before any store exists."""
 
-from functools import partial
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snaptrail.movements import MOVEMENTS
-from snaptrail.operators import profiling
+from snaptrail.operators import file_profiles, profiling
+from snaptrail.operators.profiling import census
+from snaptrail.session import side_by_side
+from snaptrail.sources import scratch
+from snaptrail.sources.frames import literal_frame
+from snaptrail.sources.parquet_bytes import UNREADABLE, read_cells
 from snaptrail.sources.publication import Edition, Publication
 from snaptrail.sources.snapshot_folder import SnapshotFolder
 
+log = logging.getLogger(__name__)
+
 SOURCE_COLUMNS = list(MOVEMENTS.source_types)
+SPELLED_COLUMNS = ["type", "fund", "product"]
 
 
 def overview(raw: DataFrame) -> DataFrame:
@@ -19,37 +33,131 @@ def overview(raw: DataFrame) -> DataFrame:
     return profiling.volume(raw, SOURCE_COLUMNS, "id_cliente").withColumnsRenamed(names)
 
 
-null_counts = partial(profiling.null_counts, columns=SOURCE_COLUMNS)
-value_counts = partial(profiling.value_counts, columns=["type", "fund", "product"])
-date_formats = partial(profiling.text_shapes, column="date", shapes=profiling.DATE_SHAPES, name="date_format")
-amounts = partial(profiling.number_profile, column="amount")
-sign_by_type = partial(profiling.signs_by, column="amount", by="type")
 example_client = partial(profiling.drill_down, column="id_cliente", order_by="date")
 
-PROFILES = {
-    "overview": overview,
-    "example_client": example_client,
-    "value_counts": value_counts,
-    "sign_by_type": sign_by_type,
-    "date_formats": date_formats,
-    "amounts": amounts,
-    "null_counts": null_counts,
-    "preview": profiling.preview,
+FROM_ROWS = {"overview": overview, "example_client": example_client, "preview": profiling.preview}
+FROM_CENSUS = {
+    "value_counts": partial(profiling.value_counts, columns=SPELLED_COLUMNS),
+    "sign_by_type": partial(profiling.signs_by, by="type"),
+    "date_formats": partial(profiling.text_shapes, column="date", shapes=profiling.DATE_SHAPES, name="date_format"),
+    "amounts": partial(profiling.number_profile, name="amount"),
+    "null_counts": partial(profiling.null_counts, columns=SOURCE_COLUMNS),
+}
+PROFILES = [*FROM_ROWS, *FROM_CENSUS]
+# When a row of a profile says something, given the names of the ``suitable`` columns of its snapshot.
+MEANINGFUL = {
+    "value_counts": "array_contains(suitable, column_name)",
+    "sign_by_type": "array_contains(suitable, 'type') AND array_contains(suitable, 'amount')",
+    "date_formats": "array_contains(suitable, 'date')",
+    "amounts": "array_contains(suitable, 'amount')",
 }
 
 
-def publish_profiles(raw: DataFrame, output: Publication, as_delivered: DataFrame | None = None) -> Edition:
+def null_counts(raw: DataFrame) -> DataFrame:
+    return FROM_CENSUS["null_counts"](census(raw, nullable=SOURCE_COLUMNS))
+
+
+def value_counts(raw: DataFrame) -> DataFrame:
+    return FROM_CENSUS["value_counts"](census(raw, SPELLED_COLUMNS))
+
+
+def date_formats(raw: DataFrame) -> DataFrame:
+    return FROM_CENSUS["date_formats"](census(raw, ["date"]))
+
+
+def amounts(raw: DataFrame) -> DataFrame:
+    return FROM_CENSUS["amounts"](census(raw, number="amount"))
+
+
+def sign_by_type(raw: DataFrame) -> DataFrame:
+    return FROM_CENSUS["sign_by_type"](census(raw, ["type"], "amount"))
+
+
+def publish_profiles(raw: DataFrame, output: Publication) -> Edition:
     """Write each of ``PROFILES`` as a table, and as ``columns`` the schema of the input."""
-    with output.new_edition() as edition:
-        edition.write_all({name: partial(profile, raw) for name, profile in PROFILES.items()})
-        edition.write("columns", profiling.describe_columns(raw if as_delivered is None else as_delivered))
-    return edition
+    return _publish(raw, profiling.describe_columns(raw.sparkSession, {None: raw.dtypes}).drop("snapshot_id"), output)
 
 
 def profile_folder(folder: SnapshotFolder, output: Publication) -> Edition:
-    """Profile snapshot files. Of two with one number, the first counts, as in a load."""
-    first_names = {number: name for name, number in reversed(folder.discover().items())}
-    if not first_names:
+    """Profile snapshot files, also those that a load would refuse. Of two with one number, the first counts.
+
+    ``columns`` has each snapshot's own columns and types, or says that it is unreadable. A column
+    of another type is converted where it can be, and a profile leaves out the snapshots that lack its columns.
+    """
+    names = {number: name for name, number in reversed(folder.discover().items())}
+    if not names:
         raise FileNotFoundError(f"No snapshot files in {folder.path}")
-    snapshots = {name: number for number, name in first_names.items()}
-    return publish_profiles(folder.read(snapshots), output, folder.as_delivered(list(snapshots)))
+    schemas = dict(zip(names, side_by_side(folder.spark, partial(_own_columns, folder), names.values())))
+    layouts = defaultdict(dict)
+    for number, columns in schemas.items():
+        if known := tuple((name, type_) for name, type_ in columns if name in SOURCE_COLUMNS):
+            layouts[known][names[number]] = number
+
+    def converted(types: Mapping[str, str], snapshots: Mapping[str, int]) -> DataFrame:
+        values = [
+            (F.col(name).cast("string") if name in types else F.lit(None)).try_cast(type_).alias(name)
+            for name, type_ in MOVEMENTS.source_types.items()
+        ]
+        return folder.read(snapshots, types).select("snapshot_id", "row_no", *values)
+
+    usable = [{"snapshot_id": n, "suitable": list(dict(known))} for known, some in layouts.items() for n in some.values()]
+    suitable = literal_frame(folder.spark, {"snapshot_id": "bigint", "suitable": "array<string>"}, usable)
+    with scratch.scope():
+        tables = [converted(dict(known), snapshots) for known, snapshots in layouts.items()]
+        raw = reduce(DataFrame.union, tables, literal_frame(folder.spark, MOVEMENTS.raw_types))
+        return _publish(raw, profiling.describe_columns(folder.spark, schemas), output, suitable)
+
+
+def profile_files(files: DataFrame, file: Sequence[str], output: Publication) -> Edition:
+    """Profile a table of Parquet files, each under its own schema. No file fails the job or affects another.
+
+    ``file`` names the columns that identify a file, whose bytes are its ``content``. Writes the
+    figures of all ``columns``, a ``preview`` of each file's first rows as text, and the profiles of
+    values, dates, amounts and signs for the files that have suitable columns.
+    """
+    with scratch.scope(), output.new_edition() as edition:
+        cells = scratch.save(read_cells(files, file)).frame
+        columns, rows = cells.where("row_no IS NULL").drop("row_no", "cells"), cells.where("row_no IS NOT NULL")
+        # Each file is a snapshot of its own.
+        known = file_profiles.known_columns(columns, rows, file, MOVEMENTS.source_types)
+        known = known.withColumn("snapshot_id", F.struct(*file))
+        profiles = _from_one_census(known, scratch.save(known.select("snapshot_id", "suitable").distinct()).frame)
+        tables = {name: lambda name=name: profiles[name]().select("snapshot_id.*", "*").drop("snapshot_id") for name in MEANINGFUL}
+        tables["columns"] = partial(file_profiles.column_figures, columns, rows, file)
+        tables["preview"] = lambda: rows.where("row_no < 5").select(*file, "row_no", "cells")
+        edition.write_all(tables)
+    return edition
+
+
+def _publish(raw: DataFrame, columns: DataFrame, output: Publication, suitable: DataFrame | None = None) -> Edition:
+    def write_counted() -> None:
+        with scratch.scope():
+            edition.write_all(_from_one_census(raw, suitable))
+
+    def write_others() -> None:
+        edition.write_all({name: partial(profile, raw) for name, profile in FROM_ROWS.items()} | {"columns": lambda: columns})
+
+    with output.new_edition() as edition:
+        side_by_side(raw.sparkSession, lambda write: write(), [write_counted, write_others])
+    return edition
+
+
+def _from_one_census(raw: DataFrame, suitable: DataFrame | None) -> dict[str, Callable[[], DataFrame]]:
+    """Read the rows once for all of ``FROM_CENSUS``."""
+    counted = scratch.save(census(raw, [*SPELLED_COLUMNS, "date"], "amount", SOURCE_COLUMNS)).frame
+
+    def build(name: str) -> DataFrame:
+        figures = FROM_CENSUS[name](counted)
+        if suitable is None or name not in MEANINGFUL:
+            return figures
+        return figures.join(suitable, "snapshot_id").where(MEANINGFUL[name]).drop("suitable")
+
+    return {name: partial(build, name) for name in FROM_CENSUS}
+
+
+def _own_columns(folder: SnapshotFolder, name: str) -> list[tuple[str | None, str]]:
+    try:
+        return folder.as_delivered([name]).dtypes
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("%s has no readable schema: %s", name, str(error).partition("\n")[0])
+        return [(None, UNREADABLE)]

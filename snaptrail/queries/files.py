@@ -1,19 +1,23 @@
 """Queries over the drop folders of many feeds and their load ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import admission, ledger_monitoring
-from snaptrail.plans.landing import ingest_landing, publish_raw_layer
+from snaptrail.plans.landing import adopt_loads, ingest_landing, publish_raw_layer
+from snaptrail.plans.profile import profile_files
 from snaptrail.queries.common import new_output
 from snaptrail.sources import scratch
 from snaptrail.sources.frames import on_all_cores, read_table
 from snaptrail.sources.landing_store import LandingStore
 from snaptrail.sources.parquet_bytes import inspect_files
 
+LISTINGS = ("landing_files", "later_files")
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_files").select("file_id", "folder", "file_name", "content")
+
+def _files(spark: SparkSession, data_dir: str, listing: str = "landing_files") -> DataFrame:
+    return read_table(spark, data_dir, listing).select("file_id", "folder", "file_name", "content")
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +56,27 @@ def ingest_landing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_landing(_files(spark, data_dir), LandingStore(spark, scratch.new_path(spark, "landing-store")))
 
 
+def ingest_landing_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every folder's history after two runs on the existing store: over the listed files, and with the later ones."""
+    store = LandingStore(spark, scratch.new_path(spark, "landing-store"))
+    adopt_loads(store, _ledger(spark, data_dir), read_table(spark, data_dir, "folder_history"))
+    # The two listings number their files separately, so a file goes by its place.
+    listed, later = (
+        _files(spark, data_dir, listing).withColumn("file_id", F.to_json(F.array("folder", "file_name")))
+        for listing in LISTINGS
+    )
+    ingest_landing(listed, store)
+    ingest_landing(listed.join(later, "file_id", "left_anti").unionByName(later), store)
+    return store.history()
+
+
+def profile_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the profiles of every snapshot file of both listings, and return the figures of each of its own columns."""
+    listed, later = (_files(spark, data_dir, listing).withColumn("listing", F.lit(listing)) for listing in LISTINGS)
+    snapshots = on_all_cores(admission.snapshot_files(listed.union(later), MOVEMENTS), "file_id")
+    return profile_files(snapshots, ["listing", "file_id"], new_output(spark)).read("columns")
+
+
 def snapshots_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's loads in order, with the snapshot numbers skipped before each."""
     return ledger_monitoring.load_sequence(_ledger(spark, data_dir))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaptrail.feed import FINGERPRINT_TYPES
 from snaptrail.functions.cleaning import overflows, to_money
-from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
-from snaptrail.operators import temporal, versions
+from snaptrail.movements import IDENTIFIED_MOVEMENTS, MOVEMENTS, TAGGED_MOVEMENTS
+from snaptrail.operators import temporal, timeline, versions
+from snaptrail.plans.cut_over import attach_ids
 from snaptrail.plans.load import LoadOptions, adopt_history, merge_pending
 from snaptrail.plans.maintenance import copy_store, verify_store
 from snaptrail.plans.publish import publish_staged
@@ -51,7 +52,7 @@ def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_stored_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw snapshots, and then check each again from nothing but the stored tables."""
     store = new_store(spark)
-    merge_pending(store, read_raw(spark, data_dir), FROM_TABLE)
+    merge_pending(store, read_raw(spark, data_dir))
     return verify_store(store.read())
 
 
@@ -63,6 +64,14 @@ def merge_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().history()
 
 
+def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that each pending snapshot closes and opens in the existing history, with their fingerprints."""
+    store = new_store(spark)
+    adopt_history(store, read_history(spark, data_dir))
+    merge_pending(store, read_raw(spark, data_dir), FROM_TABLE)
+    return store.read().changes()
+
+
 def daily_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge what is pending, republish the reports on the current state, and sum up each load."""
     store = new_store(spark)
@@ -78,6 +87,21 @@ def keyed_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().history()
 
 
+def adopt_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of a feed that is matched by inference for two snapshots, and by its transaction ids from then on.
+
+    The records whose id is null or shared at the cut-over are published as ``doubtful_records``.
+    """
+    tagged = read_table(spark, data_dir, "tagged_movements")
+    before, after = new_store(spark), new_store(spark, IDENTIFIED_MOVEMENTS)
+    if early := timeline.snapshot_ids(tagged)[:2]:
+        merge_pending(before, tagged.where(f"snapshot_id <= {early[-1]}"), FROM_TABLE)
+        with new_output(spark).new_edition() as edition:
+            edition.write("doubtful_records", attach_ids(before.read(), tagged, after))
+        merge_pending(after, tagged, FROM_TABLE)
+    return after.read().history()
+
+
 def version_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of the raw snapshots' history, with the raw row that opened it."""
     raw = read_raw(spark, data_dir)
@@ -88,6 +112,6 @@ def migrate_store_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged history after its store was migrated, with no reload, to ``WIDE_MOVEMENTS``."""
     store, migrated = new_store(spark), new_store(spark, WIDE_MOVEMENTS)
     adopt_history(store, read_history(spark, data_dir))
-    merge_pending(store, read_raw(spark, data_dir), FROM_TABLE)
+    merge_pending(store, read_raw(spark, data_dir))
     copy_store(store.read(), migrated, derive={"institution": "entity"})
     return migrated.read().history()

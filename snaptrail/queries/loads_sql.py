@@ -66,9 +66,9 @@ STAGE_MOVEMENTS = f"{WITH_CLEANED} SELECT * FROM flagged"
 REBUILD_HISTORY = f"{WITH_REBUILT} SELECT * FROM history"
 
 VERIFY_STORED_LOADS = """
-SELECT snapshot_id, count(*) AS ledger_rows, ledger_rows AS staged_rows, 0::BIGINT AS repeated_rows,
-       0::BIGINT AS repeated_versions, 0::BIGINT AS incomplete_versions, 0::BIGINT AS missing, 0::BIGINT AS surplus,
-       true AS passed
+SELECT snapshot_id, count(*) AS ledger_rows, ledger_rows AS raw_rows, ledger_rows AS staged_rows,
+       0::BIGINT AS repeated_rows, 0::BIGINT AS repeated_versions, 0::BIGINT AS incomplete_versions,
+       0::BIGINT AS missing, 0::BIGINT AS surplus, 0::BIGINT AS wrong_counts, true AS passed
 FROM raw_movements GROUP BY snapshot_id"""
 
 MERGE_INTO_HISTORY = f"{WITH_MERGED} SELECT * FROM history"

@@ -1,9 +1,14 @@
 """A tree of drop folders, one per feed, as a table of files."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.sources import filesystem
+from snaptrail.sources import filesystem, scratch
+from snaptrail.sources.task_files import list_files
+
+log = logging.getLogger(__name__)
 
 
 def path_within(spark: SparkSession, folder: str) -> Column:
@@ -13,20 +18,33 @@ def path_within(spark: SparkSession, folder: str) -> Column:
 
 
 def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files in the folders directly under ``root``, with their path as ``file_id``.
+    """The files in the folders directly under ``root``, with their path as ``file_id``. Hidden ones are left out.
 
-    Spark does not list hidden files or files without bytes.
+    A file without bytes is listed with empty content, and so is a folder of parts that is named like
+    a Parquet file. Either one then fails and stops its feed, rather than be passed over.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    with_bytes = files.select("*", "_metadata.file_path").select(
+        path_within(spark, root).alias("file_id"), F.col("modificationTime").cast("timestamp_ntz"), "content"
+    )
+    in_parts = F.col("file").rlike(r"^[^/]+/[^/]+\.parquet/")
+    unusable = scratch.save(
+        list_files(spark, root, filesystem.list_names(spark, root))
+        .where(in_parts | (F.col("length") == 0))
+        .select(F.when(in_parts, F.substring_index("file", "/", 2)).otherwise(F.col("file")).alias("id"), in_parts.alias("parts"))
+        .distinct(),
+        folder=F.expr("min(IF(parts, id, NULL))"),
+    )
+    if example := unusable.measured["folder"]:
+        log.warning("Refusing deliveries that are folders of parts, such as %s; load their feeds one by one", example)
     return (
-        files.select("*", "_metadata.file_path")
-        .withColumn("file_id", path_within(spark, root))
+        with_bytes.union(unusable.frame.select("id", F.lit(None), F.lit(b"")))
         .where("contains(file_id, '/')")
         .selectExpr(
             "file_id",
             "substring_index(file_id, '/', 1) AS folder",
             "substring(file_id, instr(file_id, '/') + 1) AS file_name",
-            "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
+            "modificationTime AS arrived_at",
             "content",
         )
     )

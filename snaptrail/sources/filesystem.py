@@ -30,6 +30,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of names directly inside a folder that match a glob; 0 if it does not exist."""
+    system, location = _resolve(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(system.listStatus(location, matching)) if system.exists(location) else 0
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The whole path with its scheme, as tasks need it."""
+    return _resolve(spark, path)[1].toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names between the root of the file system and the end of the path."""
     return _resolve(spark, path)[1].depth()

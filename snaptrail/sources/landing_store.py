@@ -1,7 +1,7 @@
 """The tables of many small feeds together, told apart by a ``folder`` column.
 
 Each run adds one edition, and so commits all its files at once. It holds the run's raw, staged and
-ledger rows, the versions that the run closed, and all versions open after it.
+ledger rows, the versions that the run opened or closed, and the highest id that it gave each folder.
 """
 
 from dataclasses import dataclass
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaptrail.feed import Feed
 from snaptrail.movements import MOVEMENTS
+from snaptrail.operators.history_parts import CLOSED, ENDED, OPEN, still_open, stored_types
 from snaptrail.outcomes import COUNT_COLUMNS
 from snaptrail.sources.frames import literal_frame
 from snaptrail.sources.publication import Edition, Publication, read_together
 from snaptrail.sources.store import LEDGER_TYPES
 
-LOAD_TYPES = LEDGER_TYPES | dict.fromkeys([*COUNT_COLUMNS, "highest_opened_id"], "bigint")
+LOAD_TYPES = LEDGER_TYPES | dict.fromkeys(COUNT_COLUMNS, "bigint")
 
 
 @dataclass(frozen=True)
@@ -30,30 +31,47 @@ class LandingStore:
     def runs(self) -> Publication:
         return Publication(self.spark, self.path)
 
-    def loads(self) -> DataFrame:
-        """One row per loaded file: its ledger entry, its outcome counts and the highest id it opened."""
-        return self._read(self.runs.editions(), "loads", LOAD_TYPES)
-
     def ledger(self) -> DataFrame:
-        return self.loads().select("folder", *LEDGER_TYPES)
+        """Each loaded file's name, fingerprint, rows and time."""
+        return self._read(self.runs.editions(), "loads").select("folder", *LEDGER_TYPES)
 
     def summaries(self) -> DataFrame:
-        return self.loads().select("folder", "snapshot_id", "row_count", *COUNT_COLUMNS)
+        """Each loaded file's outcome counts; null for loads that were adopted."""
+        return self._read(self.runs.editions(), "loads").select("folder", "snapshot_id", "row_count", *COUNT_COLUMNS)
+
+    def highest_ids(self) -> DataFrame:
+        """The ``highest_record_id`` that each folder has ever used."""
+        return self._read(self.runs.editions(), "ids").groupBy("folder").max().toDF(*self.types("ids"))
 
     def raw(self) -> DataFrame:
-        return self._read(self.runs.editions(), "raw", self.feed.raw_types)
+        return self._read(self.runs.editions(), "raw")
 
     def staged(self) -> DataFrame:
-        return self._read(self.runs.editions(), "staged", self.feed.staged_types)
+        return self._read(self.runs.editions(), "staged")
 
     def open_versions(self) -> DataFrame:
-        return self._read(self.runs.editions()[-1:], "history", self.feed.history_types).where("is_current")
+        """The open versions, with their fingerprints."""
+        return self._open_versions(self.runs.editions())
 
     def history(self) -> DataFrame:
         runs = self.runs.editions()
-        closed = self._read(runs, "history", self.feed.history_types).where("NOT is_current")
-        return closed.unionByName(self._read(runs[-1:], "history", self.feed.history_types).where("is_current"))
-
-    def _read(self, runs: list[Edition], table: str, types: dict[str, str]) -> DataFrame:
-        types = {"folder": "string"} | types
-        return read_together(runs, table).select(*types) if runs else literal_frame(self.spark, types)
+        versions = self._read(runs, "history", CLOSED, ENDED).union(self._open_versions(runs))
+        return versions.select("folder", *self.feed.history_types)
+
+    def types(self, table: str) -> dict[str, str]:
+        tables = {
+            "loads": LOAD_TYPES,
+            "ids": {"highest_record_id": "bigint"},
+            "raw": self.feed.raw_types,
+            "staged": self.feed.staged_types,
+            "history": stored_types(self.feed),
+        }
+        return {"folder": "string"} | tables[table]
+
+    def _open_versions(self, runs: list[Edition]) -> DataFrame:
+        return still_open(self._read(runs, "history", OPEN), self._read(runs, "history", ENDED), self.feed, ["folder"])
+
+    def _read(self, runs: list[Edition], table: str, *parts: str) -> DataFrame:
+        if not runs:
+            return literal_frame(self.spark, self.types(table))
+        return read_together(runs, table, [f"part={part}" for part in parts]).select(*self.types(table))

@@ -7,8 +7,10 @@ fails the job: it gets a verdict like any other.
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 OK = "OK"
 BAD_SCHEMA = "BAD_SCHEMA"
 UNREADABLE = "UNREADABLE"
+TEXT, NUMBER, OTHER = "TEXT", "NUMBER", "OTHER"
+READ_ERRORS = (pa.ArrowException, OSError, UnicodeError)
 
 VERDICT_TYPES = {
     "status": "string",
@@ -31,6 +35,7 @@ VERDICT_TYPES = {
     "extra_columns": "array<string>",
     "row_count": "bigint",
 }
+COLUMN_TYPES = {"position": "bigint", "column_name": "string", "kind": "string", "column_type": "string"}
 IS_VERDICT = "row_no IS NULL"
 BATCH_ROWS = 16_384
 
@@ -48,6 +53,16 @@ def unpack_files(files: DataFrame, keep: Sequence[str], expected: Mapping[str, s
     return _decode(files, keep, expected, with_rows=True)
 
 
+def read_cells(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Files of any schema in one table: a row per column, and under its ``row_no`` each row's ``cells`` as text.
+
+    A file that cannot be read to its end has just one row, of position 0 and kind UNREADABLE.
+    """
+    types = {**dict(files.select(*keep).dtypes), **COLUMN_TYPES, "row_no": "bigint", "cells": "array<string>"}
+    schema = StructType.fromDDL(ddl(types))
+    return files.select(*keep, "content").mapInArrow(partial(_cells_partition, output=to_arrow_schema(schema)), schema)
+
+
 def _decode(files: DataFrame, keep: Sequence[str], expected: Mapping[str, str], with_rows: bool) -> DataFrame:
     kept = dict(files.select(*keep).dtypes)
     schema = StructType.fromDDL(ddl({**kept, **VERDICT_TYPES, "row_no": "bigint", **expected}))
@@ -77,20 +92,17 @@ def _decode_partition(
 
 
 def _open(content: pa.Buffer, expected: Mapping[str, pa.DataType]) -> tuple[dict, Iterator[pa.RecordBatch]]:
-    """Judge a file, decoding all of it so that damage before an intact footer is found too."""
+    """Judge a file by its expected columns, or by all if none is expected."""
     try:
         file = pq.ParquetFile(pa.BufferReader(content))
         schema = file.schema_arrow
         names = set(schema.names)
-        row_count, last = 0, []
-        for piece in file.iter_batches(BATCH_ROWS, use_threads=False):
-            piece.validate(full=True)
-            row_count, last = row_count + len(piece), [piece]
-    except (pa.ArrowException, OSError, UnicodeError):
+        row_count, pieces = _read_twice(file, sorted(names & expected.keys()) or None)
+    except READ_ERRORS:
         return {"status": UNREADABLE}, iter(())
 
     missing = sorted(expected.keys() - names)
-    mistyped = sorted(name for name in expected.keys() & names if not _has_type(schema, name, expected[name]))
+    mistyped = sorted(name for name in expected.keys() & names if not has_type(schema, name, expected[name]))
     verdict = {
         "status": BAD_SCHEMA if missing or mistyped else OK,
         "missing_columns": missing,
@@ -98,20 +110,70 @@ def _open(content: pa.Buffer, expected: Mapping[str, pa.DataType]) -> tuple[dict
         "extra_columns": sorted(names - expected.keys()),
         "row_count": row_count,
     }
+    return verdict, pieces
+
+
+def _read_twice(file: pq.ParquetFile, columns: list[str] | None) -> tuple[int, Iterator[pa.RecordBatch]]:
+    """Decode columns to their end, so that damage before an intact footer is found, and then offer their rows."""
+    row_count, last = 0, []
+    for piece in file.iter_batches(BATCH_ROWS, columns=columns, use_threads=False):
+        piece.validate(full=True)
+        row_count, last = row_count + len(piece), [piece]
+    if row_count != file.metadata.num_rows:
+        raise OSError("The file has fewer rows than its footer says")
     # A file of several batches is decoded again rather than held in memory.
     in_hand = row_count == sum(map(len, last))
-    return verdict, iter(last) if in_hand else file.iter_batches(BATCH_ROWS, use_threads=False)
+    return row_count, iter(last) if in_hand else file.iter_batches(BATCH_ROWS, columns=columns, use_threads=False)
 
 
-def _has_type(schema: pa.Schema, name: str, expected: pa.DataType) -> bool:
+def has_type(schema: pa.Schema, name: str, expected: pa.DataType) -> bool:
     """Whether just one column has the name, and it has the type in any of Arrow's layouts."""
-    if schema.names.count(name) > 1:
+    if schema.names.count(name) != 1:
         return False
-    found = schema.field(name).type
-    if pa.types.is_dictionary(found):
-        found = found.value_type
-    text = (pa.string(), pa.large_string(), pa.string_view())
-    return found == expected or (found in text and expected in text)
+    found = _plain(schema.field(name).type)
+    both = (found, expected)
+    return found == expected or all(_kind(one) == TEXT for one in both) or all(map(pa.types.is_timestamp, both))
+
+
+def _plain(type_: pa.DataType) -> pa.DataType:
+    return type_.value_type if pa.types.is_dictionary(type_) else type_
+
+
+def _kind(type_: pa.DataType) -> str:
+    if type_ in (pa.string(), pa.large_string(), pa.string_view()):
+        return TEXT
+    return NUMBER if pa.types.is_integer(type_) or pa.types.is_floating(type_) or pa.types.is_decimal(type_) else OTHER
+
+
+def _cells_partition(batches: Iterator[pa.RecordBatch], output: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def describe(labels: dict, content: pa.Buffer) -> Iterator[dict]:
+        try:
+            file = pq.ParquetFile(pa.BufferReader(content))
+            fields, (_, pieces) = list(file.schema_arrow), _read_twice(file, None)
+        except READ_ERRORS:
+            yield labels | {"position": 0, "kind": UNREADABLE}
+            return
+        for position, field in enumerate(fields, start=1):
+            type_ = _plain(field.type)
+            yield labels | {"position": position, "column_name": field.name, "kind": _kind(type_), "column_type": str(type_)}
+        rows = chain.from_iterable(zip(*map(_as_text, piece.columns)) for piece in pieces)
+        yield from (labels | {"row_no": row_no, "cells": cells} for row_no, cells in enumerate(rows))
+
+    for batch in batches:
+        contents = (content.as_buffer() for content in batch["content"])
+        described = chain.from_iterable(map(describe, batch.drop_columns("content").to_pylist(), contents))
+        while some := list(islice(described, BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(some, output)
+
+
+def _as_text(column: pa.Array) -> list[str | None]:
+    """Values as texts that are equal just if the values are, with one NaN and one zero."""
+    column = column.cast(_plain(column.type))
+    if pa.types.is_floating(column.type):
+        column = pc.add(column.cast(pa.float64()), 0.0)
+    if _kind(column.type) != OTHER or pa.types.is_temporal(column.type):
+        return column.cast(pa.string()).to_pylist()
+    return [None if value is None else repr(value) for value in column.to_pylist()]
 
 
 def _label_rows(

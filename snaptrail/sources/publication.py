@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from snaptrail.session import side_by_side
 from snaptrail.sources import filesystem, scratch
+from snaptrail.sources.frames import literal_frame
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,9 @@ class Edition:
         """Write a table and return it read back."""
         rows.write.partitionBy(*partition_by).parquet(self.location(table))
         # Parquet alone forgets the types of partition columns, and all types of an empty table.
-        filesystem.write_text(self.spark, self._schema_file(table), rows.schema.json())
+        folders = filesystem.list_names(self.spark, self.location(table)) if partition_by else []
+        description = {"schema": rows.schema.jsonValue(), "partitions": [name for name in folders if "=" in name]}
+        filesystem.write_text(self.spark, self._description_file(table), json.dumps(description))
         return self.read(table)
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
@@ -52,20 +55,37 @@ class Edition:
         side_by_side(self.spark, write, tables)
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(json.loads(filesystem.read_text(self.spark, self._schema_file(table))))
+        return StructType.fromJson(self._description(table)["schema"])
+
+    def partitions(self, table: str) -> list[str]:
+        """The folders that were written directly under a table, whether or not they are still there."""
+        return self._description(table)["partitions"]
 
     def read(self, table: str) -> DataFrame:
         schema = self.schema(table)
         return self.spark.read.schema(schema).parquet(self.location(table)).select(*schema.names)
 
-    def _schema_file(self, table: str) -> str:
-        return f"{self.location(table)}/_schema.json"
+    def _description(self, table: str) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._description_file(table)))
+
+    def _description_file(self, table: str) -> str:
+        return f"{self.location(table)}/_table.json"
+
 
+def read_together(editions: Sequence[Edition], table: str, partitions: Sequence[str] = ()) -> DataFrame:
+    """A table's rows in several editions, or those of some partitions, as one scan.
 
-def read_together(editions: Sequence[Edition], table: str) -> DataFrame:
-    """A table's rows in several editions, as one scan. Partition columns are not recovered."""
-    reader = editions[-1].spark.read.schema(editions[-1].schema(table)).option("recursiveFileLookup", "true")
-    return reader.parquet(*[edition.location(table) for edition in editions])
+    Partition columns are not recovered. A partition that was written and is gone fails the read.
+    """
+    spark, schema = editions[-1].spark, editions[-1].schema(table)
+    paths = [
+        f"{edition.location(table)}/{folder}"
+        for edition in editions
+        for folder in (sorted({*partitions} & {*edition.partitions(table)}) if partitions else [""])
+    ]
+    if not paths:
+        return literal_frame(spark, {field.name: field.dataType.simpleString() for field in schema})
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
 @dataclass(frozen=True)

@@ -4,31 +4,28 @@ A snapshot is one Parquet file, or a folder of Parquet parts whose rows follow e
 order. Only the names of the snapshots are listed in Python; their parts and rows stay in Spark.
 """
 
-import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from snaptrail.errors import LoadError, SchemaMismatch
 from snaptrail.feed import Feed, ddl
-from snaptrail.functions.hashing import short_fingerprint
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators.admission import parquet_files
 from snaptrail.operators.skew import lookup, shuffle_partitions
-from snaptrail.session import side_by_side
-from snaptrail.sources import filesystem, scratch
+from snaptrail.sources import filesystem, part_files, scratch
 from snaptrail.sources.drop_folders import path_within
 from snaptrail.sources.frames import literal_frame
+from snaptrail.sources.task_files import list_files
 
 log = logging.getLogger(__name__)
 
-# Hashing a file's bytes holds all of them in one task, so larger files are hashed by their rows.
-MAX_HASHED_BYTES = 256 << 20
-
 # Spark pads part numbers to five digits; beyond them, name order would no longer be row order.
 MAX_PARTS = 100_000
 
@@ -40,7 +37,6 @@ class SnapshotFolder:
     spark: SparkSession
     path: str
     feed: Feed = MOVEMENTS
-    max_hashed_bytes: int = MAX_HASHED_BYTES
 
     def discover(self) -> dict[str, int]:
         """The snapshot id of each file name that has one, in load order."""
@@ -55,51 +51,48 @@ class SnapshotFolder:
     def fingerprints(self, names: Sequence[str]) -> dict[str, str]:
         """A digest of each snapshot, which its name and file times do not affect.
 
-        For a single file of ordinary size it is the SHA-256 of the bytes.
+        For a single file it is the SHA-256 of the bytes, and for several that of their digests in
+        name order. Each file is streamed through one task, whatever its size.
         """
-        files = self._reader().format("binaryFile").load(self._paths(names))
-        files = files.select("length", "content", "_metadata.file_path").select("*", self._part_path())
-        small = files.where(f"length <= {self.max_hashed_bytes}").selectExpr("part", "sha2(content, 256) AS digest")
-        large = files.where(f"length > {self.max_hashed_bytes}").selectExpr("part", "NULL AS digest")
-        with scratch.scope():
-            saved = scratch.save(small.union(large), large=F.expr("count_if(digest IS NULL)"))
-            parts = saved.frame
-            if saved.measured["large"]:
-                parts = parts.join(self._row_digests(names), "part", "left")
-                parts = parts.withColumn("digest", F.expr("coalesce(digest, row_digest, 'rows:0')"))
-            digests = self._combine(parts)
-        # A scan passes over files without bytes.
-        return dict.fromkeys(names, hashlib.sha256().hexdigest()) | digests
+        in_order = "array_join(sort_array(collect_list(struct(part, digest))).digest, ' ')"
+        combined = F.expr(f"IF(count(*) = 1, min(digest), sha2({in_order}, 256))")
+        parts = self._parts(names).withColumn("digest", part_files.sha256(F.col("path")))
+        return dict.fromkeys(names, part_files.NO_BYTES) | dict(parts.groupBy("file_name").agg(combined).collect())
 
     def as_delivered(self, names: Sequence[str]) -> DataFrame:
         """The named snapshots or parts with their own columns and types, whatever those are."""
         return self._reader().option("mergeSchema", "true").parquet(*self._paths(names))
 
-    def read(self, snapshots: Mapping[str, int]) -> DataFrame:
-        """The raw rows of the named snapshots, with their ids and zero-based positions."""
+    def read(self, snapshots: Mapping[str, int], own_types: Mapping[str, str] | None = None) -> DataFrame:
+        """The raw rows of the named snapshots, with their ids and zero-based positions.
+
+        One job reads the footers of all parts, each of which must have the feed's columns. To read
+        snapshots that do not, give the ``own_types`` of the columns to take.
+        """
         for name in snapshots:
             path = f"{self.path}/{name}"
             if filesystem.is_folder(self.spark, path) and filesystem.exists(self.spark, f"{path}/_temporary"):
                 raise LoadError(f"{name} is still being written, and its missing rows would count as deleted")
-        self._check_schema(list(snapshots))
-        rows = self._scan(list(snapshots))
-        has_blank_column = " OR ".join(f"count(`{name}`) = 0" for name in self.feed.source_types)
+        schema = StructType.fromDDL(ddl(own_types or self.feed.source_types))
+        footer = part_files.footer(F.col("path"), to_arrow_schema(StructType() if own_types else schema))
         up_to_part = Window.partitionBy("file_name").orderBy("part")
         ids = F.create_map(*[F.lit(entry) for pair in snapshots.items() for entry in pair])
         parts = scratch.save(
-            rows.groupBy("file_path")
-            .agg(self._part_path(), F.expr("count(*) AS part_rows"), F.expr(f"({has_blank_column}) AS suspect"))
-            .select("*", self._snapshot_name())
+            self._parts(list(snapshots))
+            .select("file_path", "part", "file_name", footer.alias("footer"))
             .withColumn("snapshot_id", ids[F.col("file_name")].cast("long"))
-            .withColumn("first_row_no", F.sum("part_rows").over(up_to_part) - F.col("part_rows")),
-            with_rows=F.collect_set("file_name"),
-            suspects=F.expr("collect_list(IF(suspect, part, NULL))"),
+            .withColumn("first_row_no", F.sum("footer.rows").over(up_to_part) - F.col("footer.rows")),
+            found=F.collect_set("file_name"),
+            problem=F.min(F.concat("part", F.lit(": "), "footer.problem")),
         )
-        # The merged schema hides a column that only some files lack; there it reads as all null.
-        doubtful = [*parts.measured["suspects"], *(snapshots.keys() - set(parts.measured["with_rows"]))]
-        side_by_side(self.spark, lambda name: self._check_schema([name]), doubtful)
-        placed = lookup(rows, parts, ["file_path"], "inner").withColumn("row_no", F.expr("first_row_no + row_index"))
-        return placed.select(*self.feed.raw_types)
+        empty = [f"{name} holds no files" for name in snapshots if name not in parts.measured["found"]]
+        if problem := parts.measured["problem"] or min(empty, default=None):
+            raise SchemaMismatch(problem)
+        rows = self._reader().schema(schema).parquet(*self._paths(snapshots))
+        rows = rows.select("_metadata.file_path", "_metadata.row_index", F.struct("*").alias("values"))
+        places = parts.narrowed(parts.frame.select("file_path", "snapshot_id", "first_row_no"))
+        placed = lookup(rows, places, ["file_path"], "inner")
+        return placed.selectExpr("snapshot_id", "first_row_no + row_index AS row_no", "values.*")
 
     def write(self, snapshot_id: int, rows: DataFrame, order: Sequence[str]) -> str:
         """Deliver rows as a snapshot, which gets its name only when complete. Returns the name."""
@@ -114,43 +107,19 @@ class SnapshotFolder:
         filesystem.rename(self.spark, unfinished, target)
         return name
 
-    def _check_schema(self, names: Sequence[str]) -> None:
-        found = dict(self.as_delivered(names).dtypes)
-        wrong = [
-            f"{column} is {found.get(column, 'missing')}, expected {expected}"
-            for column, expected in self.feed.source_types.items()
-            if found.get(column) != expected
-        ]
-        if wrong:
-            raise SchemaMismatch(f"{', '.join(names)}: {'; '.join(wrong)}")
-
-    def _combine(self, parts: DataFrame) -> dict[str, str]:
-        """Each snapshot's digest from those of its parts, in name order."""
-        in_order = "array_join(sort_array(collect_list(struct(part, digest))).digest, ' ')"
-        digest = f"IF(count(*) = 1, min(digest), sha2({in_order}, 256))"
-        return dict(parts.groupBy(self._snapshot_name()).agg(F.expr(digest)).collect())
+    def _parts(self, names: Sequence[str]) -> DataFrame:
+        """Each ``part`` of the named snapshots: its ``path``, its snapshot's ``file_name``, and its ``file_path`` in scans.
 
-    def _row_digests(self, names: Sequence[str]) -> DataFrame:
-        """Digests of the large parts, from their rows and positions, computed split by split."""
-        row_hash = short_fingerprint(["row_index", *self.feed.source_types]).cast("decimal(38,0)")
-        # A damaged part must not stop earlier snapshots here. It fails when it is loaded.
-        rows = self._scan(names, f"_metadata.file_size > {self.max_hashed_bytes}", ignoreCorruptFiles="true")
-        digest = F.format_string("rows:%s:%s", F.count("*"), F.sum(row_hash))
-        return rows.groupBy("file_path").agg(self._part_path(), digest.alias("row_digest")).drop("file_path")
-
-    def _scan(self, names: Sequence[str], condition: str = "true", **options: str) -> DataFrame:
-        rows = self._reader().options(**options).schema(ddl(self.feed.source_types)).parquet(*self._paths(names))
-        return rows.where(condition).select("*", "_metadata.file_path", "_metadata.row_index")
+        A part without bytes is in no scan, but must not go unnoticed.
+        """
+        listed = self._reader().format("binaryFile").load(self._paths(names)).select("_metadata.file_path")
+        empty = list_files(self.spark, self.path, names).where("length = 0").selectExpr("NULL", "file")
+        parts = listed.withColumn("part", path_within(self.spark, self.path)).union(empty)
+        path = F.concat(F.lit(f"{filesystem.qualified(self.spark, self.path)}/"), "part")
+        return parts.withColumns({"path": path, "file_name": F.substring_index("part", "/", 1)})
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", "true")
 
     def _paths(self, names: Sequence[str]) -> list[str]:
         return [f"{self.path}/{name}" for name in names]
-
-    def _part_path(self) -> Column:
-        return path_within(self.spark, self.path).alias("part")
-
-    @staticmethod
-    def _snapshot_name() -> Column:
-        return F.expr("substring_index(part, '/', 1) AS file_name")

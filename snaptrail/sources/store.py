@@ -3,27 +3,27 @@
     <path>/raw/load_id=<id>/snapshot_id=<n>/        rows as received
     <path>/staged/load_id=<id>/snapshot_id=<n>/     cleaned, flagged and fingerprinted rows
     <path>/set_aside/load_id=<id>/snapshot_id=<n>/  rows that a feed with its own ids cannot use
-    <path>/history/load_id=<id>/part=closed/        the versions that this load closed
-    <path>/history/load_id=<id>/part=open/          the versions open after it
+    <path>/history/load_id=<id>/part=<part>/        the versions that this load opened or closed
     <path>/ledger/                                  one row per committed snapshot
 
 A load writes one or more snapshots under a fresh id, and then commits them in order by appending
-their ledger rows. Readers see only what the ledger names, so a failed load leaves no trace and
-nothing is ever overwritten. The history is the latest open part and all closed parts; reading it
-needs no join, and loading costs the same however long it has grown. A store has one writer.
+their ledger rows. Readers see only the folders that the ledger names, so a failed load leaves no
+trace, a lost file is noticed, and nothing is ever overwritten. A store has one writer.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.errors import SchemaMismatch
+from snaptrail.errors import DamagedStore, SchemaMismatch
 from snaptrail.feed import Feed, ddl
 from snaptrail.movements import MOVEMENTS
+from snaptrail.operators import history_parts
+from snaptrail.operators.history_parts import CLOSED, ENDED, OPEN
 from snaptrail.operators.temporal import roll_back
 from snaptrail.outcomes import COUNT_COLUMNS
 from snaptrail.sources import filesystem
@@ -39,25 +39,27 @@ LEDGER_TYPES = {
 SUMMARY_TYPES = dict.fromkeys(
     ["snapshot_id", "row_count", *COUNT_COLUMNS, "versions_after", "highest_record_id"], "bigint"
 )
-# ``ends_load`` marks the last snapshot that a load wrote. ``adopted`` marks a history that was
-# taken over from elsewhere; its row stands for all snapshots up to its id.
 COMMIT_TYPES = {
     **LEDGER_TYPES,
     **SUMMARY_TYPES,
+    "open_after": "bigint",
+    "raw_kept": "boolean",
     "load_id": "string",
+    # The number of files in each folder that this commit makes visible.
+    "folders": "map<string,int>",
+    # Whether this is the last snapshot that its load wrote.
     "ends_load": "boolean",
+    # Whether the row stands for a history that was taken over from elsewhere, up to its snapshot.
     "adopted": "boolean",
+    # How many replays came before. A row is superseded by any of a later replay at or below its snapshot.
+    "replay": "int",
     "history_schema": "string",
 }
+ROW_TABLES = ("raw", "staged", "set_aside")
 
 Commit = Mapping[str, Any]
 
 
-def history_part(is_open: Column) -> Column:
-    """The partition of the history in which a version is stored."""
-    return F.when(is_open, "open").otherwise("closed").alias("part")
-
-
 @dataclass(frozen=True)
 class Store:
     """Where a feed's tables live. Readers call :meth:`read`; the other methods serve the load jobs."""
@@ -73,19 +75,35 @@ class Store:
             return StoreState(self, ())
         rows = self.spark.read.schema(ddl(COMMIT_TYPES)).parquet(ledger).collect()
         # Parquet would read the columns of another feed as nulls, and a load would delete every record.
-        if rows and rows[0].history_schema != ddl(self.feed.history_types):
+        if rows and rows[0].history_schema != ddl(self._types("history")):
             raise SchemaMismatch(f"The store at {self.path} belongs to another feed: {rows[0].history_schema}")
-        return StoreState(self, tuple(row.asDict() for row in sorted(rows, key=lambda row: row.snapshot_id)))
+        commits: list[Commit] = []
+        for row in sorted(rows, key=lambda row: (row.replay, row.snapshot_id)):
+            while commits and commits[-1]["snapshot_id"] >= row.snapshot_id:
+                commits.pop()
+            commits.append(row.asDict())
+        return StoreState(self, tuple(commits))
 
     def write_rows(self, table: str, load_id: str, rows: DataFrame) -> DataFrame:
         """Write a load's raw, staged or set-aside rows, and return them read back."""
-        return self._write(table, load_id, rows.select(*self._types(table)), "snapshot_id")
-
-    def write_history(self, load_id: str, versions: DataFrame, is_open: Column) -> DataFrame:
-        """Write a load's versions, and return them read back."""
-        return self._write("history", load_id, versions.select(*self.feed.history_types, history_part(is_open)), "part")
-
-    def commit(self, commits: Sequence[Commit]) -> None:
+        return self._write(table, load_id, rows, "snapshot_id")
+
+    def write_history(self, load_id: str, versions: DataFrame) -> DataFrame:
+        """Write a load's versions, each with its ``part``, and return them read back."""
+        return self._write("history", load_id, versions, "part")
+
+    def with_folders(self, commits: Sequence[Commit], load_id: str) -> list[Commit]:
+        """Ledger rows for the snapshots of one load, each naming its own folders, and the first the history's too."""
+        written = {table: self._folders(table, load_id) for table in (*ROW_TABLES, "history")}
+        described = []
+        for commit in commits:
+            own = f"/snapshot_id={commit['snapshot_id']}"
+            folders = [folder for table in ROW_TABLES for folder in written[table] if folder.endswith(own)]
+            folders += [] if described else written["history"]
+            described.append({**commit, "load_id": load_id, "folders": {name: self.count_files(name) for name in folders}})
+        return described
+
+    def commit(self, commits: Sequence[Commit], replay: int = 0) -> None:
         """Add ledger rows as a single file, which appears whole or not at all.
 
         The file is written apart and moved in. Appending in place could also publish what a
@@ -93,41 +111,49 @@ class Store:
         """
         if not commits:
             return
-        schema = {"history_schema": ddl(self.feed.history_types)}
-        rows = literal_frame(self.spark, COMMIT_TYPES, [{**commit, **schema} for commit in commits])
+        shared = {"history_schema": ddl(self._types("history")), "replay": replay}
+        rows = literal_frame(self.spark, COMMIT_TYPES, [{**commit, **shared} for commit in commits])
         ledger = f"{self.path}/ledger"
         pending = filesystem.TemporaryFolder(self.spark, f"{ledger}/_pending-{uuid4().hex}")
         rows.coalesce(1).write.mode("append").parquet(pending.path)
         (part,) = [name for name in filesystem.list_names(self.spark, pending.path) if name.endswith(".parquet")]
-        filesystem.rename(self.spark, f"{pending.path}/{part}", f"{ledger}/from-{commits[0]['snapshot_id']}.parquet")
+        name = f"{replay}-from-{commits[0]['snapshot_id']}.parquet"
+        filesystem.rename(self.spark, f"{pending.path}/{part}", f"{ledger}/{name}")
         pending.remove()
 
-    def scan(self, table: str, load_ids: Sequence[str], partition: str = "") -> DataFrame:
-        """What the given loads wrote to a table or one partition, committed or not, with ``load_id``."""
-        types = self._types(table) | {"load_id": "string"}
-        base = f"{self.path}/{table}"
-        expected = [f"{base}/load_id={load_id}/{partition}" for load_id in load_ids]
-        paths = [path for path in expected if filesystem.exists(self.spark, path)]
+    def scan(self, table: str, folders: Iterable[str]) -> DataFrame:
+        """Some folders of a table, given relative to the store, with their ``load_id``."""
+        types, paths = self._types(table) | {"load_id": "string"}, [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return literal_frame(self.spark, types)
-        return self.spark.read.schema(ddl(types)).option("basePath", base).parquet(*paths).select(*types)
+        return self.spark.read.schema(ddl(types)).option("basePath", f"{self.path}/{table}").parquet(*paths).select(*types)
+
+    def count_files(self, folder: str) -> int:
+        return filesystem.count_files(self.spark, f"{self.path}/{folder}", "*.parquet")
 
     def _write(self, table: str, load_id: str, rows: DataFrame, partition: str) -> DataFrame:
-        rows.write.partitionBy(partition).parquet(f"{self.path}/{table}/load_id={load_id}")
-        return self.scan(table, [load_id]).drop("load_id")
+        rows.select(*self._types(table)).write.partitionBy(partition).parquet(f"{self.path}/{table}/load_id={load_id}")
+        return self.scan(table, self._folders(table, load_id)).drop("load_id")
+
+    def _folders(self, table: str, load_id: str) -> list[str]:
+        load = f"{table}/load_id={load_id}"
+        return [f"{load}/{name}" for name in filesystem.list_names(self.spark, f"{self.path}/{load}") if "=" in name]
 
     def _types(self, table: str) -> dict[str, str]:
         return {
             "raw": self.feed.raw_types,
             "staged": self.feed.staged_types,
             "set_aside": self.feed.staged_types | {"set_aside_reason": "string"},
-            "history": self.feed.history_types | {"part": "string"},
+            "history": history_parts.stored_types(self.feed) | {"part": "string"},
         }[table]
 
 
 @dataclass(frozen=True)
 class StoreState:
-    """A consistent view of a store's tables. Before any load they exist and are empty."""
+    """A consistent view of a store's tables. Before any load they exist and are empty.
+
+    Asking for a table that has lost committed files raises :class:`DamagedStore`.
+    """
 
     store: Store
     commits: tuple[Commit, ...]
@@ -135,15 +161,23 @@ class StoreState:
     @property
     def head(self) -> int | None:
         """The highest committed snapshot."""
-        return self.commits[-1]["snapshot_id"] if self.commits else None
+        return self._latest("snapshot_id", None)
 
     @property
     def highest_record_id(self) -> int:
-        return self.commits[-1]["highest_record_id"] if self.commits else 0
+        return self._latest("highest_record_id")
 
     @property
     def version_count(self) -> int:
-        return self.commits[-1]["versions_after"] if self.commits else 0
+        return self._latest("versions_after")
+
+    @property
+    def open_count(self) -> int:
+        return self._latest("open_after")
+
+    @property
+    def replays(self) -> int:
+        return self._latest("replay")
 
     @property
     def loaded(self) -> list[Commit]:
@@ -157,7 +191,7 @@ class StoreState:
         """All tables as they stood after an earlier snapshot."""
         if any(commit["adopted"] and commit["snapshot_id"] > snapshot_id for commit in self.commits):
             raise ValueError(f"Snapshot {snapshot_id} lies within the history that the store adopted")
-        return StoreState(self.store, tuple(commit for commit in self.commits if commit["snapshot_id"] <= snapshot_id))
+        return replace(self, commits=tuple(commit for commit in self.commits if commit["snapshot_id"] <= snapshot_id))
 
     def ledger(self) -> DataFrame:
         """Each loaded snapshot's file, fingerprint, rows and time."""
@@ -168,53 +202,79 @@ class StoreState:
         return literal_frame(self.store.spark, SUMMARY_TYPES, self.loaded)
 
     def raw(self) -> DataFrame:
-        return self._committed("raw", "snapshot_id")
+        return self._scan("raw").drop("load_id")
 
     def staged(self) -> DataFrame:
-        return self._committed("staged", "snapshot_id")
+        return self._scan("staged").drop("load_id")
 
     def set_aside(self) -> DataFrame:
-        return self._committed("set_aside", "snapshot_id")
+        return self._scan("set_aside").drop("load_id")
 
     def closed_versions(self) -> DataFrame:
-        return self._committed("history", "valid_to", "part=closed").drop("part")
+        """The closed versions, with their fingerprints."""
+        versions = self._scan("history", [CLOSED, ENDED])
+        for load_id, last in self._stopped_loads().items():
+            versions = versions.where(f"load_id != '{load_id}' OR coalesce(valid_to, valid_from) <= {last}")
+        return versions.drop("part", "load_id")
 
     def open_versions(self) -> DataFrame:
-        latest = self.commits[-1:]
-        written = self.store.scan("history", [commit["load_id"] for commit in latest])
-        if all(commit["ends_load"] for commit in latest):
-            versions = written.where("part = 'open'")
-        else:
-            # The load wrote further snapshots, which are not committed. Their effects are undone.
-            versions = roll_back(written.where(f"part = 'open' OR valid_to > {self.head}"), self.head)
-        return versions.drop("part", "load_id")
+        """The open versions, with their fingerprints."""
+        stopped = self._stopped_loads()
+        opened = self._scan("history", [OPEN], {commit["load_id"] for commit in self.commits} - stopped.keys())
+        ended = self._scan("history", [ENDED])
+        for load_id, last in stopped.items():
+            own = self._scan("history", [OPEN, CLOSED], [load_id]).where(f"part = '{OPEN}' OR valid_to > {last}")
+            opened = opened.union(roll_back(own, last))
+            ended = ended.where(f"load_id != '{load_id}' OR valid_to <= {last}")
+        return history_parts.still_open(opened, ended, self.store.feed).drop("part", "load_id")
 
     def history(self) -> DataFrame:
         """Every version of every record."""
-        return self.closed_versions().unionByName(self.open_versions())
+        return self.closed_versions().union(self.open_versions()).select(*self.store.feed.history_types)
 
     def current(self) -> DataFrame:
         """The id, version and business values of every record that exists now."""
         feed = self.store.feed
         return self.open_versions().select(feed.record_id, "version", *feed.values)
 
+    def changes(self, snapshot_id: int | None = None) -> DataFrame:
+        """The versions that one loaded snapshot, or each, closed and opened. Only those loads' files are read."""
+        commits = [commit for commit in self.loaded if snapshot_id in (None, commit["snapshot_id"])]
+        versions = self._scan("history", [OPEN, CLOSED, ENDED], {commit["load_id"] for commit in commits})
+        wanted = F.col("snapshot_id").isin([commit["snapshot_id"] for commit in commits])
+        return history_parts.change_feed(versions, self.store.feed).where(wanted)
+
     def create_views(self, prefix: str) -> None:
         """Name the tables for SQL: ``<prefix>_raw``, ``<prefix>_history`` and so on."""
-        for table in (self.raw, self.staged, self.set_aside, self.history, self.current, self.ledger, self.summaries):
-            table().createOrReplaceTempView(f"{prefix}_{table.__name__}")
+        for name in (*ROW_TABLES, "history", "current", "changes", "ledger", "summaries"):
+            getattr(self, name)().createOrReplaceTempView(f"{prefix}_{name}")
 
-    def superseded_paths(self) -> list[str]:
-        """The open parts that later loads replaced, for a retention job to expire.
+    def as_found(self) -> "StoreState":
+        """A view of whatever is left of the committed folders, to assess damage."""
 
-        Nothing but :meth:`through` reads them. The history keeps every version without them.
-        """
-        replaced = list(dict.fromkeys(commit["load_id"] for commit in self.commits))[:-1]
-        return [f"{self.store.path}/history/load_id={load_id}/part=open" for load_id in replaced]
+        def found(commit: Commit) -> Commit:
+            counts = {folder: self.store.count_files(folder) for folder in commit["folders"]}
+            return {**commit, "folders": {folder: files for folder, files in counts.items() if files}}
+
+        return replace(self, commits=tuple(map(found, self.commits)))
+
+    def _latest(self, name: str, default: int | None = 0):
+        return self.commits[-1][name] if self.commits else default
 
-    def _committed(self, table: str, snapshot_column: str, partition: str = "") -> DataFrame:
+    def _stopped_loads(self) -> dict[str, int]:
+        """The last visible snapshot of each load that wrote further ones, whose effects must not show."""
         last_of_load = {commit["load_id"]: commit for commit in self.commits}
-        rows = self.store.scan(table, list(last_of_load), partition)
-        for load_id, commit in last_of_load.items():
-            if not commit["ends_load"]:
-                rows = rows.where(f"load_id != '{load_id}' OR {snapshot_column} <= {commit['snapshot_id']}")
-        return rows.drop("load_id")
+        return {load_id: commit["snapshot_id"] for load_id, commit in last_of_load.items() if not commit["ends_load"]}
+
+    def _scan(self, table: str, parts: Sequence[str] = ("",), load_ids: Iterable[str] | None = None) -> DataFrame:
+        folders = {
+            folder: files
+            for commit in self.commits
+            if load_ids is None or commit["load_id"] in load_ids
+            for folder, files in commit["folders"].items()
+            if folder.startswith(f"{table}/") and folder.endswith(tuple(parts))
+        }
+        for folder, files in folders.items():
+            if (found := self.store.count_files(folder)) != files:
+                raise DamagedStore(f"{self.store.path}/{folder} has {found} files, but {files} were committed")
+        return self.store.scan(table, folders)

@@ -2,15 +2,22 @@
 
 import re
 import sys
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+from snaptrail.sources import filesystem
+from snaptrail.sources.frames import literal_frame
 
 # Tasks get this module's functions with the plan, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUALIFIED_PATH = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
+HIDDEN = re.compile(r"(?:^|/)[._]")
 # Hadoop's names for file systems that Arrow calls otherwise.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -27,3 +34,24 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 def open_file(path: str) -> pa.NativeFile:
     system, inside = locate(path)
     return system.open_input_file(inside)
+
+
+def list_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The ``file`` paths within a folder and their ``length``, for all files at or under some of its names.
+
+    Unlike Spark's own listing, this one has the files without bytes. Both leave out hidden names.
+    """
+    root = filesystem.qualified(spark, folder)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, inside = locate(root)
+        for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
+            found = system.get_file_info([f"{inside}/{name}"])
+            if not found[0].is_file:
+                found = system.get_file_info(fs.FileSelector(f"{inside}/{name}", recursive=True))
+            files = [{"file": one.path[len(inside) + 1 :], "length": one.size} for one in found if one.is_file]
+            if visible := [file for file in files if not HIDDEN.search(file["file"])]:
+                yield pa.RecordBatch.from_pylist(visible)
+
+    listed = literal_frame(spark, {"name": "string"}, [{"name": name} for name in names])
+    return listed.mapInArrow(walk, "file string, length bigint")

@@ -7,6 +7,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from operator import itemgetter
 
+from snaptrail.feed import VALIDITY_TYPES
 from snaptrail.movements import DIRECTION_SYNONYMS, FUNDS, MOVEMENTS
 from snaptrail.outcomes import OUTCOMES
 
@@ -65,7 +66,8 @@ def compare(old, new):
 
 
 def _key(content):
-    return content[:5] + content[7:]
+    """The transaction id, which comes last, if there is one; otherwise all but amount and description."""
+    return content[8:] if content[8:] not in ((), (None,)) else content[:5] + content[7:]
 
 
 def outcome_counts(results):
@@ -81,12 +83,12 @@ def snapshots_of(raw_rows):
     return dict(sorted(snapshots.items()))
 
 
-def replay(snapshots, start=()):
+def replay(snapshots, start=(), columns=tuple(MOVEMENTS.values)):
     """The history rows, as tuples, after applying cleaned snapshots one by one."""
-    history = [dict(version) for version in start]
+    history, names = [dict(version) for version in start], ["record_id", "version", *columns, *VALIDITY_TYPES]
     for snapshot_id, rows in snapshots.items():
         latest = {version["record_id"]: version for version in sorted(history, key=lambda version: version["version"])}
-        held = {key: itemgetter(*MOVEMENTS.values)(last) for key, last in latest.items() if last["is_current"]}
+        held = {key: itemgetter(*columns)(last) for key, last in latest.items() if last["is_current"]}
         highest = max(latest, default=0)
         for record_id, row_no, outcome in sorted(compare(held, rows), key=lambda result: result[1] or 0):
             if outcome == "UNCHANGED":
@@ -99,8 +101,25 @@ def replay(snapshots, start=()):
                 number = latest[record_id]["version"] + 1
             if row_no is not None:
                 values = (record_id, number, *rows[row_no], snapshot_id, row_no, outcome, None, None, True)
-                history.append(dict(zip(MOVEMENTS.history_types, values)))
-    return [tuple(version[name] for name in MOVEMENTS.history_types) for version in history]
+                history.append(dict(zip(names, values)))
+    return [tuple(version[name] for name in names) for version in history]
+
+
+def replay_with_cut_over(tagged_rows):
+    """The history if transaction ids are ignored for two snapshots, and then attached and matched by."""
+    snapshots = snapshots_of(tagged_rows)
+    if not snapshots:
+        return []
+    ids = {(row["snapshot_id"], row["row_no"]): row["txn_id"] for row in tagged_rows}
+    *first, cut = list(snapshots)[:2]
+    held = {version[0]: version[2:10] for version in replay({number: snapshots[number] for number in first})}
+    matched = {record_id: row_no for record_id, row_no, outcome in compare(held, snapshots[cut]) if outcome == "UNCHANGED"}
+    start = [dict(zip(MOVEMENTS.history_types, row)) for row in replay({n: snapshots[n] for n in (*first, cut)})]
+    for version in start:
+        row_no = matched.get(version["record_id"], version["source_row"])
+        version["txn_id"] = ids[cut, row_no] if version["is_current"] else None
+    later = {n: {row: (*values, ids[n, row]) for row, values in rows.items()} for n, rows in snapshots.items() if n > cut}
+    return [(*row[:2], row[10], *row[2:10], *row[11:]) for row in replay(later, start, (*MOVEMENTS.values, "txn_id"))]
 
 
 def greedy_pairs(old, new):

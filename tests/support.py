@@ -4,6 +4,9 @@ import io
 import math
 import random
 from collections import Counter
+from contextlib import contextmanager
+from types import SimpleNamespace
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -108,3 +111,22 @@ def files_under(folder):
 
 def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_work(spark):
+    """Once the block has ended: how many ``jobs`` it ran, their ``rows_read`` from files, and their ``plans``."""
+    context, name, work = spark.sparkContext, uuid4().hex, SimpleNamespace()
+    context.setJobGroup(name, name)
+    try:
+        yield work
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForGroup(name)
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(len(jobs) + 10)
+    executions = [executions.apply(index) for index in range(executions.size())]
+    work.jobs = len(jobs)
+    work.rows_read = sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    work.plans = [execution.physicalPlanDescription() for execution in executions if execution.description() == name]

@@ -5,8 +5,9 @@ import pytest
 
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import diff
+from snaptrail.operators.staging import stage
 from tests import model
-from tests.support import amounts, bag, churning_snapshots, executed_plan, movement, numbered, raw_frame
+from tests.support import amounts, bag, churning_snapshots, executed_plan, movement, numbered, raw_frame, recorded_work
 
 SCENARIOS = {
     "one of each": (
@@ -36,7 +37,7 @@ def scenario_outcomes(spark):
         side: [row | {"id_cliente": name} for name, scenario in SCENARIOS.items() for row in scenario[side]]
         for side in (0, 1)
     }
-    rows = diff.comparable(raw_frame(spark, snapshots), MOVEMENTS, [0, 1])
+    rows = diff.save_comparable(stage(raw_frame(spark, snapshots), MOVEMENTS), keep=["client_id"])
     return diff.pair_rows(rows, by=["client_id"]).where("snapshot_id = 1").collect()
 
 
@@ -61,7 +62,15 @@ def test_rows_and_counts_match_brute_force(spark, either_path):
     )
 
 
-def test_all_comparisons_take_one_scan_and_one_shuffle(spark, data_root):
+def test_all_comparisons_take_one_shuffle(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/sf0.001/raw_movements.parquet")
     plan = executed_plan(diff.diff_snapshots(raw, MOVEMENTS))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
+
+
+def test_the_source_is_read_once_with_and_without_a_crowded_key(spark, tmp_path, either_path):
+    source = tmp_path / "source"
+    raw_frame(spark, churning_snapshots(seed=3)).write.parquet(str(source))
+    with recorded_work(spark) as work:
+        diff.diff_snapshots(spark.read.parquet(str(source)), MOVEMENTS).collect()
+    assert len([plan for plan in work.plans if "commercial_name" in plan]) == 1 < len(work.plans)

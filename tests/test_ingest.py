@@ -14,6 +14,7 @@ from snaptrail.functions.cleaning import to_money
 from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
 from snaptrail.plans.ingest import ingest
 from snaptrail.plans.load import LoadOptions
+from snaptrail.sources import part_files
 from snaptrail.sources.snapshot_folder import SnapshotFolder
 from snaptrail.sources.store import Store
 from tests.support import (
@@ -26,6 +27,7 @@ from tests.support import (
     movement,
     parquet_bytes,
     raw_frame,
+    recorded_work,
 )
 
 TWO_DAYS = {
@@ -149,8 +151,6 @@ def test_a_stopped_load_is_invisible_and_uses_up_no_ids(store, inbox):
     assert statuses(ingest(str(inbox), store)) == [(2, "SKIPPED"), (10, "LOADED")]
     assert bag(store.read().history()) == expected_history(TWO_DAYS)
     assert store.read().raw().count() == 6
-    (superseded,) = store.read().superseded_paths()
-    assert Path(superseded).is_dir() and not any(superseded in file for file in store.read().history().inputFiles())
 
 
 def test_a_failing_snapshot_leaves_just_the_earlier_ones(store, inbox):
@@ -224,11 +224,45 @@ def test_a_snapshot_that_is_still_being_written_is_refused(spark, inbox):
         SnapshotFolder(spark, str(inbox)).read(names)
 
 
-def test_large_files_are_fingerprinted_by_rows_and_their_order(spark, inbox):
-    deliver(inbox, {1: amounts(1, 2), 2: amounts(1, 2), 3: amounts(2, 1), 4: amounts(1)})
-    # Made-up bytes that are not Parquet.
-    (inbox / MOVEMENTS.file_name(5)).write_bytes(b"damaged" * 50)
-    folder = SnapshotFolder(spark, str(inbox), max_hashed_bytes=100)
-    first, again, *others = folder.fingerprints(list(folder.discover())).values()
-    assert first == again and first.startswith("rows:2:")
-    assert len({first, *others}) == 4
+def test_a_part_without_bytes_fails_its_snapshot(spark, inbox):
+    names = write_parts(inbox, {"a.parquet": parquet_bytes(amounts(1)), "b.parquet": b""})
+    with pytest.raises(SchemaMismatch, match="b.parquet: not a Parquet file"):
+        SnapshotFolder(spark, str(inbox)).read(names)
+
+
+def test_many_parts_take_no_more_jobs_than_two(spark, tmp_path):
+    def jobs(count):
+        (folder := tmp_path / str(count)).mkdir()
+        names = write_parts(folder, {f"{n:03}.parquet": parquet_bytes([movement(fund=None)]) for n in range(count)})
+        with recorded_work(spark) as work:
+            assert len(SnapshotFolder(spark, str(folder)).read(names).collect()) == count
+        return work.jobs
+
+    assert jobs(2) == jobs(200)
+
+
+def test_every_byte_counts_in_a_file_of_many_blocks(store, inbox, monkeypatch):
+    monkeypatch.setattr(part_files, "BLOCK_BYTES", 100)
+    noted = pa.schema([*FILE_SCHEMA, ("note", pa.string())])
+    sent, other_note = (parquet_bytes([movement(note=note)], noted) for note in "ab")
+    (file := inbox / MOVEMENTS.file_name(1)).write_bytes(sent)
+    ingest(str(inbox), store)
+    assert store.read().ledger().first().file_hash == hashlib.sha256(sent).hexdigest()
+    # The truncations are made up for the test.
+    for changed in (other_note, sent[:-9], b""):
+        file.write_bytes(changed)
+        with pytest.raises(SnapshotRejected, match="other content"):
+            ingest(str(inbox), store)
+
+
+def test_an_unchanged_snapshot_writes_no_history_and_is_read_few_times(spark, store, inbox):
+    rows = amounts(*range(500))
+    deliver(inbox, {1: rows})
+    ingest(str(inbox), store)
+    history = Path(store.path, "history")
+    written = set(history.rglob("*.parquet"))
+    deliver(inbox, {2: rows[::-1]})
+    with recorded_work(spark) as work:
+        ingest(str(inbox), store)
+    assert set(history.rglob("*.parquet")) == written and store.read().changes(2).isEmpty()
+    assert store.read().head == 2 and work.rows_read < 7.5 * len(rows)

@@ -12,6 +12,7 @@ from snaptrail.cli import main
 from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
 from snaptrail.plans import landing
 from snaptrail.queries import files as queries
+from snaptrail.sources.drop_folders import read_drop_folders
 from snaptrail.sources.frames import literal_frame
 from snaptrail.sources.landing_store import LandingStore
 from snaptrail.sources.parquet_bytes import BATCH_ROWS, inspect_files
@@ -54,6 +55,7 @@ def test_every_file_gets_a_verdict(spark):
     sound = parquet_bytes(amounts(1, 2))
     layouts = retyped(fund=pa.dictionary(pa.int32(), pa.string()), date=pa.large_string())
     wrong_types = retyped(type=pa.binary(), amount=pa.float32())
+    noted = parquet_bytes([movement(note="Remark")], retyped(note=pa.string()))
     unreadable = ("UNREADABLE", None, None, None, None)
     # The damaged files are made up for the test.
     cases = {
@@ -63,6 +65,7 @@ def test_every_file_gets_a_verdict(spark):
         parquet_bytes(amounts(1), retyped(b=pa.list_(pa.int8()), Z=pa.int8())): ("OK", [], [], ["Z", "b"], 1),
         parquet_bytes(amounts(1), retyped(fund=None, Fund=pa.string())): ("BAD_SCHEMA", ["fund"], [], ["Fund"], 1),
         parquet_bytes([], wrong_types): ("BAD_SCHEMA", [], ["amount", "type"], [], 0),
+        noted.replace(b"Remark", b"Re\xffark"): ("OK", [], [], ["note"], 1),
         b"": unreadable,
         sound[:-9]: unreadable,
         sound.replace(b"Abono", b"Ab\xffno"): unreadable,
@@ -130,6 +133,20 @@ def test_a_tree_of_drop_folders_is_loaded_from_the_command_line(spark, landing_s
     assert bag(current) == bag([("a", 1, 2, 2), ("b c", 1, 1, 3)])
 
 
+def test_an_empty_file_or_a_folder_of_parts_stops_its_feed(spark, landing_store, inbox):
+    for folder in ("a", "b"):
+        (inbox / folder).mkdir()
+        deliver(inbox / folder, {1: amounts(1), 3: amounts(3)})
+    (inbox / "a" / MOVEMENTS.file_name(2)).touch()
+    (parts := inbox / "b" / MOVEMENTS.file_name(2)).mkdir()
+    deliver(parts, {0: amounts(2)})
+    report = landing.ingest_landing(read_drop_folders(spark, str(inbox)), landing_store)
+    assert [row.status for row in report.orderBy("file_id").collect()] == ["LOADED", "FAILED", "NOT_REACHED"] * 2
+
+    landing.ingest_landing(read_drop_folders(spark, str(inbox)), landing_store)
+    assert landing_store.runs.latest().read("history").isEmpty() and landing_store.history().count() == 2
+
+
 def test_feeds_with_their_own_ids_are_refused(spark, landing_store):
     with pytest.raises(ValueError, match="own ids"):
         landing.ingest_landing(listing(spark, {}), replace(landing_store, feed=TAGGED_MOVEMENTS))
@@ -138,10 +155,16 @@ def test_feeds_with_their_own_ids_are_refused(spark, landing_store):
 def opened(content):
     try:
         return pq.read_table(io.BytesIO(content))
-    except pa.ArrowException:
+    except (pa.ArrowException, OSError):
         return None
 
 
+def is_loadable(table):
+    if table is None or not set(FILE_SCHEMA) <= set(table.schema):
+        return False
+    return not any(1e16 <= abs(amount or 0) < float("inf") for amount in table["amount"].to_pylist())
+
+
 def load_one_by_one(files):
     """What becomes of one folder's snapshot files, taken in order."""
     loaded, previous, stopped = {}, {}, False
@@ -151,9 +174,7 @@ def load_one_by_one(files):
             status = "NOT_REACHED"
         elif number in loaded:
             status = "SKIPPED" if loaded[number] == file["content"] else "REJECTED_CHANGED"
-        elif table is None or not set(FILE_SCHEMA) <= set(table.schema):
-            status = "FAILED"
-        elif any(1e16 <= abs(amount or 0) < float("inf") for amount in table["amount"].to_pylist()):
+        elif not is_loadable(table):
             status = "FAILED"
         else:
             rows = dict(enumerate(map(model.clean, table.to_pylist())))
@@ -172,6 +193,33 @@ def test_sample_folders_load_as_they_would_one_file_at_a_time(spark, data_root):
     assert bag(queries.ingest_landing_folders(spark, f"{data_root}/sf0.01")) == bag(expected)
 
 
+def test_sample_folders_continue_their_stored_histories_over_two_runs(spark, data_root):
+    def table(name):
+        return pq.read_table(f"{data_root}/sf0.01/{name}.parquet").to_pylist()
+
+    known, stored, pending, files = defaultdict(dict), defaultdict(list), defaultdict(dict), {}
+    for load in table("load_ledger"):
+        known[load["folder"]][load["snapshot_id"]] = load["file_hash"]
+    for version in table("folder_history"):
+        stored[version["folder"]].append(version)
+    for name in queries.LISTINGS:
+        for file in table(name):
+            if found := re.fullmatch(r"movimientos_dia_T([0-9]*)\.parquet", file["file_name"]):
+                files[file["folder"], int(found[1] or 0), file["file_name"]] = file["content"]
+        stopped = set()
+        for (folder, number, _), content in sorted(files.items()):
+            digest = hashlib.sha256(content).hexdigest()
+            if folder in stopped or known[folder].get(number) == digest:
+                continue
+            if number <= max(known[folder], default=-1) or not is_loadable(opened(content)):
+                stopped.add(folder)
+                continue
+            known[folder][number] = digest
+            pending[folder][number] = dict(enumerate(map(model.clean, opened(content).to_pylist())))
+    expected = [(folder, *row) for folder in {*stored, *pending} for row in model.replay(pending[folder], stored[folder])]
+    assert bag(queries.ingest_landing_rerun(spark, f"{data_root}/sf0.01")) == bag(expected)
+
+
 def test_sample_loads_are_audited_against_their_files(spark, data_root):
     files = pq.read_table(f"{data_root}/sf0.01/landing_files.parquet").to_pylist()
     contents = {(file["folder"], file["file_name"]): file["content"] for file in files}

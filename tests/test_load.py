@@ -29,7 +29,8 @@ def test_the_audit_finds_every_kind_of_fault(spark):
     first, second, _ = (dict(zip(MOVEMENTS.history_types, row)) for row in expected_history({7: amounts(1, 2, 3)}))
     versions = literal_frame(spark, MOVEMENTS.history_types, [first | {"open_reason": None}, second, second])
     reconciliation = checks.reconcile_snapshots(staged, versions, [7], MOVEMENTS.values)
-    audit = load_audit.audit_load(raw, staged, versions, reconciliation, MOVEMENTS)
+    written = versions.selectExpr("*", "'open' AS part")
+    audit = load_audit.audit_load(load_audit.count_received(raw), staged, written, reconciliation, MOVEMENTS)
     assert audit.select(*load_audit.FAULTS).first().asDict() == {
         "lost_in_staging": 1,
         "repeated_rows": 2,

@@ -1,18 +1,21 @@
 import random
 from collections import defaultdict
 from decimal import Decimal
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from snaptrail.functions.closest_pairs import Entry, pair_entries
+from snaptrail.operators import pairing
 from snaptrail.operators.pairing import pair_by_amount
 from snaptrail.queries.changes import resolve_ambiguous_pairs
 from snaptrail.queries.common import read_raw
 from snaptrail.sources.frames import literal_frame
 from tests import model
-from tests.support import bag
+from tests.support import bag, recorded_work
 
 CENTS = st.lists(st.integers(-6, 6), max_size=12)
 
@@ -42,21 +45,55 @@ def test_groups_of_any_size_and_shape_get_the_greedy_pairs(spark, either_path):
         "one side only": [range(30), []],
         "extremes": [[1 - 10**18], [10**18 - 1]],
     }
+    assert bag(pair_by_amount(sides_frame(spark, groups), ["name"])) == greedy_pairs(groups)
+
+
+def sides_frame(spark, groups):
     rows = [
         {"name": name, "is_old": is_old, "row_no": row_no, "amount": Decimal(cents) / 100}
         for name, sides in groups.items()
         for is_old, side in zip((True, False), sides)
         for row_no, cents in enumerate(side)
     ]
-    types = {"name": "string", "is_old": "boolean", "row_no": "bigint", "amount": "decimal(18,2)"}
-    frame = literal_frame(spark, types, rows)
-    assert bag(pair_by_amount(frame, ["name"])) == bag(
+    return literal_frame(spark, {"name": "string", "is_old": "boolean", "row_no": "bigint", "amount": "decimal(18,2)"}, rows)
+
+
+def greedy_pairs(groups):
+    return bag(
         (name, one, other, Decimal(gap) / 100)
         for name, (old, new) in groups.items()
         for one, other, gap in model.greedy_pairs(enumerate(old), enumerate(new))
     )
 
 
+def test_a_lone_row_is_paired_without_python(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "closest_pairs", lambda _: F.raise_error("Python").cast("array<array<bigint>>"))
+    groups = {"lone old": [[5], [9, 7, 3]], "lone new": [[1, 8, 8], [6]], "one each": [[1], [2]]}
+    assert bag(pair_by_amount(sides_frame(spark, groups), ["name"])) == greedy_pairs(groups)
+
+
+def test_a_longer_chain_of_ties_takes_no_more_passes(spark, crowded):
+    def jobs(length):
+        groups = {"ties": [range(0, length, 2), range(1, length, 2)]}
+        with recorded_work(spark) as work:
+            assert bag(pair_by_amount(sides_frame(spark, groups), ["name"])) == greedy_pairs(groups)
+        return work.jobs
+
+    assert jobs(1000) < 1.2 * jobs(100)
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_chains_give_only_greedy_pairs(spark, sign):
+    rng, groups = random.Random(sign), {}
+    for name in map(str, range(1500)):
+        gaps = sorted(rng.choices([1, 1, 2, 3, 5, 20], k=12), key=lambda gap: sign * gap + 2 * rng.random())
+        piles = [(cents, (n + (rng.random() < 0.1)) % 2, 1 + (rng.random() < 0.1)) for n, cents in enumerate(accumulate(gaps))]
+        groups[name] = [[cents for cents, own, rows in piles[::sign] for _ in range(rows) if own == side] for side in (0, 1)]
+    rows = sides_frame(spark, groups).selectExpr("name AS lot", "is_old", "row_no", "bigint(amount * 100) AS cents")
+    found = bag(pairing._pair_along_chains(rows, sign).withColumn("gap", F.expr("gap * 0.01")))
+    assert len(found) > 2 * len(groups) and found <= greedy_pairs(groups)
+
+
 def test_ambiguous_rows_are_paired_within_their_key(spark, odd_tables):
     snapshots = model.snapshots_of(read_raw(spark, odd_tables).collect())
     groups = defaultdict(lambda: ({}, {}))

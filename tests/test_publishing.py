@@ -39,13 +39,14 @@ def test_dates_that_were_not_announced_are_not_read(spark, output, tmp_path):
     notices = literal_frame(spark, announced_dates.NOTICE_TYPES, [{"snapshot_id": 2, "movement_date": announced}])
     expected = bag([(2, 0, 0, "CORRECTED", announced), (2, 2, 2, "CORRECTED", None), (3, 2, 2, "CORRECTED", None)])
     staged = announced_dates.stage_by_date(raw, output)
-    assert bag(announced_dates.diff_announced(staged, notices, [1, 2, 3], max_listed_dates=0)) == expected
 
     # Made-up damage: reading any of these files would now fail.
     unannounced = list(tmp_path.rglob("movement_date=2024-01-02/*.parquet"))
     for file in unannounced:
         file.write_bytes(b"?" * file.stat().st_size)
-    assert unannounced and bag(announced_dates.diff_announced(staged, notices, [1, 2, 3])) == expected
+    needless = spark.range(25_000).selectExpr("2L", "date_add(DATE'1900-01-01', int(id))")
+    for listed in (notices, notices.union(needless)):
+        assert unannounced and bag(announced_dates.diff_announced(staged, listed, [1, 2, 3])) == expected
 
 
 def test_a_scope_removes_only_its_own_tables_from_the_shared_folder(spark, configure, tmp_path):

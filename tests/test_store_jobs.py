@@ -3,11 +3,12 @@
 import shutil
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from snaptrail.cli import main
-from snaptrail.errors import LoadError, LossyMigration, ReconciliationFailed
+from snaptrail.errors import DamagedStore, LoadError, LossyMigration
 from snaptrail.feed import Field
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import history_checks, temporal
@@ -19,7 +20,16 @@ from snaptrail.queries.loads import WIDE_MOVEMENTS
 from snaptrail.sources.publication import Publication
 from snaptrail.sources.snapshot_folder import SnapshotFolder
 from snaptrail.sources.store import Store
-from tests.support import amounts, bag, churning_snapshots, deliver, expected_history, files_under, raw_frame
+from tests.support import (
+    amounts,
+    bag,
+    churning_snapshots,
+    deliver,
+    expected_history,
+    files_under,
+    parquet_bytes,
+    raw_frame,
+)
 
 SNAPSHOTS = {number: rows + amounts(0.25) for number, rows in churning_snapshots(seed=7, ids=(1, 2, 4)).items()}
 
@@ -133,11 +143,39 @@ def test_an_adopted_history_cannot_be_replaced_or_rebuilt(loaded, store):
         maintenance.rebuild_store(store.read(), replace(store, path=f"{store.path}-rebuilt"))
 
 
-def test_lost_files_are_noticed_and_not_built_upon(spark, loaded, store):
+def test_lost_files_are_noticed_and_not_built_upon(spark, loaded, store, output):
     assert main(["verify", loaded.path], spark) == 0
     shutil.copytree(loaded.path, store.path, ignore=shutil.ignore_patterns("part=open"))
-    assert main(["verify", store.path], spark) == 1
-    with pytest.raises(ReconciliationFailed, match="should be open"):
+    assert main(["verify", store.path], spark) == main(["report", store.path, output.path], spark) == 1
+    with pytest.raises(DamagedStore, match="part=open has 0 files"):
+        store.read().current()
+    with pytest.raises(DamagedStore):
         merge_pending(store, raw_frame(spark, {5: SNAPSHOTS[4]}))
-    with pytest.raises(ReconciliationFailed, match="remain"):
+    with pytest.raises(DamagedStore):
         maintenance.copy_store(store.read(), replace(store, path=f"{store.path}-copy"))
+
+
+def test_verification_covers_the_raw_layer_and_the_stored_counts(loaded, store):
+    def failures(state):
+        return bag(maintenance.verify_store(state).where("NOT passed").select("snapshot_id", "raw_rows", "wrong_counts"))
+
+    shutil.copytree(loaded.path, store.path, ignore=lambda folder, _: ["snapshot_id=2"] * ("/raw/" in folder))
+    assert failures(store.read()) == bag([(2, 0, 0)])
+    *earlier, last = loaded.read().commits
+    # A made-up miscount.
+    miscounted = replace(loaded.read(), commits=(*earlier, {**last, "corrected": last["corrected"] + 1}))
+    assert failures(miscounted) == bag([(4, len(SNAPSHOTS[4]), 1)])
+
+
+def test_drifted_and_unreadable_snapshots_are_profiled_too(spark, inbox, output):
+    drifted = pa.schema([("amount", pa.float32()), ("type", pa.string()), ("note", pa.int8())])
+    deliver(inbox, {1: amounts(1)})
+    (inbox / MOVEMENTS.file_name(2)).write_bytes(parquet_bytes(amounts(2.5, -1), drifted))
+    (inbox / MOVEMENTS.file_name(3)).write_bytes(b"made-up junk")
+    assert main(["profile", str(inbox), output.path], spark) == 0
+    assert bag(output.read("columns").where("snapshot_id > 1")) == bag(
+        [(2, 1, "amount", "float"), (2, 2, "type", "string"), (2, 3, "note", "tinyint"), (3, 1, None, "UNREADABLE")]
+    )
+    assert bag(output.read("amounts").select("snapshot_id", "max_amount")) == bag([(1, 1.0), (2, 2.5)])
+    assert bag(output.read("date_formats").select("snapshot_id")) == bag([[1]])
+    assert bag(output.read("value_counts").where("snapshot_id = 2").select("column_name")) == bag([["type"]])

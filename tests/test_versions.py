@@ -1,5 +1,6 @@
 from snaptrail.movements import MOVEMENTS
-from snaptrail.operators import diff, versions
+from snaptrail.operators import history_parts, timeline, versions
+from snaptrail.operators.staging import stage, with_fingerprints
 from snaptrail.sources.frames import literal_frame
 from tests.support import amounts, bag, churning_snapshots, expected_history, raw_frame
 
@@ -9,9 +10,10 @@ def extend(spark, snapshots, stored=()):
     ids = sorted(snapshots)
     history = literal_frame(spark, MOVEMENTS.history_types, stored)
     open_versions = history.where("is_current").selectExpr("*", f"{ids[0]}L AS next_snapshot_id")
-    rows = diff.comparable(raw_frame(spark, snapshots), MOVEMENTS, ids)
+    rows = timeline.with_successor(stage(raw_frame(spark, snapshots), MOVEMENTS), ids)
     assign_ids = versions.ids_after(max((version["record_id"] for version in stored), default=0))
-    return versions.extend_history(open_versions, rows, MOVEMENTS, assign_ids).union(history.where("NOT is_current"))
+    changes = versions.extend_history(with_fingerprints(open_versions, MOVEMENTS), rows, MOVEMENTS, assign_ids)
+    return changes.select(*history.columns).union(history_parts.still_open(history, changes, MOVEMENTS))
 
 
 def lives(history):
