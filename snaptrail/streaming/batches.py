@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from snaptrail.feed import ddl
+from snaptrail.operators.skew import BROADCAST_BYTES, broadcast_row_limit, shuffle_partitions
+from snaptrail.session import with_settings
 from snaptrail.sources import filesystem
 from snaptrail.sources.frames import literal_frame
 from snaptrail.sources.publication import Edition, Publication, read_together
@@ -19,8 +20,6 @@ MAX_PENDING_BATCHES = 64
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_PARTITIONS = 8
 
-_starting = Lock()
-
 
 def watch_folder(spark: SparkSession, folder: str, types: Mapping[str, str], **options: str) -> DataFrame:
     """Stream the Parquet files that appear anywhere under a folder, with a declared schema."""
@@ -33,20 +32,16 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def start_totals(totals: DataFrame, table: "BatchTable", checkpoint: str, every: str | None) -> StreamingQuery:
+def start_totals(
+    totals: DataFrame, table: "BatchTable", checkpoint: str, every: str | None, partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Start a streaming aggregation with few groups, and upsert those that change into a table.
 
-    Spark opens a state store per shuffle partition and commits each in every batch. A query keeps
-    the number that it was started with, so the session's is set aside for that moment.
+    Spark opens a state store per shuffle partition and commits each in every batch, so the query
+    runs in a session of its own, with at most so many ``partitions``.
     """
-    settings = totals.sparkSession.conf
-    with _starting:
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, min(int(usual), STATE_PARTITIONS))
-        try:
-            return start(totals.writeStream.outputMode("update").foreachBatch(table.apply), checkpoint, every)
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
+    private = with_settings(totals, {SHUFFLE_PARTITIONS: str(min(shuffle_partitions(totals.sparkSession), partitions))})
+    return start(private.writeStream.outputMode("update").foreachBatch(table.apply), checkpoint, every)
 
 
 @dataclass(frozen=True)
@@ -55,7 +50,8 @@ class BatchTable:
 
     With a ``key``, batches are upserts and the row with the highest ``rank`` wins; without one they
     are appended. A small batch is written beside the table and merged on reading. The table itself
-    is rewritten once such batches add up to half its size, or have become too many.
+    is rewritten once such batches add up to half its size, or have become too many, with a folder
+    for each value of ``layout``.
     """
 
     spark: SparkSession
@@ -63,6 +59,7 @@ class BatchTable:
     types: Mapping[str, str]
     key: Sequence[str] = ()
     rank: str | None = None
+    layout: Sequence[str] = ()
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id < self._publication.next_number()
@@ -74,9 +71,9 @@ class BatchTable:
             return
         live = self._live_editions()
         with self._publication.new_edition(batch_id) as edition:
-            edition.write("batch" if live else "merged", self._merge(rows))
+            edition.write("batch" if live else "merged", self._merge(rows), () if live else self.layout)
             if live and self._is_due(live[0], [*live[1:], edition]):
-                edition.write("merged", self._read([*live, edition]))
+                edition.write("merged", self._read([*live, edition]), self.layout)
 
     def read(self) -> DataFrame:
         live = self._live_editions()
@@ -93,14 +90,26 @@ class BatchTable:
         return editions[first:]
 
     def _is_due(self, base: Edition, pending: list[Edition]) -> bool:
-        pending_bytes = sum(filesystem.size_in_bytes(self.spark, edition.location("batch")) for edition in pending)
         base_bytes = filesystem.size_in_bytes(self.spark, base.location("merged"))
-        return len(pending) > MAX_PENDING_BATCHES or 2 * pending_bytes >= base_bytes
+        return len(pending) > MAX_PENDING_BATCHES or 2 * self._bytes_of(pending) >= base_bytes
+
+    def _bytes_of(self, pending: list[Edition]) -> int:
+        return sum(filesystem.size_in_bytes(self.spark, edition.location("batch")) for edition in pending)
 
     def _read(self, live: list[Edition]) -> DataFrame:
         base, *pending = live
         rows = base.read("merged")
-        return self._merge(rows.unionByName(read_together(pending, "batch"))) if pending else rows
+        if not pending:
+            return rows
+        recent = read_together(pending, "batch")
+        is_small = self.key and self._bytes_of(pending) <= BROADCAST_BYTES
+        if not is_small or recent.count() > broadcast_row_limit(self.spark):
+            return self._merge(rows.unionByName(recent))
+        # Only the rows whose keys the batches touch are shuffled.
+        touched = F.broadcast(recent.select(F.struct(*self.key).alias("_key")))
+        same_key = F.struct(*self.key) == F.col("_key")
+        merged = self._merge(rows.join(touched, same_key, "left_semi").unionByName(recent))
+        return rows.join(touched, same_key, "left_anti").unionByName(merged)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         if not self.key:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snaptrail.feed import Feed
@@ -21,12 +22,15 @@ DECISION_TYPES = LISTING_TYPES | {"snapshot_id": "bigint", "file_hash": "string"
 class FileAdmissionStream:
     """Appends one decision per snapshot file to a log. Batches must come in order of arrival.
 
-    The log's accepted files are all the state there is, so the two can never disagree.
+    The log's accepted files are all the state there is, so the two can never disagree. They are
+    stored apart from the other decisions, on so many ``shelves`` by a hash of their folder, and a
+    batch reads only the shelves of its own folders. The number must stay the same for one path.
     """
 
     spark: SparkSession
     path: str
     feed: Feed = MOVEMENTS
+    shelves: int = 16
 
     def start(self, files: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         return [batches.start(files.writeStream.foreachBatch(self.apply), f"{self.path}/progress", every)]
@@ -34,16 +38,19 @@ class FileAdmissionStream:
     def apply(self, files: DataFrame, batch_id: int) -> None:
         if self._log.has_batch(batch_id):
             return
+        shelf = F.pmod(F.hash("folder"), F.lit(self.shelves))
         with scratch.scope():
             hashed = admission.with_file_hash(admission.snapshot_files(files, self.feed)).drop("content")
-            arrived = scratch.save(hashed).frame
-            accepted = self.decisions().where(f"action = '{admission.LOAD}'")
-            accepted = lookup(accepted, arrived.select("folder").distinct(), ["folder"], "inner")
-            self._log.apply(admission.admit_on_arrival(arrived, accepted), batch_id)
+            arrived = scratch.save(hashed, shelves=F.collect_set(shelf))
+            accepted = self._log.read().where(F.col("shelf").isin(list(arrived.measured["shelves"])))
+            accepted = lookup(accepted, arrived.frame.select("folder").distinct(), ["folder"], "inner")
+            decided = admission.admit_on_arrival(arrived.frame, accepted)
+            self._log.apply(decided.withColumn("shelf", F.when(F.col("action") == admission.LOAD, shelf)), batch_id)
 
     def decisions(self) -> DataFrame:
-        return self._log.read()
+        return self._log.read().drop("shelf")
 
     @property
     def _log(self) -> batches.BatchTable:
-        return batches.BatchTable(self.spark, f"{self.path}/decisions", DECISION_TYPES)
+        types = DECISION_TYPES | {"shelf": "int"}
+        return batches.BatchTable(self.spark, f"{self.path}/decisions", types, layout=["shelf"])

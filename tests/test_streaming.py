@@ -8,16 +8,18 @@ from snaptrail.errors import LoadError
 from snaptrail.functions.measures import flow_totals
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators.admission import snapshot_files
+from snaptrail.operators.skew import shuffle_partitions
 from snaptrail.operators.staging import count_flags, stage
 from snaptrail.queries.common import read_history, read_raw
 from snaptrail.sources.frames import literal_frame, read_table
+from snaptrail.streaming import batches
 from snaptrail.streaming.batches import BatchTable, watch_folder
 from snaptrail.streaming.current_state import CurrentStateStream
 from snaptrail.streaming.daily_flows import DailyFlowsStream
 from snaptrail.streaming.file_admission import FILE_TYPES, FileAdmissionStream
 from snaptrail.streaming.ingest import IngestStream
 from snaptrail.streaming.staging import StagingStream
-from tests.support import bag, churning_snapshots, expected_history, numbered
+from tests.support import amounts, bag, churning_snapshots, executed_plan, expected_history, numbered
 
 
 @pytest.fixture
@@ -108,3 +110,21 @@ def test_small_batches_are_merged_on_reading_until_they_add_up(spark, tmp_path):
         table.apply(spark.range(1).withColumn("turn", F.lit(99)), turn)
         assert len(list(tmp_path.glob("*/merged"))) == rewrites
         assert table.read().selectExpr("count(*)", f"count_if(turn = {turn})").first() == (9000, size)
+
+
+def test_a_small_batch_leaves_the_rest_of_the_table_unshuffled(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), {"id": "bigint", "version": "int"}, key=["id"], rank="version")
+    table.apply(spark.range(50_000).selectExpr("nullif(id, 9) AS id", "1 AS version"), 0)
+    table.apply(spark.sql("VALUES (7L, 2), (NULL, 2), (8L, 0), (-1L, 1) AS batch(id, version)"), 1)
+    rows = table.read()
+    plan = executed_plan(rows)
+    assert "Exchange" not in plan[: plan.index("LeftAnti")] and "LeftSemi" in plan
+    assert rows.count() == 50_001 and bag(rows.where("version != 1")) == bag([(7, 2), (None, 2)])
+
+
+def test_starting_a_stream_changes_no_setting_of_the_session(spark, tmp_path, feed_in, configure, monkeypatch):
+    configure({batches.SHUFFLE_PARTITIONS: "50"})
+    seen, start = [], batches.start
+    monkeypatch.setattr(batches, "start", lambda *given: seen.append(shuffle_partitions(spark)) or start(*given))
+    feed_in(DailyFlowsStream(spark, str(tmp_path / "stream")), MOVEMENTS.raw_types, numbered({1: amounts(1)}))
+    assert seen == [50] and len(list(tmp_path.glob("stream/**/state/0/[0-9]*"))) == batches.STATE_PARTITIONS
