@@ -13,7 +13,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from snaptrail.llm.blocks import per_value
 from snaptrail.llm.columns import bytes_of, with_fields
