@@ -94,6 +94,12 @@ def lose_amount(monkeypatch, job, amount):
     monkeypatch.setattr(job, "extend_history", lambda *arguments: sound(*arguments).withColumn("amount", damaged))
 
 
+def lose_executors(spark):
+    """Forget all shuffle output, as Spark does on losing the executors that held it."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def bag(rows):
     """A frame or a list of rows as a multiset, in which NaN equals NaN."""
     return Counter(map(_hashable, rows.collect() if hasattr(rows, "collect") else rows))

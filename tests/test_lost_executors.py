@@ -1,6 +1,6 @@
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators.versions import trace_raw
-from tests.support import bag, churning_snapshots, raw_frame
+from tests.support import bag, churning_snapshots, lose_executors, raw_frame
 
 
 def test_record_ids_are_the_same_after_an_executor_is_lost(spark, crowded):
@@ -9,7 +9,6 @@ def test_record_ids_are_the_same_after_an_executor_is_lost(spark, crowded):
     versions = trace_raw(raw_frame(spark, churning_snapshots(seed=9, ids=(1, 2, 3))), MOVEMENTS)
     first = bag(versions)
 
-    # Shuffle output is all that an executor holds, and forgetting it is what Spark does on losing one.
     assert context.getPersistentRDDs().size() <= held_before
-    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    lose_executors(spark)
     assert bag(versions) == first
