@@ -1,15 +1,21 @@
 """Column expressions over texts, and ways to add results to documents whatever columns they have."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# In text without A-Z: a run of digits, small letters and characters beyond ASCII.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+def _run_without(characters: Iterable[str]) -> str:
+    """A pattern that lists each character, since Java matches such a class several times faster than ranges."""
+    return "[^" + "".join(f"\\x{ord(character):02X}" for character in characters) + "]+"
+
+
+SPACED_WORD = _run_without(string.whitespace)
+# A run of ASCII letters and digits, and of any characters beyond ASCII.
+BARE_WORD = _run_without(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 def text_of(column: str) -> Column:
@@ -38,7 +44,7 @@ def bare_words(text: Column) -> Column:
 
 def count_bare_words(text: Column) -> Column:
     """The size of :func:`bare_words`, for which no case has to be changed."""
-    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
+    return F.regexp_count(text, F.lit(BARE_WORD)).cast("long")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -51,6 +57,11 @@ def indexes(count: Column, step: int = 1) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array())
 
 
+def part_of(array: Column, start: Column, end: Column) -> Column:
+    """The elements from ``start`` up to a greater ``end``. In a lambda, ``slice`` would copy the whole array first."""
+    return F.transform(F.sequence(start, F.least(end, F.size(array)) - 1), lambda at: F.get(array, at))
+
+
 def or_empty(array: str | Column) -> Column:
     return F.coalesce(array, F.array())
 

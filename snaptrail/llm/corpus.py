@@ -5,12 +5,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaptrail.llm.columns import bytes_of, digest_of
+from snaptrail.llm.columns import bare_words, bytes_of, digest_of, indexes, let, part_of, text_of
 from snaptrail.operators.skew import can_broadcast, shuffle_partitions
 from snaptrail.session import with_settings
 from snaptrail.sources import scratch
 
 PARTITION_BYTES = 16 << 20
+SEGMENT_WORDS = 128
 
 WORKING_SETTINGS = {
     # Each step saves its result in the shared folder, after which its shuffle files are of no use.
@@ -47,6 +48,29 @@ def broadcast_if_small(table: scratch.Saved) -> DataFrame:
     return F.broadcast(table.frame) if can_broadcast(table) else table.frame
 
 
+def word_segments(docs: DataFrame, text: str, overlap: int) -> DataFrame:
+    """Cut each text's bare words into segments that overlap: its ``digest``, the ``offset`` and the ``segment``.
+
+    Rows for single words can then look at their neighbours in compiled code, and yet none carries
+    all the words of a long text.
+    """
+
+    def cut(words: Column) -> Column:
+        def segment(offset: Column) -> Column:
+            part = part_of(words, offset, offset + SEGMENT_WORDS + overlap)
+            return F.struct(offset.alias("offset"), part.alias("segment"))
+
+        return F.transform(indexes(F.size(words), SEGMENT_WORDS), segment)
+
+    texts = docs.select(digest_of(text).alias("digest"), text_of(text).alias("text"))
+    return texts.select("digest", F.inline(let(bare_words(F.col("text")), cut)))
+
+
+def each_word(segments: DataFrame) -> DataFrame:
+    """One row per word of a segment, not counting its overlap, with the word's index as ``at``."""
+    return segments.selectExpr("*", f"explode(sequence(0, least(size(segment), {SEGMENT_WORDS}) - 1)) AS at")
+
+
 def merged_spans(intervals: DataFrame, key: str) -> DataFrame:
     """Merge each text's half-open intervals ``start``, ``end`` that overlap or touch into ordered ``spans``."""
     in_order = Window.partitionBy(key).orderBy("start", "end")

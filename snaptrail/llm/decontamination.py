@@ -6,10 +6,11 @@ it, so a text has few fingerprints, and yet two texts that share a window always
 fingerprint hit is extended to the windows that chose it, and those are compared word for word.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptrail.functions.evaluation import evaluated_once
 from snaptrail.llm.columns import (
     bare_words,
     count_bare_words,
@@ -17,10 +18,11 @@ from snaptrail.llm.columns import (
     indexes,
     let,
     or_empty,
+    part_of,
     text_of,
     with_findings,
 )
-from snaptrail.llm.corpus import broadcast_if_small, covered, merged_spans
+from snaptrail.llm.corpus import broadcast_if_small, covered, each_word, merged_spans, word_segments
 from snaptrail.sources import scratch
 
 
@@ -61,18 +63,16 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, gram: int,
     windows = scratch.save(_item_windows(benchmark, window), widths=F.collect_set(F.size("words")))
     # Items that are shorter than a window are winnowed at their own width. Usually there are none.
     widths = sorted(windows.measured["widths"]) or [window]
-
-    def fingerprints(words: Column) -> Column:
-        return F.inline(let(words, lambda bound: F.concat(*(_winnow(bound, w, min(gram, w)) for w in widths))))
-
-    wanted = windows.frame.select(F.size("words").alias("whole"), fingerprints(F.col("words"))).where("width = whole")
-    wanted = scratch.save(wanted.select("fingerprint", "width").distinct())
+    of_items = _winnow(windows.frame.selectExpr("words AS segment"), widths, gram).where("width = size(segment)")
+    wanted = scratch.save(of_items.select("fingerprint", "width").distinct())
+    # A k-gram stays in view for so many further windows, which therefore need no fingerprint of their own.
+    reach = f"greatest(width - {gram}, 0)"
     return (
-        docs.select(digest_of(text).alias("digest"), text_of(text).alias("text"))
-        .select("digest", fingerprints(bare_words(F.col("text"))))
-        .join(broadcast_if_small(wanted), ["fingerprint", "width"], "left_semi")
+        _winnow(word_segments(docs, text, widths[-1] - 1), widths, gram)
+        .selectExpr("*", f"slice(segment, at + 1, width + {reach}) AS passage")
+        .join(broadcast_if_small(wanted), ["fingerprint", "width"])
         .selectExpr("*", "explode(sequence(0, size(passage) - width)) AS shift")
-        .selectExpr("digest", "first + shift AS start", "slice(passage, shift + 1, width) AS words")
+        .selectExpr("digest", "offset + at + shift AS start", "slice(passage, shift + 1, width) AS words")
         .join(broadcast_if_small(windows), "words")
         .selectExpr("digest", "start", "start + size(words) AS end", "item_id")
         .distinct()
@@ -81,30 +81,30 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, gram: int,
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct windows of each item, as arrays of ``words``."""
-    items = benchmark.select("item_id", evaluated_once(bare_words(text_of("text"))).alias("words"))
-    starts = indexes(F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.slice("words", start + 1, window))
-    return items.where("size(words) > 0").select("item_id", F.explode(windows).alias("words")).distinct()
-
-
-def _winnow(words: Column, width: int, gram: int) -> Column:
-    """One struct per run of windows with the same ``fingerprint``: its ``first`` word and its ``passage`` of words."""
-    grams = F.transform(indexes(F.size(words) - gram + 1), lambda at: F.xxhash64(F.slice(words, at + 1, gram)))
-    starts = indexes(F.size(words) - width + 1)
-
-    def lowest_per_window(hashes: Column) -> Column:
-        return F.transform(starts, lambda at: F.array_min(F.slice(hashes, at + 1, width - gram + 1)))
-
-    def runs(lowest: Column) -> Column:
-        def describe(first: Column, following: Column) -> Column:
-            return F.struct(
-                F.get(lowest, first).alias("fingerprint"),
-                F.lit(width).alias("width"),
-                first.alias("first"),
-                F.slice(words, first + 1, F.coalesce(following, F.size(lowest)) - first + width - 1).alias("passage"),
-            )
-
-        changes = F.filter(starts, lambda at: ~F.get(lowest, at).eqNullSafe(F.get(lowest, at - 1)))
-        return let(changes, lambda firsts: F.transform(firsts, lambda first, n: describe(first, F.get(firsts, n + 1))))
 
-    return let(let(grams, lowest_per_window), runs)
+    def windows(words: Column) -> Column:
+        count = F.greatest(F.size(words) - window + 1, F.least(F.size(words), F.lit(1)))
+        return F.transform(indexes(count), lambda start: part_of(words, start, start + window))
+
+    return benchmark.select("item_id", F.explode(let(bare_words(text_of("text")), windows)).alias("words")).distinct()
+
+
+def _winnow(segments: DataFrame, widths: Sequence[int], gram: int) -> DataFrame:
+    """The ``fingerprint`` and ``width`` of the window ``at`` each word, unless the one before chose the same k-gram."""
+    hashed = each_word(segments.withColumn("hashes", F.transform("segment", lambda word: F.xxhash64(word))))
+    # Word 0 and gram 0 are those that have just left the window.
+    rows = hashed.withColumns({f"word_{n}": F.get("hashes", F.col("at") + (n - 1)) for n in range(max(widths) + 1)})
+    chosen = []
+    for width in widths:
+        size = min(gram, width)
+        grams = {
+            f"gram_{size}_{n}": F.xxhash64(*(f"word_{n + shift}" for shift in range(size)))
+            for n in range(width - size + 2)
+        }
+        left, *inside = map(F.col, grams)
+        lowest = F.least(*inside) if inside[1:] else inside[0]
+        is_new = (F.col("at") == 0) | (left <= lowest) | (inside[-1] == lowest)
+        fits = F.col("at") + width <= F.size("segment")
+        chosen.append(F.struct(F.when(fits & is_new, lowest).alias("fingerprint"), F.lit(width).alias("width")))
+        rows = rows.withColumns(grams)
+    return rows.select(*segments.columns, "at", F.inline(F.array(*chosen))).where("fingerprint IS NOT NULL")
