@@ -11,23 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaptrail.llm.columns import (
-    bare_words,
-    count_bare_words,
-    digest_of,
-    indexes,
-    let,
-    or_empty,
-    text_of,
-    with_findings,
-)
-from snaptrail.llm.corpus import broadcast_if_small
+from snaptrail.llm.columns import bare_words, count_bare_words, or_empty, text_of, with_findings
+from snaptrail.llm.corpus import broadcast_if_small, each_word, word_segments
 from snaptrail.llm.license_templates import TEMPLATES, Template
 from snaptrail.sources import scratch
 from snaptrail.sources.frames import literal_frame
 
-SEGMENT_WORDS = 64
-
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram: int = 3, text: str = "text"
@@ -92,24 +81,9 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram: in
 
 
 def _document_grams(docs: DataFrame, text: str, widths: Sequence[int]) -> DataFrame:
-    """The ``hash`` of every gram of the given widths, which starts ``at`` an index of a ``segment`` of words.
-
-    Texts are cut into overlapping segments first, so that no row of a long text carries all its words.
-    """
-
-    def segments(words: Column) -> Column:
-        def segment(offset: Column) -> Column:
-            part = F.slice(words, offset + 1, SEGMENT_WORDS + max(widths) - 1)
-            return F.struct(offset.alias("offset"), part.alias("segment"))
-
-        return F.transform(indexes(F.size(words), SEGMENT_WORDS), segment)
-
-    return (
-        docs.select(digest_of(text).alias("digest"), text_of(text).alias("text"))
-        .select("digest", F.inline(let(bare_words(F.col("text")), segments)))
-        .selectExpr("*", f"explode(sequence(0, least(size(segment), {SEGMENT_WORDS}) - 1)) AS at")
-        .select("*", F.explode(F.array(*(_gram_hash("segment", "at", width) for width in widths))).alias("hash"))
-    )
+    """The ``hash`` of every gram of the given widths, which starts ``at`` an index of a ``segment`` of words."""
+    hashes = F.array(*(_gram_hash("segment", "at", width) for width in widths))
+    return each_word(word_segments(docs, text, max(widths) - 1)).select("*", F.explode(hashes).alias("hash"))
 
 
 def _bands(diagonals: DataFrame) -> DataFrame:
