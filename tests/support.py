@@ -131,6 +131,8 @@ def recorded_work(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = context.statusTracker().getJobIdsForGroup(name)
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    # Stages that were skipped are the first to be forgotten.
+    stages = list(filter(context.statusTracker().getStageInfo, stages))
     executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(len(jobs) + 10)
     executions = [executions.apply(index) for index in range(executions.size())]
     work.jobs = len(jobs)

@@ -128,9 +128,10 @@ def test_an_empty_folder_only_warns_and_the_tables_exist(store, inbox, caplog):
     assert all(table().isEmpty() for table in (state.raw, state.staged, state.current, state.ledger, state.summaries))
 
 
-def test_an_empty_snapshot_deletes_everything_and_a_second_name_is_skipped(store, inbox):
+@pytest.mark.parametrize("batch_size", [1, 4])
+def test_an_empty_snapshot_deletes_everything_and_a_second_name_is_skipped(store, inbox, batch_size):
     deliver(inbox, {"": amounts(1), "0": amounts(1), 1: [], 2: [], 3: amounts(1)})
-    results = ingest(str(inbox), store)
+    results = ingest(str(inbox), store, LoadOptions(batch_size))
     assert [result.status for result in results] == ["LOADED", "SKIPPED", "LOADED", "LOADED", "LOADED"]
     assert bag(store.read().history()) == expected_history({0: amounts(1), 1: [], 3: amounts(1)})
     assert bag(store.read().summaries().select("row_count", "deleted")) == bag([(1, 0), (0, 1), (0, 0), (1, 0)])
