@@ -81,8 +81,8 @@ def with_findings(docs: DataFrame, text: str, findings: DataFrame, **measures: C
     """Add the columns of ``findings``, which has at most one row per text ``digest``; null where it has none.
 
     ``measures`` of the text are added before the join, so the text is shuffled only if the caller
-    keeps it. Adaptive execution splits the partition of a text with very many copies, and
-    broadcasts findings that it has measured as small.
+    keeps it. Pass a saved table: Spark then broadcasts it if it is small, and otherwise is free to
+    split the partition of a text with very many copies, which it is not right after an aggregation.
     """
     key, held = spare_name(), spare_name()
     packed = findings.select(F.col("digest").alias(key), F.struct(*findings.drop("digest").columns).alias(held))

@@ -38,11 +38,9 @@ def mark_contamination(
     Adds ``hit_spans`` (maximal half-open intervals of word numbers, from 0), ``item_ids`` (sorted),
     ``n_words``, ``n_hit`` and ``contaminated``. A null or empty text has no words and is clean.
     """
-    hits = scratch.save_result(_occurrences, docs, benchmark, window, gram, text).frame
-    spans = merged_spans(hits, "digest").withColumnRenamed("spans", "hit_spans")
-    items = hits.groupBy("digest").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    found = scratch.save_result(lambda: _per_text(scratch.save(_occurrences(docs, benchmark, window, gram, text)).frame))
     return (
-        with_findings(docs, text, spans.join(items, "digest"), n_words=count_bare_words(text_of(text)))
+        with_findings(docs, text, found.frame, n_words=count_bare_words(text_of(text)))
         .withColumns({"hit_spans": or_empty("hit_spans"), "item_ids": or_empty("item_ids")})
         .withColumns({"n_hit": covered("hit_spans"), "contaminated": F.size("hit_spans") > 0})
     )
@@ -56,6 +54,11 @@ def drop_contaminated(
     return docs.join(tainted.frame, digest_of(text) == tainted.frame["digest"], "left_anti")
 
 
+def _per_text(hits: DataFrame) -> DataFrame:
+    items = hits.groupBy("digest").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return merged_spans(hits, "digest").withColumnRenamed("spans", "hit_spans").join(items, "digest")
+
+
 def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, text: str) -> DataFrame:
     """Each occurrence of a window, once for all copies of a text: ``digest``, ``start``, ``end``, ``item_id``."""
     if not 1 <= gram <= window:

@@ -46,7 +46,7 @@ def scan_licenses(
     matches = _verified(_bands(diagonals)).groupBy("digest")
     found = matches.agg(F.expr("sort_array(collect_list(struct(start, end, label, score))) AS license_matches"))
     return (
-        with_findings(docs, text, found, n_words=count_bare_words(text_of(text)))
+        with_findings(docs, text, scratch.save(found).frame, n_words=count_bare_words(text_of(text)))
         .withColumn("license_matches", or_empty("license_matches"))
         .withColumn("license_labels", F.sort_array(F.array_distinct("license_matches.label")))
         .withColumn("license_score", F.coalesce(F.array_max("license_matches.score"), F.lit(0.0)))
