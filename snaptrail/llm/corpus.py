@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snaptrail.llm.blocks import BLOCK_SIZE
 from snaptrail.llm.columns import bare_words, bytes_of, digest_of, indexes, let, part_of, text_of
 from snaptrail.operators.skew import can_broadcast, shuffle_partitions
 from snaptrail.session import with_settings
@@ -17,6 +18,8 @@ WORKING_SETTINGS = {
     # Each step saves its result in the shared folder, after which its shuffle files are of no use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch is held several times outside the heap on its way to Python, where it is cut into blocks anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_SIZE),
 }
 
 
