@@ -9,6 +9,8 @@ import xxhash
 BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xBB67AE8584CAA73B
 
+_known_powers: dict[int, np.ndarray] = {}
+
 
 def rolling_hashes(values: np.ndarray, width: int, base: int = BASE) -> np.ndarray:
     """For each window of ``width`` values, the sum of ``value * base ** place`` modulo 2**64, places counting from 1.
@@ -25,9 +27,11 @@ def rolling_hashes(values: np.ndarray, width: int, base: int = BASE) -> np.ndarr
 
 
 def _powers(base: int, highest: int) -> np.ndarray:
-    factors = np.full(highest + 1, base, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors, out=factors)
+    if len(_known_powers.get(base, ())) <= highest:
+        factors = np.full(highest + 1, base, np.uint64)
+        factors[0] = 1
+        _known_powers[base] = np.cumprod(factors, out=factors)
+    return _known_powers[base][: highest + 1]
 
 
 def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ a sample are therefore chosen last, and equal pieces are sent once per block. An
 large all the same is put off to another round, which cuts its pieces again with longer anchors.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
@@ -33,8 +34,10 @@ from snaptrail.session import in_session
 from snaptrail.sources import scratch
 
 SHORTEST_LENGTH = 8
-SEGMENT_BYTES = 128 << 10
-SHARD_BYTES = 1 << 20
+SEGMENT_BYTES = 32 << 10
+# Small enough to be sorted within the processor's cache. One anchor may fill a few before it is put off.
+SHARD_BYTES = 256 << 10
+SHARDS_PER_ANCHOR = 4
 ANCHOR_SAMPLE_BYTES = 4 << 20
 COMMON_IN_SAMPLE = 6
 ANCHOR_CELL_BITS = 20
@@ -98,7 +101,8 @@ def _repeated_spans(docs: DataFrame, text: str, length: int, passes: int, shard_
         common = _common_anchors(waiting, size, width)
         # A piece holds about (length - width + 2) / 2 suffixes, and length - 1 more bytes.
         shuffled = size * (1 + 2 * (length - 1) / (length - width + 2))
-        sort = partial(_sort_shards, length=length, limit=shard_bytes, may_put_off=width < length)
+        largest = SHARDS_PER_ANCHOR * shard_bytes if width < length else math.inf
+        sort = partial(_sort_shards, length=length, limit=shard_bytes, largest_anchor=largest)
         outcomes = []
         for number in range(passes):
             cut = partial(_cut_blocks, length=length, width=width, common=common, passes=passes, number=number)
@@ -173,7 +177,7 @@ def _cut(
     text = b"".join(segment.bytes for segment in segments)
     offsets = offsets_of(len(segment.bytes) for segment in segments)
     hashes = _anchor_hashes(text, width)
-    hashes[is_common[_cells(hashes)]] |= 1 << 62
+    hashes[np.flatnonzero(is_common.take(_cells(hashes)))] |= 1 << 62
     anchors = _sliding_minimum(hashes, length - width + 1)
     for border in offsets[1:-1].tolist():
         anchors[border - length + 1 : border] = -1
@@ -198,7 +202,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _sort_shards(
-    batches: Iterator[pa.RecordBatch], length: int, limit: int, may_put_off: bool
+    batches: Iterator[pa.RecordBatch], length: int, limit: int, largest_anchor: float
 ) -> Iterator[pa.RecordBatch]:
     """From pieces in the order of their anchors: the repeated intervals, and the pieces that are put off."""
 
@@ -212,11 +216,11 @@ def _sort_shards(
                 elif piece.bytes in distinct:
                     distinct[piece.bytes] = distinct[piece.bytes]._replace(repeated=True)
                     yield piece.settled()
-                elif may_put_off and size > limit:
+                elif size > largest_anchor:
                     yield piece
                 else:
                     distinct[piece.bytes], size = piece, size + len(piece.bytes)
-            if may_put_off and size > limit:
+            if size > largest_anchor:
                 yield from distinct.values()
                 continue
             shard += distinct.values()

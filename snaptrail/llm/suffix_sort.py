@@ -4,7 +4,7 @@ The method is from Kärkkäinen, "Fast BWT in small space by blockwise suffix so
 sample of suffixes is ranked first, at positions chosen so that any two suffixes reach sampled ones
 after the same shift of less than ``PERIOD`` bytes. The others are then sorted one bucket at a time,
 on ``PERIOD`` bytes at most; a longer tie, however long, is settled by comparing two sample ranks.
-Only the text, those ranks and one bucket are in memory, never the whole suffix array.
+The working arrays are thus those of the sample or of one bucket, never of the whole suffix array.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,10 @@ _SAMPLED_AFTER = _IS_SAMPLED[np.add.outer(np.arange(PERIOD), np.arange(PERIOD))
 _COMMON_SHIFT = (_SAMPLED_AFTER[:, None] & _SAMPLED_AFTER[None, :]).argmax(axis=2)
 
 
+def _remainders(positions: np.ndarray) -> np.ndarray:
+    return positions & (PERIOD - 1)
+
+
 class _Sorting:
     """Suffixes being sorted by one key after another. Only those still tied with a neighbour take part."""
 
@@ -42,7 +46,7 @@ class _Sorting:
     def refine(self, keys: np.ndarray) -> None:
         """Sort each group by the keys of its suffixes, and split it where they differ."""
         number_bits = (len(keys) - 1).bit_length()
-        groups = np.cumsum(self.firsts) - 1
+        groups = np.cumsum(self.firsts.astype(np.int64)) - 1
         if int(keys.max()).bit_length() <= self.key_bits:
             # Sorting plain words is several times faster than sorting indexes by key.
             packed = np.sort(((groups << self.key_bits | keys) << number_bits) | np.arange(len(keys)))
@@ -62,7 +66,7 @@ class SuffixSorter:
     def __init__(self, text: bytes):
         self._size = len(text)
         padded = text + bytes(PERIOD + 8)
-        self._word_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+        self._word_at = np.ndarray(len(padded) - 7, ">u8", padded, strides=1).astype(np.uint64)
         self._rank_sample()
 
     def sorted_buckets(self, positions: np.ndarray, limit: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
@@ -75,14 +79,14 @@ class SuffixSorter:
         numbers = (np.cumsum(counts) - counts) // limit
         buckets = numbers.astype(np.min_scalar_type(len(positions) // limit))[heads]
         for number in np.unique(numbers[counts > 0]).tolist():
-            sorting = self._sort_on_period(positions[buckets == number])
+            sorting = self._sort_on_period(positions[np.flatnonzero(buckets == number)])
             while len(sorting.tied):
                 sorting.refine(self._compare_with_pivots(sorting))
             yield sorting.order
 
     def _prefixes(self, positions: np.ndarray, width: int) -> np.ndarray:
         """The first bytes of suffixes, fewer than eight, as numbers that sort like them."""
-        return (self._word_at[positions].byteswap(inplace=True) >> np.uint64(64 - 8 * width)).view(np.int64)
+        return (self._word_at.take(positions) >> np.uint64(64 - 8 * width)).view(np.int64)
 
     def _sort_on_period(self, positions: np.ndarray) -> _Sorting:
         sorting, depth = _Sorting(positions), 0
@@ -113,10 +117,10 @@ class SuffixSorter:
         starts = np.flatnonzero(sorting.firsts)
         sizes = np.diff(starts, append=len(sorting.tied))
         pivots = np.repeat(sorting.tied[starts + sizes // 2], sizes)
-        shifts = _COMMON_SHIFT[sorting.tied % PERIOD, pivots % PERIOD]
+        shifts = _COMMON_SHIFT[_remainders(sorting.tied), _remainders(pivots)]
         own, other = (self._ranks[self._sample_numbers(positions + shifts)] for positions in (sorting.tied, pivots))
         return np.sign(own - other) + 1
 
     @staticmethod
     def _sample_numbers(positions: np.ndarray) -> np.ndarray:
-        return positions // PERIOD * len(COVER) + _PLACE_IN_COVER[positions % PERIOD]
+        return positions // PERIOD * len(COVER) + _PLACE_IN_COVER[_remainders(positions)]
