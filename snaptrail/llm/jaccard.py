@@ -226,7 +226,8 @@ class _Join:
         either search, each block of asking texts is sent to each block of indexed ones.
         """
         divided = scratch.save(members.where("cells > 1")).frame
-        main = divided.groupBy("group").agg(F.mode("component", deterministic=True).alias("main"))
+        sizes = divided.groupBy("group", "component").count()
+        main = sizes.groupBy("group").agg(F.expr("max(struct(count, component)).component AS main"))
         roles = "stack(3, inside, true, true, false, false, indexed, true, false, indexed AND NOT inside)"
         sides = scratch.save(
             divided.join(scratch.save(main).frame, "group")
