@@ -11,7 +11,9 @@ from snaptrail.operators.skew import can_broadcast, shuffle_partitions
 from snaptrail.session import with_settings
 from snaptrail.sources import scratch
 
-PARTITION_BYTES = 16 << 20
+PARTITION_BYTES = 64 << 20
+# Beyond this, keeping track of the partitions costs more than letting their sorts spill.
+MOST_PARTITIONS = 100_000
 SEGMENT_WORDS = 128
 
 WORKING_SETTINGS = {
@@ -43,7 +45,7 @@ def save_texts(texts: DataFrame, **measures: Column) -> scratch.Saved:
 
 def partitions_for(spark: SparkSession, size: float) -> int:
     """Enough partitions for a shuffle of so many bytes, and no fewer than the session asks for."""
-    return max(shuffle_partitions(spark), math.ceil(size / PARTITION_BYTES))
+    return max(shuffle_partitions(spark), min(math.ceil(size / PARTITION_BYTES), MOST_PARTITIONS))
 
 
 def broadcast_if_small(table: scratch.Saved) -> DataFrame:

@@ -26,8 +26,8 @@ class Occurrences(NamedTuple):
     """The windows of a block of texts. Two are taken as equal if they share their bucket and ``hashes``."""
 
     hashes: np.ndarray
-    # A hash that picks the pass and the bucket. If it is independent of the first, a larger corpus has
-    # more buckets, and the chance of a false match per window stays below 1e-12.
+    # A hash that picks the pass and the bucket. If it is independent of the first, a window is
+    # falsely matched with a chance of its bucket's size in 2**64: below 1e-11 even for 100 TB.
     routes: np.ndarray
     # Which are known to be repeated without counting.
     repeated: np.ndarray

@@ -119,7 +119,10 @@ def _repeated_spans(docs: DataFrame, text: str, length: int, passes: int, shard_
 
 
 def _common_anchors(pieces: DataFrame, size: int, width: int) -> np.ndarray:
-    """The hash cells, out of a fixed number, of the anchors that recur in a bounded sample of the pieces."""
+    """The hash cells, out of a fixed number, of the anchors that recur in a bounded sample of the pieces.
+
+    They only even out the shards. Any choice of them gives the same result.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "bytes", ANCHOR_SAMPLE_BYTES):
