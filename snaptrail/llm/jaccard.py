@@ -46,6 +46,7 @@ def near_duplicate_components(
     text: str = "text",
     id_column: str = "doc_id",
     cell_weight: int = CELL_WEIGHT,
+    count_links: bool = False,
 ) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the lowest id that links lead to, the document's own included.
 
@@ -54,8 +55,12 @@ def near_duplicate_components(
     sets is at least ``percent`` of the union. A text without words, null included, is linked with
     nothing. Null ids are passed over, so a component that has no other gets a null id.
     ``cell_weight`` bounds a task's memory and does not change the result.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row is linked with. For that
+    every link has to be found, which takes time in the square of a group of near copies.
     """
-    found = _Join(docs, width, percent, text, id_column, cell_weight).result(_Join.components)
+    build = _Join.counted_components if count_links else _Join.components
+    found = _Join(docs, width, percent, text, id_column, cell_weight).result(build)
     own_or_found = F.when(F.col("n_shingles") == 0, F.col(id_column)).otherwise(F.col("component_id"))
     return with_findings(docs, text, found.drop("represents")).withColumn("component_id", own_or_found)
 
@@ -118,18 +123,19 @@ class _Join:
             across = scratch.save(self._search(self._across_cells(sets, _with_component(members.frame, roots))))
             if across.rows:
                 roots = scratch.save_result(component_roots, roots.frame.union(across.frame.drop("overlap")))
-
-        labelled = scratch.save(_with_component(texts.frame.drop("bytes"), roots)).frame
-        lowest = F.expr("min(struct(lowest_id IS NULL AS nameless, lowest_id, digest)) AS chosen")
-        return labelled.join(scratch.save(labelled.groupBy("component").agg(lowest)).frame, "component").selectExpr(
-            "digest", "n_shingles", "chosen.lowest_id AS component_id", "chosen.digest = digest AS represents"
+        return _labelled(texts, roots)
+
+    def counted_components(self, texts: scratch.Saved) -> DataFrame:
+        links = scratch.save(self._every_link(texts).drop("overlap")).frame
+        ends = links.selectExpr("stack(2, a, b, b, a) AS (own, text_id)").join(texts.frame, "text_id")
+        partners = ends.groupBy(F.col("own").alias("text_id")).agg(F.sum("copies").alias("partners"))
+        counted = texts.frame.join(partners, "text_id", "left").selectExpr(
+            "digest", "IF(n_shingles > 0, copies - 1 + coalesce(partners, 0), 0) AS n_links"
         )
+        return _labelled(texts, scratch.save_result(component_roots, links)).join(counted, "digest")
 
     def pairs(self, texts: scratch.Saved) -> DataFrame:
-        sets, members = self._sets_and_members(texts)
-        whole = self._within_cells(sets, members.narrowed(members.frame.where("cells = 1")))
-        divided = self._across_cells(sets, members.frame.withColumn("component", F.col("text_id")))
-        links = self._search(whole, every_link=True).union(self._search(divided, every_link=True)).distinct()
+        links = self._every_link(texts)
         for end in ("a", "b"):
             described = texts.frame.selectExpr(f"text_id AS {end}", f"struct(lowest_id, n_shingles) AS text_{end}")
             links = links.join(described, end)
@@ -140,6 +146,12 @@ class _Join:
             "overlap / (text_a.n_shingles + text_b.n_shingles - overlap) AS similarity",
         )
 
+    def _every_link(self, texts: scratch.Saved) -> DataFrame:
+        sets, members = self._sets_and_members(texts)
+        whole = self._within_cells(sets, members.narrowed(members.frame.where("cells = 1")))
+        divided = self._across_cells(sets, members.frame.withColumn("component", F.col("text_id")))
+        return self._search(whole, every_link=True).union(self._search(divided, every_link=True)).distinct()
+
     def _sets_and_members(self, texts: scratch.Saved) -> tuple[DataFrame, scratch.Saved]:
         sets = scratch.save_result(self._ordered_sets, texts).frame
         members = scratch.save_result(self._members, sets, divided=F.count_if(F.col("cells") > 1))
@@ -261,6 +273,15 @@ class _Join:
         return needed.groupBy("cell").applyInArrow(search, "a bigint, b bigint, overlap bigint")
 
 
+def _labelled(texts: scratch.Saved, roots: scratch.Saved) -> DataFrame:
+    """Each text's ``component_id``, and whether it ``represents`` its component."""
+    members = scratch.save(_with_component(texts.frame.drop("bytes"), roots)).frame
+    lowest = F.expr("min(struct(lowest_id IS NULL AS nameless, lowest_id, digest)) AS chosen")
+    return members.join(scratch.save(members.groupBy("component").agg(lowest)).frame, "component").selectExpr(
+        "digest", "n_shingles", "chosen.lowest_id AS component_id", "chosen.digest = digest AS represents"
+    )
+
+
 def _with_component(rows: DataFrame, roots: scratch.Saved) -> DataFrame:
     found = rows.join(roots.frame.toDF("text_id", "component"), "text_id", "left")
     return found.withColumn("component", F.coalesce("component", "text_id"))

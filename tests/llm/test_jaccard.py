@@ -58,6 +58,14 @@ def test_components_without_any_broadcast(spark, crowded):
     assert bag(found.drop("text")) == bag(brute_force.near_duplicates(list(enumerate(texts))))
 
 
+def test_links_can_be_counted_with_all_copies(spark):
+    texts = [*tangled_texts(5), None, "", ""]
+    links = Counter(end for pair in brute_force.linked_pairs(list(map(brute_force.shingles, texts))) for end in pair)
+    expected = [(*row, links[row[0]]) for row in brute_force.near_duplicates(list(enumerate(texts)))]
+    found = jaccard.near_duplicate_components(frame_of(spark, texts), cell_weight=30_000, count_links=True)
+    assert bag(found.drop("text")) == bag(expected)
+
+
 def test_the_threshold_itself_links(spark):
     def run_of(letter, shingles):
         return " ".join(f"{letter}{number}" for number in range(shingles + 4))
