@@ -5,12 +5,15 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
-from snaptrail.llm import queries, settings
+from snaptrail.llm import queries, queries_sql, settings
 from snaptrail.llm.vocabularies import tokenizer_path
 from tests.llm import brute_force
 from tests.llm.corpora import read_rows
+from tests.sql_comparison import assert_matches_sql, queries_with_sql, run_side_by_side
 from tests.support import bag
 
+WITH_SQL = queries_with_sql((queries, queries_sql))
+
 
 def documents(folder):
     return read_rows(folder, "documents", "doc_id", "text")
@@ -69,3 +72,9 @@ def test_token_round_trip_equals_the_tokenizers_library(spark, corpus):
         decoded = library.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), brute_force.sha256(",".join(map(str, ids))), brute_force.sha256(decoded)))
     assert bag(queries.token_round_trip(spark, corpus)) == bag(expected)
+
+
+def test_queries_match_their_sql(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for name, run in run_side_by_side(spark, {name: query for name, (query, _) in WITH_SQL.items()}, folder).items():
+        assert_matches_sql(run, WITH_SQL[name][1], folder)
