@@ -7,7 +7,6 @@ No step adds edges, and even a long chain needs only a polylogarithmic number of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptrail.operators.skew import with_totals
 from snaptrail.sources import scratch
 
 
@@ -23,16 +22,22 @@ def component_roots(edges: DataFrame) -> DataFrame:
         downward = _large_star(ranked.frame)
         if not ranked.measured["unsettled"]:
             return downward.toDF("node", "root")
-        links = scratch.save_result(_small_star, ranked.narrowed(downward))
+        links = scratch.save_result(_small_star, downward)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
 
 
+def _with_lowest(links: DataFrame) -> DataFrame:
+    """Add each node's ``lowest`` neighbour. Both steps spread a node with very many links over several tasks."""
+    lowest = scratch.save(links.groupBy("node").agg(F.min("other").alias("lowest")))
+    return links.join(lowest.frame, "node")
+
+
 def _with_lowest_neighbour(links: scratch.Saved) -> DataFrame:
-    """Add each node's ``lowest`` neighbour. A link down to that one has nothing more to tell."""
-    return with_totals(links, ["node"], lowest=F.min("other")).where("other > node OR other != lowest")
+    """A link down to the lowest neighbour has nothing more to tell."""
+    return _with_lowest(links.frame).where("other > node OR other != lowest")
 
 
 def _large_star(ranked: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def _large_star(ranked: DataFrame) -> DataFrame:
     return ranked.where("other > node").selectExpr("other AS node", "least(node, lowest) AS other")
 
 
-def _small_star(downward: scratch.Saved) -> DataFrame:
+def _small_star(downward: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    ranked = with_totals(downward, ["node"], lowest=F.min("other"))
+    ranked = _with_lowest(downward)
     return _both_ways(ranked.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other"))
