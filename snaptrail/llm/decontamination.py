@@ -38,7 +38,7 @@ def mark_contamination(
     Adds ``hit_spans`` (maximal half-open intervals of word numbers, from 0), ``item_ids`` (sorted),
     ``n_words``, ``n_hit`` and ``contaminated``. A null or empty text has no words and is clean.
     """
-    found = scratch.save_result(lambda: _per_text(scratch.save(_occurrences(docs, benchmark, window, gram, text)).frame))
+    found = scratch.save_result(lambda: _per_text(_occurrences(docs, benchmark, window, gram, text)))
     return (
         with_findings(docs, text, found.frame, n_words=count_bare_words(text_of(text)))
         .withColumns({"hit_spans": or_empty("hit_spans"), "item_ids": or_empty("item_ids")})
@@ -54,7 +54,8 @@ def drop_contaminated(
     return docs.join(tainted.frame, digest_of(text) == tainted.frame["digest"], "left_anti")
 
 
-def _per_text(hits: DataFrame) -> DataFrame:
+def _per_text(occurrences: DataFrame) -> DataFrame:
+    hits = scratch.save(occurrences).frame
     items = hits.groupBy("digest").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return merged_spans(hits, "digest").withColumnRenamed("spans", "hit_spans").join(items, "digest")
 

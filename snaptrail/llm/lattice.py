@@ -49,7 +49,8 @@ class Lattice:
             nodes = trie.edges.get_indexer(nodes << 8 | data[starts + length - 1]) + 1
             pieces = np.where(nodes > 0, trie.piece_at[nodes], -1)
             found = starts[pieces >= 0]
-            arcs.append((borders[found], pieces[pieces >= 0], ((depth[found] + length) << 8 | length).astype(np.uint16)))
+            steps = ((depth[found] + length) << 8 | length).astype(np.uint16)
+            arcs.append((borders[found], pieces[pieces >= 0], steps))
             going = np.flatnonzero((nodes > 0) & ~opens[starts + length])
             starts, nodes = starts[going], nodes[going]
 

@@ -25,7 +25,9 @@ ENTITIES_TYPE = f"array<struct<tag: binary, value_tag: binary, form: {FORM_TYPE}
 REWRITTEN_TYPE = "struct<text: string, spans: array<struct<start: int, end: int, kind: string>>>"
 
 
-def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", spans: str | None = "surrogates") -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: bytes, text: str = "text", spans: str | None = "surrogates"
+) -> DataFrame:
     """Rewrite ``text``, and add as ``spans`` the ``start``, ``end`` and ``kind`` of each stand-in in the new text.
 
     Found are e-mail and IP addresses; phone, card, account and social security numbers; assigned
@@ -81,8 +83,7 @@ def _settle(entities: DataFrame, key: bytes) -> DataFrame:
 
 def _entities_in(raw: bytes, key: bytes) -> list[Entity]:
     text = raw.decode(errors="replace")
-    spellings = {(mention._replace(start=0, end=0), text[mention.start : mention.end]) for mention in find_mentions(text)}
-    return sorted({entity_of(mention, spelled, key) for mention, spelled in spellings})
+    return sorted({entity_of(mention, text[mention.start : mention.end], key) for mention in find_mentions(text)})
 
 
 def _claim(entity: dict, key: bytes, attempt: int) -> bytes:

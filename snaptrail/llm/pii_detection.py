@@ -99,7 +99,9 @@ SHAPES = (
     Shape(
         "phone",
         "+",
-        regex.compile(r"\+(?<!\w.)(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(?P<value>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})(?![0-9])"),
+        regex.compile(
+            r"\+(?<!\w.)(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(?P<value>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})(?![0-9])"
+        ),
     ),
 )
 

@@ -57,7 +57,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.length("payload").cast("long").alias("payload_bytes"),
         _sha256("payload").alias("payload_digest"),
     )
-    return warc.with_originals(scratch.save(described).frame, ["page_id", "payload_bytes", "payload_digest"]).selectExpr(
+    resolved = warc.with_originals(scratch.save(described).frame, ["page_id", "payload_bytes", "payload_digest"])
+    return resolved.selectExpr(
         "page_id",
         "coalesce(original.payload_bytes, payload_bytes) AS payload_bytes",
         "coalesce(original.payload_digest, payload_digest) AS payload_digest",

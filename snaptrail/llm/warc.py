@@ -91,7 +91,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
     splits = files.where("length > 0").selectExpr("path", f"explode(sequence(0, length - 1, {step})) AS start")
     schema = StructType.fromDDL(RECORD_TYPES)
     tasks = max(1, math.ceil(size / max(step, LEAST_SPLIT_BYTES)))
-    return splits.repartition(tasks).mapInArrow(partial(_read_splits, step=step, schema=to_arrow_schema(schema)), schema)
+    read = partial(_read_splits, step=step, schema=to_arrow_schema(schema))
+    return splits.repartition(tasks).mapInArrow(read, schema)
 
 
 def with_page_id(records: DataFrame, id_type: str = "bigint") -> DataFrame:

@@ -53,13 +53,15 @@ def odd_documents():
     texts += [f"{prose(n, 25)} {' '.join(item.split()[n : n + 9 + n % 3])}, {prose(n + 50, 9)}" for n in range(10, 16)]
     texts += [item.title(), f"a {prose('short', 7)} b", "zork FROBOZZ zork", "plugh", "ÉPLUGH", prose("ten", 10)]
     texts += [prose("nameless", 12), f"{prose('again', 12)} {item}", prose("long", 60_000) + " " + passage]
-    texts += ["CC BY cc-by, CC  BY-NC. The MIT License; Apache license!", "GNU general public", "gnu general public licenses"]
+    texts += ["CC BY cc-by, CC  BY-NC. The MIT License; Apache license!"]
+    texts += ["GNU general public", "gnu general public licenses"]
     texts += [f"{prose(1, 62)} GNU General Public License, version 3 {prose(2, 70)} mit\nlicense", "#* $% &| <>"]
     texts += ["it's <|endoftext|>we'll  \n\n go on and\x1con ՘'s 😀👩‍👩‍👧 漢字 ΟΔΟΣ K"]
     rows = [(3 * number + 1, text, "aa") for number, text in enumerate(texts)]
     rows += [(1000 + n, prose(n, 40, lang), lang if n % 9 else None) for n, lang in enumerate(["bb", "cc"] * 12)]
     twice = prose("twice", 120)
-    return [*rows, (None, base, "aa"), (None, prose("alone", 50), None), (7, prose(7, 45), "aa"), *[(2, twice, "aa")] * 2]
+    rows += [(None, base, "aa"), (None, prose("alone", 50), None)]
+    return [*rows, (7, prose(7, 45), "aa"), *[(2, twice, "aa")] * 2]
 
 
 def odd_pages():
@@ -67,13 +69,18 @@ def odd_pages():
     bodies = [large, large, None, "", small, small, "x" * 99, "x" * 99, "é" * 50, "é" * 50, prose("big", 40_000)]
     bodies += ["WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" * 5]
     rows = [(50 - number, f"https://site.example/{number}", body) for number, body in enumerate(bodies)]
-    return [*rows, (60, None, large), (None, "https://site.example/a b\r\nc: ü", large), (None, None, "y" * 200), rows[0]]
+    rows += [(60, None, large), (None, "https://site.example/a b\r\nc: ü", large), (None, None, "y" * 200)]
+    return [*rows, rows[0]]
 
 
 def write_tables(folder, documents=(), items=(), pages=()):
     """Write the three tables, each with extra columns whose names clash with the operators' own."""
     documents = [(*row, "site" if row[0] else None, row[1] and len(row[1]) or None) for row in documents]
-    tables = {"documents": (DOCUMENT_SCHEMA, documents), "benchmark": (BENCHMARK_SCHEMA, items), "pages": (PAGE_SCHEMA, pages)}
+    tables = {
+        "documents": (DOCUMENT_SCHEMA, documents),
+        "benchmark": (BENCHMARK_SCHEMA, items),
+        "pages": (PAGE_SCHEMA, pages),
+    }
     for name, (schema, rows) in tables.items():
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
         for extra in [*(extra for extra in CLASHING_NAMES if extra not in schema.names), "with.dot"]:
@@ -83,7 +90,8 @@ def write_tables(folder, documents=(), items=(), pages=()):
 
 
 def read_rows(folder, table, *columns):
-    return [tuple(row.values()) for row in pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns)).to_pylist()]
+    rows = pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def frame_of(spark, texts):

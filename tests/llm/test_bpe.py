@@ -12,7 +12,7 @@ from snaptrail.llm.vocabularies import tokenizer_path
 from tests.llm.corpora import column_of, frame_of
 from tests.support import executed_plan
 
-FRAGMENTS = st.sampled_from(["<|endoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\x85", "\x1f", "the", "aaa", "12", "…"])
+FRAGMENTS = st.sampled_from("<|endoftext|>,<|,'s,'LL, ,  ,\n,\x85,\x1f,the,aaa,12,…".split(","))
 
 
 @pytest.fixture(scope="module")

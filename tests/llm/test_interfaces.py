@@ -38,6 +38,7 @@ def test_rows_and_other_columns_pass_through_and_outlast_the_executors(spark, od
     assert not [column for column in result.columns if column.startswith("_")]
 
     rows = result.drop("text").collect()
-    assert bag((row.doc_id, row.body, row["with.dot"]) for row in rows) == bag(docs.select("doc_id", "body", "`with.dot`"))
+    given = docs.select("doc_id", "body", "`with.dot`")
+    assert bag((row.doc_id, row.body, row["with.dot"]) for row in rows) == bag(given)
     lose_executors(spark)
     assert bag(result.drop("text")) == bag(rows)

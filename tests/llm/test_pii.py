@@ -74,7 +74,8 @@ def test_formats_scripts_and_checksums_are_kept(spark):
 
 
 def test_one_entity_has_one_stand_in_however_and_wherever_it_is_spelled(spark):
-    first, second = stand_ins(spark, ["+1 (555) 010-4477 kim@example.org", "555.010.4477 KIM@EXAMPLE.ORG jo@example.org"])
+    texts = ["+1 (555) 010-4477 kim@example.org", "555.010.4477 KIM@EXAMPLE.ORG jo@example.org"]
+    first, second = stand_ins(spark, texts)
     assert re.sub(r"\D", "", first[0]) == re.sub(r"\D", "", second[0]) and first[1].upper() == second[1]
     assert second[2].partition("@")[2] == first[1].partition("@")[2] != "example.org"
 
@@ -82,7 +83,8 @@ def test_one_entity_has_one_stand_in_however_and_wherever_it_is_spelled(spark):
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Mary Ames wed John Ames. Later MARY left, and Ames stayed.", "Ольга Петрова и Иван Петров"]
     latin, cyrillic = column_of(replace_personal_data(frame_of(spark, texts), KEY), "text")
-    her, family, him, shouted = re.fullmatch(r"(\w+) (\w+) wed (\w+) \2\. Later (\w+) left, and \2 stayed\.", latin).groups()
+    story = r"(\w+) (\w+) wed (\w+) \2\. Later (\w+) left, and \2 stayed\."
+    her, family, him, shouted = re.fullmatch(story, latin).groups()
     assert (gender(her), gender(him), her.upper()) == (FEMALE, MALE, shouted)
     assert not {her, family, him} & {"Mary", "Ames", "John"}
     her, stem, him = re.fullmatch(r"([А-Я][а-я]+) ([А-Я][а-я]+)ова и ([А-Я][а-я]+) \2ов", cyrillic).groups()
@@ -90,7 +92,8 @@ def test_names_keep_gender_script_and_coreference(spark):
 
 
 def test_stand_ins_stay_distinct_when_a_format_runs_out_of_values(spark, either_path):
-    values = [f"{digit}@example.org" for digit in range(10)] + [f"10.1.{a}.{b}" for a in range(1, 10) for b in range(1, 10)]
+    values = [f"{digit}@example.org" for digit in range(10)]
+    values += [f"10.1.{a}.{b}" for a in range(1, 10) for b in range(1, 10)]
     found = [stand_in for (stand_in,) in stand_ins(spark, values + values)]
     assert found[: len(values)] == found[len(values) :]
     assert len(set(found)) == len(values) and not set(found) & set(values)
@@ -110,7 +113,7 @@ def test_clean_null_and_very_long_texts(spark):
 
 
 def test_nothing_personal_is_left_in_the_sample(spark, sample_corpus):
-    personal = re.compile(r"\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b|[0-9a-f]{40}", re.IGNORECASE)
+    personal = re.compile(r"(?i)\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b|[0-9a-f]{40}")
     before = dict(read_rows(sample_corpus, "documents", "doc_id", "text"))
     real = {value for text in before.values() for value in personal.findall(text)}
     for row in queries.pseudonymized_documents(spark, sample_corpus).collect():

@@ -14,7 +14,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     # The address is made up for the test.
     original, item, personal = prose(1, 200), prose(2, 30), f"{prose(3, 40)} kim@example.org"
     documents = [(9, original, "aa"), (4, edited(original, 1, 1), "aa"), (5, original, None), (6, "12 + 34", "aa")]
-    documents += [(7, f"{prose(4, 50)} {item}", "aa"), (8, personal, "aa"), (10, prose(5, 60, "cc"), "cc"), (11, None, "aa")]
+    documents += [(7, f"{prose(4, 50)} {item}", "aa"), (8, personal, "aa")]
+    documents += [(10, prose(5, 60, "cc"), "cc"), (11, None, "aa")]
     rows = corpus_pipeline.run(spark, write_tables(tmp_path, documents, [(0, item)])).orderBy("doc_id").collect()
 
     assert [row.doc_id for row in rows] == [4, 8, 10]
@@ -25,7 +26,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 
 def test_the_sample_keeps_just_its_clean_representatives(spark, sample_corpus):
-    identified = corpus_pipeline.keep_known_languages(spark, read_table(spark, sample_corpus, "documents"), sample_corpus)
+    given = read_table(spark, sample_corpus, "documents")
+    identified = corpus_pipeline.keep_known_languages(spark, given, sample_corpus)
     docs = identified.select("doc_id", "text").collect()
     assert len(docs) >= 0.995 * len(read_rows(sample_corpus, "documents", "doc_id"))
     first = {doc_id for doc_id, _, component in brute_force.near_duplicates(docs) if doc_id == component}

@@ -30,7 +30,11 @@ def documents(folder):
         (queries.repeated_bytes, brute_force.repeated_bytes, "doc_id n_bytes n_removed n_spans kept_sha256"),
         (queries.near_duplicates, brute_force.near_duplicates, "doc_id n_shingles component_id"),
         (queries.repeated_windows, brute_force.repeated_windows, "doc_id n_words n_removed kept_sha256"),
-        (queries.license_mentions, brute_force.license_places, "doc_id n_words n_base first_word last_word base_labels"),
+        (
+            queries.license_mentions,
+            brute_force.license_places,
+            "doc_id n_words n_base first_word last_word base_labels",
+        ),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )

@@ -23,7 +23,8 @@ def test_no_job_runs_python_or_compares_all_pairs(spark, odd_corpus, query):
     with recorded_work(spark) as work:
         query(spark, odd_corpus).collect()
     plans = " ".join(work.plans)
-    assert "xxhash64" in plans and not any(name in plans for name in ("Python", "Arrow", "RDD", "Cartesian", "NestedLoop"))
+    assert "xxhash64" in plans
+    assert not any(name in plans for name in ("Python", "Arrow", "RDD", "Cartesian", "NestedLoop"))
 
 
 def test_a_window_is_found_at_every_offset_and_one_word_less_nowhere(spark):
@@ -43,13 +44,15 @@ def test_texts_of_two_words_are_full_of_ties_and_still_marked_exactly(spark, eit
     docs, benchmark = frame_of(spark, texts), items_of(spark, items)
     marked = mark_contamination(docs, benchmark, window, gram)
     assert bag(marked.selectExpr("doc_id", "n_words", "n_hit", "size(item_ids)")) == bag(expected)
-    assert column_of(drop_contaminated(docs, benchmark, window, gram), "doc_id") == [n for n, _, hit, _ in expected if not hit]
+    clean = [doc_id for doc_id, _, hit, _ in expected if not hit]
+    assert column_of(drop_contaminated(docs, benchmark, window, gram), "doc_id") == clean
 
 
 def test_every_template_is_found_with_its_span(spark, either_path):
     offsets = range(SEGMENT_WORDS - 20, SEGMENT_WORDS - 20 + len(TEMPLATES))
     texts = [f"{prose(n, n)} {template.text.upper()} {prose(0, 9)}" for n, template in zip(offsets, TEMPLATES)]
-    for n, template, found in zip(offsets, TEMPLATES, column_of(scan_licenses(frame_of(spark, texts)), "license_matches")):
+    matches = column_of(scan_licenses(frame_of(spark, texts)), "license_matches")
+    for n, template, found in zip(offsets, TEMPLATES, matches):
         assert (n, n + len(brute_force.bare_words(template.text)), template.label, 1.0) in found
 
 
@@ -76,7 +79,7 @@ def test_edits_shift_a_notice_to_neighbouring_diagonals_but_disorder_loses_it(sp
 
 def test_templates_may_be_one_word_repetitive_empty_or_absent(spark):
     docs = frame_of(spark, ["No no no no, WTFPL.", None])
-    templates = [Template("short", "wtfpl"), Template("echo", "no no no"), Template("empty", "?"), Template("short", "wtfpl")]
+    templates = [Template("echo", "no no no"), Template("empty", "?"), *[Template("short", "wtfpl")] * 2]
     assert column_of(scan_licenses(docs, templates, gram=2), "license_matches") == [
         [(0, 3, "echo", 1), (1, 4, "echo", 1), (4, 5, "short", 1)],
         [],

@@ -24,7 +24,8 @@ def stored(packed):
 
 def read_in_ranges(content, step):
     archive = Archive(pa.BufferReader(content), "test")
-    return [record.block for at in range(0, len(content), step) for record in archive.records_starting_in(at, at + step)]
+    starts = range(0, len(content), step)
+    return [record.block for start in starts for record in archive.records_starting_in(start, start + step)]
 
 
 @pytest.fixture(scope="module")
@@ -79,8 +80,8 @@ def test_archives_are_plain_gzip_and_no_folder_is_overwritten(spark, tmp_path):
 
 
 def test_foreign_records_are_read_and_damage_fails_the_job(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <a>\r\nNote: one\r\n two\r\nContent-Length: 2\r\n\r\nok"
-    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record + b"\r\n\r\n"))
+    head = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <a>\r\nNote: one\r\n two\r\nContent-Length: 2"
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(head + b"\r\n\r\nok\r\n\r\n"))
     (tmp_path / "empty.warc.gz").write_bytes(b"")
     (row,) = warc.read_warc(spark, str(tmp_path)).collect()
     assert (row.record_type, row.headers["note"], row.http_headers, row.payload) == ("warcinfo", "one two", None, b"ok")
