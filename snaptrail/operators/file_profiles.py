@@ -50,9 +50,10 @@ def known_columns(columns: DataFrame, rows: DataFrame, file: Sequence[str], type
 
     A column is suitable if it is of the right kind, even with another type. The others are null.
     """
-    kinds = F.create_map(*(F.lit(x) for name, type_ in types.items() for x in (name, TEXT if type_ == "string" else NUMBER)))
+    texts = [name for name, type_ in types.items() if type_ == "string"]
+    expected = F.when(F.col("column_name").isin(texts), TEXT).when(F.col("column_name").isin(list(types)), NUMBER)
     places = (
-        columns.where(F.try_element_at(kinds, "column_name") == F.col("kind"))
+        columns.where(F.col("kind") == expected)
         .groupBy(*file, "column_name")
         .agg(F.min("position").cast("int").alias("position"))
         .groupBy(*file)

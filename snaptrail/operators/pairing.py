@@ -196,7 +196,7 @@ def _pair_along_chains(rows: DataFrame, sign: int) -> DataFrame:
     )
     # The link in question is from c to d. Piles a and b lie behind it, and the row's own lies ahead.
     around = WINDOWS.preceding(piles, ["lot"], [F.expr(f"{sign} * cents")], "pile", 4).selectExpr(
-        "lot", "position", "pile", *(f"get(preceding, size(preceding) - {4 - n}) AS {name}" for n, name in enumerate("abcd"))
+        "*", *(f"get(preceding, size(preceding) - {4 - n}) AS {name}" for n, name in enumerate("abcd"))
     )
 
     def link(x: str, y: str) -> str:
@@ -206,7 +206,8 @@ def _pair_along_chains(rows: DataFrame, sign: int) -> DataFrame:
 
     holds = f"NOT link.void AND link < {link('d', 'pile')}"
     starts = f"{holds} AND (b IS NULL OR link < behind)"
-    goes_on = f"{holds} AND behind < link AND b.single AND c.single AND (a IS NULL OR link.gap <= abs(c.cents - a.cents))"
+    no_jump = "(a IS NULL OR link.gap <= abs(c.cents - a.cents))"
+    goes_on = f"{holds} AND behind < link AND b.single AND c.single AND {no_jump}"
     marked = around.selectExpr("*", f"{link('c', 'd')} AS link", f"{link('b', 'c')} AS behind").selectExpr(
         "lot", "position", "link", f"IF({goes_on}, NULL, struct(position, ({starts}) IS TRUE AS starts)) AS chain"
     )

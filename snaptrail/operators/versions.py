@@ -109,8 +109,8 @@ def apply_changes(
         .join(values, ["source_row", "valid_from", *scope])
         .selectExpr("*", "valid_to IS NULL AS is_current", f"IF(valid_to IS NULL, '{OPEN}', '{CLOSED}') AS part")
     )
-    endings = closed.where("valid_to IS NOT NULL").selectExpr(*record, *ENDING, "false AS is_current", f"'{ENDED}' AS part")
-    ended = open_versions.drop(*ENDING, "is_current").join(endings, record)
+    endings = closed.where("valid_to IS NOT NULL").selectExpr(*record, *ENDING, "false AS is_current")
+    ended = open_versions.drop(*ENDING, "is_current").join(endings, record).withColumn("part", F.lit(ENDED))
     columns = [*scope, *stored_types(feed), "part"]
     return ended.select(*columns).union(added.select(*columns))
 

@@ -95,8 +95,9 @@ def replay_late(path: str, store: Store, options: LoadOptions = LoadOptions()) -
         later = deliveries_of([commit for commit in before.commits if commit["snapshot_id"] > snapshot_id])
         replace_snapshots(store, [late, *later], read_rows, replace(options, keep_raw=True))
     origin, history = ["valid_from", "source_row"], store.read().history()
-    former = before.history().selectExpr(*origin, f"{store.feed.record_id} AS former_record_id", "version AS former_version")
-    return history.join(former, origin, "left").select(*history.columns, "former_record_id", "former_version")
+    names = {store.feed.record_id: "former_record_id", "version": "former_version"}
+    former = before.history().select(*origin, *names).withColumnsRenamed(names)
+    return history.join(former, origin, "left").select(*history.columns, *names.values())
 
 
 def _decide(state: StoreState, deliveries: list[Delivery]) -> dict[str, str]:

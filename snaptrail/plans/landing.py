@@ -101,7 +101,8 @@ def _write_run(run: Edition, store: LandingStore, decisions: scratch.Saved, unpa
     staged = run.write("staged", stage(raw, feed))
     rows = lookup(staged, admitted, [*SCOPE, "snapshot_id"])
     # Folders without a new file take no part in the comparison, and nothing is written for them.
-    were_open = lookup(store.open_versions(), starts, SCOPE, "inner").withColumnRenamed("first_snapshot_id", "next_snapshot_id")
+    were_open = lookup(store.open_versions(), starts, SCOPE, "inner")
+    were_open = were_open.withColumnRenamed("first_snapshot_id", "next_snapshot_id")
     changes = extend_history(were_open, rows, feed, ids_per_feed(store.highest_ids(), SCOPE), SCOPE)
     written = _write_history(run, changes)
 

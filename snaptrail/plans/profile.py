@@ -100,7 +100,7 @@ def profile_folder(folder: SnapshotFolder, output: Publication) -> Edition:
         ]
         return folder.read(snapshots, types).select("snapshot_id", "row_no", *values)
 
-    usable = [{"snapshot_id": n, "suitable": list(dict(known))} for known, some in layouts.items() for n in some.values()]
+    usable = [{"snapshot_id": number, "suitable": list(dict(columns))} for number, columns in schemas.items()]
     suitable = literal_frame(folder.spark, {"snapshot_id": "bigint", "suitable": "array<string>"}, usable)
     with scratch.scope():
         tables = [converted(dict(known), snapshots) for known, snapshots in layouts.items()]
@@ -122,7 +122,7 @@ def profile_files(files: DataFrame, file: Sequence[str], output: Publication) ->
         known = file_profiles.known_columns(columns, rows, file, MOVEMENTS.source_types)
         known = known.withColumn("snapshot_id", F.struct(*file))
         profiles = _from_one_census(known, scratch.save(known.select("snapshot_id", "suitable").distinct()).frame)
-        tables = {name: lambda name=name: profiles[name]().select("snapshot_id.*", "*").drop("snapshot_id") for name in MEANINGFUL}
+        tables = {name: partial(_by_file, profiles[name]) for name in MEANINGFUL}
         tables["columns"] = partial(file_profiles.column_figures, columns, rows, file)
         tables["preview"] = lambda: rows.where("row_no < 5").select(*file, "row_no", "cells")
         edition.write_all(tables)
@@ -135,7 +135,8 @@ def _publish(raw: DataFrame, columns: DataFrame, output: Publication, suitable:
             edition.write_all(_from_one_census(raw, suitable))
 
     def write_others() -> None:
-        edition.write_all({name: partial(profile, raw) for name, profile in FROM_ROWS.items()} | {"columns": lambda: columns})
+        tables = {name: partial(profile, raw) for name, profile in FROM_ROWS.items()}
+        edition.write_all(tables | {"columns": lambda: columns})
 
     with output.new_edition() as edition:
         side_by_side(raw.sparkSession, lambda write: write(), [write_counted, write_others])
@@ -155,6 +156,10 @@ def _from_one_census(raw: DataFrame, suitable: DataFrame | None) -> dict[str, Ca
     return {name: partial(build, name) for name in FROM_CENSUS}
 
 
+def _by_file(build: Callable[[], DataFrame]) -> DataFrame:
+    return build().select("snapshot_id.*", "*").drop("snapshot_id")
+
+
 def _own_columns(folder: SnapshotFolder, name: str) -> list[tuple[str | None, str]]:
     try:
         return folder.as_delivered([name]).dtypes

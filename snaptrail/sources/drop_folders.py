@@ -28,10 +28,11 @@ def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
         path_within(spark, root).alias("file_id"), F.col("modificationTime").cast("timestamp_ntz"), "content"
     )
     in_parts = F.col("file").rlike(r"^[^/]+/[^/]+\.parquet/")
+    delivery = F.when(in_parts, F.substring_index("file", "/", 2)).otherwise(F.col("file"))
     unusable = scratch.save(
         list_files(spark, root, filesystem.list_names(spark, root))
         .where(in_parts | (F.col("length") == 0))
-        .select(F.when(in_parts, F.substring_index("file", "/", 2)).otherwise(F.col("file")).alias("id"), in_parts.alias("parts"))
+        .select(delivery.alias("id"), in_parts.alias("parts"))
         .distinct(),
         folder=F.expr("min(IF(parts, id, NULL))"),
     )

@@ -155,7 +155,7 @@ def _cells_partition(batches: Iterator[pa.RecordBatch], output: pa.Schema) -> It
             return
         for position, field in enumerate(fields, start=1):
             type_ = _plain(field.type)
-            yield labels | {"position": position, "column_name": field.name, "kind": _kind(type_), "column_type": str(type_)}
+            yield labels | dict(zip(COLUMN_TYPES, (position, field.name, _kind(type_), str(type_))))
         rows = chain.from_iterable(zip(*map(_as_text, piece.columns)) for piece in pieces)
         yield from (labels | {"row_no": row_no, "cells": cells} for row_no, cells in enumerate(rows))
 

@@ -108,7 +108,7 @@ class SnapshotFolder:
         return name
 
     def _parts(self, names: Sequence[str]) -> DataFrame:
-        """Each ``part`` of the named snapshots: its ``path``, its snapshot's ``file_name``, and its ``file_path`` in scans.
+        """Each ``part`` of the snapshots, with its ``path``, its snapshot's ``file_name`` and a scan's ``file_path``.
 
         A part without bytes is in no scan, but must not go unnoticed.
         """

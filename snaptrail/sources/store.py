@@ -100,7 +100,8 @@ class Store:
             own = f"/snapshot_id={commit['snapshot_id']}"
             folders = [folder for table in ROW_TABLES for folder in written[table] if folder.endswith(own)]
             folders += [] if described else written["history"]
-            described.append({**commit, "load_id": load_id, "folders": {name: self.count_files(name) for name in folders}})
+            files = {folder: self.count_files(folder) for folder in folders}
+            described.append({**commit, "load_id": load_id, "folders": files})
         return described
 
     def commit(self, commits: Sequence[Commit], replay: int = 0) -> None:
@@ -126,7 +127,8 @@ class Store:
         types, paths = self._types(table) | {"load_id": "string"}, [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return literal_frame(self.spark, types)
-        return self.spark.read.schema(ddl(types)).option("basePath", f"{self.path}/{table}").parquet(*paths).select(*types)
+        reader = self.spark.read.schema(ddl(types)).option("basePath", f"{self.path}/{table}")
+        return reader.parquet(*paths).select(*types)
 
     def count_files(self, folder: str) -> int:
         return filesystem.count_files(self.spark, f"{self.path}/{folder}", "*.parquet")

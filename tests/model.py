@@ -113,12 +113,15 @@ def replay_with_cut_over(tagged_rows):
     ids = {(row["snapshot_id"], row["row_no"]): row["txn_id"] for row in tagged_rows}
     *first, cut = list(snapshots)[:2]
     held = {version[0]: version[2:10] for version in replay({number: snapshots[number] for number in first})}
-    matched = {record_id: row_no for record_id, row_no, outcome in compare(held, snapshots[cut]) if outcome == "UNCHANGED"}
+    pairs = compare(held, snapshots[cut])
+    matched = {record_id: row_no for record_id, row_no, outcome in pairs if outcome == "UNCHANGED"}
     start = [dict(zip(MOVEMENTS.history_types, row)) for row in replay({n: snapshots[n] for n in (*first, cut)})]
     for version in start:
         row_no = matched.get(version["record_id"], version["source_row"])
         version["txn_id"] = ids[cut, row_no] if version["is_current"] else None
-    later = {n: {row: (*values, ids[n, row]) for row, values in rows.items()} for n, rows in snapshots.items() if n > cut}
+    later = {
+        n: {row: (*values, ids[n, row]) for row, values in rows.items()} for n, rows in snapshots.items() if n > cut
+    }
     return [(*row[:2], row[10], *row[2:10], *row[11:]) for row in replay(later, start, (*MOVEMENTS.values, "txn_id"))]
 
 

@@ -29,7 +29,7 @@ def figures_of(content):
     columns = [column.to_pylist() for column in table.columns]
     duplicates = len(table) - len(bag(zip(*columns)))
     for position, (field, values) in enumerate(zip(table.schema, columns), start=1):
-        is_number = pa.types.is_integer(field.type) or pa.types.is_floating(field.type) or pa.types.is_decimal(field.type)
+        is_number = any(test(field.type) for test in (pa.types.is_integer, pa.types.is_floating, pa.types.is_decimal))
         kind = "NUMBER" if is_number else "TEXT" if "string" in str(field.type) else "OTHER"
         finite = [float(value) for value in values if is_number and value is not None and math.isfinite(value)]
         counts = len(table), duplicates, values.count(None), len(bag(value for value in values if value is not None))
@@ -47,7 +47,8 @@ def test_each_file_is_profiled_under_its_own_schema(spark, output):
         }
     )
     # The last file is cut off for the test.
-    contents = [as_bytes(odd), as_bytes(odd.select(["Type"]).slice(0, 0)), parquet_bytes(amounts(*range(9))), as_bytes(odd)[:-9]]
+    empty = odd.select(["Type"]).slice(0, 0)
+    contents = [as_bytes(odd), as_bytes(empty), parquet_bytes(amounts(*range(9))), as_bytes(odd)[:-9]]
     files = [{"id": number, "content": content} for number, content in enumerate(contents)]
     edition = profile_files(literal_frame(spark, {"id": "int", "content": "binary"}, files), ["id"], output)
 

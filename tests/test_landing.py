@@ -216,7 +216,8 @@ def test_sample_folders_continue_their_stored_histories_over_two_runs(spark, dat
                 continue
             known[folder][number] = digest
             pending[folder][number] = dict(enumerate(map(model.clean, opened(content).to_pylist())))
-    expected = [(folder, *row) for folder in {*stored, *pending} for row in model.replay(pending[folder], stored[folder])]
+    folders = {*stored, *pending}
+    expected = [(folder, *row) for folder in folders for row in model.replay(pending[folder], stored[folder])]
     assert bag(queries.ingest_landing_rerun(spark, f"{data_root}/sf0.01")) == bag(expected)
 
 

@@ -55,7 +55,8 @@ def sides_frame(spark, groups):
         for is_old, side in zip((True, False), sides)
         for row_no, cents in enumerate(side)
     ]
-    return literal_frame(spark, {"name": "string", "is_old": "boolean", "row_no": "bigint", "amount": "decimal(18,2)"}, rows)
+    types = {"name": "string", "is_old": "boolean", "row_no": "bigint", "amount": "decimal(18,2)"}
+    return literal_frame(spark, types, rows)
 
 
 def greedy_pairs(groups):
@@ -87,8 +88,10 @@ def test_chains_give_only_greedy_pairs(spark, sign):
     rng, groups = random.Random(sign), {}
     for name in map(str, range(1500)):
         gaps = sorted(rng.choices([1, 1, 2, 3, 5, 20], k=12), key=lambda gap: sign * gap + 2 * rng.random())
-        piles = [(cents, (n + (rng.random() < 0.1)) % 2, 1 + (rng.random() < 0.1)) for n, cents in enumerate(accumulate(gaps))]
-        groups[name] = [[cents for cents, own, rows in piles[::sign] for _ in range(rows) if own == side] for side in (0, 1)]
+        groups[name] = [[], []]
+        # Now and then a pile is on the same side as its neighbours, or has two rows.
+        for n, cents in list(enumerate(accumulate(gaps)))[::sign]:
+            groups[name][(n + (rng.random() < 0.1)) % 2] += [cents] * (1 + (rng.random() < 0.1))
     rows = sides_frame(spark, groups).selectExpr("name AS lot", "is_old", "row_no", "bigint(amount * 100) AS cents")
     found = bag(pairing._pair_along_chains(rows, sign).withColumn("gap", F.expr("gap * 0.01")))
     assert len(found) > 2 * len(groups) and found <= greedy_pairs(groups)

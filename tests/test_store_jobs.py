@@ -157,7 +157,8 @@ def test_lost_files_are_noticed_and_not_built_upon(spark, loaded, store, output)
 
 def test_verification_covers_the_raw_layer_and_the_stored_counts(loaded, store):
     def failures(state):
-        return bag(maintenance.verify_store(state).where("NOT passed").select("snapshot_id", "raw_rows", "wrong_counts"))
+        failed = maintenance.verify_store(state).where("NOT passed")
+        return bag(failed.select("snapshot_id", "raw_rows", "wrong_counts"))
 
     shutil.copytree(loaded.path, store.path, ignore=lambda folder, _: ["snapshot_id=2"] * ("/raw/" in folder))
     assert failures(store.read()) == bag([(2, 0, 0)])

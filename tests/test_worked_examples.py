@@ -41,11 +41,13 @@ def tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("worked-examples")
     versions = [
         {"record_id": number, "version": 1, "is_current": True, "movement_date": day and date(2024, 3, day)}
-        | {"product": product, "direction": direction, "fund": fund, "amount": amount and Decimal(amount), "entity": entity}
+        | {"product": product, "direction": direction, "fund": fund, "entity": entity}
+        | {"amount": amount and Decimal(amount)}
         for number, (day, product, direction, fund, amount, entity) in enumerate(CURRENT)
     ]
     closed = versions[0] | {"record_id": 99, "is_current": False, "movement_date": date(2024, 4, 1)}
-    literal_frame(spark, MOVEMENTS.history_types, [*versions, closed]).write.parquet(f"{folder}/movement_history.parquet")
+    history = literal_frame(spark, MOVEMENTS.history_types, [*versions, closed])
+    history.write.parquet(f"{folder}/movement_history.parquet")
     raw_frame(spark, RAW).write.parquet(f"{folder}/raw_movements.parquet")
     return str(folder)
 
@@ -55,7 +57,8 @@ def in_order(result):
 
 
 def test_signs_leave_out_null_amounts_and_put_the_null_direction_last(spark, tables):
-    assert in_order(reports.sign_by_direction(spark, tables)) == [("ENTRADA", 0, 2, 0), ("SALIDA", 1, 9, 1), (None, 0, 1, 0)]
+    expected = [("ENTRADA", 0, 2, 0), ("SALIDA", 1, 9, 1), (None, 0, 1, 0)]
+    assert in_order(reports.sign_by_direction(spark, tables)) == expected
 
 
 def test_product_totals_are_summed_and_then_rounded_away_from_zero(spark, tables):
@@ -92,7 +95,8 @@ def test_the_ten_latest_dates_are_dates_that_have_movements(spark, tables):
 
 
 def test_the_overview_takes_both_zeros_as_equal_and_null_as_one_client_group(spark, tables):
-    assert bag(profiles.profile_snapshots(spark, tables)) == bag([(4, 7, 3, False, 1, 1, 1.8, 4), (6, 1, 1, True, 0, 1, 1.0, 1)])
+    expected = [(4, 7, 3, False, 1, 1, 1.8, 4), (6, 1, 1, True, 0, 1, 1.0, 1)]
+    assert bag(profiles.profile_snapshots(spark, tables)) == bag(expected)
 
 
 def test_null_counts_do_not_include_nan(spark, tables):
@@ -113,7 +117,8 @@ def test_padded_and_null_dates_are_of_another_shape(spark, tables):
 
 
 def test_amounts_are_summed_up_without_those_that_are_not_finite(spark, tables):
-    assert bag(profiles.profile_amounts(spark, tables)) == bag([(4, -0.03, 0.01, -0.01, 1, 2, 2), (6, None, None, None, 0, 0, 0)])
+    expected = [(4, -0.03, 0.01, -0.01, 1, 2, 2), (6, None, None, None, 0, 0, 0)]
+    assert bag(profiles.profile_amounts(spark, tables)) == bag(expected)
 
 
 def test_signs_are_counted_per_raw_spelling(spark, tables):
