@@ -5,6 +5,7 @@ each rule's time and rejections are measured: next comes always the rule that re
 remaining documents per second, as in Babu et al., "Adaptive Ordering of Pipelined Stream Filters" (2004).
 """
 
+import operator
 import re
 import time
 from collections import Counter
@@ -59,6 +60,10 @@ class Measures:
     def _n_letterless_words(self) -> int:
         return len(WORD_WITHOUT_LETTER.findall(b" " + self.text))
 
+    def _n_doubled_words(self) -> int:
+        """Words that equal the one before."""
+        return sum(map(operator.eq, self.words, self.words[1:]))
+
     def _n_dup_lines(self) -> int:
         """Lines that equal an earlier one."""
         return len(self.lines) - len(set(self.lines))
@@ -105,6 +110,7 @@ REPEATED_PHRASES = Rule("repeated_phrases", lambda text: 100 * text.n_repeat_wor
 RULES = (
     TOO_SHORT,
     REPEATED_PHRASES,
+    Rule("doubled_words", lambda text: 100 * text.n_doubled_words > 30 * text.n_words),
     Rule("mostly_capitals", lambda text: 2 * text.count(CAPITALS) > text.word_chars),
     Rule("many_symbols", lambda text: 10 * text.n_symbols > text.n_words),
     Rule("odd_word_length", lambda text: not 2 * text.n_words <= text.word_chars <= 15 * text.n_words),

@@ -19,6 +19,7 @@ def test_each_rule_catches_its_kind_of_junk_and_the_order_changes_no_verdict(spa
         " ".join(words[:20]): None,
         prose(2, 60, "cc"): None,
         " ".join(words[:12] * 2 + words[12:]): "repeated_phrases",
+        " ".join(f"{word} {word}" for word in words): "doubled_words",
         " ".join(words).upper(): "mostly_capitals",
         "## ".join(words): "many_symbols",
         " ".join(word * 9 for word in words): "odd_word_length",
