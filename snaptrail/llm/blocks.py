@@ -38,6 +38,8 @@ def per_block(values: Column, compute: Callable[[pa.Array], pa.Array], returns:
         for batch in batches:
             for bounds in block_bounds(batch, limit):
                 yield compute(batch.slice(*bounds))
+                # A worker outlives its task, and Arrow would keep all that it ever needed.
+                pa.default_memory_pool().release_unused()
 
     # Results are repeatable. The mark only keeps the optimizer from calling the function once for each use.
     return F.arrow_udf(over_blocks, returns).asNondeterministic()(values)

@@ -29,7 +29,7 @@ MAX_LANGUAGES = 500
 SMOOTHING = 0.01
 # Bytes of text times languages that a task holds at once: as documents, and as a lattice.
 BLOCK_CELLS = 32 << 20
-LATTICE_CELLS = 1 << 20
+LATTICE_CELLS = 256 << 10
 
 
 class LanguageModel(NamedTuple):
