@@ -11,8 +11,10 @@ import time
 from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from snaptrail.llm.blocks import per_value
@@ -76,12 +78,16 @@ class Measures:
 
     def _n_repeat_words(self) -> int:
         """Words within a window of eight that the text has more than once, the first time included."""
-        windows = list(zip(*(self.words[shift:] for shift in range(REPEAT_WINDOW))))
-        if len(set(windows)) == len(windows):
+        words = self.words
+        hashes = np.fromiter(map(hash, zip(*(islice(words, shift, None) for shift in range(REPEAT_WINDOW)))), np.int64)
+        ordered = np.sort(hashes)
+        if not len(recurring := ordered[1:][ordered[1:] == ordered[:-1]]):
             return 0
-        seen, total, reached = Counter(windows), 0, 0
-        for start, window in enumerate(windows):
-            if seen[window] > 1:
+        # Only the windows whose hash recurs are built and compared, which keeps a long text small in memory.
+        starts = np.flatnonzero(np.isin(hashes, recurring)).tolist()
+        seen, total, reached = Counter(tuple(words[start : start + REPEAT_WINDOW]) for start in starts), 0, 0
+        for start in starts:
+            if seen[tuple(words[start : start + REPEAT_WINDOW])] > 1:
                 total, reached = total + start + REPEAT_WINDOW - max(start, reached), start + REPEAT_WINDOW
         return total
 
