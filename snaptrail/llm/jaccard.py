@@ -173,7 +173,7 @@ class _Join:
         return candidates.select("text_id", "n_shingles", shingles.alias("shingles"))
 
     def _ordered_sets(self, texts: scratch.Saved) -> DataFrame:
-        """Each candidate's shared ``shingles``, the ``groups`` that it searches, and those it is ``indexed_in``."""
+        """Each candidate's shared ``shingles``, the ``heads`` of its groups, and those it is ``indexed_in``."""
         candidates = scratch.save_result(self._candidates, texts).frame
         postings = candidates.selectExpr("text_id", "explode(shingles) AS shingle")
         lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("text_id").alias("head"))
@@ -191,24 +191,30 @@ class _Join:
         def heads_of_prefix(numerator: int, denominator: int) -> Column:
             """The groups of those rarest shingles of which any overlap of this share of the set must hold one."""
             needed = f"({numerator} * n_shingles + {denominator - 1}) DIV {denominator}"
-            return F.expr(f"array_distinct(slice(entries.head, 1, greatest(size(entries) - {needed} + 1, 0)))")
+            return F.expr(f"slice(entries.head, 1, greatest(size(entries) - {needed} + 1, 0))")
 
         return entries.select(
             "text_id",
             "n_shingles",
             F.col("entries.shingle").alias("shingles"),
             F.expr("1 - commonness / (1000 * n_shingles) AS rarity"),
-            heads_of_prefix(self.percent, 100).alias("groups"),
+            heads_of_prefix(self.percent, 100).alias("heads"),
             # The smaller of two similar sets shares a larger part of itself, so a shorter prefix finds it.
             heads_of_prefix(2 * self.percent, 100 + self.percent).alias("indexed_in"),
-        ).where("size(groups) > 0")
+        ).where("size(heads) > 0")
 
     def _members(self, sets: DataFrame) -> DataFrame:
-        """The members of each group that may hold a link, with its number of ``cells`` and its most typical text."""
-        members = sets.selectExpr("*", "explode(groups) AS group").selectExpr(
+        """The members of each group that may hold a link, with its number of ``cells`` and its most typical text.
+
+        A group answers only for the pairs whose rarest common shingle leads to it. Those can share
+        no more than a member's ``reach``: its shingles from the first that leads there on.
+        """
+        members = sets.selectExpr("*", "explode(array_distinct(heads)) AS group").selectExpr(
             "group",
             "text_id",
             "rarity",
+            "n_shingles",
+            "size(shingles) - array_position(heads, group) + 1 AS reach",
             "array_contains(indexed_in, group) AS indexed",
             f"size(shingles) + {TEXT_WEIGHT} AS weight",
         )
@@ -217,9 +223,11 @@ class _Join:
             F.expr("count(*) > 1 AND any(indexed) AS promising"),
             F.expr(f"IF(sum(weight) <= {self.cell_weight} OR count(*) = 2, 1, {divided}) AS cells"),
             F.expr("min_by(text_id, struct(rarity, text_id)) AS hub"),
+            F.expr("min(IF(indexed, n_shingles, NULL)) AS smallest"),
         )
         promising = scratch.save(groups.where("promising").drop("promising")).frame
-        return members.drop("rarity").join(promising, "group")
+        within_reach = f"{100 + self.percent} * reach >= {self.percent} * (n_shingles + smallest)"
+        return members.join(promising, "group").where(within_reach).drop("rarity", "n_shingles", "smallest")
 
     @staticmethod
     def _within_cells(sets: DataFrame, members: scratch.Saved) -> DataFrame:
@@ -246,7 +254,7 @@ class _Join:
             .withColumn("inside", F.expr("component = main"))
             .selectExpr("*", f"{roles} AS (by_insiders, asks, takes_part)")
             .where("takes_part")
-            .select(F.struct("group", "by_insiders").alias("search"), "asks", "text_id", "component", "weight")
+            .selectExpr("struct(group, by_insiders) AS search", "asks", "text_id", "component", "weight", "reach")
         ).frame
 
         def blocks(side: str) -> Column:
@@ -269,7 +277,8 @@ class _Join:
             links = np.array(_links_in(cell, percent, every_link), np.int64).reshape(-1, 3)
             return pa.table(list(links.T), ["a", "b", "overlap"])
 
-        needed = cells.select("cell", "text_id", "n_shingles", "shingles", "rarity", "asks", "indexed", "component")
+        roles = ["asks", "indexed", "reach", "component"]
+        needed = cells.select("cell", "text_id", "n_shingles", "shingles", "rarity", *roles)
         return needed.groupBy("cell").applyInArrow(search, "a bigint, b bigint, overlap bigint")
 
 
@@ -313,9 +322,8 @@ def _links_in(cell: pa.Table, percent: int, every_link: bool) -> list[tuple[int,
     # Typical texts come first. They link most others at once, after which little is left to search.
     cell = cell.sort_by([("rarity", "ascending"), ("text_id", "ascending")])
     ids, sizes, asks, indexed = (cell[name].to_numpy() for name in ("text_id", "n_shingles", "asks", "indexed"))
-    components = cell["component"].to_numpy().copy()
+    reach, components = cell["reach"].to_numpy(), cell["component"].to_numpy().copy()
     sets = [shingles.tolist() for shingles in cell["shingles"].to_numpy()]
-    shared = np.array(list(map(len, sets)))
     inverted = defaultdict(list)
     for number in np.flatnonzero(indexed).tolist():
         for shingle in sets[number]:
@@ -324,7 +332,7 @@ def _links_in(cell: pa.Table, percent: int, every_link: bool) -> list[tuple[int,
     links, has_asked = [], np.zeros(len(ids), bool)
     for query in np.flatnonzero(asks).tolist():
         needed = -(-percent * (sizes + sizes[query]) // (100 + percent))
-        possible = indexed & ~(has_asked & indexed[query]) & (needed <= np.minimum(shared, shared[query]))
+        possible = indexed & ~(has_asked & indexed[query]) & (needed <= np.minimum(reach, reach[query]))
         wanted = np.flatnonzero(possible & (components != components[query])).tolist()
         has_asked[query] = True
         if not wanted:
