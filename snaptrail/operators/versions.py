@@ -102,15 +102,15 @@ def apply_changes(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Turn decisions about ids and validity into history rows. Only now are the values moved."""
-    record, content = [*scope, feed.record_id], [*feed.values, *FINGERPRINT_TYPES]
+    version, content = [*scope, feed.record_id, "version"], [*feed.values, *FINGERPRINT_TYPES]
     values = staged.selectExpr(*scope, "snapshot_id AS valid_from", "row_no AS source_row", *content)
     added = (
-        opened.select(*record, "version", *ID_ORDER, "open_reason", *ENDING)
+        opened.select(*version, *ID_ORDER, "open_reason", *ENDING)
         .join(values, ["source_row", "valid_from", *scope])
         .selectExpr("*", "valid_to IS NULL AS is_current", f"IF(valid_to IS NULL, '{OPEN}', '{CLOSED}') AS part")
     )
-    endings = closed.where("valid_to IS NOT NULL").selectExpr(*record, *ENDING, "false AS is_current")
-    ended = open_versions.drop(*ENDING, "is_current").join(endings, record).withColumn("part", F.lit(ENDED))
+    endings = closed.where("valid_to IS NOT NULL").selectExpr(*version, *ENDING, "false AS is_current")
+    ended = open_versions.drop(*ENDING, "is_current").join(endings, version).withColumn("part", F.lit(ENDED))
     columns = [*scope, *stored_types(feed), "part"]
     return ended.select(*columns).union(added.select(*columns))
 
