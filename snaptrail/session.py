@@ -30,8 +30,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows in a session of their own, so that ``settings`` reach no other job."""
     spark = frame.sparkSession
-    private = spark.newSession()
-    for name, value in [*(spark.conf.getAll.items() - private.conf.getAll.items()), *settings.items()]:
+    # Unlike a new session, a clone starts with all the settings that the caller has made.
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         private.conf.set(name, value)
     return in_session(frame, private)
 

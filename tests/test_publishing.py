@@ -5,8 +5,10 @@ import pytest
 
 from snaptrail.errors import ReconciliationFailed
 from snaptrail.movements import MOVEMENTS
+from snaptrail.operators.skew import shuffle_partitions
 from snaptrail.plans import announced_dates, publish
 from snaptrail.queries.common import read_current
+from snaptrail.session import with_settings
 from snaptrail.sources import scratch
 from snaptrail.sources.frames import literal_frame
 from tests.support import amounts, bag, executed_plan, movement, raw_frame
@@ -63,3 +65,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(cluster)
+
+
+def test_a_private_session_inherits_all_settings_and_gives_none_back(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({scratch.SHARED_FOLDER_SETTING: str(tmp_path)})
+    rows = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "77"})
+    assert scratch.save(rows).path.startswith(str(tmp_path))
+    assert shuffle_partitions(rows.sparkSession) == 77 != shuffle_partitions(spark)
