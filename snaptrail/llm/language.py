@@ -55,7 +55,9 @@ def fit_languages(
     """
     labelled = docs.select(F.col(label).cast("string").alias("lang"), _valid(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+    # Counting copies too would thin out the sample of a language that has many of them, perhaps to nothing.
+    different = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(different.orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
     model = LanguageModel(list(sizes), PieceTrie(pieces), np.full((len(pieces), len(sizes)), -np.log(len(pieces))))

@@ -64,6 +64,13 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert bag(found.select("lang_pred", "score")) == Counter({("x", 0.5): 2})
 
 
+def test_a_language_that_is_all_copies_of_one_text_is_learned(spark):
+    docs = frame_of(spark, ["abc"] * 500 + ["xyz"]).withColumn("lang", F.upper("text"))
+    found = language.identify_languages(docs, language.fit_languages(docs, PIECES, texts_per_language=1))
+    certain = found.where("score > 0.9").select("text", "lang_pred")
+    assert bag(certain.distinct()) == bag([("abc", "ABC"), ("xyz", "XYZ")])
+
+
 def test_without_labels_nothing_is_identified_and_no_text_is_rejected(spark):
     docs = frame_of(spark, ["abc", "1"]).withColumn("lang", F.lit(None))
     nothing = language.fit_languages(docs, PIECES)
