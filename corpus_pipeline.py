@@ -2,13 +2,18 @@
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the
 last return their input's columns, whatever those are. An empty table stays empty throughout.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.llm import bpe, decontamination, jaccard, language, pii, settings
 from snaptrail.llm.columns import text_of
+from snaptrail.session import build_session
 from snaptrail.sources import scratch
 from snaptrail.sources.frames import on_all_cores, read_table
 
@@ -74,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return scratch.save_result(lambda: stage(spark, through(earlier), sf_dir)).frame
 
     return through(STAGES)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)

@@ -21,7 +21,7 @@ from snaptrail.llm import (
 )
 from snaptrail.llm.columns import spaced_words
 from snaptrail.llm.license_templates import FAMILY_NAMES
-from snaptrail.sources import scratch
+from snaptrail.sources import filesystem, scratch
 from snaptrail.sources.frames import on_all_cores, read_table
 
 
@@ -44,9 +44,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the pages in a new folder under the shared one, and describe each record as it is read back."""
+    """Archive the pages in the shared folder until the application ends, and describe each record as read back."""
     pages = on_all_cores(read_table(spark, folder, "pages"), "page_id")
-    archives = scratch.new_path(spark, "archives")
+    archives = filesystem.TemporaryFolder(spark, scratch.new_path(spark, "archives")).path
     warc.write_warc(pages, archives)
     records = warc.with_page_id(warc.read_warc(spark, archives), dict(pages.dtypes)["page_id"])
     described = records.select(
