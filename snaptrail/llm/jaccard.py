@@ -20,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ CELL_WEIGHT = 200_000
 # A text weighs its shingles and this much more, so that a cell also holds few texts.
 TEXT_WEIGHT = 1000
 PASSES = 2
+PARITY_WORDS = 16
 
 
 def near_duplicate_components(
@@ -323,21 +325,22 @@ def _links_in(cell: pa.Table, percent: int, every_link: bool) -> list[tuple[int,
     cell = cell.sort_by([("rarity", "ascending"), ("text_id", "ascending")])
     ids, sizes, asks, indexed = (cell[name].to_numpy() for name in ("text_id", "n_shingles", "asks", "indexed"))
     reach, components = cell["reach"].to_numpy(), cell["component"].to_numpy().copy()
-    sets = [shingles.tolist() for shingles in cell["shingles"].to_numpy()]
-    inverted = defaultdict(list)
-    for number in np.flatnonzero(indexed).tolist():
-        for shingle in sets[number]:
-            inverted[shingle].append(number)
+    sets = cell["shingles"].to_numpy()
+    lengths, parities = np.array(list(map(len, sets))), _parities(cell["shingles"])
+    inverted = None
 
     links, has_asked = [], np.zeros(len(ids), bool)
     for query in np.flatnonzero(asks).tolist():
         needed = -(-percent * (sizes + sizes[query]) // (100 + percent))
-        possible = indexed & ~(has_asked & indexed[query]) & (needed <= np.minimum(reach, reach[query]))
+        differing = np.bitwise_count(parities ^ parities[query]).sum(axis=1, dtype=np.int64)
+        most = np.minimum(np.minimum(reach, reach[query]), (lengths + lengths[query] - differing) // 2)
+        possible = indexed & ~(has_asked & indexed[query]) & (needed <= most)
         wanted = np.flatnonzero(possible & (components != components[query])).tolist()
         has_asked[query] = True
         if not wanted:
             continue
-        lists = list(filter(None, map(inverted.get, sets[query])))
+        inverted = inverted or _inverted_lists(sets, indexed)
+        lists = list(filter(None, map(inverted.get, sets[query].tolist())))
         for other, overlap in divide_skip(lists, int(needed[wanted].min()), partial(_next_in, wanted)):
             if overlap >= needed[other]:
                 links.append((*sorted((ids[query], ids[other])), overlap))
@@ -347,6 +350,22 @@ def _links_in(cell: pa.Table, percent: int, every_link: bool) -> list[tuple[int,
     return links
 
 
+def _inverted_lists(sets: Sequence[np.ndarray], indexed: np.ndarray) -> dict[int, list[int]]:
+    inverted = defaultdict(list)
+    for number in np.flatnonzero(indexed).tolist():
+        for shingle in sets[number].tolist():
+            inverted[shingle].append(number)
+    return inverted
+
+
+def _parities(sets: pa.ChunkedArray) -> np.ndarray:
+    """A row of bits per set, in which each shingle flips one. Two sets differ in no fewer shingles than bits."""
+    shingles, rows = pc.list_flatten(sets).to_numpy(), np.zeros((len(sets), PARITY_WORDS), np.int64)
+    places = pc.list_parent_indices(sets).to_numpy() * PARITY_WORDS + (shingles >> 32) % PARITY_WORDS
+    np.bitwise_xor.at(rows.ravel(), places, 1 << (shingles >> 24 & 63))
+    return rows.view(np.uint64)
+
+
 def _next_in(numbers: Sequence[int], lowest: int) -> float:
     at = bisect_left(numbers, lowest)
     return numbers[at] if at < len(numbers) else math.inf
