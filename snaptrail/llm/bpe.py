@@ -5,10 +5,11 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -16,41 +17,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from snaptrail.llm.blocks import offsets_of, per_block
-from snaptrail.llm.columns import bytes_of, or_empty, with_fields
+from snaptrail.llm.blocks import per_block
+from snaptrail.llm.columns import or_empty, text_of, with_fields
 from snaptrail.llm.vocabularies import read_file
 
 # The split pattern that all byte-level vocabularies are trained with.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Every code point below U+0378 is assigned.
 MAYBE_UNASSIGNED = re.compile(r"[^\x00-\u0377]")
+# The first bytes in UTF-8 of all white space characters, and of some others.
+MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-NO_MERGE = 1 << 30
+NO_MERGE = 0xFFFFFFFF
+# Stands on both sides of a word, and merges with nothing.
+EDGE = -1
 SHORT_WORD_BYTES = 128
-CACHED_WORDS = 300_000
-BLOCK_BYTES = 1 << 20
+BLOCK_IDS = 1 << 20
+IDS = pa.list_(pa.int32())
 
 
 class BytePairTokenizer:
     """A vocabulary of byte strings, the ranked merges that build them, and the special tokens."""
 
     def __init__(self, ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]], special: Mapping[str, int]):
-        self._byte_ids = [ids[bytes([value])] for value in range(256)]
-        self._ranks = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
-        self._merged = [ids[left + right] for left, right in merges]
-        self._special = dict(special)
+        self._byte_ids = np.array([ids[bytes([value])] for value in range(256)], np.int32)
+        # A merge's place in these two is its rank.
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
+        self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
+        self._special = {token.encode(): number for token, number in special.items()}
         longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
         self._special_token = re.compile(f"({longest_first or '(?!)'})")
-        pieces = {number: piece for piece, number in ids.items()}
-        pieces |= {number: token.encode() for token, number in special.items()}
+        pieces = {number: piece for piece, number in [*ids.items(), *self._special.items()]}
         # One more, empty piece stands for every unknown id.
         self._pieces = pa.array([pieces.get(number, b"") for number in range(max(pieces) + 2)])
-        self._cache: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        packed = [self._encode_text(text) for text in texts]
-        offsets = pa.array(offsets_of(map(len, packed)) // 4, pa.int32())
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of each text. Each different chunk is split once, and each different word merged once."""
+        return _expand(_chunks(texts), lambda chunks: _expand(self._words(chunks), self._encode_words))
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         unknown = len(self._pieces) - 1
@@ -59,46 +62,65 @@ class BytePairTokenizer:
         joined = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), pieces), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
-        """The ids of a text as packed 32-bit numbers."""
-        packed, cached = [], self._cache.get
-        for number, part in enumerate(self._special_token.split(text)):
-            if number % 2:
-                packed.append(array("i", [self._special[part]]).tobytes())
-            else:
-                packed += [cached(word) or self._encode_word(word) for word in _split(part)]
-        return b"".join(packed)
-
-    def _encode_word(self, word: str) -> bytes:
-        parts = [self._byte_ids[value] for value in word.encode()]
-        if len(parts) > SHORT_WORD_BYTES:
-            return array("i", self._merge_long(parts)).tobytes()
-        if len(self._cache) >= CACHED_WORDS:
-            self._cache.clear()
-        packed = self._cache[word] = array("i", self._merge_short(parts)).tobytes()
-        return packed
-
-    def _boundary_ranks(self, parts: list[int]) -> list[int]:
-        """For the boundary after each part, the rank of the merge that would delete it."""
-        rank_of = self._ranks.get
-        return [rank_of(left << 32 | right, NO_MERGE) for left, right in zip(parts, parts[1:])] + [NO_MERGE]
-
-    def _merge_short(self, parts: list[int]) -> list[int]:
-        """Scan a contiguous array of ranks for the minimum, delete that boundary and refresh its two neighbours."""
-        ranks, rank_of = self._boundary_ranks(parts), self._ranks.get
-        while (lowest := min(ranks)) != NO_MERGE:
-            at = ranks.index(lowest)
-            merged = parts[at] = self._merged[lowest]
-            del parts[at + 1], ranks[at]
-            if at + 1 < len(parts):
-                ranks[at] = rank_of(merged << 32 | parts[at + 1], NO_MERGE)
-            if at:
-                ranks[at - 1] = rank_of(parts[at - 1] << 32 | merged, NO_MERGE)
-        return parts
-
-    def _merge_long(self, parts: list[int]) -> list[int]:
+    def _words(self, chunks: pa.StringArray) -> pa.ListArray:
+        def split_with_care(chunk: str) -> list[str]:
+            parts = enumerate(self._special_token.split(chunk))
+            return [word for number, part in parts for word in ([part] if number % 2 else _split(part))]
+
+        listed = chunks.to_numpy(zero_copy_only=False)
+        is_plain = not self._special_token.search(together := "".join(listed)) and not _has_new_characters(together)
+        return pa.array(list(map(WORD.findall if is_plain else split_with_care, listed)), pa.list_(pa.binary()))
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        data, offsets = _bytes_and_offsets(words)
+        parts, sizes = self._byte_ids[data], np.diff(offsets)
+        is_special = pc.is_in(words, pa.array(self._special, pa.binary())).to_numpy(zero_copy_only=False)
+        found = list(self._merge_short(parts, offsets[:-1], np.where(is_special, 0, sizes)))
+        for number in np.flatnonzero(is_special | (sizes > SHORT_WORD_BYTES)):
+            own = parts[offsets[number] : offsets[number + 1]]
+            ids = [self._special[words[number].as_py()]] if is_special[number] else self._merge_long(own)
+            found.append(([number], np.array([ids], np.int32)))
+        lists = [pa.FixedSizeListArray.from_arrays(ids.ravel(), ids.shape[1]).cast(IDS) for _, ids in found]
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate([numbers for numbers, _ in found])))
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each left part with its right one, or NO_MERGE."""
+        pairs = left.astype(np.int64) << 32 | right
+        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+
+    def _merge_short(self, byte_ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+        """The numbers of the short words that end up with the same number of parts, and those parts, in turn.
+
+        Each word is a contiguous row of parts, and one of the ranks at the boundaries between them.
+        A step scans every row for its minimum, deletes that boundary and refreshes its two
+        neighbours. Rows thus shrink together, and a word joins them when they are down to its size.
+        """
+        longest = int(np.clip(sizes.max(initial=1), 1, SHORT_WORD_BYTES))
+        numbers, parts = np.empty(0, np.int64), np.empty((0, longest + 2), np.int32)
+        ranks = np.empty((0, longest + 1), np.uint32)
+        for size in range(longest, 0, -1):
+            joining = np.flatnonzero(sizes == size)
+            fresh = np.full((len(joining), size + 2), EDGE, np.int32)
+            fresh[:, 1:-1] = byte_ids[starts[joining, None] + np.arange(size)]
+            numbers, parts = np.concatenate([numbers, joining]), np.concatenate([parts, fresh])
+            ranks = np.concatenate([ranks, self._rank(fresh[:, :-1], fresh[:, 1:])])
+
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(at)), at]
+            done = lowest == NO_MERGE
+            yield numbers[done], parts[done, 1:-1]
+
+            kept = (np.arange(size + 2) != at[:, None]) & ~done[:, None]
+            parts, ranks = parts[kept].reshape(-1, size + 1), ranks[kept[:, :-1]].reshape(-1, size)
+            numbers, at, rows = numbers[~done], at[~done], np.arange(len(parts))
+            parts[rows, at] = merged = self._merged[lowest[~done]]
+            ranks[rows, at - 1] = self._rank(parts[rows, at - 1], merged)
+            ranks[rows, at] = self._rank(merged, parts[rows, at + 1])
+
+    def _merge_long(self, byte_ids: np.ndarray) -> list[int]:
         """The same merges in the same order for a word whose scans would take quadratic time, by way of a heap."""
-        size, ranks = len(parts), self._boundary_ranks(parts)
+        size, parts = len(byte_ids), byte_ids.tolist()
+        ranks = [*self._rank(byte_ids[:-1], byte_ids[1:]).tolist(), NO_MERGE]
         before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
         heap = [rank << 32 | at for at, rank in enumerate(ranks) if rank != NO_MERGE]
         heapq.heapify(heap)
@@ -107,14 +129,15 @@ class BytePairTokenizer:
             if ranks[at] != rank:
                 continue
             gone = after[at]
-            parts[at], parts[gone], ranks[at], ranks[gone] = self._merged[rank], -1, NO_MERGE, NO_MERGE
+            parts[at], parts[gone], ranks[at], ranks[gone] = int(self._merged[rank]), EDGE, NO_MERGE, NO_MERGE
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
                 if left >= 0 and after[left] < size:
-                    ranks[left] = self._ranks.get(parts[left] << 32 | parts[after[left]], NO_MERGE)
+                    pair = parts[left] << 32 | parts[after[left]]
+                    ranks[left] = self._pairs.get_loc(pair) if pair in self._pairs else NO_MERGE
                     if ranks[left] != NO_MERGE:
                         heapq.heappush(heap, ranks[left] << 32 | left)
-        return [part for part in parts if part >= 0]
+        return [part for part in parts if part != EDGE]
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> BytePairTokenizer:
@@ -127,6 +150,7 @@ def load_tokenizer(spark: SparkSession, path: str) -> BytePairTokenizer:
     options = [saved.get("normalizer"), splitter.get("add_prefix_space"), splitter.get("use_regex") is False]
     options += map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"])
     options += [token.get(name) for token in added for name in ("single_word", "lstrip", "rstrip")]
+    options += [" " in token["content"] for token in added]
     if model.get("type", "BPE") != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError(f"{path} is not a plain byte-level BPE")
 
@@ -143,9 +167,38 @@ def load_tokenizer(spark: SparkSession, path: str) -> BytePairTokenizer:
     return BytePairTokenizer(ids, [(raw(left), raw(right)) for left, right in pairs], special)
 
 
+def _bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Strings laid end to end, and where each begins, followed by their total size."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values.cast(pa.binary())), b"")[0]
+    offsets = np.append(0, np.cumsum(pc.binary_length(values).to_numpy()))
+    return np.frombuffer(joined.as_buffer(), np.uint8), offsets
+
+
+def _chunks(texts: pa.StringArray) -> pa.ListArray:
+    """Cut texts before each space that is not followed by white space. No word reaches over such a cut."""
+    data, offsets = _bytes_and_offsets(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[: len(data[1:])] = (data[:-1] == ord(" ")) & ~MAY_START_SPACE[data[1:]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), chunks)
+
+
+def _expand(lists: pa.ListArray, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Replace each element of some lists by its ids."""
+    elements = lists.flatten().dictionary_encode()
+    ids = encode_distinct(elements.dictionary).take(elements.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
+
+
+def _has_new_characters(text: str) -> bool:
+    return any(unicodedata.category(character) == "Cn" for character in set(MAYBE_UNASSIGNED.findall(text)))
+
+
 def _split(text: str) -> list[str]:
     """The words within which merges are made."""
-    if all(unicodedata.category(character) != "Cn" for character in set(MAYBE_UNASSIGNED.findall(text))):
+    if not _has_new_characters(text):
         return WORD.findall(text)
     # Whether the newest characters are letters depends on the Unicode version, so the format's own splitter decides.
     words = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
@@ -160,7 +213,7 @@ def encode(docs: DataFrame, tokenizer: BytePairTokenizer, text: str = "text", ro
     """
     returns = f"struct<token_ids: array<int>, n_tokens: bigint{', decoded_text: string' if round_trip else ''}>"
     compute = partial(_encode_block, tokenizer=tokenizer, round_trip=round_trip)
-    return with_fields(docs, per_block(bytes_of(text), compute, returns, BLOCK_BYTES))
+    return with_fields(docs, per_block(F.make_valid_utf8(text_of(text)), compute, returns))
 
 
 def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "token_ids") -> DataFrame:
@@ -169,11 +222,11 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "token_ids"
     A null array gives an empty text, null and unknown ids give nothing, and bytes that are not
     UTF-8 give U+FFFD.
     """
-    return rows.withColumn("decoded_text", per_block(or_empty(F.col(ids)), tokenizer.decode, "string", BLOCK_BYTES))
+    return rows.withColumn("decoded_text", per_block(or_empty(F.col(ids)), tokenizer.decode, "string", BLOCK_IDS))
 
 
 def _encode_block(texts: pa.Array, tokenizer: BytePairTokenizer, round_trip: bool) -> pa.StructArray:
-    ids = tokenizer.encode([text.decode(errors="replace") for text in texts.to_pylist()])
+    ids = tokenizer.encode(texts)
     fields = {"token_ids": ids, "n_tokens": pc.list_value_length(ids).cast(pa.int64())}
     if round_trip:
         fields["decoded_text"] = tokenizer.decode(ids)

@@ -26,18 +26,23 @@ def library():
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(FRAGMENTS | st.text(max_size=4), max_size=12).map("".join))
-def test_any_text_gets_the_library_s_ids_and_comes_back(tokenizer, library, text):
-    ids = tokenizer.encode([text])
-    assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
-    assert tokenizer.decode(ids).to_pylist() == [text]
+@given(st.lists(st.lists(FRAGMENTS | st.text(max_size=4), max_size=12).map("".join), max_size=4))
+def test_any_texts_get_the_library_s_ids_and_come_back(tokenizer, library, texts):
+    ids = tokenizer.encode(pa.array(["before", *texts]).slice(1))
+    assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert tokenizer.decode(ids).to_pylist() == texts
+
+
+def test_every_kind_of_white_space_is_split_as_in_the_library(tokenizer, library):
+    texts = [f"a  {space} b{space}{space} {space}c {space}" for space in filter(str.isspace, map(chr, range(0x3001)))]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
 
 
 @pytest.mark.parametrize("alphabet", ["a", "ab", "etaoinshr", " ", "=-", "019", "漢字のé"])
 @pytest.mark.parametrize("size", [bpe.SHORT_WORD_BYTES, bpe.SHORT_WORD_BYTES + 1, 50_001])
 def test_long_words_get_the_same_merges(tokenizer, library, alphabet, size):
     word = "".join(random.Random(size).choices(alphabet, k=size))
-    assert tokenizer.encode([word]).to_pylist() == [library.encode(word).ids]
+    assert tokenizer.encode(pa.array([word])).to_pylist() == [library.encode(word).ids]
 
 
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_260), max_size=12))
