@@ -12,10 +12,12 @@ trace, a lost file is noticed, and nothing is ever overwritten. A store has one
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -276,6 +278,11 @@ class StoreState:
             for folder, files in commit["folders"].items()
             if folder.startswith(f"{table}/") and folder.endswith(tuple(parts))
         }
+        # Spark lists the files anyway, so the folders are gone through one by one only to name a loss.
+        with suppress(AnalysisException):
+            rows = self.store.scan(table, folders)
+            if len(rows._jdf.inputFiles()) == sum(folders.values()):
+                return rows
         for folder, files in folders.items():
             if (found := self.store.count_files(folder)) != files:
                 raise DamagedStore(f"{self.store.path}/{folder} has {found} files, but {files} were committed")
