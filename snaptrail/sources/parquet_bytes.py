@@ -169,11 +169,17 @@ def _cells_partition(batches: Iterator[pa.RecordBatch], output: pa.Schema) -> It
 def _as_text(column: pa.Array) -> list[str | None]:
     """Values as texts that are equal just if the values are, with one NaN and one zero."""
     column = column.cast(_plain(column.type))
+    if "binary" in str(column.type).partition("<")[0]:
+        return [None if value is None else value.hex() for value in column.to_pylist()]
     if pa.types.is_floating(column.type):
         column = pc.add(column.cast(pa.float64()), 0.0)
-    if _kind(column.type) != OTHER or pa.types.is_temporal(column.type):
+    try:
         return column.cast(pa.string()).to_pylist()
-    return [None if value is None else repr(value) for value in column.to_pylist()]
+    except pa.ArrowException:
+        # Arrow can print any value, also one that has no text form and that Python could not hold.
+        whole = dict.fromkeys(["window", "container_window", "element_size_limit"], 1 << 29)
+        printed = (column.slice(at, 1).to_string(skip_new_lines=True, **whole) for at in range(len(column)))
+        return [text if valid else None for text, valid in zip(printed, column.is_valid().to_pylist())]
 
 
 def _label_rows(

@@ -44,6 +44,9 @@ def test_each_file_is_profiled_under_its_own_schema(spark, output):
             "exact": [Decimal("2.50")] * 6 + [Decimal("-7.25")],
             "date": pa.array([19_000] * 7, pa.date32()),
             "tags": [[1], [1], [], [], None, None, [2]],
+            "far": pa.array([[10**17]] * 7, pa.list_(pa.timestamp("ms"))),
+            "blob": [b"\xff"] * 6 + [b"ff"],
+            "zoned": pa.array([0] * 6 + [1], pa.timestamp("ms", "Made/Up")),
         }
     )
     # The last file is cut off for the test.
@@ -59,6 +62,9 @@ def test_each_file_is_profiled_under_its_own_schema(spark, output):
             (0, 3, "exact", "NUMBER", 7, 2, 0, 2, -7.25, 2.5),
             (0, 4, "date", "OTHER", 7, 2, 0, 1, None, None),
             (0, 5, "tags", "OTHER", 7, 2, 2, 3, None, None),
+            (0, 6, "far", "OTHER", 7, 2, 0, 1, None, None),
+            (0, 7, "blob", "OTHER", 7, 2, 0, 2, None, None),
+            (0, 8, "zoned", "OTHER", 7, 2, 0, 2, None, None),
             (1, 1, "Type", "TEXT", 0, 0, 0, 0, None, None),
             (3, 0, None, "UNREADABLE", None, None, None, None, None, None),
         ]
