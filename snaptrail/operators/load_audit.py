@@ -81,16 +81,18 @@ def audit_load(
 
 def _audit_versions(written: DataFrame, feed: Feed, scope: Sequence[str]) -> DataFrame:
     """Per snapshot: its openings and deletions by reason, and the faulty versions among those it touched first."""
-    lacks_value = " OR ".join(f"{name} IS NULL" for name in feed.required_columns)
     copies = Window.partitionBy(feed.record_id, "version", *scope).orderBy("valid_from")
-    marked = written.drop(*feed.values).withColumn("is_repeat", F.row_number().over(copies) > 1)
+    marked = written.drop(*feed.values).withColumns(
+        {
+            "is_repeat": F.row_number().over(copies) > 1,
+            "lacks_value": F.expr(" OR ".join(f"{name} IS NULL" for name in feed.required_columns)),
+            "valid_from": F.coalesce("valid_from", F.lit(STORED)),
+        }
+    )
     openings = {reason.lower(): f"opens AND reason = '{reason}'" for reason in (CORRECTED, *ARRIVALS)}
     deletions = {reason.lower(): f"reason = '{reason}'" for reason in DELETIONS}
     is_first = f"(opens OR part = '{ENDED}')"
-    faults = {
-        "repeated_versions": f"{is_first} AND is_repeat",
-        "incomplete_versions": f"{is_first} AND ({lacks_value})",
-    }
+    faults = {"repeated_versions": f"{is_first} AND is_repeat", "incomplete_versions": f"{is_first} AND lacks_value"}
     return (
         temporal.events(marked)
         .where(f"NOT (opens AND part = '{ENDED}')")

@@ -173,6 +173,8 @@ def _ledger_rows(
     before: StoreState, batch: Sequence[Delivery], audit: dict[int, dict], options: LoadOptions
 ) -> Iterator[dict]:
     """The ledger row of each snapshot up to the first that is faulty or refused, for which this raises."""
+    if strays := audit.keys() - {delivery.snapshot_id for delivery in batch}:
+        raise ReconciliationFailed(f"The load wrote rows that belong to none of its snapshots: {strays}")
     versions, were_open, highest_id = before.version_count, before.open_count, before.highest_record_id
     for delivery in batch:
         figures = audit[delivery.snapshot_id]

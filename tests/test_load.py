@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaptrail.errors import LoadError, ReconciliationFailed
 from snaptrail.movements import MOVEMENTS, TAGGED_MOVEMENTS
@@ -22,6 +23,15 @@ def test_a_snapshot_that_does_not_reconcile_is_not_committed_or_reported(spark,
     assert not output.editions()
 
 
+def test_a_version_without_a_snapshot_is_not_committed(spark, store, monkeypatch):
+    # The fault is made up for the test.
+    sound, lost = load.extend_history, F.lit(None).cast("long")
+    monkeypatch.setattr(load, "extend_history", lambda *arguments: sound(*arguments).withColumn("valid_from", lost))
+    with pytest.raises(ReconciliationFailed, match="none of its snapshots"):
+        load.merge_pending(store, raw_frame(spark, {1: amounts(1)}))
+    assert store.read().head is None
+
+
 def test_the_audit_finds_every_kind_of_fault(spark):
     raw = raw_frame(spark, {7: amounts(1, 2, 3)})
     staged = stage(raw, MOVEMENTS)
