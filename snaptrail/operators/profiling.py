@@ -143,7 +143,7 @@ def drill_down(rows: DataFrame, column: str, order_by: str) -> DataFrame:
     """All rows that agree in ``column`` with their snapshot's first row, numbered by ``order_by``."""
     chosen = rows.groupBy("snapshot_id").agg(F.min_by(column, "row_no").alias(column))
     matching = lookup(rows, chosen, ["snapshot_id", column], "inner").select(*rows.columns)
-    return with_position(matching, ["snapshot_id"], [F.asc_nulls_last(order_by), "row_no"])
+    return with_position(scratch.save(matching), ["snapshot_id"], [F.asc_nulls_last(order_by), "row_no"])
 
 
 def spelling_variants(raw: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
