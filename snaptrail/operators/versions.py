@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from snaptrail.feed import FINGERPRINT_TYPES, Feed
 from snaptrail.operators import diff
+from snaptrail.operators.bitmaps import thin_out
 from snaptrail.operators.history_parts import CLOSED, ENDED, OPEN, stored_types
-from snaptrail.operators.skew import Windows, lookup, per_group, with_overall_position, with_position
+from snaptrail.operators.skew import Windows, group_row_limit, lookup, per_group, with_overall_position, with_position
 from snaptrail.operators.staging import stage
 from snaptrail.outcomes import CORRECTED
 from snaptrail.sources import scratch
@@ -83,7 +84,7 @@ def extend_history(
     stored = open_versions.selectExpr("*", f"{STORED}L AS snapshot_id", "record_id AS row_no")
     rows = _narrow(stored, scope, "version").union(_narrow(staged, scope))
     opened, closed = _trace(rows, scope, assign_ids, at_most)
-    return apply_changes(open_versions, staged, opened, closed, feed, scope)
+    return apply_changes(open_versions, staged, opened, closed, feed, scope, at_most)
 
 
 def trace_raw(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -100,16 +101,20 @@ def apply_changes(
     closed: DataFrame,
     feed: Feed,
     scope: Sequence[str] = (),
+    at_most: float = math.inf,
 ) -> DataFrame:
-    """Turn decisions about ids and validity into history rows. Only now are the values moved."""
+    """Turn decisions about ids and validity into history rows. Only now are values moved, and just of those rows."""
     version, content = [*scope, feed.record_id, "version"], [*feed.values, *FINGERPRINT_TYPES]
     values = staged.selectExpr(*scope, "snapshot_id AS valid_from", "row_no AS source_row", *content)
+    endings = closed.where("valid_to IS NOT NULL").selectExpr(*version, *ENDING, "false AS is_current")
+    if at_most > group_row_limit(staged.sparkSession):
+        values = thin_out(values, opened, "source_row", ["valid_from", *scope])
+        open_versions = thin_out(open_versions, endings, feed.record_id, scope)
     added = (
         opened.select(*version, *ID_ORDER, "open_reason", *ENDING)
         .join(values, ["source_row", "valid_from", *scope])
         .selectExpr("*", "valid_to IS NULL AS is_current", f"IF(valid_to IS NULL, '{OPEN}', '{CLOSED}') AS part")
     )
-    endings = closed.where("valid_to IS NOT NULL").selectExpr(*version, *ENDING, "false AS is_current")
     ended = open_versions.drop(*ENDING, "is_current").join(endings, version).withColumn("part", F.lit(ENDED))
     columns = [*scope, *stored_types(feed), "part"]
     return ended.select(*columns).union(added.select(*columns))

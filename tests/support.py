@@ -121,7 +121,7 @@ def executed_plan(frame):
 
 @contextmanager
 def recorded_work(spark):
-    """Once the block has ended: how many ``jobs`` it ran, their ``rows_read`` from files, and their ``plans``."""
+    """Once the block has ended: its ``jobs``, their ``rows_read`` from files, their ``stages`` and ``plans``."""
     context, name, work = spark.sparkContext, uuid4().hex, SimpleNamespace()
     context.setJobGroup(name, name)
     try:
@@ -136,5 +136,7 @@ def recorded_work(spark):
     executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(len(jobs) + 10)
     executions = [executions.apply(index) for index in range(executions.size())]
     work.jobs = len(jobs)
-    work.rows_read = sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    work.stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+    work.rows_read = sum(stage.inputRecords() for stage in work.stages)
+    work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in work.stages)
     work.plans = [execution.physicalPlanDescription() for execution in executions if execution.description() == name]
