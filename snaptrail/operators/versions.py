@@ -74,16 +74,18 @@ def extend_history(
     assign_ids: AssignIds,
     scope: Sequence[str] = (),
     at_most: float = math.inf,
+    mostly_stored: bool = False,
 ) -> DataFrame:
     """The open versions that the snapshots end and the versions that they open, each with its ``part``.
 
     Both inputs carry fingerprints and ``next_snapshot_id``; for the open versions it is the first
     snapshot to apply. ``scope`` names the columns that tell independent feeds apart, and
-    ``at_most`` bounds the rows of both inputs together, if that is known.
+    ``at_most`` bounds the rows of both inputs together, if that is known. ``mostly_stored`` says
+    that the open versions are about half of them, so that it pays to set unchanged keys aside early.
     """
     stored = open_versions.selectExpr("*", f"{STORED}L AS snapshot_id", "record_id AS row_no")
     rows = _narrow(stored, scope, "version").union(_narrow(staged, scope))
-    opened, closed = _trace(rows, scope, assign_ids, at_most)
+    opened, closed = _trace(rows, scope, assign_ids, at_most, mostly_stored)
     return apply_changes(open_versions, staged, opened, closed, feed, scope, at_most)
 
 
@@ -125,11 +127,13 @@ def _narrow(rows: DataFrame, scope: Sequence[str], span: str = "1") -> DataFrame
     return diff.narrow(rows, f"struct(row_no, {span} AS span)", [*scope, "next_snapshot_id"])
 
 
-def _trace(rows: DataFrame, scope: Sequence[str], assign_ids: AssignIds, at_most: float) -> tuple[DataFrame, DataFrame]:
+def _trace(
+    rows: DataFrame, scope: Sequence[str], assign_ids: AssignIds, at_most: float, mostly_stored: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The stays that the snapshots open, and the stored ones that they may close, with their ids."""
     key = [*diff.KEY, *scope]
     passes = F.expr("max(array_size(intrusions))")
-    found = scratch.save_result(per_group, rows, key, partial(_find_stays, key), at_most, passes=passes)
+    found = scratch.save_result(per_group, rows, key, partial(_find_stays, key, mostly_stored), at_most, passes=passes)
     stays = found.frame
     if not found.rows:
         # Told that nothing changed, the optimizer also drops the scans that would fetch values.
@@ -152,9 +156,13 @@ def _trace(rows: DataFrame, scope: Sequence[str], assign_ids: AssignIds, at_most
     return founders.union(heirs), stays.where(IS_STORED).withColumnRenamed("source_row", "record_id")
 
 
-def _find_stays(key: Sequence[str], rows: DataFrame, windows: Windows) -> DataFrame:
+def _find_stays(key: Sequence[str], mostly_stored: bool, rows: DataFrame, windows: Windows) -> DataFrame:
     """One row per stay that the snapshots affect, with its key's ``intrusions`` if they concern it."""
     leftovers = diff.match_copies(rows, key, windows).where("old_row IS NULL OR new_row IS NULL")
+    if mostly_stored:
+        # Most keys then have nothing but their stored versions, and need none of the sorts that follow.
+        dated = windows.totals(leftovers, key, {"last_change": F.max("snapshot_id")})
+        leftovers = dated.where(f"last_change != {STORED}")
     # In one seat, arrivals and departures alternate.
     seat = Window.partitionBy(*key, "content_hash", "occurrence").orderBy("snapshot_id")
     stays = (
@@ -179,6 +187,8 @@ def _find_stays(key: Sequence[str], rows: DataFrame, windows: Windows) -> DataFr
         _with_origins(listed)
         .withColumn("intrusions", F.expr(f"IF({concerned}, sort_array(intrusions), NULL)"))
         .where(f"NOT {IS_STORED} OR valid_to IS NOT NULL OR intrusions IS NOT NULL")
+        # Fingerprints would be most of a saved stay, and only reseating reads them again.
+        .withColumns({name: F.expr(f"IF(intrusions IS NULL, NULL, {name})") for name in (*diff.KEY, "content_hash")})
     )
 
 

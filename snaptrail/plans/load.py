@@ -153,7 +153,8 @@ def _write_load(
         changes = extend_keyed_history(were_open, before.closed_versions(), rows, feed)
     else:
         set_aside, compared = None, before.open_count + sum(size["row_count"] for size in received)
-        changes = extend_history(were_open, rows, feed, ids_after(before.highest_record_id), (), compared)
+        assign_ids, mostly_stored = ids_after(before.highest_record_id), 3 * before.open_count > compared
+        changes = extend_history(were_open, rows, feed, assign_ids, (), compared, mostly_stored)
     written = store.write_history(load_id, changes)
 
     gaps = checks.reconcile_snapshots(rows, load_audit.with_carried(written, were_open, feed), ids, feed.values)

@@ -1,6 +1,7 @@
 from snaptrail.movements import MOVEMENTS
-from snaptrail.operators import history_parts, timeline, versions
+from snaptrail.operators import diff, history_parts, timeline, versions
 from snaptrail.operators.staging import stage, with_fingerprints
+from snaptrail.plans.load import merge_pending
 from snaptrail.sources.frames import literal_frame
 from tests.support import amounts, bag, churning_snapshots, expected_history, raw_frame
 
@@ -40,3 +41,14 @@ def test_one_pass_continues_a_stored_history(spark, either_path):
     earlier = {number: snapshots.pop(number) for number in (0, 1, 2)}
     stored = [dict(zip(MOVEMENTS.history_types, version)) for version in expected_history(earlier)]
     assert bag(extend(spark, snapshots, stored)) == expected_history(earlier | snapshots)
+
+
+def test_only_keys_that_changed_are_judged(spark, store, monkeypatch):
+    steady = [row | {"id_cliente": f"C-{number}"} for number, row in enumerate(amounts(*range(50)))]
+    snapshots = {1: steady + amounts(1), 2: steady + amounts(2)}
+    merge_pending(store, raw_frame(spark, {1: snapshots[1]}))
+    judge, judged = diff.judge, []
+    monkeypatch.setattr(diff, "judge", lambda rows, *others: judged.append(rows.count()) or judge(rows, *others))
+    merge_pending(store, raw_frame(spark, snapshots))
+    assert bag(store.read().history()) == expected_history(snapshots)
+    assert judged == [3]
