@@ -16,6 +16,9 @@ from snaptrail.outcomes import ARRIVALS, CORRECTED, DELETIONS
 # Columns of the audit that must all be 0 for a snapshot to be committed.
 FAULTS = ("lost_in_staging", "repeated_rows", "repeated_versions", "incomplete_versions", "missing", "surplus")
 
+# How many consecutive row numbers are counted side by side, in a column each, and so shuffled as one row.
+ROW_NUMBERS_PER_GROUP = 16
+
 
 def with_carried(written: DataFrame, were_open: DataFrame, feed: Feed, scope: Sequence[str] = ()) -> DataFrame:
     """The versions that a load wrote, and those that it left open, as readers will put them together.
@@ -62,10 +65,9 @@ def audit_load(
     ``part``. Either table is read once.
     """
     by = [*scope, "snapshot_id"]
-    positions = staged.groupBy(*by, "row_no").count()
     parts = [
         received,
-        positions.selectExpr(*by, "count AS staged_rows", "IF(count > 1, count, 0) AS repeated_rows"),
+        _audit_rows(staged, by),
         reconciliation.select(*by, "missing", "surplus"),
         _audit_versions(written, feed, scope),
         (staged.where("false") if set_aside is None else set_aside).selectExpr(*by, "1L AS set_aside"),
@@ -79,6 +81,15 @@ def audit_load(
     )
 
 
+def _audit_rows(staged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per range of row numbers: its ``staged_rows``, and the ``repeated_rows`` that share their number."""
+    slot = f"pmod(row_no, {ROW_NUMBERS_PER_GROUP})"
+    slots = {f"_rows_{number}": f"coalesce({slot}, 0) = {number}" for number in range(ROW_NUMBERS_PER_GROUP)}
+    repeated = " + ".join(f"IF({name} > 1, {name}, 0)" for name in slots)
+    counted = staged.groupBy(*by, F.expr(f"row_no - {slot}")).agg(*counts(**slots))
+    return counted.selectExpr(*by, f"{' + '.join(slots)} AS staged_rows", f"{repeated} AS repeated_rows")
+
+
 def _audit_versions(written: DataFrame, feed: Feed, scope: Sequence[str]) -> DataFrame:
     """Per snapshot: its openings and deletions by reason, and the faulty versions among those it touched first."""
     copies = Window.partitionBy(feed.record_id, "version", *scope).orderBy("valid_from")
