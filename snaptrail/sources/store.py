@@ -28,6 +28,7 @@ from snaptrail.operators import history_parts
 from snaptrail.operators.history_parts import CLOSED, ENDED, OPEN
 from snaptrail.operators.temporal import roll_back
 from snaptrail.outcomes import COUNT_COLUMNS
+from snaptrail.session import for_unsorted_write
 from snaptrail.sources import filesystem
 from snaptrail.sources.frames import literal_frame
 
@@ -58,6 +59,7 @@ COMMIT_TYPES = {
     "history_schema": "string",
 }
 ROW_TABLES = ("raw", "staged", "set_aside")
+FILE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 Commit = Mapping[str, Any]
 
@@ -136,7 +138,8 @@ class Store:
         return filesystem.count_files(self.spark, f"{self.path}/{folder}", "*.parquet")
 
     def _write(self, table: str, load_id: str, rows: DataFrame, partition: str) -> DataFrame:
-        rows.select(*self._types(table)).write.partitionBy(partition).parquet(f"{self.path}/{table}/load_id={load_id}")
+        writer = for_unsorted_write(rows.select(*self._types(table))).write.options(**FILE_OPTIONS)
+        writer.partitionBy(partition).parquet(f"{self.path}/{table}/load_id={load_id}")
         return self.scan(table, self._folders(table, load_id)).drop("load_id")
 
     def _folders(self, table: str, load_id: str) -> list[str]:

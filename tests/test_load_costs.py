@@ -1,7 +1,7 @@
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import load_audit
 from snaptrail.sources.frames import literal_frame
-from tests.support import bag, recorded_work
+from tests.support import amounts, bag, raw_frame, recorded_work
 
 
 def test_repeated_row_numbers_are_counted_without_shuffling_each_row(spark):
@@ -13,3 +13,16 @@ def test_repeated_row_numbers_are_counted_without_shuffling_each_row(spark):
     with recorded_work(spark) as work:
         assert bag(audit.select("staged_rows", "repeated_rows")) == bag([(1603, 5)])
     assert work.rows_shuffled < 200
+
+
+def test_a_store_writes_its_folders_without_sorting(spark, store):
+    raw = raw_frame(spark, {number: amounts(1, 2) for number in range(5)})
+    with recorded_work(spark) as work:
+        written = store.write_rows("raw", "load", raw)
+    assert work.plans and not any("Sort" in plan for plan in work.plans)
+    assert bag(written) == bag(raw)
+
+
+def test_a_task_can_write_more_snapshots_than_it_keeps_files_open(spark, store):
+    raw = raw_frame(spark, {number: amounts(1, 2) for number in range(40)})
+    assert bag(store.write_rows("raw", "load", raw.union(raw).coalesce(1))) == bag(raw.union(raw))
