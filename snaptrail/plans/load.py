@@ -139,20 +139,23 @@ def _write_load(
 ) -> dict[int, dict]:
     """Write all tables of a load, and return the audit of what was written, by snapshot."""
     store, feed, ids = before.store, before.store.feed, [delivery.snapshot_id for delivery in batch]
-    were_open = before.open_versions().selectExpr("*", f"bigint({ids[0]}) AS next_snapshot_id")
     raw = store.write_rows("raw", load_id, read_rows(batch)) if options.keep_raw else read_rows(batch)
     sizes = Observation()
     counted = on_all_cores(raw, "row_no").observe(sizes, *counts(**{f"of_{n}": f"snapshot_id = {n}" for n in ids}))
-    staged = store.write_rows("staged", load_id, stage(counted, feed))
+    store.write_rows("staged", load_id, stage(counted, feed))
     received = [{"snapshot_id": number, "row_count": size} for number, size in zip(ids, sizes.get.values())]
 
+    compared = before.open_count + sum(size["row_count"] for size in received)
+    before = before.in_small_tasks(compared)
+    store, staged = before.store, before.store.written("staged", load_id)
+    were_open = before.open_versions().selectExpr("*", f"bigint({ids[0]}) AS next_snapshot_id")
     rows = timeline.with_successor(staged, ids)
     if feed.source_id:
         set_aside = store.write_rows("set_aside", load_id, rows_to_set_aside(staged, feed))
         rows = rows.join(set_aside, ["row_no", "snapshot_id"], "left_anti")
         changes = extend_keyed_history(were_open, before.closed_versions(), rows, feed)
     else:
-        set_aside, compared = None, before.open_count + sum(size["row_count"] for size in received)
+        set_aside = None
         assign_ids, mostly_stored = ids_after(before.highest_record_id), 3 * before.open_count > compared
         changes = extend_history(were_open, rows, feed, assign_ids, (), compared, mostly_stored)
     written = store.write_history(load_id, changes)

@@ -26,9 +26,10 @@ from snaptrail.feed import Feed, ddl
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import history_parts
 from snaptrail.operators.history_parts import CLOSED, ENDED, OPEN
+from snaptrail.operators.skew import shuffle_partitions, tasks_for
 from snaptrail.operators.temporal import roll_back
 from snaptrail.outcomes import COUNT_COLUMNS
-from snaptrail.session import for_unsorted_write
+from snaptrail.session import for_unsorted_write, with_small_tasks
 from snaptrail.sources import filesystem
 from snaptrail.sources.frames import literal_frame
 
@@ -134,13 +135,17 @@ class Store:
         reader = self.spark.read.schema(ddl(types)).option("basePath", f"{self.path}/{table}")
         return reader.parquet(*paths).select(*types)
 
+    def written(self, table: str, load_id: str) -> DataFrame:
+        """What a load wrote to a table, whether or not it is committed."""
+        return self.scan(table, self._folders(table, load_id)).drop("load_id")
+
     def count_files(self, folder: str) -> int:
         return filesystem.count_files(self.spark, f"{self.path}/{folder}", "*.parquet")
 
     def _write(self, table: str, load_id: str, rows: DataFrame, partition: str) -> DataFrame:
         writer = for_unsorted_write(rows.select(*self._types(table))).write.options(**FILE_OPTIONS)
         writer.partitionBy(partition).parquet(f"{self.path}/{table}/load_id={load_id}")
-        return self.scan(table, self._folders(table, load_id)).drop("load_id")
+        return self.written(table, load_id)
 
     def _folders(self, table: str, load_id: str) -> list[str]:
         load = f"{table}/load_id={load_id}"
@@ -200,6 +205,12 @@ class StoreState:
             raise ValueError(f"Snapshot {snapshot_id} lies within the history that the store adopted")
         return replace(self, commits=tuple(commit for commit in self.commits if commit["snapshot_id"] <= snapshot_id))
 
+    def in_small_tasks(self, rows: int = 0) -> "StoreState":
+        """The same tables in a separate session, with small splits and enough partitions to shuffle so many rows."""
+        spark = self.store.spark
+        sized = with_small_tasks(spark, max(shuffle_partitions(spark), tasks_for(spark, rows)))
+        return replace(self, store=replace(self.store, spark=sized))
+
     def ledger(self) -> DataFrame:
         """Each loaded snapshot's file, fingerprint, rows and time."""
         return literal_frame(self.store.spark, LEDGER_TYPES, self.loaded)

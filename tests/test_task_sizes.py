@@ -1,6 +1,8 @@
 from snaptrail.operators import key_discovery
-from snaptrail.operators.skew import TASK_ROWS_SETTING
-from tests.support import bag, recorded_work
+from snaptrail.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
+from snaptrail.plans import load
+from snaptrail.session import TASK_BYTES
+from tests.support import amounts, bag, expected_history, raw_frame, recorded_work
 
 
 def most_rows_per_task(work):
@@ -16,3 +18,20 @@ def test_keys_are_discovered_in_tasks_of_bounded_size(spark, configure, either_p
         keys = key_discovery.discover_keys(rows, ["a", "b", "c"])
     assert bag(keys) == bag([("c", 1, 3000, 3000), ("a,b", 2, 3000, 3000)])
     assert most_rows_per_task(work) < 1600
+
+
+def test_a_load_sizes_its_tasks_and_leaves_the_session_alone(spark, store, configure, monkeypatch):
+    def sizes(session):
+        return shuffle_partitions(session), session.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def extend_history(were_open, rows, *others):
+        seen.append(sizes(rows.sparkSession))
+        return extend(were_open, rows, *others)
+
+    configure({TASK_ROWS_SETTING: "10"})
+    extend, seen, before = load.extend_history, [], sizes(spark)
+    monkeypatch.setattr(load, "extend_history", extend_history)
+    snapshots = {1: amounts(*range(35)), 2: amounts(*range(1, 36))}
+    load.merge_pending(store, raw_frame(spark, snapshots))
+    assert bag(store.read().history()) == expected_history(snapshots)
+    assert seen == [(7, str(TASK_BYTES))] and sizes(spark) == before
