@@ -6,6 +6,7 @@ from snaptrail.errors import ReconciliationFailed
 from snaptrail.feed import Feed
 from snaptrail.operators.checks import compare_counts
 from snaptrail.operators.staging import rows_with_problems, stage
+from snaptrail.session import for_unsorted_write
 from snaptrail.sources.frames import on_all_cores
 from snaptrail.sources.publication import Publication
 from snaptrail.sources.snapshot_folder import SnapshotFolder
@@ -14,7 +15,8 @@ from snaptrail.sources.snapshot_folder import SnapshotFolder
 def publish_staged(raw: DataFrame, feed: Feed, output: Publication) -> DataFrame:
     """Publish the table ``staged``, unless some snapshot lost or gained a row on the way."""
     with output.new_edition() as edition:
-        staged = edition.write("staged", stage(on_all_cores(raw, "row_no"), feed), ["snapshot_id"])
+        rows = for_unsorted_write(stage(on_all_cores(raw, "row_no"), feed))
+        staged = edition.write("staged", rows, ["snapshot_id"])
         wrong = compare_counts(raw, staged, ["snapshot_id"]).where("expected_rows != actual_rows").first()
         if wrong:
             raise ReconciliationFailed(
@@ -26,7 +28,8 @@ def publish_staged(raw: DataFrame, feed: Feed, output: Publication) -> DataFrame
 def publish_flagged_rows(raw: DataFrame, feed: Feed, output: Publication) -> DataFrame:
     """Publish ``flagged_rows``, a copy of the rows with problems for the source's team."""
     with output.new_edition() as edition:
-        return edition.write("flagged_rows", rows_with_problems(raw, feed), ["snapshot_id"])
+        rows = for_unsorted_write(rows_with_problems(raw, feed))
+        return edition.write("flagged_rows", rows, ["snapshot_id"])
 
 
 def publish_current(current: DataFrame, partition_column: str, output: Publication) -> DataFrame:

@@ -11,7 +11,7 @@ from snaptrail.queries.common import read_current
 from snaptrail.session import with_settings
 from snaptrail.sources import scratch
 from snaptrail.sources.frames import literal_frame
-from tests.support import amounts, bag, executed_plan, movement, raw_frame
+from tests.support import amounts, bag, executed_plan, movement, raw_frame, recorded_work
 
 
 def test_a_failed_edition_leaves_the_previous_one(spark, output, monkeypatch):
@@ -73,3 +73,11 @@ def test_a_private_session_inherits_all_settings_and_gives_none_back(spark, conf
     rows = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "77"})
     assert scratch.save(rows).path.startswith(str(tmp_path))
     assert shuffle_partitions(rows.sparkSession) == 77 != shuffle_partitions(spark)
+
+
+@pytest.mark.parametrize("job", [publish.publish_staged, publish.publish_flagged_rows])
+def test_snapshots_are_published_without_sorting(spark, output, job):
+    with recorded_work(spark) as work:
+        published = job(raw_frame(spark, {1: amounts(0, -1), 2: amounts(0)}), MOVEMENTS, output)
+    assert work.plans and not any("Sort" in plan for plan in work.plans)
+    assert bag(published.select("snapshot_id", "row_no")) == bag([(1, 0), (1, 1), (2, 0)])
