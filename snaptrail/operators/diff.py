@@ -6,7 +6,7 @@ on one side only are NEW or DELETED; anything else is ambiguous, and no pairing
 
 All comparisons run at once, and each bears the id of its later snapshot. :func:`pair_rows` says
 which row is which. Where counts are enough, :func:`count_copies` and :func:`count_outcomes` need
-no sort, and partial aggregation absorbs any skew.
+no sort, and partial aggregation absorbs the contents that have very many copies.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from snaptrail.feed import Feed
 from snaptrail.functions.hashing import FINGERPRINT_TYPE, HALVES
 from snaptrail.functions.measures import named, sums
 from snaptrail.operators import timeline
-from snaptrail.operators.skew import Windows, per_group
+from snaptrail.operators.skew import Windows, aggregate, per_group
 from snaptrail.operators.staging import stage
 from snaptrail.outcomes import CORRECTED, DELETED, DELETED_AMBIGUOUS, NEW, NEW_AMBIGUOUS, UNCHANGED
 from snaptrail.sources import scratch
@@ -133,7 +133,7 @@ def count_copies(rows: DataFrame, content: Sequence[str], ids: Sequence[int], la
     stepped = rows.selectExpr(*content, "row_no", f"{timeline.step(ids)} AS _step")
     placed = timeline.in_blocks(stepped, ids, "_step", f"least(_step + 1, {len(ids) - 1})")
     return (
-        timeline.out_of_blocks(_aggregate(placed, ["_block", *content], named(aggregates)), ids, content, **sides)
+        timeline.out_of_blocks(_per_block(placed, content, named(aggregates)), ids, content, **sides)
         .where("old_copies > 0 OR new_copies > 0")
         .selectExpr(
             "*",
@@ -180,9 +180,10 @@ def summarize_changes(raw: DataFrame, feed: Feed) -> DataFrame:
     return count_outcomes(count_copies(stage(raw, feed), ["key_hash", "content_hash"], timeline.snapshot_ids(raw)))
 
 
-def _aggregate(rows: DataFrame, by: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
-    """Group by the halves of any fingerprints, as Spark's hash table is much faster without structs."""
+def _per_block(rows: DataFrame, by: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Group within blocks, by the halves of any fingerprints, as Spark's hash table is much faster without structs."""
     hashes = [name for name, type_ in rows.dtypes if name in by and type_ == FINGERPRINT_TYPE]
-    halves = [f"{name}.{half}" for name in hashes for half in HALVES]
-    restored = [F.expr(f"struct({name}.high, {name}.low) AS {name}") for name in hashes]
-    return rows.groupBy(*halves, *[name for name in by if name not in hashes]).agg(*restored, *aggregates)
+    halves = {f"_{name}_{half}": F.col(f"{name}.{half}") for name in hashes for half in HALVES}
+    restored = {name: F.struct(*[F.col(f"_{name}_{half}").alias(half) for half in HALVES]) for name in hashes}
+    key = [*halves, *[name for name in by if name not in hashes]]
+    return aggregate(rows.withColumns(halves).drop(*hashes), key, aggregates, ["_block"]).withColumns(restored)

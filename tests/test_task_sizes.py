@@ -1,8 +1,11 @@
-from snaptrail.operators import key_discovery
+import pytest
+
+from snaptrail.movements import MOVEMENTS
+from snaptrail.operators import change_analysis, diff, key_discovery
 from snaptrail.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
 from snaptrail.plans import load
 from snaptrail.session import TASK_BYTES
-from tests.support import amounts, bag, expected_history, raw_frame, recorded_work
+from tests.support import amounts, bag, expected_history, movement, raw_frame, recorded_work
 
 
 def most_rows_per_task(work):
@@ -35,3 +38,17 @@ def test_a_load_sizes_its_tasks_and_leaves_the_session_alone(spark, store, confi
     load.merge_pending(store, raw_frame(spark, snapshots))
     assert bag(store.read().history()) == expected_history(snapshots)
     assert seen == [(7, str(TASK_BYTES))] and sizes(spark) == before
+
+
+@pytest.mark.parametrize("job", [change_analysis.corrections, diff.summarize_changes])
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, configure, either_path, job):
+    steady = [movement(id_cliente=f"C-{number}") for number in range(300)]
+    snapshots = {number: steady + amounts(0, 0, 0, number + 1) for number in range(10)}
+    raw = raw_frame(spark, snapshots)
+    in_one_task = bag(job(raw, MOVEMENTS))
+    configure({TASK_ROWS_SETTING: "250"})
+    result = job(raw, MOVEMENTS)
+    with recorded_work(spark) as work:
+        assert bag(result) == in_one_task and len(in_one_task) >= 9
+    counting = max(work.stages, key=lambda stage: stage.shuffleReadRecords())
+    assert counting.numTasks() >= 13 and counting.shuffleReadRecords() < 400 * counting.numTasks()
