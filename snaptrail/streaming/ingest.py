@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaptrail.errors import LoadError
 from snaptrail.plans.load import Delivery, LoadOptions, load_snapshots, rows_from
+from snaptrail.session import for_unsorted_write
 from snaptrail.sources import filesystem
 from snaptrail.sources.publication import Edition, Publication, read_together
 from snaptrail.sources.store import Store
@@ -35,7 +36,8 @@ class IngestStream:
         if batch_id >= self._held.next_number():
             with self._held.new_edition(batch_id) as batch:
                 # The folder names tell which snapshots a batch holds, without a scan.
-                batch.write("rows", raw.withColumn("of_snapshot", F.col("snapshot_id")), ["of_snapshot"])
+                rows = for_unsorted_write(raw.withColumn("of_snapshot", F.col("snapshot_id")))
+                batch.write("rows", rows, ["of_snapshot"])
                 state = self.store.read()
                 if late := [number for number in self._snapshots_in(batch) if not state.is_pending(number)]:
                     raise LoadError(f"Rows of snapshot {late[0]} came after snapshot {state.head} was loaded")

@@ -1,6 +1,7 @@
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import load_audit
 from snaptrail.sources.frames import literal_frame
+from snaptrail.streaming.ingest import IngestStream
 from tests.support import amounts, bag, raw_frame, recorded_work
 
 
@@ -26,3 +27,12 @@ def test_a_store_writes_its_folders_without_sorting(spark, store):
 def test_a_task_can_write_more_snapshots_than_it_keeps_files_open(spark, store):
     raw = raw_frame(spark, {number: amounts(1, 2) for number in range(40)})
     assert bag(store.write_rows("raw", "load", raw.union(raw).coalesce(1))) == bag(raw.union(raw))
+
+
+def test_a_stream_holds_a_batch_without_sorting_it(spark, store, tmp_path):
+    stream = IngestStream(store, str(tmp_path / "stream"))
+    with recorded_work(spark) as work:
+        stream.apply(raw_frame(spark, {1: amounts(1, 2)}), 0)
+    assert work.plans and not any("Sort" in plan for plan in work.plans)
+    stream.finish()
+    assert store.read().history().count() == 2
