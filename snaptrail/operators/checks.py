@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from snaptrail.functions.measures import counts, sums
 from snaptrail.operators import timeline
 
+ESCAPE = "\x01"
+NEXT_TEXT = ESCAPE + ","
+NO_TEXT = ESCAPE + "-"
+
 
 def compare_counts(expected: DataFrame, actual: DataFrame, by: Sequence[str]) -> DataFrame:
     """``expected_rows`` and ``actual_rows`` for every value of ``by`` in either table."""
@@ -46,13 +50,25 @@ def reconcile_snapshots(
     stored = versions.selectExpr(*values, f"{steps_before('valid_from')} AS _first", last_step, "-1 AS _sign")
     both = timeline.in_blocks(received.union(stored.where("_first <= _last")), ids, "_first", "_last")
     nets = {f"_net_{n}": f"IF(_block + {n} BETWEEN _first AND _last, _sign, 0)" for n in timeline.slots(ids)}
+    netted = both.groupBy(*_packed(both, values), "_block").agg(*sums(**nets))
     return (
-        timeline.out_of_blocks(both.groupBy(*values, "_block").agg(*sums(**nets)), ids, [], net=list(nets))
+        timeline.out_of_blocks(netted, ids, [], net=list(nets))
         .groupBy("snapshot_id")
         .agg(*sums(missing="greatest(net, 0)", surplus="greatest(-net, 0)"))
     )
 
 
+def _packed(rows: DataFrame, values: Sequence[str]) -> list[Column | str]:
+    """The values with all texts joined into one, which shuffles in fewer bytes. Different rows stay different."""
+
+    def escaped(name: str) -> Column:
+        return F.coalesce(F.replace(name, F.lit(ESCAPE), F.lit(2 * ESCAPE)), F.lit(NO_TEXT))
+
+    texts = [name for name, type_ in rows.dtypes if name in values and type_ == "string"]
+    others = [name for name in values if name not in texts]
+    return [*others, F.concat_ws(NEXT_TEXT, *map(escaped, texts)).alias("_texts")] if texts else others
+
+
 def reconcile_with_current(snapshots: DataFrame, current: DataFrame, values: Sequence[str]) -> DataFrame:
     """Compare one and the same current state with every snapshot, by count and by value."""
     always_valid = current.selectExpr(*values, "-1L AS valid_from", "bigint(NULL) AS valid_to", "true AS is_current")

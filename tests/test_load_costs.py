@@ -1,8 +1,10 @@
+from itertools import product
+
 from snaptrail.movements import MOVEMENTS
-from snaptrail.operators import load_audit
+from snaptrail.operators import checks, load_audit
 from snaptrail.sources.frames import literal_frame
 from snaptrail.streaming.ingest import IngestStream
-from tests.support import amounts, bag, raw_frame, recorded_work
+from tests.support import amounts, bag, executed_plan, raw_frame, recorded_work
 
 
 def test_repeated_row_numbers_are_counted_without_shuffling_each_row(spark):
@@ -36,3 +38,20 @@ def test_a_stream_holds_a_batch_without_sorting_it(spark, store, tmp_path):
     assert work.plans and not any("Sort" in plan for plan in work.plans)
     stream.finish()
     assert store.read().history().count() == 2
+
+
+def test_texts_are_reconciled_as_one_column_without_running_together(spark):
+    # The control characters are made up for the test, to pass for the marks between texts.
+    texts = [None, "", "a", ",", "-", "\x01", "\x01\x01", "\x01,", "\x01-", "a\x01,", "\x01,a"]
+    pairs = [{"left": left, "right": right} for left, right in product(texts, texts)]
+    types = {"left": "string", "right": "string", "snapshot_id": "bigint", "side": "int"}
+    # Any two pairs are on opposite sides in some snapshot, where they would cancel out if they were confused.
+    ids = list(range(len(pairs).bit_length()))
+    rows = [pair | {"snapshot_id": bit, "side": number >> bit & 1} for bit in ids for number, pair in enumerate(pairs)]
+    both = literal_frame(spark, types, rows)
+    validity = ["snapshot_id AS valid_from", "snapshot_id + 1 AS valid_to", "false AS is_current"]
+    versions = both.where("side = 1").selectExpr("*", *validity)
+    gaps = checks.reconcile_snapshots(both.where("side = 0"), versions, ids, ["left", "right"])
+    assert "hashpartitioning(left" not in executed_plan(gaps)
+    stored = {bit: sum(number >> bit & 1 for number in range(len(pairs))) for bit in ids}
+    assert bag(gaps) == bag((bit, len(pairs) - count, count) for bit, count in stored.items())
