@@ -95,7 +95,7 @@ def verify_store(state: StoreState) -> DataFrame:
     ``raw_rows`` is null where the load did not keep them. ``wrong_counts`` is the number of the
     ledger's six outcome counts that the history does not bear out. Lost files fail their snapshots.
     """
-    state, feed = state.as_found(), state.store.feed
+    spark, feed, state = state.store.spark, state.store.feed, state.as_found().in_small_tasks()
     history, staged, set_aside = versions_by_part(state), state.staged(), state.set_aside()
     counted = staged.join(set_aside, ["row_no", "snapshot_id"], "left_anti")
     # An identifying value may have been attached to a version after the snapshots that it began in.
@@ -103,7 +103,7 @@ def verify_store(state: StoreState) -> DataFrame:
     gaps = reconcile_snapshots(counted, history, [commit["snapshot_id"] for commit in state.loaded], values)
     audit = load_audit.audit_load(load_audit.count_received(state.raw()), staged, history, gaps, feed, (), set_aside)
 
-    ledger = literal_frame(state.store.spark, SUMMARY_TYPES | {"raw_kept": "boolean"}, state.loaded)
+    ledger = literal_frame(spark, SUMMARY_TYPES | {"raw_kept": "boolean"}, state.loaded)
     wrong_counts = " + ".join(f"bigint(ledger.{name} != {name})" for name in COUNT_COLUMNS)
     faults = [fault for fault in load_audit.FAULTS if fault != "lost_in_staging"]
     agreements = ["ledger_rows = coalesce(raw_rows, ledger_rows)", "ledger_rows = staged_rows"]

@@ -3,7 +3,7 @@ import pytest
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import change_analysis, diff, key_discovery
 from snaptrail.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
-from snaptrail.plans import load
+from snaptrail.plans import load, maintenance
 from snaptrail.session import TASK_BYTES
 from tests.support import amounts, bag, expected_history, movement, raw_frame, recorded_work
 
@@ -52,3 +52,16 @@ def test_copies_are_counted_in_tasks_of_bounded_size(spark, configure, either_pa
         assert bag(result) == in_one_task and len(in_one_task) >= 9
     counting = max(work.stages, key=lambda stage: stage.shuffleReadRecords())
     assert counting.numTasks() >= 13 and counting.shuffleReadRecords() < 400 * counting.numTasks()
+
+
+def test_a_store_is_verified_in_small_splits(spark, store, monkeypatch):
+    def tasks():
+        with recorded_work(spark) as work:
+            verdicts = maintenance.verify_store(store.read())
+            assert verdicts.sparkSession is spark and [row.passed for row in verdicts.collect()] == [True]
+        return sum(stage.numTasks() for stage in work.stages)
+
+    load.merge_pending(store, raw_frame(spark, {1: amounts(1, 2)}))
+    usual = tasks()
+    monkeypatch.setattr("snaptrail.session.TASK_BYTES", 2000)
+    assert tasks() > usual
