@@ -18,7 +18,9 @@ from snaptrail.errors import LoadError, SchemaMismatch
 from snaptrail.feed import Feed, ddl
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators.admission import parquet_files
+from snaptrail.operators.ordering import in_order
 from snaptrail.operators.skew import lookup, shuffle_partitions
+from snaptrail.session import SMALL_DICTIONARIES
 from snaptrail.sources import filesystem, part_files, scratch
 from snaptrail.sources.drop_folders import path_within
 from snaptrail.sources.frames import literal_frame
@@ -100,10 +102,11 @@ class SnapshotFolder:
         target, unfinished = f"{self.path}/{name}", f"{self.path}/_unfinished-{uuid4().hex}"
         if filesystem.exists(self.spark, target):
             raise FileExistsError(target)
-        ordered = rows.orderBy(*order)
         if shuffle_partitions(self.spark) > MAX_PARTS:
             ordered = rows.repartitionByRange(MAX_PARTS, *order).sortWithinPartitions(*order)
-        ordered.select(*self.feed.source_types).write.parquet(unfinished)
+        else:
+            ordered = in_order(rows, order)
+        ordered.select(*self.feed.source_types).write.options(**SMALL_DICTIONARIES).parquet(unfinished)
         filesystem.rename(self.spark, unfinished, target)
         return name
 
