@@ -140,7 +140,8 @@ def _trace(
         nothing = stays.withColumn("record_id", F.col("source_row")).limit(0)
         return nothing, nothing
     if found.measured["passes"]:
-        tangled = found.narrowed(stays.where("intrusions IS NOT NULL"))
+        # These are few among the stays, and a pass reads them several times.
+        tangled = scratch.save(stays.where("intrusions IS NOT NULL"))
         for number in range(found.measured["passes"]):
             tangled = scratch.save_result(per_group, tangled, key, partial(_reseat, key, number))
         stays = stays.where("intrusions IS NULL").unionByName(tangled.frame)

@@ -138,7 +138,7 @@ def _write_load(
     before: StoreState, load_id: str, batch: Sequence[Delivery], read_rows: ReadRows, options: LoadOptions
 ) -> dict[int, dict]:
     """Write all tables of a load, and return the audit of what was written, by snapshot."""
-    store, feed, ids = before.store, before.store.feed, [delivery.snapshot_id for delivery in batch]
+    store, feed, ids = before.in_small_tasks().store, before.store.feed, [delivery.snapshot_id for delivery in batch]
     raw = store.write_rows("raw", load_id, read_rows(batch)) if options.keep_raw else read_rows(batch)
     sizes = Observation()
     counted = on_all_cores(raw, "row_no").observe(sizes, *counts(**{f"of_{n}": f"snapshot_id = {n}" for n in ids}))

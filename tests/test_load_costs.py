@@ -1,10 +1,13 @@
 from itertools import product
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import checks, load_audit
 from snaptrail.sources.frames import literal_frame
 from snaptrail.streaming.ingest import IngestStream
-from tests.support import amounts, bag, executed_plan, raw_frame, recorded_work
+from tests.support import amounts, bag, executed_plan, movement, raw_frame, recorded_work
 
 
 def test_repeated_row_numbers_are_counted_without_shuffling_each_row(spark):
@@ -55,3 +58,12 @@ def test_texts_are_reconciled_as_one_column_without_running_together(spark):
     assert "hashpartitioning(left" not in executed_plan(gaps)
     stored = {bit: sum(number >> bit & 1 for number in range(len(pairs))) for bit in ids}
     assert bag(gaps) == bag((bit, len(pairs) - count, count) for bit, count in stored.items())
+
+
+def test_only_columns_of_few_values_are_stored_with_a_dictionary(spark, store):
+    raw = raw_frame(spark, {1: [movement(id_cliente=f"client-{number % 3000:06}") for number in range(15000)]})
+    assert bag(store.write_rows("raw", "load", raw.coalesce(1))) == bag(raw)
+    (file,) = Path(store.path).rglob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    has_dictionary = {column["path_in_schema"]: column["has_dictionary_page"] for column in columns}
+    assert has_dictionary["product"] and not has_dictionary["id_cliente"]
