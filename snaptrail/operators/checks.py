@@ -11,6 +11,8 @@ from snaptrail.operators import timeline
 ESCAPE = "\x01"
 NEXT_TEXT = ESCAPE + ","
 NO_TEXT = ESCAPE + "-"
+# Up to so many snapshots are compared one by one, since Spark does not compile a step that has a lambda.
+SPELLED_OUT_IDS = 32
 
 
 def compare_counts(expected: DataFrame, actual: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -34,14 +36,18 @@ def reconcile(expected: DataFrame, actual: DataFrame, by: Sequence[str], values:
 
 
 def reconcile_snapshots(
-    snapshots: DataFrame, versions: DataFrame, ids: Sequence[int], values: Sequence[str]
+    snapshots: DataFrame, versions: DataFrame, ids: Sequence[int], values: Sequence[str], few_copies: bool = False
 ) -> DataFrame:
     """Per snapshot of ``ids``: its rows ``missing`` from the versions valid then, and their ``surplus``.
 
     The values themselves are compared, so this also guards against a collision of fingerprints.
+    ``few_copies`` says that no content is frequent enough to crowd a task. Rows are then shuffled
+    at once, as counting them within each file split first would hardly make them fewer.
     """
 
     def steps_before(bound: str) -> str:
+        if 0 < len(ids) <= SPELLED_OUT_IDS:
+            return "(" + " + ".join(f"IF({number}L < {bound}, 1, 0)" for number in ids) + ")"
         return f"size(filter({timeline.as_array(ids)}, id -> id < {bound}))"
 
     step = timeline.step(ids)
@@ -50,7 +56,9 @@ def reconcile_snapshots(
     stored = versions.selectExpr(*values, f"{steps_before('valid_from')} AS _first", last_step, "-1 AS _sign")
     both = timeline.in_blocks(received.union(stored.where("_first <= _last")), ids, "_first", "_last")
     nets = {f"_net_{n}": f"IF(_block + {n} BETWEEN _first AND _last, _sign, 0)" for n in timeline.slots(ids)}
-    netted = both.groupBy(*_packed(both, values), "_block").agg(*sums(**nets))
+    packed = both.select("_first", "_last", "_sign", *_packed(both, values), "_block")
+    content = [F.col(f"`{name}`") for name in packed.columns[3:]]
+    netted = (packed.repartition(*content) if few_copies else packed).groupBy(*content).agg(*sums(**nets))
     return (
         timeline.out_of_blocks(netted, ids, [], net=list(nets))
         .groupBy("snapshot_id")
@@ -62,7 +70,8 @@ def _packed(rows: DataFrame, values: Sequence[str]) -> list[Column | str]:
     """The values with all texts joined into one, which shuffles in fewer bytes. Different rows stay different."""
 
     def escaped(name: str) -> Column:
-        return F.coalesce(F.replace(name, F.lit(ESCAPE), F.lit(2 * ESCAPE)), F.lit(NO_TEXT))
+        doubled = F.when(F.col(name).contains(ESCAPE), F.replace(name, F.lit(ESCAPE), F.lit(2 * ESCAPE)))
+        return F.coalesce(doubled, name, F.lit(NO_TEXT))
 
     texts = [name for name, type_ in rows.dtypes if name in values and type_ == "string"]
     others = [name for name in values if name not in texts]

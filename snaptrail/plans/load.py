@@ -19,6 +19,7 @@ from snaptrail.errors import LoadError, ReconciliationFailed
 from snaptrail.functions.measures import counts
 from snaptrail.operators import checks, history_parts, load_audit, timeline
 from snaptrail.operators.keyed_versions import extend_keyed_history, rows_to_set_aside
+from snaptrail.operators.skew import has_crowded_groups, tasks_for
 from snaptrail.operators.staging import stage
 from snaptrail.operators.versions import extend_history, ids_after
 from snaptrail.outcomes import CORRECTED, COUNT_COLUMNS, DELETIONS, UNCHANGED
@@ -160,7 +161,9 @@ def _write_load(
         changes = extend_history(were_open, rows, feed, assign_ids, (), compared, mostly_stored)
     written = store.write_history(load_id, changes)
 
-    gaps = checks.reconcile_snapshots(rows, load_audit.with_carried(written, were_open, feed), ids, feed.values)
+    few_copies = tasks_for(store.spark, compared) > 1 and not has_crowded_groups(staged, feed.key)
+    versions = load_audit.with_carried(written, were_open, feed)
+    gaps = checks.reconcile_snapshots(rows, versions, ids, feed.values, few_copies)
     received = literal_frame(store.spark, {"snapshot_id": "bigint", "row_count": "bigint"}, received)
     audit = load_audit.audit_load(received, staged, written, gaps, feed, set_aside=set_aside)
     return {row.snapshot_id: row.asDict() for row in audit.collect()}

@@ -2,12 +2,16 @@ from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from snaptrail.errors import ReconciliationFailed
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import checks, load_audit
+from snaptrail.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, has_crowded_groups
+from snaptrail.plans import load
 from snaptrail.sources.frames import literal_frame
 from snaptrail.streaming.ingest import IngestStream
-from tests.support import amounts, bag, executed_plan, movement, raw_frame, recorded_work
+from tests.support import amounts, bag, executed_plan, lose_amount, movement, raw_frame, recorded_work
 
 
 def test_repeated_row_numbers_are_counted_without_shuffling_each_row(spark):
@@ -67,3 +71,29 @@ def test_only_columns_of_few_values_are_stored_with_a_dictionary(spark, store):
     columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
     has_dictionary = {column["path_in_schema"]: column["has_dictionary_page"] for column in columns}
     assert has_dictionary["product"] and not has_dictionary["id_cliente"]
+
+
+@pytest.mark.parametrize("copies, shuffled_at_once", [(2, True), (60, False)])
+def test_a_large_load_counts_within_splits_only_if_copies_abound(
+    spark, store, configure, monkeypatch, copies, shuffled_at_once
+):
+    def reconcile_snapshots(*arguments):
+        gaps = reconcile(*arguments)
+        shuffles.extend(line for line in executed_plan(gaps).splitlines() if "Exchange" in line and "_texts" in line)
+        return gaps
+
+    configure({TASK_ROWS_SETTING: "20", GROUP_ROWS_SETTING: "50"})
+    reconcile, shuffles = checks.reconcile_snapshots, []
+    monkeypatch.setattr(checks, "reconcile_snapshots", reconcile_snapshots)
+    lose_amount(monkeypatch, load, 13)
+    rows = [movement(id_cliente=f"C-{number}") for number in range(30)] + amounts(13) * copies
+    with pytest.raises(ReconciliationFailed, match=f"'missing': {copies}, 'surplus': {copies}}}"):
+        load.merge_pending(store, raw_frame(spark, {1: rows}))
+    assert ["REPARTITION_BY_COL" in shuffle for shuffle in shuffles] == [shuffled_at_once]
+
+
+def test_crowded_groups_are_found_without_counting_every_row(spark):
+    rows = spark.range(1_000_000).selectExpr("id", "greatest(id, 300000) AS pooled")
+    with recorded_work(spark) as work:
+        assert has_crowded_groups(rows, ["pooled"]) and not has_crowded_groups(rows, ["id"])
+    assert work.rows_shuffled < 25_000
