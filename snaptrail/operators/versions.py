@@ -19,12 +19,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptrail.feed import FINGERPRINT_TYPES, Feed
+from snaptrail.feed import Feed
 from snaptrail.operators import diff
 from snaptrail.operators.bitmaps import thin_out
 from snaptrail.operators.history_parts import CLOSED, ENDED, OPEN, stored_types
 from snaptrail.operators.skew import Windows, group_row_limit, lookup, per_group, with_overall_position, with_position
-from snaptrail.operators.staging import stage
+from snaptrail.operators.staging import stage, with_fingerprints
 from snaptrail.outcomes import CORRECTED
 from snaptrail.sources import scratch
 
@@ -106,8 +106,8 @@ def apply_changes(
     at_most: float = math.inf,
 ) -> DataFrame:
     """Turn decisions about ids and validity into history rows. Only now are values moved, and just of those rows."""
-    version, content = [*scope, feed.record_id, "version"], [*feed.values, *FINGERPRINT_TYPES]
-    values = staged.selectExpr(*scope, "snapshot_id AS valid_from", "row_no AS source_row", *content)
+    version = [*scope, feed.record_id, "version"]
+    values = staged.selectExpr(*scope, "snapshot_id AS valid_from", "row_no AS source_row", *feed.values)
     endings = closed.where("valid_to IS NOT NULL").selectExpr(*version, *ENDING, "false AS is_current")
     if at_most > group_row_limit(staged.sparkSession):
         values = thin_out(values, opened, "source_row", ["valid_from", *scope])
@@ -119,7 +119,8 @@ def apply_changes(
     )
     ended = open_versions.drop(*ENDING, "is_current").join(endings, version).withColumn("part", F.lit(ENDED))
     columns = [*scope, *stored_types(feed), "part"]
-    return ended.select(*columns).union(added.select(*columns))
+    # Fingerprints are cheaper to compute again than to shuffle.
+    return ended.select(*columns).union(with_fingerprints(added, feed).select(*columns))
 
 
 def _narrow(rows: DataFrame, scope: Sequence[str], span: str = "1") -> DataFrame:

@@ -1,7 +1,7 @@
 """The tables of one feed, as plain Parquet.
 
     <path>/raw/load_id=<id>/snapshot_id=<n>/        rows as received
-    <path>/staged/load_id=<id>/snapshot_id=<n>/     cleaned, flagged and fingerprinted rows
+    <path>/staged/load_id=<id>/snapshot_id=<n>/     cleaned and flagged rows
     <path>/set_aside/load_id=<id>/snapshot_id=<n>/  rows that a feed with its own ids cannot use
     <path>/history/load_id=<id>/part=<part>/        the versions that this load opened or closed
     <path>/ledger/                                  one row per committed snapshot
@@ -9,6 +9,9 @@
 A load writes one or more snapshots under a fresh id, and then commits them in order by appending
 their ledger rows. Readers see only the folders that the ledger names, so a failed load leaves no
 trace, a lost file is noticed, and nothing is ever overwritten. A store has one writer.
+
+Staged rows get their fingerprints when they are read. Those do not compress, and would be most of
+the table. Versions are stored with theirs.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -22,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.errors import DamagedStore, SchemaMismatch
-from snaptrail.feed import Feed, ddl
+from snaptrail.feed import FINGERPRINT_TYPES, Feed, ddl
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import history_parts
 from snaptrail.operators.history_parts import CLOSED, ENDED, OPEN
 from snaptrail.operators.skew import shuffle_partitions, tasks_for
+from snaptrail.operators.staging import with_fingerprints
 from snaptrail.operators.temporal import roll_back
 from snaptrail.outcomes import COUNT_COLUMNS
 from snaptrail.session import for_unsorted_write, with_small_tasks
@@ -133,7 +137,8 @@ class Store:
         if not paths:
             return literal_frame(self.spark, types)
         reader = self.spark.read.schema(ddl(types)).option("basePath", f"{self.path}/{table}")
-        return reader.parquet(*paths).select(*types)
+        rows = reader.parquet(*paths)
+        return (with_fingerprints(rows, self.feed) if table == "staged" else rows).select(*types)
 
     def written(self, table: str, load_id: str) -> DataFrame:
         """What a load wrote to a table, whether or not it is committed."""
@@ -143,7 +148,8 @@ class Store:
         return filesystem.count_files(self.spark, f"{self.path}/{folder}", "*.parquet")
 
     def _write(self, table: str, load_id: str, rows: DataFrame, partition: str) -> DataFrame:
-        writer = for_unsorted_write(rows.select(*self._types(table))).write.options(**FILE_OPTIONS)
+        stored = [name for name in self._types(table) if table != "staged" or name not in FINGERPRINT_TYPES]
+        writer = for_unsorted_write(rows.select(*stored)).write.options(**FILE_OPTIONS)
         writer.partitionBy(partition).parquet(f"{self.path}/{table}/load_id={load_id}")
         return self.written(table, load_id)
 

@@ -8,6 +8,7 @@ from snaptrail.errors import ReconciliationFailed
 from snaptrail.movements import MOVEMENTS
 from snaptrail.operators import checks, load_audit
 from snaptrail.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, has_crowded_groups
+from snaptrail.operators.staging import stage, with_fingerprints
 from snaptrail.plans import load
 from snaptrail.sources.frames import literal_frame
 from snaptrail.streaming.ingest import IngestStream
@@ -97,3 +98,16 @@ def test_crowded_groups_are_found_without_counting_every_row(spark):
     with recorded_work(spark) as work:
         assert has_crowded_groups(rows, ["pooled"]) and not has_crowded_groups(rows, ["id"])
     assert work.rows_shuffled < 25_000
+
+
+def test_fingerprints_are_stored_with_versions_and_computed_for_staged_rows(spark, store):
+    def stored_fingerprints(table):
+        files = Path(store.path, table).rglob("*.parquet")
+        return {name for file in files for name in pq.read_schema(file).names if name.endswith("_hash")}
+
+    raw = raw_frame(spark, {1: amounts(1, 2), 2: [*amounts(1, 3), movement(id_cliente=None, amount=None)]})
+    load.merge_pending(store, raw)
+    state = store.read()
+    assert not stored_fingerprints("staged") and stored_fingerprints("history") == {"key_hash", "content_hash"}
+    assert bag(state.staged()) == bag(stage(raw, MOVEMENTS).select(*MOVEMENTS.staged_types))
+    assert bag(state.open_versions()) == bag(with_fingerprints(state.open_versions(), MOVEMENTS))
